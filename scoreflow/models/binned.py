@@ -1,0 +1,150 @@
+"""Training rows held on the executors for the many short passes of boosting.
+
+Boosting is sequential: every tree needs sums over all rows under the trees before it. The rows
+are therefore cached once as compact numpy blocks, and each pass sums a small array over them.
+The blocks live in an RDD, because planning a DataFrame query costs three times such a pass.
+"""
+
+from __future__ import annotations
+
+import math
+import operator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+
+from scoreflow.models.trees import Tree, tree_terms
+from scoreflow.operators.scoring import feature_matrix
+from scoreflow.session import shared_folder
+
+_MIN_TASK_ROWS = 8_000
+_MAX_TASK_ROWS = 20_000_000
+_REDUCE_FAN_IN = 32
+
+# Passes add this many new trees to the cached margins on the fly before they are cached anew.
+_TREES_PER_CACHING = 12
+_CACHINGS_PER_CHECKPOINT = 12
+
+# Maps one block's bins, labels and margins (one line per model) to an array of sums.
+Statistic = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def gradients(labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The residual ``y - p`` and the curvature ``p * (1 - p)`` of the log loss for each row."""
+    with np.errstate(over="ignore"):
+        probabilities = 1 / (1 + np.exp(-margins))
+    return labels - probabilities, probabilities * (1 - probabilities)
+
+
+def _with_trees(block: tuple, new_trees: Sequence[Sequence[Tree]]) -> tuple:
+    bins, labels, margins = block
+    margins = margins.copy()
+    for line, trees in zip(margins, new_trees):
+        for tree in trees:
+            line += tree_terms(tree, bins)
+    return bins, labels, margins
+
+
+def _in_even_tasks(rows: DataFrame, row_count: int) -> DataFrame:
+    """Use one task per core, fewer where they would be trivial and more where they would be huge."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(row_count / _MIN_TASK_ROWS))
+    tasks = max(2, worthwhile, math.ceil(row_count / _MAX_TASK_ROWS))
+    # Merging many splits evens out their sizes without a shuffle; merging a few does not.
+    if rows.rdd.getNumPartitions() >= 4 * max(tasks, cores):
+        return rows.coalesce(tasks)
+    return rows.repartition(tasks)
+
+
+def _blocks(rows: DataFrame, edges: Sequence[np.ndarray], base_scores: Sequence[float]) -> RDD:
+    first_bins = np.cumsum([0, *map(len, edges)])
+    bin_type = np.min_scalar_type(first_bins[-1])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = zip(first_bins, edges, feature_matrix(batch["features"]))
+            bins = np.stack([first + np.searchsorted(ends, line) for first, ends, line in lines])
+            labels = batch["label"].to_numpy(zero_copy_only=False)
+            yield pa.record_batch(
+                {"bins": [bins.astype(bin_type).tobytes()], "labels": [labels.tobytes()]}
+            )
+
+    feature_count = len(edges)
+
+    def unpack(row) -> tuple:
+        labels = np.frombuffer(row["labels"], bool)
+        bins = np.frombuffer(row["bins"], bin_type).reshape(feature_count, len(labels))
+        return bins, labels, np.outer(base_scores, np.ones(len(labels)))
+
+    return rows.mapInArrow(pack, "bins binary, labels binary").rdd.map(unpack)
+
+
+class BinnedRows:
+    """Labelled rows as bin numbers, with their margins under one or more growing models.
+
+    ``edges`` has each feature's rising upper bin ends, the last at or above its greatest value.
+    Bins are numbered through all features. Use the rows in a ``with`` block, which frees the cache.
+    A lost block is rebuilt from the input or from the last checkpoint in the shared folder.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        row_count: int,
+        edges: Sequence[np.ndarray],
+        base_scores: Sequence[float],
+    ) -> None:
+        shared_folder(rows.sparkSession)
+        self.bin_ends = [(feature, float(end)) for feature, ends in enumerate(edges) for end in ends]
+        self._bin_nos = {end: bin_no for bin_no, end in enumerate(self.bin_ends)}
+        rows = _in_even_tasks(rows.select("features", "label"), row_count)
+        self._cached = _blocks(rows, edges, base_scores).persist(StorageLevel.MEMORY_AND_DISK)
+        self._reduce_depth = math.ceil(
+            math.log(max(self._cached.getNumPartitions(), 2), _REDUCE_FAN_IN)
+        )
+        self._new_trees = [[] for _ in base_scores]
+        self._cachings = 0
+
+    def __enter__(self) -> BinnedRows:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._cached.unpersist()
+
+    def on_bins(self, tree: Tree) -> Tree:
+        """The same tree for bin numbers, as plain tuples; its thresholds must be bin ends."""
+        return [
+            (feature, self._bin_nos.get((feature, threshold)), *rest)
+            for feature, threshold, *rest in tree
+        ]
+
+    def add_tree(self, model_no: int, tree: Tree) -> None:
+        """Count a finished tree in that model's margins from the next pass on."""
+        self._new_trees[model_no].append(self.on_bins(tree))
+
+    def total(self, statistic: Statistic, shape: tuple[int, ...]) -> np.ndarray:
+        """Make one pass: sum ``statistic`` within each task, and then over a tree of reducers."""
+        outdated = self._cache_anew() if max(map(len, self._new_trees)) >= _TREES_PER_CACHING else None
+        new_trees = self._new_trees
+        sums = self._cached.map(lambda block: statistic(*_with_trees(block, new_trees)))
+        try:
+            total = sums.treeAggregate(0, operator.add, operator.add, self._reduce_depth)
+        finally:
+            if outdated is not None:
+                outdated.unpersist()
+        return np.broadcast_to(total, shape)
+
+    def _cache_anew(self) -> RDD:
+        """Have the next pass cache the current margins; return the cache that it makes needless."""
+        outdated = self._cached
+        self._cached = outdated.map(partial(_with_trees, new_trees=self._new_trees))
+        self._cached.persist(StorageLevel.MEMORY_AND_DISK)
+        self._new_trees = [[] for _ in self._new_trees]
+        self._cachings += 1
+        if self._cachings % _CACHINGS_PER_CHECKPOINT == 0:
+            self._cached.checkpoint()
+        return outdated
