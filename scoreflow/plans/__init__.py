@@ -2,5 +2,6 @@
 
 Most take a session and a ``source``: a catalog namespace, or a folder of ``<table>.parquet``.
 Those that write also take a ``target`` namespace; without one they write to a new namespace in
-the cluster's shared folder. Each returns its result as a DataFrame.
+the cluster's shared folder. Each returns its result as a DataFrame. A module's ``JOBS`` are the
+functions that the command line offers.
 """

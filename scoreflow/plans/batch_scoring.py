@@ -149,3 +149,13 @@ def scored_batch_summary(spark: SparkSession, source: str) -> DataFrame:
         "earliest.incomplete_rows",
         "earliest.yes_rows / earliest.size AS yes_share",
     )
+
+
+JOBS = (
+    append_scored_batch,
+    backfill_topic_probabilities,
+    refresh_predictions_table,
+    rescore_history,
+    repair_replayed_batches,
+    scored_batch_summary,
+)

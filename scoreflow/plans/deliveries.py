@@ -76,3 +76,6 @@ def follow_deliveries(
 
     drain_in_batches(lines, write_batch, f"load into {table.name}", checkpoint)
     return table.read().drop("batch_id")
+
+
+JOBS = (load_deliveries, follow_deliveries)

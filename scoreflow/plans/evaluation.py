@@ -93,3 +93,13 @@ def compare_model_versions(
         logistic(F.col("new")).alias("new_probability"),
         yes_no(F.col("new") > 0).alias("new_prediction"),
     )
+
+
+JOBS = (
+    model_auc_exact,
+    model_auc_approx,
+    roc_and_precision_curve,
+    classification_metrics,
+    boosting_stage_loss,
+    compare_model_versions,
+)

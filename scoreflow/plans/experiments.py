@@ -93,3 +93,6 @@ def sample_search_space(
     """Draw repeatable trial settings from the tuning search space for every experiment."""
     experiments = read_table(spark, source, "experiment_runs").select("experiment_id").distinct()
     return SearchSpace().draw(experiments, trials, seed)
+
+
+JOBS = (top_runs, best_trial_per_search, tuning_gain_per_experiment, merge_metric_log, sample_search_space)

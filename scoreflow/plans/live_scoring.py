@@ -194,3 +194,14 @@ def reconcile_topic_partitions(
     workspace, topic = Workspace.open(spark, target), topic or source_topic(spark, source)
     score_topic_to_table(spark, source, workspace.namespace, topic, model_name)
     return reconcile(topic.read(), workspace.table("scored_events"))
+
+
+JOBS = (
+    score_topic_to_table,
+    score_with_served_model,
+    score_backlog_in_bounded_batches,
+    stream_score_through_requests,
+    stream_score_user_function,
+    stream_drop_redeliveries,
+    reconcile_topic_partitions,
+)

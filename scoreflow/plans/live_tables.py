@@ -135,3 +135,6 @@ def stream_best_run(
 
     drain_in_batches(reports, write_batch, f"upsert into {best.table.name}", checkpoint)
     return best.table.read()
+
+
+JOBS = (stream_latest_prediction_per_key, stream_hourly_predictions, stream_best_run)

@@ -83,3 +83,6 @@ def feature_drift(spark: SparkSession, source: str) -> DataFrame:
     baseline = graded_samples(tasted_samples(spark, source))
     drift = stability_index(baseline, _events_by_day(spark, source), "event_date")
     return drift.withColumnRenamed("row_count", "event_count")
+
+
+JOBS = (event_field_census, producer_lag_percentiles, distinct_events_per_day, feature_drift)

@@ -110,3 +110,14 @@ def feature_quantiles(spark: SparkSession, source: str, parts: int = 32) -> Data
         .selectExpr("*", "posexplode(cuts) AS (place, cut_value)")
         .selectExpr("feature_name", "place + 1 AS cut_no", "value_count", "cut_value")
     )
+
+
+JOBS = (
+    union_sources_by_name,
+    cast_sample_features,
+    rejected_training_values,
+    build_training_set,
+    split_train_test,
+    split_by_stable_key,
+    feature_quantiles,
+)

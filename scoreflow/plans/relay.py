@@ -77,3 +77,6 @@ def relay_predictions(
     relay.score(Registry.of(spark, source).latest(model_name), max_records)
     relay.publish()
     return relay.published()
+
+
+JOBS = (relay_predictions,)

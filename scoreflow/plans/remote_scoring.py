@@ -130,3 +130,14 @@ def compare_endpoint_with_model(
     return counts.where("compared_rows > 0").selectExpr(
         "*", "(both_yes + both_no) / compared_rows AS agreement"
     )
+
+
+JOBS = (
+    request_payloads_split,
+    request_payloads_columns,
+    request_payloads_rows,
+    align_endpoint_responses,
+    failed_endpoint_calls,
+    enforce_model_signature,
+    compare_endpoint_with_model,
+)

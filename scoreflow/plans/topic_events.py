@@ -80,3 +80,12 @@ def quarantine_topic_records(spark: SparkSession, source: str, target: str | Non
     return table.quarantine.read().select(
         *RECORD_ID, F.length("record_value").alias("value_bytes"), "reason", "feature_name"
     )
+
+
+JOBS = (
+    publish_test_events,
+    publish_scored_table,
+    roundtrip_table_through_topic,
+    decode_topic_events,
+    quarantine_topic_records,
+)

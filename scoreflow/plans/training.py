@@ -204,3 +204,13 @@ def refit_leaf_values(
         for node_no in leaf_numbers(tree)
     ]
     return local_frame(spark, leaves, "tree_no int, node_no int, leaf_rows bigint, leaf_value double")
+
+
+JOBS = (
+    train_boosted_trees,
+    compare_tree_counts,
+    reload_model_check,
+    boost_until_no_gain,
+    export_fitted_trees,
+    refit_leaf_values,
+)

@@ -98,3 +98,6 @@ def tune_on_validation_split(
         "is_best",
         "metrics.test_auc",
     )
+
+
+JOBS = (tune_random_search, tune_adaptive_search, tune_on_validation_split)
