@@ -7,6 +7,7 @@ The blocks live in an RDD, because planning a DataFrame query costs three times
 
 from __future__ import annotations
 
+import gc
 import math
 import operator
 from collections.abc import Callable, Iterator, Sequence
@@ -24,6 +25,7 @@ from scoreflow.session import shared_folder
 _MIN_TASK_ROWS = 8_000
 _MAX_TASK_ROWS = 20_000_000
 _REDUCE_FAN_IN = 32
+_MAX_COLLECTED_OBJECTS = 20_000
 
 # Passes add this many new trees to the cached margins on the fly before they are cached anew.
 _TREES_PER_CACHING = 12
@@ -49,6 +51,21 @@ def _with_trees(block: tuple, new_trees: Sequence[Sequence[Tree]]) -> tuple:
     return bins, labels, margins
 
 
+def _spare_modules_from_collection() -> None:
+    """Keep the worker's long-lived objects, such as those of imported modules, out of collections.
+
+    PySpark collects garbage after every task. With pandas and pyarrow loaded that takes longer than
+    a short pass itself, and holds up the next one.
+    """
+    if len(gc.get_objects()) > _MAX_COLLECTED_OBJECTS:
+        gc.freeze()
+
+
+def _task_sums(blocks: Iterator[tuple], statistic: Statistic, new_trees: Sequence[Sequence[Tree]]) -> list:
+    _spare_modules_from_collection()
+    return [sum(statistic(*_with_trees(block, new_trees)) for block in blocks)]
+
+
 def _in_even_tasks(rows: DataFrame, row_count: int) -> DataFrame:
     """Use one task per core, fewer where they would be trivial and more where they would be huge."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -129,8 +146,7 @@ class BinnedRows:
     def total(self, statistic: Statistic, shape: tuple[int, ...]) -> np.ndarray:
         """Make one pass: sum ``statistic`` within each task, and then over a tree of reducers."""
         outdated = self._cache_anew() if max(map(len, self._new_trees)) >= _TREES_PER_CACHING else None
-        new_trees = self._new_trees
-        sums = self._cached.map(lambda block: statistic(*_with_trees(block, new_trees)))
+        sums = self._cached.mapPartitions(partial(_task_sums, statistic=statistic, new_trees=self._new_trees))
         try:
             total = sums.treeAggregate(0, operator.add, operator.add, self._reduce_depth)
         finally:

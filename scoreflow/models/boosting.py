@@ -5,7 +5,7 @@ leaf takes one Newton step, scaled by the learning rate. Nothing is drawn at ran
 rows give the same model under any seed, order or partitioning.
 
 Spark ML's ``GBTClassifier`` fits a different model (no prior, no Newton step, thresholds from a
-sample), cannot stop by a caller's rule, and needs several jobs per tree and model.
+sample), offers no exact splits, and needs a pass per level, tree and model.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreflow.models.binned import BinnedRows
-from scoreflow.models.splitting import HistogramFinder, SortingFinder, Split, SplitFinder, Sums
+from scoreflow.models.splitting import HistogramFinder, NoSplits, SortingFinder, Split, SplitFinder, Sums
 from scoreflow.models.trees import BoostedTrees, Node, Tree, stored_term
 from scoreflow.operators.ordering import exact_quantiles, value_counts
 
@@ -55,12 +56,20 @@ class _Grower:
     def __init__(self, settings: Settings, overlap: bool) -> None:
         self.settings, self.overlap = settings, overlap
         self.trees: list[Tree] = []
+        self._planned = settings.n_estimators
         self._drafts: deque[tuple[int, Tree]] = deque()
 
+    def lacks(self, tree_count: int) -> bool:
+        return len(self.trees) < min(tree_count, self._planned)
+
+    def stop(self) -> None:
+        self._planned = len(self.trees)
+        self._drafts.clear()
+
     def drafts(self) -> list[Tree]:
         """Begin another tree if one is due, and list the trees that the next pass deepens."""
         begun = len(self.trees) + len(self._drafts)
-        if begun < self.settings.n_estimators and (self.overlap or not self._drafts):
+        if begun < self._planned and (self.overlap or not self._drafts):
             self._drafts.append((0, (Node(leaf_value=0.0),)))
         return [tree for _, tree in self._drafts]
 
@@ -68,7 +77,7 @@ class _Grower:
         """Apply a pass's splits to the next draft in turn; return the tree if that finishes it."""
         depth, draft = self._drafts.popleft()
         nodes = list(draft)
-        for node_no, split in splits.items():
+        for node_no, split in sorted(splits.items()):
             if split.left is None:
                 nodes[node_no] = self._leaf(split.total)
             else:
@@ -85,81 +94,81 @@ class _Grower:
         return Node(leaf_value=stored_term(self.settings.learning_rate * step))
 
 
-def _bin_ends(rows: DataFrame, exact: bool, max_exact_bins: int) -> list[np.ndarray] | None:
-    """Each feature's quantiles or, for exact splits, all its values; none if those are too many."""
-    columns = [f"features.{name}" for name in rows.schema["features"].dataType.names]
-    if exact:
-        ends = value_counts(rows, columns).take(max_exact_bins + 1)
-        if len(ends) > max_exact_bins:
-            return None
-    else:
-        ends = exact_quantiles(rows, columns, QUANTILE_BINS).collect()
-    return [np.unique([end.value for end in ends if end.column_no == no]) for no in range(len(columns))]
-
-
-@contextmanager
-def _split_finder(
-    rows: DataFrame, row_count: int, edges: list[np.ndarray] | None, base_scores: list[float]
-) -> Iterator[SplitFinder]:
-    if edges is None:
-        yield SortingFinder(rows, base_scores)
-    else:
-        with BinnedRows(rows, row_count, edges, base_scores) as binned:
-            yield HistogramFinder(binned)
-
-
-def grow(
-    rows: DataFrame,
-    settings: Sequence[Settings],
-    exact: bool = False,
-    max_exact_bins: int = MAX_EXACT_BINS,
-) -> Iterator[list[BoostedTrees]]:
-    """Grow one model per setting in shared passes, and yield them all whenever one gains a tree.
-
-    ``rows`` have complete ``features`` and a ``label``, and are read a few times. Close the
-    generator to stop early.
-
-    By default thresholds are quantiles, and consecutive trees overlap: the pass that adds a
-    tree's last level also adds the upper levels of the next trees. That takes one pass per tree.
-    Upper splits see residuals that are a few trees old; the last splits and all leaf values see
-    current ones. With ``exact``, every value is a candidate and each level has a pass of its own.
-    """
-    row_count, positives = rows.agg(F.count("*"), F.count_if("label")).first()
-    if positives in (0, row_count):
-        log.warning("the %d training rows don't hold both labels; the model is constant", row_count)
-        base_score = stored_term(math.log((positives + 0.5) / (row_count - positives + 0.5)))
-        constant = BoostedTrees(base_score, ((Node(leaf_value=0.0),),) * max(s.n_estimators for s in settings))
-        for count in range(1, len(constant.trees) + 1):
-            yield [constant.first(min(count, each.n_estimators)) for each in settings]
-        return
-
-    base_score = stored_term(math.log(positives / (row_count - positives)))
-    growers = [_Grower(each, overlap=not exact) for each in settings]
-    edges = _bin_ends(rows, exact, max_exact_bins)
-    with _split_finder(rows, row_count, edges, [base_score] * len(growers)) as finder:
-        while drafts := [(no, tree) for no, grower in enumerate(growers) for tree in grower.drafts()]:
-            gained = False
-            for (model_no, _), splits in zip(drafts, finder.best_splits(drafts)):
-                if finished := growers[model_no].deepen_next(dict(sorted(splits.items()))):
-                    finder.add_tree(model_no, finished)
-                    gained = True
-            if gained:
-                yield [BoostedTrees(base_score, tuple(grower.trees)) for grower in growers]
-
-
-def fit_many(rows: DataFrame, settings: Sequence[Settings], **options) -> list[BoostedTrees]:
-    """Fit one model per setting; ``options`` are those of :func:`grow`.
-
-    Settings that differ only in the number of trees share one model, which is then cut.
-    """
-    longest: dict[Settings, Settings] = {}
-    for each in sorted(settings, key=lambda each: each.n_estimators):
-        longest[replace(each, n_estimators=1)] = each
-    (models,) = deque(grow(rows, list(longest.values()), **options), maxlen=1)
-    grown = dict(zip(longest, models))
-    return [grown[replace(each, n_estimators=1)].first(each.n_estimators) for each in settings]
+class Growth:
+    """Several models that are being boosted on the same rows, and share each pass over them."""
+
+    def __init__(self, finder: SplitFinder, base_score: float, growers: Sequence[_Grower]) -> None:
+        self._finder, self._base_score, self._growers = finder, base_score, growers
 
+    def grow_to(self, tree_count: int) -> list[BoostedTrees]:
+        """Return every model with ``tree_count`` trees, or with as many as it will ever have."""
+        while any(grower.lacks(tree_count) for grower in self._growers):
+            drafts = [(no, tree) for no, grower in enumerate(self._growers) for tree in grower.drafts()]
+            for (model_no, _), splits in zip(drafts, self._finder.best_splits(drafts)):
+                if finished := self._growers[model_no].deepen_next(splits):
+                    self._finder.add_tree(model_no, finished)
+        return [BoostedTrees(self._base_score, tuple(each.trees[:tree_count])) for each in self._growers]
+
+    def stop(self, model_no: int) -> None:
+        """Spend no more work on one of the models."""
+        self._growers[model_no].stop()
+
+
+@dataclass(frozen=True)
+class Trainer:
+    """Fits models to ``rows``, which have complete ``features`` and a ``label``.
+
+    By default thresholds are quantiles, and consecutive trees overlap: the pass that adds a tree's
+    last level also adds the upper levels of the next trees. That takes one pass per tree. Upper
+    splits see residuals that are a few trees old; the last splits and all leaf values see current
+    ones. With ``exact``, every value is a candidate and each level has a pass of its own.
+    """
 
-def fit(rows: DataFrame, settings: Settings = Settings(), **options) -> BoostedTrees:
-    """Fit one model to rows with ``features`` and ``label``."""
-    return fit_many(rows, [settings], **options)[0]
+    rows: DataFrame
+    exact: bool = False
+    max_exact_bins: int = MAX_EXACT_BINS
+
+    def fit(self, settings: Settings = Settings()) -> BoostedTrees:
+        return self.fit_many([settings])[0]
+
+    def fit_many(self, settings: Sequence[Settings]) -> list[BoostedTrees]:
+        """Fit one model per setting; those that differ only in length are cut from one model."""
+        longest: dict[Settings, Settings] = {}
+        for each in sorted(settings, key=lambda each: each.n_estimators):
+            longest[replace(each, n_estimators=1)] = each
+        with self.growing(list(longest.values())) as growth:
+            grown = dict(zip(longest, growth.grow_to(max(each.n_estimators for each in settings))))
+        return [grown[replace(each, n_estimators=1)].first(each.n_estimators) for each in settings]
+
+    @contextmanager
+    def growing(self, settings: Sequence[Settings]) -> Iterator[Growth]:
+        """Begin one model per setting; the rows stay cached until the ``with`` block ends."""
+        growers = [_Grower(each, overlap=not self.exact) for each in settings]
+        positives, negatives = self._label_counts
+        if not (positives and negatives):
+            log.warning("the training rows don't hold both labels, so the model is constant")
+            yield Growth(NoSplits(), stored_term(math.log((positives + 0.5) / (negatives + 0.5))), growers)
+            return
+        base_score = stored_term(math.log(positives / negatives))
+        base_scores = [base_score] * len(growers)
+        if self._bin_ends is None:
+            yield Growth(SortingFinder(self.rows, base_scores), base_score, growers)
+            return
+        with BinnedRows(self.rows, positives + negatives, self._bin_ends, base_scores) as binned:
+            yield Growth(HistogramFinder(binned), base_score, growers)
+
+    @cached_property
+    def _label_counts(self) -> tuple[int, int]:
+        return tuple(self.rows.agg(F.count_if("label"), F.count_if(~F.col("label"))).first())
+
+    @cached_property
+    def _bin_ends(self) -> list[np.ndarray] | None:
+        """Each feature's quantiles or, for exact splits, all its values; none if those are too many."""
+        columns = [f"features.{name}" for name in self.rows.schema["features"].dataType.names]
+        if self.exact:
+            ends = value_counts(self.rows, columns).take(self.max_exact_bins + 1)
+            if len(ends) > self.max_exact_bins:
+                return None
+        else:
+            ends = exact_quantiles(self.rows, columns, QUANTILE_BINS).collect()
+        return [np.unique([end.value for end in ends if end.column_no == no]) for no in range(len(columns))]

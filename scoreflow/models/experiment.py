@@ -6,11 +6,13 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreflow.models.boosting import Settings, fit_many
+from scoreflow.models.boosting import Settings, Trainer
+from scoreflow.models.stopping import EarlyStopping, best_stage
 from scoreflow.models.tracking import Run, Tracker
 from scoreflow.models.trees import BoostedTrees
 from scoreflow.operators.metrics import confusion_metrics, exact_auc
@@ -56,10 +58,16 @@ def _fifth_of(rows: DataFrame, seed: int) -> Column:
 
 @dataclass(frozen=True)
 class Experiment:
-    """``rows`` have ``features``, ``label`` and ``split``: train, validation or test."""
+    """``rows`` have ``features``, ``label`` and ``split``: train, validation or test.
+
+    With ``exact``, trees try every value as a threshold. With ``stopping``, each model keeps only
+    as many trees as help on the validation rows.
+    """
 
     rows: DataFrame
     tracker: Tracker
+    exact: bool = False
+    stopping: EarlyStopping | None = None
 
     @classmethod
     def holding_out(cls, training_set: DataFrame, tracker: Tracker, *splits: str) -> Experiment:
@@ -74,6 +82,10 @@ class Experiment:
     def part(self, split: str) -> DataFrame:
         return self.rows.where(F.col("split") == split)
 
+    @cached_property
+    def trainer(self) -> Trainer:
+        return Trainer(self.part("train"), self.exact)
+
     def sizes(self) -> Counter[str]:
         """The number of rows in each split."""
         return Counter(dict(self.rows.groupBy("split").count().collect()))
@@ -94,17 +106,22 @@ class Experiment:
         measured = {row.model_no: row.auc for row in exact_auc(scored, "model_no").collect()}
         return [measured.get(no) for no in range(len(models))]
 
-    def fit(
-        self, settings: Sequence[Settings], measure_on: str | None = "test", exact: bool = False
-    ) -> list[Trial]:
+    def _models(self, settings: Sequence[Settings]) -> list[BoostedTrees]:
+        if self.stopping is None:
+            return self.trainer.fit_many(settings)
+        histories = self.stopping.boost(self.trainer, settings, self.part("validation"))
+        return [best_stage(stages).model for stages in histories]
+
+    def fit(self, settings: Sequence[Settings], measure_on: str | None = "test") -> list[Trial]:
         """Fit all settings at once to the training rows, and measure their AUC on ``measure_on``."""
         runs = [Run(PLAIN_RUN_NAME, asdict(each)) for each in settings]
-        models = fit_many(self.part("train"), settings, exact=exact)
+        models = self._models(settings)
         aucs = self.aucs(models, measure_on) if measure_on else [None] * len(models)
         trials = []
         for each, model, run, auc, metrics in zip(
             settings, models, runs, aucs, self.figures(models, "train")
         ):
+            metrics["fitted_trees"] = float(len(model.trees))
             if auc is not None:
                 metrics[f"{measure_on}_auc"] = auc
             trials.append(Trial(each, model, replace(run, metrics=metrics), auc))
@@ -116,9 +133,9 @@ class Experiment:
             self.tracker.save_model(trial.run.run_id, trial.model)
         self.tracker.record(*(trial.run for trial in trials))
 
-    def run(self, settings: Sequence[Settings], **options) -> list[Trial]:
-        """:meth:`fit` with these options, and :meth:`keep` the results."""
-        trials = self.fit(settings, **options)
+    def run(self, settings: Sequence[Settings], measure_on: str | None = "test") -> list[Trial]:
+        """:meth:`fit`, and :meth:`keep` the results."""
+        trials = self.fit(settings, measure_on)
         self.keep(trials)
         return trials
 

@@ -128,7 +128,7 @@ def search_waves(
     while len(finished) < trials:
         wave = propose(finished, min(parallelism, trials - len(finished)))
         for trial in experiment.fit(wave, measure_on):
-            params = {**trial.run.params, "trial_no": len(finished)}
+            params = {**trial.run.params, "trial_no": len(finished), "wave_no": len(finished) // parallelism}
             nested = replace(trial.run, run_name=None, params=params, parent_run_id=parent.run_id)
             finished.append(replace(trial, run=nested))
         yield finished[-len(wave) :]

@@ -55,6 +55,16 @@ class SplitFinder(Protocol):
         """Count a finished tree in that model's residuals from now on."""
 
 
+class NoSplits:
+    """For rows that all have one label, where no split gains anything and no pass is needed."""
+
+    def best_splits(self, drafts: Sequence[Draft]) -> list[dict[int, Split]]:
+        return [{} for _ in drafts]
+
+    def add_tree(self, model_no: int, tree: Tree) -> None:
+        """A tree without splits adds nothing."""
+
+
 def _histograms(bins, labels, margins, drafts: Sequence[Draft], bin_count: int) -> np.ndarray:
     """One block's three sums, for every leaf of every draft and every bin."""
     weights, histograms = {}, []

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import closing
 from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.functions.numbers import log_loss, logistic
-from scoreflow.models.boosting import Settings, grow
+from scoreflow.functions.numbers import logistic
+from scoreflow.models.boosting import Settings
 from scoreflow.models.experiment import PLAIN_RUN_NAME, Experiment
 from scoreflow.models.refit import refit_leaves
 from scoreflow.models.registry import Registry
+from scoreflow.models.stopping import EarlyStopping, best_stage
 from scoreflow.models.tracking import Run, Tracker
 from scoreflow.models.trees import leaf_numbers
 from scoreflow.operators.samples import SAMPLE_KEY, graded_samples, tasted_samples
@@ -108,48 +108,35 @@ def boost_until_no_gain(
     source: str,
     target: str | None = None,
     settings: Settings = Settings(n_estimators=1000),
-    trees_per_step: int = 20,
-    min_gain: float = 0.005,
+    stopping: EarlyStopping = EarlyStopping(),
 ) -> DataFrame:
-    """Boost until a step of trees lowers the validation loss by less than ``min_gain``.
+    """Boost until a step of trees lowers the validation loss by less than a minimum gain.
 
     Saves the model cut to the step with the lowest validation loss. Returns the losses of all
     steps up to ``settings.n_estimators``, null for those that weren't needed.
     """
-    if not 1 <= trees_per_step <= settings.n_estimators:
-        raise ValueError(f"a step must have 1 to {settings.n_estimators} trees")
     experiment = experiment_on(spark, source, target, "validation")
-    planned = range(trees_per_step, settings.n_estimators + 1, trees_per_step)
-    steps = []
-    with closing(grow(experiment.part("train"), [settings])) as growth:
-        for (model,) in growth:
-            if len(model.trees) not in planned:
-                continue
-            scored = experiment.rows.withColumn("margin", margin(model))
-            mean_loss = F.avg(log_loss(F.col("margin"), F.col("label")))
-            losses = dict(scored.groupBy("split").agg(mean_loss).collect())
-            steps.append(
-                {
-                    "n_trees": len(model.trees),
-                    "training_loss": losses.get("train"),
-                    "validation_loss": losses.get("validation"),
-                }
-            )
-            latest = [step["validation_loss"] or 0.0 for step in steps[-2:]]
-            if len(steps) > 1 and latest[0] - latest[1] < min_gain:
-                break
-
-    chosen = min(steps, key=lambda step: step["validation_loss"] or 0.0)
-    metrics = {name: chosen[name] for name in ("training_loss", "validation_loss")}
-    run = Run(PLAIN_RUN_NAME, asdict(replace(settings, n_estimators=chosen["n_trees"])), metrics)
-    experiment.tracker.save_model(run.run_id, model.first(chosen["n_trees"]))
-    experiment.tracker.record(run)
-    steps += [{"n_trees": n_trees} for n_trees in planned[len(steps) :]]
-    return local_frame(
-        spark,
-        [{**step, "is_chosen": step is chosen} for step in steps],
-        "n_trees int, training_loss double, validation_loss double, is_chosen boolean",
+    run = Run(PLAIN_RUN_NAME)
+    (stages,) = stopping.boost(experiment.trainer, [settings], experiment.rows)
+    losses = {
+        len(stage.model.trees): {
+            "training_loss": stage.losses.get("train"),
+            "validation_loss": stage.losses.get("validation"),
+        }
+        for stage in stages
+    }
+    model = best_stage(stages).model
+    chosen = len(model.trees)
+    experiment.tracker.save_model(run.run_id, model)
+    experiment.tracker.record(
+        replace(run, params=asdict(replace(settings, n_estimators=chosen)), metrics=losses[chosen])
     )
+    steps = [
+        {"n_trees": n_trees, **losses.get(n_trees, {}), "is_chosen": n_trees == chosen}
+        for n_trees in stopping.steps(settings.n_estimators)
+    ]
+    schema = "n_trees int, training_loss double, validation_loss double, is_chosen boolean"
+    return local_frame(spark, steps, schema)
 
 
 def export_fitted_trees(
@@ -161,8 +148,8 @@ def export_fitted_trees(
     at node 0, go to ``left_node`` while the feature is at most ``threshold`` and else to
     ``right_node``, and add the ``leaf_value`` reached in every tree to ``base_score``.
     """
-    experiment = experiment_on(spark, source, target)
-    (trial,) = experiment.run([settings], measure_on=None, exact=True)
+    experiment = replace(experiment_on(spark, source, target), exact=True)
+    (trial,) = experiment.run([settings], measure_on=None)
     nodes = (
         experiment.tracker.saved_model(trial.run.run_id)
         .selectExpr("base_score", "posexplode(trees) AS (tree_no, tree)")

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreflow.models.experiment import Experiment, Trial, best_trial
-from scoreflow.models.search import SearchSpace, at_random, from_losses, search, search_waves
+from scoreflow.models.search import Proposer, SearchSpace, at_random, from_losses, search, search_waves
+from scoreflow.models.stopping import EarlyStopping
 from scoreflow.plans.training import experiment_on, recorded_settings, row_count
 
 
@@ -23,10 +24,18 @@ def _recorded_trials(
     return runs.select(trial_no, *recorded_settings(), *figures)
 
 
-def _by_test_auc(experiment: Experiment, trials: Sequence[Trial]) -> DataFrame:
-    graded_rows = row_count(experiment.sizes().total(), "graded_rows")
-    loss = (-F.col("metrics.test_auc")).alias("loss")
-    return _recorded_trials(experiment, trials, graded_rows, "metrics.test_auc", loss, "is_best")
+def _choose_on_validation(
+    experiment: Experiment, propose: Proposer, trials: int, parallelism: int
+) -> list[Trial]:
+    """Search by the validation AUC; test and save only the winner, and record all trials."""
+    waves = search_waves(experiment, propose, trials, parallelism, "validation")
+    finished = [trial for wave in waves for trial in wave]
+    winner = best_trial(finished)
+    (test_auc,) = experiment.aucs([winner.model], "test")
+    tested = replace(winner.run, metrics={**winner.run.metrics, "test_auc": test_auc})
+    experiment.tracker.save_model(tested.run_id, winner.model)
+    experiment.tracker.record(*(tested if trial is winner else trial.run for trial in finished))
+    return finished
 
 
 def tune_random_search(
@@ -40,8 +49,10 @@ def tune_random_search(
 ) -> DataFrame:
     """Try randomly drawn settings, each as a run nested under the search; return the trials."""
     experiment = experiment_on(spark, source, target, "test")
-    propose = at_random(experiment.tracker, space, seed)
-    return _by_test_auc(experiment, search(experiment, propose, trials, parallelism))
+    finished = search(experiment, at_random(experiment.tracker, space, seed), trials, parallelism)
+    graded_rows = row_count(experiment.sizes().total(), "graded_rows")
+    loss = (-F.col("metrics.test_auc")).alias("loss")
+    return _recorded_trials(experiment, finished, graded_rows, "metrics.test_auc", loss, "is_best")
 
 
 def tune_adaptive_search(
@@ -52,16 +63,26 @@ def tune_adaptive_search(
     parallelism: int = 3,
     seed: int = 0,
     space: SearchSpace = SearchSpace(),
+    stopping: EarlyStopping = EarlyStopping(min_gain=0.001),
 ) -> DataFrame:
     """Tune in waves: the first at random, each later one near the best trials finished so far.
 
-    More trials at once finish sooner, but each is proposed from fewer results. Returns the trials,
-    each with its ``wave_no``.
+    More trials at once finish sooner, but each is proposed from fewer results. A trial ends, with
+    ``fitted_trees`` trees, once more of them stop helping on the validation rows. Its ``loss`` is
+    minus its AUC on those rows, and only the best trial meets the test rows. Returns the trials.
     """
-    experiment = experiment_on(spark, source, target, "test")
+    experiment = replace(experiment_on(spark, source, target, "test", "validation"), stopping=stopping)
     propose = from_losses(at_random(experiment.tracker, space, seed), parallelism, space, seed)
-    report = _by_test_auc(experiment, search(experiment, propose, trials, parallelism))
-    return report.withColumn("wave_no", F.expr(f"int(trial_no div {parallelism})"))
+    return _recorded_trials(
+        experiment,
+        _choose_on_validation(experiment, propose, trials, parallelism),
+        F.col("params.wave_no").cast("int").alias("wave_no"),
+        F.col("metrics.fitted_trees").cast("int").alias("fitted_trees"),
+        "metrics.validation_auc",
+        (-F.col("metrics.validation_auc")).alias("loss"),
+        "is_best",
+        "metrics.test_auc",
+    )
 
 
 def tune_on_validation_split(
@@ -79,15 +100,7 @@ def tune_on_validation_split(
     """
     experiment = experiment_on(spark, source, target, "test", "validation")
     propose = at_random(experiment.tracker, space, seed)
-    waves = search_waves(experiment, propose, trials, parallelism, "validation")
-    finished = [trial for wave in waves for trial in wave]
-
-    winner = best_trial(finished)
-    (test_auc,) = experiment.aucs([winner.model], "test")
-    tested = replace(winner.run, metrics={**winner.run.metrics, "test_auc": test_auc})
-    experiment.tracker.save_model(tested.run_id, winner.model)
-    experiment.tracker.record(*(tested if trial is winner else trial.run for trial in finished))
-
+    finished = _choose_on_validation(experiment, propose, trials, parallelism)
     sizes = experiment.sizes()
     return _recorded_trials(
         experiment,

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreflow.models import binned
-from scoreflow.models.boosting import Settings, fit, fit_many, grow
+from scoreflow.models.boosting import Settings, Trainer
 from scoreflow.models.refit import refit_leaves
+from scoreflow.models.stopping import EarlyStopping
 from scoreflow.models.trees import BoostedTrees, Node
 from scoreflow.session import local_frame
 from tests import brute_force
@@ -55,18 +56,19 @@ def test_trees_are_walked_whatever_their_numbering_and_size():
 
 
 def test_exact_splits_give_the_textbook_model(rows):
-    model = fit(rows, Settings(6, 2, 0.3), exact=True)
+    model = Trainer(rows, exact=True).fit(Settings(6, 2, 0.3))
     expected = brute_force.boosted_margins(POINTS, LABELS, trees=6, depth=2, rate=0.3)
     assert model.margins(MATRIX) == pytest.approx(expected, abs=1e-4)
 
 
 def test_sorting_finds_the_same_trees_as_histograms(rows):
     settings = Settings(2, 3, 0.5)
-    assert fit(rows, settings, exact=True, max_exact_bins=10) == fit(rows, settings, exact=True)
+    by_sorting = Trainer(rows, exact=True, max_exact_bins=10).fit(settings)
+    assert by_sorting == Trainer(rows, exact=True).fit(settings)
 
 
 def test_overlapping_trees_learn_about_as_well_as_exact_ones(rows):
-    model = fit(rows, Settings(20, 3, 0.1))
+    model = Trainer(rows).fit(Settings(20, 3, 0.1))
     assert len(model.trees) == 20 and {depth(tree) for tree in model.trees} == {3}
     losses = [mean_loss(margins) for margins in model.staged_margins(MATRIX)]
     assert losses == sorted(losses, reverse=True)
@@ -74,7 +76,7 @@ def test_overlapping_trees_learn_about_as_well_as_exact_ones(rows):
 
 
 def test_leaf_values_of_overlapping_trees_are_newton_steps_on_current_residuals(rows):
-    model = fit(rows, Settings(15, 3, 0.1))
+    model = Trainer(rows).fit(Settings(15, 3, 0.1))
     for leaf in brute_force.refitted_leaves(model, POINTS, LABELS, 0.1):
         node = model.trees[leaf["tree_no"]][leaf["node_no"]]
         assert node.leaf_value == pytest.approx(leaf["leaf_value"], abs=1e-4)
@@ -82,44 +84,55 @@ def test_leaf_values_of_overlapping_trees_are_newton_steps_on_current_residuals(
 
 def test_a_model_depends_neither_on_partitioning_nor_on_its_companions(rows):
     settings = Settings(15, 3, 0.5)
-    together = fit_many(rows, [Settings(4, 5, 1.0), replace(settings, n_estimators=20), settings])
+    together = Trainer(rows).fit_many([Settings(4, 5, 1.0), replace(settings, n_estimators=20), settings])
     assert [len(model.trees) for model in together] == [4, 20, 15]
-    assert together[2] == fit(rows.orderBy(F.rand(1)).repartition(5), settings)
+    assert together[2] == Trainer(rows.orderBy(F.rand(1)).repartition(5)).fit(settings)
 
 
 def test_training_survives_the_loss_of_all_cached_blocks(spark, rows, monkeypatch):
     settings = Settings(14, 2, 0.3)
-    expected = fit(rows, settings)
+    expected = Trainer(rows).fit(settings)
     monkeypatch.setattr(binned, "_TREES_PER_CACHING", 2)
     monkeypatch.setattr(binned, "_CACHINGS_PER_CHECKPOINT", 2)
-    for (model,) in grow(rows, [settings]):
-        for cache in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cache.unpersist(True)
+    with Trainer(rows).growing([settings]) as growth:
+        for tree_count in range(1, settings.n_estimators + 1):
+            (model,) = growth.grow_to(tree_count)
+            for cache in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cache.unpersist(True)
     assert model == expected
 
 
 def test_stopping_early_frees_the_cache(spark, rows):
-    growth = grow(rows, [Settings()])
-    next(growth)
-    growth.close()
+    with Trainer(rows).growing([Settings()]) as growth:
+        growth.grow_to(1)
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
+def test_each_model_stops_by_its_own_losses(rows):
+    trainer, watched = Trainer(rows), rows.withColumn("split", F.lit("validation"))
+    settings = [Settings(50, 1, 0.001), Settings(11, 3, 0.2), Settings(2, 2, 0.2)]
+    histories = EarlyStopping(trees_per_step=3, min_gain=0.005).boost(trainer, settings, watched)
+    assert [[len(stage.model.trees) for stage in each] for each in histories] == [[3, 6], [3, 6, 9, 11], [2]]
+    assert histories[1][-1].model == trainer.fit(settings[1])
+    for stage in histories[1]:
+        assert stage.validation_loss == pytest.approx(mean_loss(stage.model.margins(MATRIX)))
+
+
 @pytest.mark.parametrize(("condition", "sign"), [("label", 1), ("NOT label", -1), ("false", 0)])
 def test_rows_without_both_labels_give_a_constant_model(rows, condition, sign):
-    model = fit(rows.where(condition), Settings(n_estimators=3))
+    model = Trainer(rows.where(condition)).fit(Settings(n_estimators=3))
     assert len(model.trees) == 3 and set(np.sign(model.margins(MATRIX))) == {sign}
 
 
 def test_a_fitted_model_is_stored_without_loss(rows):
-    model = fit(rows, Settings(n_estimators=3))
+    model = Trainer(rows).fit(Settings(n_estimators=3))
     assert BoostedTrees.from_row(model.as_row()) == model
 
 
 @pytest.mark.parametrize("count", [0, len(POINTS)])
 def test_refitting_equals_boosting_the_leaves_in_python(rows, count):
     unreached = (Node(2, 0.0, 1, 2), Node(leaf_value=5.0), Node(leaf_value=5.0))
-    model = BoostedTrees(-1.0, (*fit(rows, Settings(14, 2, 1.0)).trees, unreached, (Node(leaf_value=1.0),)))
+    model = BoostedTrees(-1.0, (*Trainer(rows).fit(Settings(14, 2, 1.0)).trees, unreached, (Node(leaf_value=1.0),)))
     refitted, node_rows = refit_leaves(rows.limit(count), model, 0.1)
     expected = brute_force.refitted_leaves(model, POINTS[:count], LABELS[:count], 0.1)
     actual = [

@@ -148,8 +148,11 @@ def test_only_the_winner_on_validation_meets_the_test_set(spark, medium, workspa
 def test_adaptive_search_runs_in_waves(spark, small):
     trials = sorted(tuning.tune_adaptive_search(spark, small, None, 5, 2, space=QUICK_SPACE).collect())
     assert [trial.wave_no for trial in trials] == [0, 0, 1, 1, 2]
-    assert all(20 <= trial.n_estimators <= 40 and trial.test_auc > 0.75 for trial in trials)
-    assert sum(trial.is_best for trial in trials) == 1
+    assert all(20 <= trial.fitted_trees <= trial.n_estimators <= 40 for trial in trials)
+    assert all(trial.validation_auc == -trial.loss > 0.75 for trial in trials)
+    (winner,) = (trial for trial in trials if trial.is_best)
+    assert winner.loss == min(trial.loss for trial in trials) and winner.test_auc > 0.75
+    assert all(trial.test_auc is None for trial in trials if trial is not winner)
 
 
 def test_proposals_from_losses_beat_random_ones(workspace):
