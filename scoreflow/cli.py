@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from scoreflow.models.boosting import Settings
 from scoreflow.models.search import SearchSpace
+from scoreflow.models.stopping import EarlyStopping
 from scoreflow.plans import (
     batch_scoring,
     deliveries,
@@ -57,7 +58,7 @@ _MODULES = (
 JOBS: dict[str, Callable] = {job.__name__: job for module in _MODULES for job in module.JOBS}
 
 _TOPICS = (Topic, ReadableTopic)
-_OPTION_GROUPS = (Settings, SearchSpace)
+_OPTION_GROUPS = (Settings, SearchSpace, EarlyStopping)
 
 
 def _parameters(function: Callable) -> Iterator[tuple[str, type, object]]:
@@ -77,9 +78,10 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         flag = f"--{name.replace('_', '-')}"
         option = {"required": True}
         if default is not inspect.Parameter.empty:
-            option = {"default": default, "help": None if default is None else f"default: {default}"}
+            option = {"default": default, "help": None if default is None else "default: %(default)s"}
         if kind in _OPTION_GROUPS:
             _add_options(parser, kind)
+            parser.set_defaults(**dataclasses.asdict(default))
         elif kind in _TOPICS:
             parser.add_argument(flag, **{**option, "help": "a Kafka topic's name, or a folder's path"})
         elif get_origin(kind) in (Sequence, tuple):
@@ -117,6 +119,13 @@ def _arguments(function: Callable, options: argparse.Namespace, spark: SparkSess
     return arguments
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scoreflow", description="Run one of the wine-scoring jobs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -124,6 +133,9 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_options(command, job)
+        command.add_argument(
+            "--conf", metavar="KEY=VALUE", type=_setting, action="append", default=[], help="a Spark setting"
+        )
         if any(kind in _TOPICS for _, kind, _ in _parameters(job)):
             _add_kafka_options(command)
         if get_type_hints(job)["return"] is not NoneType:
@@ -136,7 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     job = JOBS[options.job]
-    spark = build_session(f"scoreflow {options.job}")
+    spark = build_session(f"scoreflow {options.job}", dict(options.conf))
     result = job(spark, **_arguments(job, options, spark))
     if result is None:
         return

@@ -2,23 +2,34 @@
 
 On its own, ``from_json`` ignores text after the object, cannot tell ``"7"`` from ``7`` in a
 string field, and rewrites ``7.40`` as ``7.4``. So one ``regexp_replace`` first marks the text:
-the string ``"7"`` becomes ``":7"`` and the number ``7.40`` becomes ``"7.40:"``. Marking never
-changes whether a text is valid JSON. A decoded value that still carries its mark is a *cell*,
-and the ``cell_*`` functions read one, given the name of its column or field.
+
+=========  ============  ===========
+written    marked        cell
+=========  ============  ===========
+``"7"``    ``":7"``      ``:7``
+``7.40``   ``"7.40:"``   ``7.40:``
+``true``   ``true``      ``true``
+``[1]``    ``["1:"]``    ``["1:"]``
+=========  ============  ===========
+
+Marking never changes whether a text is valid JSON. A decoded value that still carries its mark is
+a *cell*, and the ``cell_*`` functions read one.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_MARK = ":"
+_CONTENT = r'(?>[^"\\]*)(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+# An unclosed string takes the rest of the text, and a number in a name's place stays a number, so
+# that both remain invalid.
 _UNMARKED = rf'(?s)"({_CONTENT})"?+|({_NUMBER})(?!\s*+:)'
-_MARKED = rf'("):({_CONTENT}")|"({_NUMBER}):"'
+_MARKED = rf'("){_MARK}({_CONTENT}")|"({_NUMBER}){_MARK}"'
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -36,16 +47,17 @@ def _one_object(text: Column, shape: str) -> Column:
     The text is put into a list that a member ``closed`` follows. Every name within the text is
     marked, so ``closed`` is reached only if nothing trails the object.
     """
-    marked = F.regexp_replace(text, _UNMARKED, '"$2:$1"')
+    marked = F.regexp_replace(text, _UNMARKED, f'"$2{_MARK}$1"')
     wrapped = F.from_json(
         F.concat(F.lit('{"items":['), marked, F.lit('],"closed":true}')),
         f"items array<{shape}>, closed boolean, fault string",
         _STANDARD_JSON,
     )
-    sound = F.filter(
-        F.array(wrapped), lambda w: w["closed"] & w["fault"].isNull() & (F.size(w["items"]) == 1)
-    )
-    return F.get(sound, 0)["items"][0]
+
+    def is_sound(parsed: Column) -> Column:
+        return parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["items"]) == 1)
+
+    return F.get(F.filter(F.array(wrapped), is_sound), 0)["items"][0]
 
 
 def parse_object(text: Column, members: Mapping[str, str]) -> Column:
@@ -59,7 +71,7 @@ def parse_object(text: Column, members: Mapping[str, str]) -> Column:
     def shape(mark: str) -> str:
         return f"struct<{', '.join(f'`{mark}{name}` {kind}' for name, kind in members.items())}>"
 
-    return _one_object(text, shape(":")).cast(shape(""))
+    return _one_object(text, shape(_MARK)).cast(shape(""))
 
 
 def parse_members(text: Column) -> Column:
@@ -67,77 +79,81 @@ def parse_members(text: Column) -> Column:
     return F.map_entries(_one_object(text, "map<string, string>"))
 
 
-def last_of_each_name(members: str) -> Column:
-    """Drop from the result of :func:`parse_members` each member that a later one overrides."""
-    return F.expr(
-        f"""CASE WHEN size(array_distinct({members}.key)) = size({members}) THEN {members}
-            ELSE filter({members}, (member, place) ->
-                NOT array_contains(slice({members}.key, place + 2, size({members})), member.key))
-            END"""
-    )
+def last_of_each_name(members: Column) -> Column:
+    """Drop from a list of structs with a ``key`` each entry that a later one overrides."""
+    names, count = members["key"], F.size(members)
+
+    def is_last(member: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(names, place + 2, count), member["key"])
+
+    return F.when(F.size(F.array_distinct(names)) == count, members).otherwise(F.filter(members, is_last))
 
 
-def cell_type(cell: str) -> Column:
+def is_string(cell: Column) -> Column:
+    return cell.startswith(_MARK)
+
+
+def is_nested(cell: Column) -> Column:
+    """Whether the cell is an array or an object."""
+    return F.substring(cell, 1, 1).isin("[", "{")
+
+
+def cell_type(cell: Column) -> Column:
     """The cell's JSON type: string, number, boolean, null, object or array."""
-    return F.expr(
-        f"""CASE WHEN {cell} IS NULL THEN 'null'
-            WHEN startswith({cell}, ':') THEN 'string'
-            WHEN endswith({cell}, ':') THEN 'number'
-            WHEN startswith({cell}, '{{') THEN 'object'
-            WHEN startswith({cell}, '[') THEN 'array'
-            ELSE 'boolean' END"""
+    return (
+        F.when(cell.isNull(), "null")
+        .when(is_string(cell), "string")
+        .when(cell.endswith(_MARK), "number")
+        .when(cell.startswith("{"), "object")
+        .when(cell.startswith("["), "array")
+        .otherwise("boolean")
     )
 
 
-def cell_text(cell: str) -> Column:
+def cell_text(cell: Column) -> Column:
     """A string's content, a number as written, or the JSON of any other value without blanks."""
-    return F.expr(
-        f"""CASE WHEN startswith({cell}, ':') THEN substr({cell}, 2)
-            WHEN endswith({cell}, ':') THEN substring_index({cell}, ':', 1)
-            ELSE regexp_replace({cell}, r'{_MARKED}', '$1$2$3') END"""
+    return (
+        F.when(is_string(cell), F.substr(cell, F.lit(2)))
+        .when(cell.endswith(_MARK), F.substring_index(cell, _MARK, 1))
+        .otherwise(F.regexp_replace(cell, _MARKED, "$1$2$3"))
     )
 
 
-def cell_number(cell: str) -> Column:
+def cell_number(cell: Column) -> Column:
     """The cell as a double if it is a JSON number; a quoted number is null."""
-    return F.expr(
-        f"CASE WHEN endswith({cell}, ':')"
-        f" THEN try_cast(substring_index({cell}, ':', 1) AS double) END"
-    )
+    return F.when(cell.endswith(_MARK), F.substring_index(cell, _MARK, 1).try_cast("double"))
 
 
-def cell_truth(cell: str) -> Column:
+def cell_truth(cell: Column) -> Column:
     """Whether the cell is ``true`` or a number other than zero."""
-    return F.coalesce(cell_number(cell) != 0, F.expr(f"{cell} <=> 'true'"))
+    return F.coalesce(cell_number(cell) != 0, cell.eqNullSafe("true"))
 
 
-def all_strings(cells: str) -> Column:
+def all_strings(cells: Column) -> Column:
     """Whether ``cells`` is a list that holds only JSON strings."""
-    return F.expr(f"forall({cells}, cell -> startswith(cell, ':')) IS TRUE")
+    return F.forall(cells, is_string).eqNullSafe(True)
 
 
-def all_truth_values(cells: str) -> Column:
+def all_truth_values(cells: Column) -> Column:
     """Whether ``cells`` is a list that holds only booleans, numbers and nulls."""
-    return F.expr(
-        f"forall({cells}, cell -> cell IS NULL OR left(cell, 1) NOT IN (':', '{{', '[')) IS TRUE"
-    )
+    return F.forall(cells, lambda cell: cell.isNull() | ~(is_string(cell) | is_nested(cell))).eqNullSafe(True)
 
 
-def place_of_string(cells: str, content: str) -> Column:
+def place_of_string(cells: Column, content: Column) -> Column:
     """Where a list of cells first holds the string ``content``, from 0; -1 if nowhere."""
-    return (F.array_position(cells, f":{content}") - 1).cast("int")
+    return (F.array_position(cells, F.concat(F.lit(_MARK), content)) - 1).cast("int")
 
 
-def nested_as_written(text: Column, name: str) -> Column:
+def nested_as_written(text: Column, name: Column) -> Column:
     """The original text of the last array or object that is the top-level member ``name``.
 
-    ``text`` must be a valid JSON object. The result is null where the member isn't found, as
-    when its name is written with escapes; :func:`cell_text` then has the same JSON without blanks.
+    ``text`` must be a valid JSON object, and ``name`` a plain word. The result is null where the
+    member isn't found, as when its name is written with escapes; :func:`cell_text` then has the
+    same JSON without blanks.
     """
     flat = rf'"{_CONTENT}"|[^"\[\]{{}}]++'
     nested = "(?!)"
     for _ in range(_VERBATIM_DEPTH):
         nested = rf"[\[{{](?:{flat}|{nested})*+[\]}}]"
-    member = rf'"{re.escape(name)}"\s*+:\s*+({nested})'
-    found = F.regexp_extract(text, rf"\A\s*+\{{(?:{member}|{flat}|{nested})*+\}}", 1)
-    return F.nullif(found, F.lit(""))
+    pattern = F.format_string(rf'\A\s*+\{{(?:"%s"\s*+:\s*+({nested})|{flat}|{nested})*+\}}', name)
+    return F.nullif(F.call_function("regexp_extract", text, pattern), F.lit(""))

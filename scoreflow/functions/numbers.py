@@ -6,23 +6,50 @@ and one parsed expression is far cheaper to build than a chain of ``Column`` cal
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A cast alone would also accept NaN, Infinity, 7.4d, hexadecimal and outer tabs. Limited to these
+# characters it accepts exactly decimal notation. Java matches listed digits faster than a range.
+_DECIMAL_CHARACTERS = r"\A[0123456789.eE+ -]*\z"
+
 
 def numeric(text: str) -> Column:
     """Read decimal notation, with optional sign, exponent and outer spaces, as a finite double.
 
-    Everything else is null. A bare cast would also accept ``NaN``, ``Infinity``, ``7.4d`` and
-    hexadecimal; limited to these characters it accepts exactly decimal notation.
+    Everything else is null.
+    """
+    number = f"try_cast(if({text} RLIKE r'{_DECIMAL_CHARACTERS}', {text}, NULL) AS double)"
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
+
+
+def is_numeric(text: Column) -> Column:
+    """Whether :func:`numeric` reads a number from ``text``; never null."""
+    is_finite = F.abs(text.try_cast("double")) < float("inf")
+    return (text.rlike(_DECIMAL_CHARACTERS) & is_finite).eqNullSafe(True)
+
+
+def numeric_row(texts: Sequence[str], numbers: Sequence[str]) -> Column:
+    """A struct of ``texts`` read as doubles, then ``numbers``, for rows that are used only whole.
+
+    It passes :func:`all_finite` exactly if every text is numeric and every number finite. The
+    characters of all texts are checked at once, which is cheaper than :func:`numeric` on each.
     """
-    number = f"try_cast({text} AS double)"
+    fields = [*(f"try_cast({name} AS double) AS {name}" for name in texts), *numbers]
     return F.expr(
-        f"CASE WHEN trim(LEADING '0123456789.eE+- ' FROM {text}) = ''"
-        f" AND abs({number}) < double('inf') THEN {number} END"
+        f"CASE WHEN concat({', '.join(texts)}) RLIKE r'{_DECIMAL_CHARACTERS}'"
+        f" THEN struct({', '.join(fields)}) END"
     )
 
 
+def all_finite(numbers: Sequence[str]) -> Column:
+    """Whether none of these doubles is null, NaN or infinite; never null."""
+    tests = " AND ".join(f"abs({name}) < double('inf')" for name in numbers)
+    return F.expr(f"({tests}) IS TRUE")
+
+
 def whole(text: str) -> Column:
     """Read up to nine digits, with optional sign and outer spaces, as an int; ``6.0`` is null."""
     return F.expr(

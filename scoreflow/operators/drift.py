@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from itertools import pairwise
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreflow.operators.ordering import exact_quantiles
-from scoreflow.session import local_frame
+from scoreflow.operators.ordering import exact_quantiles, stacked_values
+from scoreflow.session import durable
 from scoreflow.wine import MEASURES
 
 BIN_COUNT = 10
@@ -17,6 +14,32 @@ BIN_COUNT = 10
 # Every bin is credited with this part of a row, so that an empty one has a finite logarithm.
 _SMOOTHING = 0.5
 
+_COLUMNS = [f"features.{name}" for name in MEASURES]
+
+
+def _baseline_bins(baseline: DataFrame) -> DataFrame:
+    """One row per measure, with the upper ``ends`` of its bins and the rows ``expected`` in each."""
+    deciles = exact_quantiles(baseline, _COLUMNS, BIN_COUNT).where("cut_no > 0")
+    cuts = F.sort_array(F.collect_list(F.struct("cut_no", "value", "rows_up_to")))
+    return (
+        deciles.groupBy("column_no")
+        .agg(cuts.alias("cuts"))
+        .selectExpr(
+            "column_no",
+            "cuts.value AS ends",
+            "transform(cuts, (cut, no) -> cut.rows_up_to - nvl(get(cuts, no - 1).rows_up_to, 0)) AS expected",
+        )
+    )
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
+def _shares(counts: str) -> Column:
+    credited = F.transform(counts, lambda count: count + _SMOOTHING)
+    return F.transform(credited, lambda count: count / _total(credited))
+
 
 def stability_index(baseline: DataFrame, observed: DataFrame, by: str) -> DataFrame:
     """Compare each group of ``observed`` with ``baseline``; both have complete ``features``.
@@ -24,39 +47,19 @@ def stability_index(baseline: DataFrame, observed: DataFrame, by: str) -> DataFr
     One row per group and measure: ``feature_name``, the group's ``row_count`` and ``psi``. Bins
     are the baseline's exact deciles. Without a baseline there are no rows.
     """
-    deciles = defaultdict(list)
-    measures = [f"features.{name}" for name in MEASURES]
-    for cut in sorted(exact_quantiles(baseline, measures, BIN_COUNT).where("cut_no > 0").collect()):
-        deciles[MEASURES[cut.column_no]].append(cut)
-
-    def bin_of(name: str) -> str:
-        exceeded = (f"int(features.{name} > {cut.value!r}D)" for cut in deciles[name][:-1])
-        return " + ".join(exceeded) or "0"
-
-    def baseline_counts(name: str) -> list[int]:
-        return [high - low for low, high in pairwise([0, *(c.rows_up_to for c in deciles[name])])]
-
-    expected = local_frame(
-        observed.sparkSession,
-        [
-            {"column_no": MEASURES.index(name), "feature_name": name, "was": baseline_counts(name)}
-            for name in deciles
-        ],
-        "column_no int, feature_name string, was array<bigint>",
-    )
-    bins = observed.selectExpr(
-        by, f"posexplode(array({', '.join(map(bin_of, MEASURES))})) AS (column_no, bin_no)"
+    # One row per measure, whatever the size of the baseline.
+    bins = F.broadcast(durable(_baseline_bins(baseline)))
+    bin_no = sum((F.col("value") > F.col("ends")[no]).cast("int") for no in range(BIN_COUNT - 1))
+    found = F.array(*(F.count_if(F.col("bin_no") == no) for no in range(BIN_COUNT)))
+    counts = (
+        stacked_values(observed, _COLUMNS, keep=[by])
+        .join(bins, "column_no")
+        .withColumn("bin_no", bin_no)
+        .groupBy(by, "column_no")
+        .agg(found.alias("found"), F.count("*").alias("row_count"))
     )
-    per_bin = ", ".join(f"count_if(bin_no = {bin_no})" for bin_no in range(BIN_COUNT))
-    counts = bins.groupBy(by, "column_no").agg(
-        F.expr(f"array({per_bin})").alias("now"), F.count("*").alias("row_count")
-    )
-
-    def shares(counts: str) -> str:
-        total = f"aggregate({counts}, {_SMOOTHING * BIN_COUNT}D, (total, n) -> total + n)"
-        return f"transform({counts}, n -> (n + {_SMOOTHING}D) / {total})"
-
-    terms = f"zip_with({shares('now')}, {shares('was')}, (p, q) -> (p - q) * ln(p / q))"
-    return counts.join(expected, "column_no").selectExpr(
-        by, "feature_name", "row_count", f"aggregate({terms}, 0D, (psi, term) -> psi + term) AS psi"
+    terms = F.zip_with(_shares("found"), _shares("expected"), lambda p, q: (p - q) * F.ln(p / q))
+    feature_name = F.lit(list(MEASURES))[F.col("column_no")]
+    return counts.join(bins, "column_no").select(
+        by, feature_name.alias("feature_name"), "row_count", _total(terms).alias("psi")
     )

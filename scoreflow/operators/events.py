@@ -6,16 +6,27 @@ each measure is a numeric string or a finite number, and ``is_red`` is a finite
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreflow.functions.json_cells import cell_number, cell_text, nested_as_written, parse_object
+from scoreflow.functions.json_cells import (
+    cell_number,
+    cell_text,
+    cell_type,
+    is_nested,
+    last_of_each_name,
+    nested_as_written,
+    parse_members,
+    parse_object,
+)
 from scoreflow.functions.labels import random_key
+from scoreflow.functions.numbers import is_numeric
+from scoreflow.functions.once import computed_once
 from scoreflow.functions.times import instant, stamped_instant
-from scoreflow.operators.samples import with_features
+from scoreflow.operators.samples import complete_samples, with_features
 from scoreflow.sources.topics import RECORD_COLUMNS, RECORD_ID
 from scoreflow.wine import JSON_NAMES, MEASURES
 
@@ -32,18 +43,19 @@ _LOSSLESS_FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# An event as encode_events writes it, without escapes. Cut at its quotes, it has the measures in
-# every fourth piece from piece 3 on, then ":0.0," or ":0.0}", and then the stamp, if any.
-_PLAIN_STRING = r'"[ !#-\[\]-~]*+"'
+# An event as encode_events writes it for plain numbers. Cut at its quotes, it has the measures in
+# every fourth piece from piece 3 on, then ":0.0,", and then the stamp.
 _USUAL_LAYOUT = (
     r"\A\{"
-    + "".join(f'"{JSON_NAMES[name]}":{_PLAIN_STRING},' for name in MEASURES)
-    + rf'"is_red":[01]\.0(?:,"{STAMP_MEMBER}":{_PLAIN_STRING})?+\}}\z'
+    + "".join(f'"{JSON_NAMES[name]}":"[0123456789.]*",' for name in MEASURES)
+    + rf'"is_red":[01]\.0,"{STAMP_MEMBER}":"[0123456789.:TZ+-]*"\}}\z'
 )
-_MEASURE_PIECES = {name: 4 * place + 3 for place, name in enumerate(MEASURES)}
-_IS_RED_PIECE = 4 * len(MEASURES) + 2
+_MEASURE_PIECES = range(3, 4 * len(MEASURES), 4)
+_IS_RED_PIECE = _MEASURE_PIECES[-1] + 3
 _STAMP_PIECE = _IS_RED_PIECE + 3
 
+_MEASURE_MEMBERS = [JSON_NAMES[name] for name in MEASURES]
+
 
 def encode_events(rows: DataFrame, fields: Sequence[str], run_time: float) -> DataFrame:
     """Make one message per row: a fresh random key, and ``fields`` as a JSON object.
@@ -76,97 +88,152 @@ def value_text() -> Column:
     return F.try_validate_utf8(F.col("record_value").cast("string"))
 
 
+def _is_usual() -> Column:
+    return F.col("record_value").cast("string").rlike(_USUAL_LAYOUT)
+
+
 def _with_members(records: DataFrame) -> DataFrame:
-    """Add the measures as text, ``is_red``, ``processing_time`` and what validation needs.
+    """Add the struct ``members``, null unless the value is one JSON object.
 
-    Events in the usual layout are just cut at their quotes, which is several times cheaper than
-    parsing them. All others go through the JSON parser.
+    It has ``measures``, a list of texts, ``is_red`` and the text ``stamp``. Events in the usual
+    layout are just cut at their quotes, which is several times cheaper than parsing them. All
+    others go through the JSON parser, whose result is added as ``cells``.
     """
+    pieces = F.when(_is_usual(), F.split(F.col("record_value").cast("string"), '"'))
+    cut = F.expr(
+        f"""CASE WHEN pieces IS NOT NULL THEN struct(
+            array({", ".join(f"pieces[{no}]" for no in _MEASURE_PIECES)}) AS measures,
+            double(substr(pieces[{_IS_RED_PIECE}], 2, 1)) AS is_red,
+            pieces[{_STAMP_PIECE}] AS stamp) END"""
+    )
     wanted = dict.fromkeys((*JSON_NAMES.values(), STAMP_MEMBER), "string")
-    text = F.col("record_value").cast("string")
-    cut = records.withColumn("pieces", F.when(text.rlike(_USUAL_LAYOUT), F.split(text, '"')))
-    unusual = F.when(F.col("pieces").isNull(), value_text())
-    parsed = cut.withColumn("cells", parse_object(unusual, wanted))
+    parsed = F.struct(
+        F.transform(_measure_cells(), cell_text).alias("measures"),
+        cell_number(F.col("cells.is_red")).alias("is_red"),
+        cell_text(F.col(f"cells.{STAMP_MEMBER}")).alias("stamp"),
+    )
+    return (
+        records.withColumn("pieces", pieces)
+        .withColumn("members", computed_once(cut))
+        .withColumn("cells", F.when(F.col("members").isNull(), parse_object(value_text(), wanted)))
+        .withColumn("members", F.when(F.col("cells").isNotNull(), parsed).otherwise(F.col("members")))
+        .drop("pieces")
+    )
 
-    def member(name: str, piece: int) -> Column:
-        return F.coalesce(F.expr(f"get(pieces, {piece})"), cell_text(f"cells.{name}"))
 
-    members = {name: member(JSON_NAMES[name], piece) for name, piece in _MEASURE_PIECES.items()}
-    members["is_red"] = F.coalesce(
-        F.expr(f"double(substr(pieces[{_IS_RED_PIECE}], 2, 1))"), cell_number("cells.is_red")
-    )
-    members["processing_time"] = stamped_instant(member(STAMP_MEMBER, _STAMP_PIECE))
-    members["is_object"] = F.expr("pieces IS NOT NULL OR cells IS NOT NULL")
-    members["has_is_red"] = F.expr("pieces IS NOT NULL OR cells.is_red IS NOT NULL")
-    return parsed.withColumns(members).drop("pieces", "cells")
+def _measure_cells() -> Column:
+    return F.expr(f"array({', '.join(f'cells.{name}' for name in _MEASURE_MEMBERS)})")
+
+
+def _member_columns() -> list[Column]:
+    """``members`` as the 11 measures, ``is_red`` and ``processing_time``."""
+    return [
+        *(F.expr(f"members.measures[{no}] AS {name}") for no, name in enumerate(MEASURES)),
+        F.col("members.is_red"),
+        stamped_instant(F.col("members.stamp")).alias("processing_time"),
+    ]
 
 
 def decode_leniently(records: DataFrame) -> DataFrame:
     """Decode every record, valid or not; a bad member is null or text and spoils no other."""
-    text = F.col("record_value").cast("string")
-
-    def as_written(name: str) -> Column:
-        is_nested = F.expr(f"startswith({name}, '{{') OR startswith({name}, '[')")
-        return F.coalesce(F.when(is_nested, nested_as_written(text, JSON_NAMES[name])), name)
-
-    return _with_members(records).select(
-        *RECORD_ID,
-        key_text().alias("event_key"),
-        *(as_written(name).alias(name) for name in MEASURES),
-        "is_red",
-        "processing_time",
-    )
+
+    def as_written(cell: Column, name: Column) -> Column:
+        return F.coalesce(F.when(is_nested(cell), nested_as_written(value_text(), name)), cell_text(cell))
+
+    has_nested = F.col("cells").isNotNull() & F.exists(_measure_cells(), is_nested)
+    verbatim = F.zip_with(_measure_cells(), F.lit(_MEASURE_MEMBERS), as_written)
+    members = F.when(has_nested, F.col("members").withField("measures", verbatim)).otherwise(F.col("members"))
+    decoded = _with_members(records).withColumn("members", members)
+    return decoded.select(*RECORD_ID, key_text().alias("event_key"), *_member_columns())
 
 
-def _first_feature(condition: str) -> str:
-    """SQL for the JSON name of the first feature that meets ``condition``, else null."""
-    cases = (f"WHEN {condition.format(name)} THEN '{JSON_NAMES[name]}'" for name in MEASURES)
-    return f"CASE {' '.join(cases)} END"
+def _fault() -> Column:
+    """Why a record with ``members`` and ``cells`` isn't a valid event, given that it isn't."""
+
+    def first_measure(condition: Callable[[Column], Column]) -> Column:
+        place = F.array_position(F.transform("members.measures", condition), True)
+        return F.get(F.lit(_MEASURE_MEMBERS), (place - 1).cast("int"))
+
+    def fault(reason: str, feature_name: Column) -> Column:
+        return F.struct(F.lit(reason), feature_name).cast("struct<reason string, feature_name string>")
+
+    text, no_feature = F.col("record_value").cast("string"), F.lit(None)
+    missing = F.coalesce(first_measure(F.isnull), F.when(F.isnull("cells.is_red"), "is_red"))
+    bad = F.coalesce(first_measure(lambda measure: ~is_numeric(measure)), F.lit("is_red"))
+    return (
+        F.when(text.isNull() | text.rlike(r"\A[ \t\r\n]*\z"), fault("empty", no_feature))
+        .when(F.isnull("members"), fault("malformed", no_feature))
+        .when(F.isnotnull("cells") & missing.isNotNull(), fault("missing_feature", missing))
+        .otherwise(fault("bad_feature", bad))
+    )
 
 
 def check_events(records: DataFrame) -> DataFrame:
     """Decode and validate records, as a batch or as a stream; no record is dropped.
 
-    Adds the measures as text, ``is_red``, ``processing_time``, the numeric ``features`` and the
-    flag ``valid``. Where that is false, the struct ``fault`` has the first ``reason`` that applies
-    (``empty``, ``malformed``, ``missing_feature``, ``bad_feature``) and the first ``feature_name``
-    concerned.
+    Adds the measures as text, ``is_red``, ``processing_time`` and the flag ``valid``. Where that is
+    true, ``features`` has the numbers. Elsewhere the struct ``fault`` has the first ``reason`` that
+    applies (``empty``, ``malformed``, ``missing_feature``, ``bad_feature``) and the first
+    ``feature_name`` concerned.
     """
-    missing = f"coalesce({_first_feature('{} IS NULL')}, if(has_is_red, NULL, 'is_red'))"
-    bad = f"coalesce({_first_feature('features.{} IS NULL')}, 'is_red')"
-    fault = F.expr(
-        rf"""CASE WHEN valid THEN NULL
-            WHEN record_value IS NULL OR string(record_value) RLIKE r'\A[ \t\r\n]*+\z'
-                THEN struct('empty' AS reason, string(NULL) AS feature_name)
-            WHEN NOT is_object
-                THEN struct('malformed' AS reason, string(NULL) AS feature_name)
-            WHEN {missing} IS NOT NULL
-                THEN struct('missing_feature' AS reason, {missing} AS feature_name)
-            ELSE struct('bad_feature' AS reason, {bad} AS feature_name) END"""
-    )
-    checked = with_features(_with_members(records)).withColumnRenamed("complete", "valid")
-    return checked.withColumn("fault", fault).drop("is_object", "has_is_red")
+    decoded = _with_members(records).select("*", *_member_columns())
+    checked = with_features(decoded).withColumnRenamed("complete", "valid")
+    return checked.withColumn("fault", F.when(~F.col("valid"), _fault())).drop("members", "cells")
 
 
 def valid_events(records: DataFrame) -> DataFrame:
     """The valid events among ``records``, with the columns that :func:`check_events` adds."""
-    return check_events(records).where("valid").drop("valid", "fault")
+    return complete_samples(_with_members(records).select(*records.columns, *_member_columns()))
+
+
+def count_members(records: DataFrame) -> DataFrame:
+    """Count the top-level members of all values that are JSON objects, valid events or not.
+
+    One row per ``member_name`` and ``json_type``, with ``record_count``, ``first_seen`` and
+    ``last_seen``. Records are first counted by their whole list of members, so only the distinct
+    lists are taken apart.
+    """
+
+    def typed(member: Column) -> Column:
+        return F.struct(cell_text(member["key"]).alias("key"), cell_type(member["value"]).alias("value"))
+
+    listed = F.when(~F.col("is_usual"), F.transform(parse_members(value_text()), typed))
+    layouts = (
+        records.withColumn("is_usual", _is_usual())
+        .select("is_usual", listed.alias("members"), "record_ts")
+        .groupBy("is_usual", "members")
+        .agg(F.count("*").alias("size"), F.min("record_ts").alias("since"), F.max("record_ts").alias("until"))
+    )
+    types = {**dict.fromkeys((*_MEASURE_MEMBERS, STAMP_MEMBER), "string"), "is_red": "number"}
+    usual = F.map_entries(F.map_from_arrays(F.lit(list(types)), F.lit(list(types.values()))))
+    members = F.when(F.col("is_usual"), usual).otherwise(last_of_each_name(F.col("members")))
+    return (
+        layouts.select(F.inline(members).alias("member_name", "json_type"), "size", "since", "until")
+        .groupBy("member_name", "json_type")
+        .agg(
+            F.sum("size").alias("record_count"),
+            F.min("since").alias("first_seen"),
+            F.max("until").alias("last_seen"),
+        )
+    )
 
 
 def sort_out(checked: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
-    """Narrow checked records to what :func:`accepted` and :func:`rejected` need.
+    """Narrow each checked record to either an ``event`` or a ``rejection``.
 
     This is the frame to cache when both sides are written: only invalid records carry their
-    bytes, and valid events only their id, their ``features`` and ``keep``.
+    bytes, and valid events only their id, their ``features`` and ``keep``. Spark caches a struct
+    with one copy, but would try several encodings on each of a dozen text columns.
     """
-    record = F.struct(*RECORD_COLUMNS, "fault.reason", "fault.feature_name")
-    rejection = F.when(~F.col("valid"), record).alias("rejection")
-    return checked.select(*RECORD_ID, "features", *keep, rejection)
+    event = F.struct(*RECORD_ID, "features", *keep)
+    rejection = F.struct(*RECORD_COLUMNS, "fault.reason", "fault.feature_name")
+    valid = F.col("valid")
+    return checked.select(F.when(valid, event).alias("event"), F.when(~valid, rejection).alias("rejection"))
 
 
 def accepted(sorted_out: DataFrame) -> DataFrame:
     """The valid events of :func:`sort_out`."""
-    return sorted_out.where("rejection IS NULL").drop("rejection")
+    return sorted_out.where("event IS NOT NULL").select("event.*")
 
 
 def rejected(sorted_out: DataFrame) -> DataFrame:

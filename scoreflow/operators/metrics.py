@@ -126,6 +126,20 @@ def confusion_metrics(scored: DataFrame, by: str) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, bands: int) -> DataFrame:
+    """Compare promised with observed shares of true labels, in equally wide bands of probability.
+
+    One row per ``band_no`` that has rows: ``band_rows``, ``mean_probability`` and ``positive_share``.
+    """
+    probability = logistic(F.col("margin"))
+    band_no = F.least(F.floor(probability * bands), F.lit(bands - 1)).cast("int")
+    return scored.groupBy(band_no.alias("band_no")).agg(
+        F.count("*").alias("band_rows"),
+        F.avg(probability).alias("mean_probability"),
+        F.avg(F.col("label").cast("double")).alias("positive_share"),
+    )
+
+
 def stage_losses(rows: DataFrame, model: BoostedTrees) -> DataFrame:
     """``log_loss`` and ``wrong_rows`` of the model cut to each ``n_trees``, from 0 to all.
 

@@ -45,10 +45,14 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
     return numbered.drop("one")
 
 
+def stacked_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row for each row and each of ``columns``: ``keep``, ``column_no`` and ``value``."""
+    return rows.select(*keep, F.posexplode(F.array(*columns)).alias("column_no", "value"))
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count how often each column has each value: ``column_no``, ``value``, ``copies``."""
-    values = rows.select(F.posexplode(F.array(*columns)).alias("column_no", "value"))
-    return values.groupBy("column_no", "value").agg(F.count("*").alias("copies"))
+    return stacked_values(rows, columns).groupBy("column_no", "value").agg(F.count("*").alias("copies"))
 
 
 def exact_quantiles(rows: DataFrame, columns: Sequence[str], parts: int) -> DataFrame:

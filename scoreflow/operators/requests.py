@@ -5,7 +5,7 @@ response is ``{"predictions":[...]}`` with one entry per data row, in order.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from scoreflow.functions.json_cells import (
     all_strings,
     all_truth_values,
+    cell_number,
     cell_text,
     cell_truth,
     parse_object,
     place_of_string,
 )
+from scoreflow.functions.labels import yes_no
 from scoreflow.functions.numbers import finite, floor_divide
+from scoreflow.functions.once import computed_once
 from scoreflow.models.trees import BoostedTrees
-from scoreflow.wine import FEATURES, JSON_NAMES, MEASURES
+from scoreflow.wine import FEATURES, JSON_NAMES, MEASURES, VERDICT
 
 MAX_REQUEST_ROWS = 500
 
@@ -96,9 +99,8 @@ def read_requests(calls: DataFrame) -> DataFrame:
     request = parse_object(
         F.col("request_body"), {"columns": "array<string>", "data": "array<array<string>>"}
     )
-    readable = all_strings("request.columns") & F.forall("request.data", F.isnotnull)
-    # The generator keeps later filters from being pushed down, which would parse the body again.
-    parsed = calls.withColumn("request", F.explode(F.array(request)))
+    readable = all_strings(F.col("request.columns")) & F.forall("request.data", F.isnotnull)
+    parsed = calls.withColumn("request", computed_once(request))
     return parsed.withColumn("request_rows", F.when(readable, F.array_size("request.data")))
 
 
@@ -107,53 +109,62 @@ def check_calls(calls: DataFrame) -> DataFrame:
 
     A call without a reason is *answered*: its ``predictions`` has one entry per data row.
     """
-    predictions = F.explode(F.array(_predictions(F.col("response_body"))))
+    predictions = computed_once(_predictions(F.col("response_body")))
     parsed = read_requests(calls).withColumn("predictions", predictions)
     reason = (
         F.when(F.col("request_rows").isNull(), "bad_request")
         .when(F.col("status_code").isNull(), "no_response")
         .when(F.col("status_code") != 200, "error_status")
         .when(F.col("request_rows") != F.array_size("predictions"), "length_mismatch")
-        .when(~all_truth_values("predictions"), "bad_response")
+        .when(~all_truth_values(F.col("predictions")), "bad_response")
     )
     return parsed.withColumns({"response_rows": F.array_size("predictions"), "reason": reason})
 
 
-def _data_rows(
-    calls: DataFrame, entries: Column, names: Mapping[str, str], keep: Sequence[str]
-) -> DataFrame:
-    """Explode ``entries``, which have ``data``, and pick ``cells`` by the request's own columns."""
-    places = F.array(*(place_of_string("request.columns", name) for name in names.values()))
-    rows = calls.withColumn("places", places).select(
-        *keep, "places", F.posexplode(entries).alias("row_pos", "entry")
+def _data_rows(calls: DataFrame, entries: Column, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Explode ``entries``, which have ``data``, into rows with their ``row_pos`` and ``entry``.
+
+    The lists ``cells`` and ``texts`` follow ``names``, whatever the order of the request's columns.
+    """
+    places = F.transform(F.lit(list(names)), lambda name: place_of_string(F.col("request.columns"), name))
+    return (
+        calls.withColumn("places", places)
+        .select(*keep, "places", F.posexplode(entries).alias("row_pos", "entry"))
+        .withColumn("cells", F.transform("places", lambda place: F.get("entry.data", place)))
+        .withColumn("texts", F.transform("cells", cell_text))
     )
-    cells = ", ".join(f"get(entry.data, places[{no}]) AS `{name}`" for no, name in enumerate(names))
-    return rows.withColumns(
-        {"cells": F.expr(f"struct({cells})"), "lacks_column": F.array_contains("places", -1)}
-    ).drop("places")
+
+
+def _text_columns(names: Sequence[str]) -> list[Column]:
+    return [F.expr(f"texts[{no}] AS `{name.lower()}`") for no, name in enumerate(names)]
 
 
 def request_rows(calls: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per data row of each readable request, whatever the response was.
+    """One row per data row of each readable request of :func:`read_requests` or :func:`check_calls`.
 
     It has ``keep``, ``row_pos``, the text of the cell for each of ``names``, and ``lacks_column``,
     which tells that the request doesn't name them all.
     """
-    readable = read_requests(calls).where("request_rows IS NOT NULL")
-    rows = _data_rows(readable, F.arrays_zip("request.data"), dict(zip(names, names)), keep)
-    texts = [cell_text(f"cells.`{name}`").alias(name) for name in names]
-    return rows.select(*keep, "row_pos", *texts, "lacks_column")
+    rows = _data_rows(calls.where("request_rows IS NOT NULL"), F.arrays_zip("request.data"), names, keep)
+    lacks_column = F.array_contains("places", -1).alias("lacks_column")
+    return rows.select(*keep, "row_pos", *_text_columns(names), lacks_column)
 
 
 def answered_rows(calls: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per data row of each answered call; other calls give no row at all.
 
-    It has ``keep``, ``row_pos``, the struct ``cells`` of the features, and ``said_yes``, the
-    prediction at the same place.
+    It has ``keep``, ``row_pos``, the text of each feature's cell, ``is_red_number`` if that cell is
+    a JSON number, and ``said_yes``, the prediction at the same place.
     """
     answered = check_calls(calls).where("reason IS NULL")
-    rows = _data_rows(answered, F.arrays_zip("request.data", "predictions"), JSON_NAMES, keep)
-    return rows.select(*keep, "row_pos", "cells", cell_truth("entry.predictions").alias("said_yes"))
+    rows = _data_rows(answered, F.arrays_zip("request.data", "predictions"), list(JSON_NAMES.values()), keep)
+    return rows.select(
+        *keep,
+        "row_pos",
+        *_text_columns(FEATURES),
+        cell_number(F.col("cells")[FEATURES.index("is_red")]).alias("is_red_number"),
+        cell_truth(F.col("entry.predictions")).alias("said_yes"),
+    )
 
 
 def send_requests(requests: DataFrame, responder: Responder) -> DataFrame:
@@ -173,7 +184,7 @@ def send_requests(requests: DataFrame, responder: Responder) -> DataFrame:
     answered = requests.withColumn("response", response).withColumn(
         "predictions", _predictions(F.col("response"))
     )
-    fits = all_truth_values("predictions") & F.expr("size(predictions) = size(rows)")
+    fits = all_truth_values(F.col("predictions")) & F.expr("size(predictions) = size(rows)")
     complaint = F.format_string(
         "the response to request %s doesn't hold %d predictions", "request_id", F.size("rows")
     )
@@ -183,8 +194,32 @@ def send_requests(requests: DataFrame, responder: Responder) -> DataFrame:
         *keep,
         "row_pos",
         F.col("pair.rows").alias("row"),
-        cell_truth("pair.predictions").alias("said_yes"),
+        cell_truth(F.col("pair.predictions")).alias("said_yes"),
+    )
+
+
+def score_by_requests(
+    rows: DataFrame,
+    responder: Responder,
+    row_id: str,
+    max_rows: int = MAX_REQUEST_ROWS,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Send the ``features`` of ``rows`` to ``responder`` in split requests, and add its verdicts.
+
+    Requests are formed by :func:`group_into_requests`, and each is named after its first row. The
+    result has the other columns of ``rows``, the verdict, ``request_id`` and ``row_pos``.
+    """
+    carried = rows.drop("features", row_id, *within).columns
+    line = F.expr("to_json(array(features.*))").alias("line")
+    requests = group_into_requests(rows, row_id, [*map(F.col, carried), line], max_rows, within).select(
+        *within,
+        F.concat_ws("-", *within, F.col("rows")[0][row_id]).alias("request_id"),
+        split_payload().alias("payload"),
+        "rows",
     )
+    verdict = yes_no(F.col("said_yes")).alias(VERDICT)
+    return send_requests(requests, responder).select(*within, "row.*", verdict, "request_id", "row_pos").drop("line")
 
 
 def model_responder(model: BoostedTrees) -> Responder:

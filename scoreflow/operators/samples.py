@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.functions.numbers import finite, numeric, whole
+from scoreflow.functions.numbers import all_finite, numeric_row, whole
+from scoreflow.functions.once import computed_once
 from scoreflow.sources.tables import read_table
 from scoreflow.wine import FEATURES, GOOD_QUALITY, IS_RED, MEASURES
 
@@ -40,16 +41,15 @@ def tasted_samples(spark: SparkSession, source: str) -> DataFrame:
 
 
 def with_features(samples: DataFrame) -> DataFrame:
-    """Add ``features``, a struct of the 12 features as doubles, and the flag ``complete``.
+    """Add the flag ``complete`` and, where it is true, ``features``: a struct of 12 doubles.
 
-    A value that isn't a finite number is null in the struct. The text columns stay as they are.
+    The text columns stay as they are.
     """
-    numbers = [numeric(name).alias(name) for name in MEASURES]
-    # A filter on plain expressions would be pushed down and repeat all parsing for each feature.
-    # Spark pushes no filter through a generator, so every text is parsed once.
-    features = F.explode(F.array(F.struct(*numbers, finite("is_red").alias("is_red"))))
-    complete = " AND ".join(f"features.{name} IS NOT NULL" for name in FEATURES)
-    return samples.withColumn("features", features).withColumn("complete", F.expr(complete))
+    return (
+        samples.withColumn("features", computed_once(numeric_row(MEASURES, ["is_red"])))
+        .withColumn("complete", all_finite([f"features.{name}" for name in FEATURES]))
+        .withColumn("features", F.when(F.col("complete"), F.col("features")))
+    )
 
 
 def complete_samples(samples: DataFrame) -> DataFrame:

@@ -52,10 +52,21 @@ def with_predictions(rows: DataFrame, model: BoostedTrees) -> DataFrame:
     )
 
 
+def margins(models: Sequence[BoostedTrees]) -> Column:
+    """The list of several models' log-odds, for rows with complete features."""
+
+    @F.arrow_udf("array<double>")
+    def tree_margins(features: pa.Array) -> pa.Array:
+        matrix = feature_matrix(features)
+        values = np.column_stack([model.margins(matrix) for model in models]).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(models)), values)
+
+    return tree_margins("features")
+
+
 def with_margin_per_model(rows: DataFrame, models: Sequence[BoostedTrees]) -> DataFrame:
     """Score with several models in one pass: one row per row and ``model_no``, with ``margin``."""
-    margins = F.array(*map(margin, models))
-    return rows.select("*", F.posexplode(margins).alias("model_no", "margin")).drop("features")
+    return rows.select("*", F.posexplode(margins(models)).alias("model_no", "margin")).drop("features")
 
 
 def with_function_scores(

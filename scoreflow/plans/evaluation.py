@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from scoreflow.functions.labels import yes_no
 from scoreflow.functions.numbers import logistic
+from scoreflow.functions.once import computed_once
 from scoreflow.models.registry import Registry, evaluate_each, version_number
 from scoreflow.operators.events import valid_events
 from scoreflow.operators.metrics import (
     approximate_auc,
+    calibration,
     confusion_metrics,
     exact_auc,
     stage_losses,
     threshold_curve,
 )
 from scoreflow.operators.samples import graded_samples, tasted_samples
-from scoreflow.operators.scoring import margin, with_margin_per_model
+from scoreflow.operators.scoring import margin, margins, with_margin_per_model
 from scoreflow.session import local_frame
 from scoreflow.sources.tables import read_table
 from scoreflow.sources.topics import RECORD_ID, source_topic
@@ -59,6 +61,13 @@ def roc_and_precision_curve(
     return threshold_curve(_scored_by_latest(spark, source, model_name))
 
 
+def probability_calibration(
+    spark: SparkSession, source: str, model_name: str = MODEL_NAME, bands: int = 10
+) -> DataFrame:
+    """Check if the latest model's probabilities can be taken at face value, band by band."""
+    return calibration(_scored_by_latest(spark, source, model_name), bands)
+
+
 def classification_metrics(
     spark: SparkSession, source: str, model_name: str = MODEL_NAME
 ) -> DataFrame:
@@ -82,16 +91,15 @@ def compare_model_versions(
 ) -> DataFrame:
     """List the topic's events on which the latest version and the one before it disagree."""
     newest = Registry.of(spark, source).newest(model_name, 2)
-    margins = F.struct(margin(newest[0].model).alias("new"), margin(newest[-1].model).alias("old"))
-    # The generator keeps the filter above the models, which would otherwise run twice.
-    scored = valid_events(source_topic(spark, source).read()).select(
-        *RECORD_ID, F.inline(F.array(margins))
+    scored = valid_events(source_topic(spark, source).read()).withColumn(
+        "margins", computed_once(margins([newest[0].model, newest[-1].model]))
     )
-    return scored.where("(new > 0) != (old > 0)").select(
+    new, old = F.col("margins")[0], F.col("margins")[1]
+    return scored.where((new > 0) != (old > 0)).select(
         *RECORD_ID,
-        logistic(F.col("old")).alias("old_probability"),
-        logistic(F.col("new")).alias("new_probability"),
-        yes_no(F.col("new") > 0).alias("new_prediction"),
+        logistic(old).alias("old_probability"),
+        logistic(new).alias("new_probability"),
+        yes_no(new > 0).alias("new_prediction"),
     )
 
 
@@ -99,6 +107,7 @@ JOBS = (
     model_auc_exact,
     model_auc_approx,
     roc_and_precision_curve,
+    probability_calibration,
     classification_metrics,
     boosting_stage_loss,
     compare_model_versions,

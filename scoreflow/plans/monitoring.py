@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.functions.json_cells import cell_text, cell_type, last_of_each_name, parse_members
 from scoreflow.functions.numbers import floor_divide
 from scoreflow.functions.times import utc_day
 from scoreflow.operators.drift import stability_index
-from scoreflow.operators.events import valid_events, value_text
+from scoreflow.operators.events import count_members, valid_events
 from scoreflow.operators.samples import graded_samples, tasted_samples
 from scoreflow.sources.topics import source_topic
 from scoreflow.wine import JSON_NAMES
@@ -28,19 +27,8 @@ def _events_by_day(spark: SparkSession, source: str) -> DataFrame:
 
 def event_field_census(spark: SparkSession, source: str) -> DataFrame:
     """Count the JSON members that producers send, by type, and tell which the model ignores."""
-    members = (
-        source_topic(spark, source)
-        .read()
-        .select("record_ts", parse_members(value_text()).alias("members"))
-        .select("record_ts", F.inline(last_of_each_name("members")))
-    )
-    counts = members.groupBy("key", cell_type("value").alias("json_type")).agg(
-        F.count("*").alias("record_count"),
-        F.min("record_ts").alias("first_seen"),
-        F.max("record_ts").alias("last_seen"),
-    )
-    named = counts.select(cell_text("key").alias("member_name"), *counts.columns[1:])
-    return named.withColumn("in_schema", F.col("member_name").isin(*JSON_NAMES.values()))
+    members = count_members(source_topic(spark, source).read())
+    return members.withColumn("in_schema", F.col("member_name").isin(*JSON_NAMES.values()))
 
 
 def producer_lag_percentiles(spark: SparkSession, source: str) -> DataFrame:

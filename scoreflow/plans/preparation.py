@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreflow.functions.numbers import numeric, whole
+from scoreflow.models.signature import WINE_SIGNATURE
 from scoreflow.operators.samples import (
     SAMPLE_KEY,
     graded_samples,
@@ -14,7 +15,6 @@ from scoreflow.operators.samples import (
     tasted_samples,
     ungraded_samples,
     with_colour_flag,
-    with_features,
 )
 from scoreflow.operators.splits import TEST_SEED, exact_share, stable_share
 from scoreflow.sources.tables import read_table
@@ -46,7 +46,8 @@ def cast_sample_features(spark: SparkSession, source: str, target: str | None =
     quarantine = Workspace.open(spark, target).table("inference_samples").quarantine
     quarantine.replace(incomplete_samples(samples))
     bad_values = " + ".join(f"int(features.{name} IS NULL)" for name in FEATURES)
-    return with_features(samples).selectExpr("sample_id", "features.*", f"{bad_values} AS bad_values")
+    numbers = WINE_SIGNATURE.enforce(samples)
+    return numbers.selectExpr("sample_id", "features.*", f"{bad_values} AS bad_values")
 
 
 def rejected_training_values(spark: SparkSession, source: str) -> DataFrame:

@@ -7,26 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreflow.functions.json_cells import cell_number, cell_text
 from scoreflow.functions.labels import yes_no
 from scoreflow.models.registry import Registry
 from scoreflow.models.signature import WINE_SIGNATURE, Signature
 from scoreflow.operators.requests import (
     MAX_REQUEST_ROWS,
+    Responder,
     answered_rows,
     check_calls,
     columns_payload,
     group_into_requests,
     matrix_payload,
+    model_responder,
+    read_requests,
     request_rows,
     sample_cells,
     sample_line,
+    score_by_requests,
     split_payload,
 )
+from scoreflow.operators.samples import complete_samples, incomplete_samples
 from scoreflow.operators.scoring import with_predictions
 from scoreflow.session import local_frame
 from scoreflow.sources.tables import read_table
-from scoreflow.wine import FEATURES, MEASURES, MODEL_NAME, VERDICT
+from scoreflow.wine import MEASURES, MODEL_NAME, VERDICT
 from scoreflow.workspace import Workspace
 
 
@@ -62,6 +66,27 @@ def request_payloads_rows(
     return _payloads(spark, source, [sample_line()], matrix_payload(), max_rows)
 
 
+def score_table_through_requests(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    responder: Responder | None = None,
+    max_rows: int = MAX_REQUEST_ROWS,
+) -> DataFrame:
+    """Try out a request-and-response scorer on the whole test table, into ``endpoint_answers``.
+
+    ``responder`` turns a request's text into the response's, on the executors; by default the latest
+    wine model answers. Samples that aren't complete are not sent, but go to the quarantine.
+    """
+    responder = responder or model_responder(Registry.of(spark, source).latest(MODEL_NAME).model)
+    samples = read_table(spark, source, "inference_samples")
+    complete = complete_samples(samples).select("sample_id", "features")
+    table = Workspace.open(spark, target).table("endpoint_answers")
+    table.replace(score_by_requests(complete, responder, "sample_id", max_rows))
+    table.quarantine.replace(incomplete_samples(samples))
+    return table.read()
+
+
 def _logged_calls(spark: SparkSession, source: str) -> DataFrame:
     """Each call once; the log repeats whole rows."""
     return read_table(spark, source, "endpoint_calls").dropDuplicates(["call_id"])
@@ -72,8 +97,8 @@ def align_endpoint_responses(spark: SparkSession, source: str) -> DataFrame:
     return answered_rows(_logged_calls(spark, source), ["call_id"]).select(
         "call_id",
         "row_pos",
-        *(cell_text(f"cells.{name}").alias(name) for name in MEASURES),
-        cell_number("cells.is_red").alias("is_red"),
+        *MEASURES,
+        F.col("is_red_number").alias("is_red"),
         yes_no(F.col("said_yes")).alias(VERDICT),
     )
 
@@ -87,6 +112,17 @@ def failed_endpoint_calls(spark: SparkSession, source: str) -> DataFrame:
     ).distinct()
 
 
+def answer_failed_calls(spark: SparkSession, source: str, model_name: str = MODEL_NAME) -> DataFrame:
+    """Score the rows of readable but unanswered calls with the latest model, instead of resending.
+
+    Each row has the ``reason`` why its call failed. The verdict is null if the row lacks a feature.
+    """
+    model = Registry.of(spark, source).latest(model_name).model
+    failed = check_calls(_logged_calls(spark, source)).where("reason IS NOT NULL")
+    rows = request_rows(failed, WINE_SIGNATURE.inputs.names, ["call_id", "reason"])
+    return with_predictions(WINE_SIGNATURE.enforce(rows), model).select("call_id", "row_pos", "reason", VERDICT)
+
+
 def enforce_model_signature(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the rows of all logged requests to the model's signature, with a ``verdict`` on each.
 
@@ -97,7 +133,7 @@ def enforce_model_signature(spark: SparkSession, source: str, target: str | None
     if not stored.exists():
         stored.create(local_frame(spark, [{"signature": WINE_SIGNATURE.to_json()}], "signature string"))
     signature = Signature.from_json(stored.read().first().signature)
-    rows = request_rows(_logged_calls(spark, source), signature.inputs.names, ["call_id"])
+    rows = request_rows(read_requests(_logged_calls(spark, source)), signature.inputs.names, ["call_id"])
     has_null = " OR ".join(f"features.`{name}` IS NULL" for name in signature.column_names)
     verdict = (
         F.when(F.col("lacks_column"), "missing_column")
@@ -112,9 +148,7 @@ def compare_endpoint_with_model(
 ) -> DataFrame:
     """Rescore the answered calls with the latest model, and count agreement for each endpoint."""
     model = Registry.of(spark, source).latest(model_name).model
-    rows = answered_rows(_logged_calls(spark, source), ["endpoint_name"]).select(
-        "endpoint_name", "said_yes", *(cell_text(f"cells.{name}").alias(name) for name in FEATURES)
-    )
+    rows = answered_rows(_logged_calls(spark, source), ["endpoint_name"])
     # The prediction is null for a row that lacks a feature, which no count includes.
     counts = (
         with_predictions(WINE_SIGNATURE.enforce(rows), model)
@@ -136,8 +170,10 @@ JOBS = (
     request_payloads_split,
     request_payloads_columns,
     request_payloads_rows,
+    score_table_through_requests,
     align_endpoint_responses,
     failed_endpoint_calls,
+    answer_failed_calls,
     enforce_model_signature,
     compare_endpoint_with_model,
 )

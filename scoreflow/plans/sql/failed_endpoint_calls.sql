@@ -1,8 +1,4 @@
 WITH $calls
-SELECT call_id, endpoint_name, status_code, request_rows, response_rows,
-       CASE WHEN request_rows IS NULL THEN 'bad_request'
-            WHEN status_code IS NULL THEN 'no_response'
-            WHEN status_code <> 200 THEN 'error_status'
-            WHEN request_rows <> response_rows THEN 'length_mismatch' ELSE 'bad_response' END AS reason
+SELECT call_id, endpoint_name, status_code, request_rows, response_rows, $failure_reason AS reason
 FROM calls
 WHERE NOT answered

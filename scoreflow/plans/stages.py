@@ -6,15 +6,19 @@ path of a Parquet export; a table to write is a catalog name.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 from scoreflow.models.registry import Registry
+from scoreflow.operators.requests import MAX_REQUEST_ROWS
+from scoreflow.sources.http import HttpResponder
 from scoreflow.sources.tables import Table, open_table
 from scoreflow.sources.topics import ReadableTopic, Topic
 from scoreflow.streaming.publishing import publish_appends, publish_table
-from scoreflow.streaming.scorers import model_scorer
+from scoreflow.streaming.scorers import model_scorer, request_scorer
 from scoreflow.streaming.scoring import score_topic
-from scoreflow.wine import MODEL_NAME
+from scoreflow.wine import FEATURES, MODEL_NAME
 
 
 def publish_events(spark: SparkSession, table: str, topic: Topic, run_time: float | None = None) -> None:
@@ -41,6 +45,26 @@ def score_events(
     score_topic(topic, model_scorer(version), Table(spark, table), checkpoint, max_records)
 
 
+def score_events_remotely(
+    spark: SparkSession,
+    topic: ReadableTopic,
+    url: str,
+    table: str,
+    checkpoint: str,
+    token_file: str | None = None,
+    max_rows: int = MAX_REQUEST_ROWS,
+    max_records: int | None = None,
+) -> None:
+    """Score a topic's unread events into a table by calling the serving endpoint at ``url``.
+
+    The executors send requests of at most ``max_rows`` rows, with the bearer token that
+    ``token_file`` holds. Invalid records go to ``<table>_quarantine``.
+    """
+    responder = HttpResponder(url, token_file and Path(token_file).read_text().strip())
+    scorer = request_scorer(responder, max_rows, carry=FEATURES)
+    score_topic(topic, scorer, Table(spark, table), checkpoint, max_records)
+
+
 def publish_predictions(
     spark: SparkSession,
     table: str,
@@ -53,4 +77,4 @@ def publish_predictions(
     publish_appends(open_table(spark, table), topic, checkpoint, run_time, max_files=max_files)
 
 
-JOBS = (publish_events, score_events, publish_predictions)
+JOBS = (publish_events, score_events, score_events_remotely, publish_predictions)

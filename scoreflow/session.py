@@ -13,13 +13,22 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Over TCP, a short Python task often waits 40 ms for an acknowledgement; training runs many.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
 
-def build_session(
-    app_name: str = "scoreflow", settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Get a session in UTC; master, memory and catalog come from the cluster's own settings."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+
+def build_session(app_name: str = "scoreflow", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get a session with ``DEFAULT_SETTINGS``, which ``settings`` add to or override.
+
+    Master, memory and catalog come from the cluster's own configuration. The jobs give the same
+    results in any other session.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

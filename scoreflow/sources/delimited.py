@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+# Lines that Spark's CSV reader takes for blank although they hold a tab or another control character.
+_CONTROL_LINE = r"\A *[\x00-\x1f][\x00- ]*\z"
+
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
     """Make header names fit for a table: lower case, with underscores for spaces."""
@@ -19,11 +23,17 @@ def read_delimited(
 ) -> DataFrame:
     """Read the data lines of all files under ``path``, as a batch or as a stream.
 
-    Each file's header and its blank lines are skipped. Fields are taken by position and kept as
-    untrimmed text: empty and missing ones are null, surplus ones are dropped. The columns are
-    named after ``header``, which is declared because any one file may be empty. A last column,
-    ``file_name``, tells where the line stood.
+    Each file's header is skipped, and so are lines that are empty or only spaces. Fields are taken
+    by position and kept as untrimmed text: empty and missing ones are null, surplus ones are
+    dropped. The columns are named after ``header``, which is declared because any one file may be
+    empty. A last column, ``file_name``, tells where the line stood.
     """
+    # This comes first because the reader keeps the schema and options that it is given.
+    control_lines = (
+        reader.text(path, recursiveFileLookup=True)
+        .where(F.col("value").rlike(_CONTROL_LINE))
+        .select(F.col("value").alias(header[0]), "_metadata.file_name")
+    )
     lines = reader.csv(
         path,
         schema=StructType([StructField(name, StringType()) for name in header]),
@@ -31,5 +41,5 @@ def read_delimited(
         header=True,
         escape='"',
         recursiveFileLookup=True,
-    )
-    return normalize_columns(lines.select("*", "_metadata.file_name"))
+    ).select("*", "_metadata.file_name")
+    return normalize_columns(lines.unionByName(control_lines, allowMissingColumns=True))

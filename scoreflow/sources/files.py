@@ -43,12 +43,12 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
 
 def date_in_name_order(spark: SparkSession, folder: str) -> None:
     """Give a folder's files rising modification times, the order in which a stream takes them."""
-    first = None
+    store, location = _locate(spark, folder)
+    first = store.getFileStatus(location).getModificationTime()
     for place, name in enumerate(visible_names(spark, folder)):
-        store, location = _locate(spark, f"{folder}/{name}")
-        first = first or store.getFileStatus(location).getModificationTime()
-        store.setTimes(location, first + place, -1)
-        if store.getFileStatus(location).getModificationTime() != first + place:
+        file = location.suffix(f"/{name}")
+        store.setTimes(file, first + place, -1)
+        if store.getFileStatus(file).getModificationTime() != first + place:
             raise OSError(f"the store of {folder} doesn't keep modification times")
 
 

@@ -18,6 +18,8 @@ from scoreflow.sources import files
 
 _CATALOG_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*){0,2}", re.ASCII)
 
+_BATCH_BYTES_PER_CORE = 64 << 20
+
 
 class SchemaMismatch(ValueError):
     """Rows don't have the columns that a table or a model expects."""
@@ -29,14 +31,18 @@ def _checked_name(name: str) -> str:
     return name
 
 
-def ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> str:
-    """Create the namespace if it is missing, and return the folder that holds its tables."""
+def ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create the namespace if it is missing, at ``location`` or where the catalog chooses."""
     statement = f"CREATE NAMESPACE IF NOT EXISTS {_checked_name(name)}"
     if location is None:
         spark.sql(statement)
     else:
         spark.sql(f"{statement} LOCATION :location", {"location": location})
-    details = dict(spark.sql(f"DESCRIBE NAMESPACE {name}").collect())
+
+
+def namespace_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds the namespace's tables."""
+    details = dict(spark.sql(f"DESCRIBE NAMESPACE {_checked_name(name)}").collect())
     return details["Location"].rstrip("/")
 
 
@@ -56,10 +62,16 @@ def require_same_columns(expected: StructType, given: StructType, owner: str) ->
 
 
 def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
-    """A stream reader that takes at most ``max_files`` files per micro-batch, however old."""
+    """A stream reader that takes every file, however old, in micro-batches of bounded size.
+
+    A micro-batch has at most ``max_files`` files or, by default, one task's worth of bytes for
+    each core. So a backlog is never cached whole, and a failure repeats only a part of it.
+    """
     # By default a file stream skips files that are dated a week before the newest it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+    if max_files is not None:
+        return reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)
@@ -79,6 +91,12 @@ class Table:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()
         return json.loads(details[0][0])["location"]
 
+    def default_location(self) -> str:
+        """The folder in which the catalog would create the table."""
+        namespace, _, name = self.name.rpartition(".")
+        parent = namespace_location(self.spark, namespace or self.spark.catalog.currentDatabase())
+        return f"{parent}/{name.lower()}"
+
     def sibling(self, suffix: str) -> Table:
         """The table named like this one, followed by an underscore and ``suffix``."""
         return Table(self.spark, f"{self.name}_{suffix}")

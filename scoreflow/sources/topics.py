@@ -26,6 +26,8 @@ RECORD_SCHEMA = (
 )
 RECORD_ID = ("partition_no", "record_offset")
 
+_KAFKA_FORMAT = "kafka"
+
 # The columns of Spark's Kafka source, with their names in a record.
 _KAFKA_COLUMNS = {
     "partition": "partition_no",
@@ -40,7 +42,9 @@ RECORD_COLUMNS = tuple(_KAFKA_COLUMNS.values())
 
 # monotonically_increasing_id counts a task's rows in this many low bits.
 _ROW_BITS = 33
-_MAX_FILE_RECORDS = 1_000_000
+
+# As many records as one task should get: the most in a file, and a micro-batch's share per core.
+_TASK_RECORDS = 1_000_000
 
 
 class ReadableTopic(Protocol):
@@ -48,7 +52,10 @@ class ReadableTopic(Protocol):
         """All records that the topic retains."""
 
     def read_stream(self, max_records: int | None = None) -> DataFrame:
-        """Stream the records from the earliest on, at most ``max_records`` per micro-batch."""
+        """Stream the records from the earliest on, at most ``max_records`` per micro-batch.
+
+        Without that limit, a micro-batch is bounded by the size of the cluster.
+        """
 
 
 class Topic(ReadableTopic, Protocol):
@@ -90,34 +97,34 @@ class KafkaTopic:
     connection: KafkaConnection
 
     def reader_options(self, max_records: int | None = None) -> dict[str, str]:
-        options = {
+        cores = self.spark.sparkContext.defaultParallelism
+        return {
             **self.connection.options(),
             "subscribe": self.name,
             # This holds for a new stream only; a checkpoint overrides it.
             "startingOffsets": "earliest",
             # Offset ranges are cut by size, so many tasks share a hot partition.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(cores),
+            # A batch read ignores this limit.
+            "maxOffsetsPerTrigger": str(max_records or _TASK_RECORDS * cores),
         }
-        if max_records is not None:
-            options["maxOffsetsPerTrigger"] = str(max_records)
-        return options
 
     def writer_options(self) -> dict[str, str]:
         return {**self.connection.options(), "topic": self.name}
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self.reader_options())
+        reader = self.spark.read.format(_KAFKA_FORMAT).options(**self.reader_options())
         return reader.load().withColumnsRenamed(_KAFKA_COLUMNS)
 
     def read_stream(self, max_records: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.reader_options(max_records))
+        reader = self.spark.readStream.format(_KAFKA_FORMAT).options(**self.reader_options(max_records))
         return reader.load().withColumnsRenamed(_KAFKA_COLUMNS)
 
     def publish(self, messages: DataFrame) -> None:
-        messages.write.format("kafka").options(**self.writer_options()).mode("append").save()
+        messages.write.format(_KAFKA_FORMAT).options(**self.writer_options()).mode("append").save()
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.format("kafka").options(**self.writer_options())
+        return messages.writeStream.format(_KAFKA_FORMAT).options(**self.writer_options())
 
 
 class _StoredTopic(ABC):
@@ -230,7 +237,7 @@ class FolderTopic(_StoredTopic):
             per_core = max_records // self.spark.sparkContext.defaultParallelism
             order = ("record_offset", "partition_no")
             writer = records.repartitionByRange(*order).sortWithinPartitions(*order).write
-            writer.option("maxRecordsPerFile", min(max(per_core, 1), _MAX_FILE_RECORDS))
+            writer.option("maxRecordsPerFile", min(max(per_core, 1), _TASK_RECORDS))
             writer.parquet(folder)
             files.date_in_name_order(self.spark, folder)
 

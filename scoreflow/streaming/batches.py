@@ -58,10 +58,14 @@ class BatchTable:
         spark = table.spark
         schema = StructType([*schema, StructField("batch_id", LongType())]).toNullable()
         if not table.exists():
-            spark.sql(
-                f"CREATE TABLE {table.name} ({schema.toDDL()}) USING parquet PARTITIONED BY (batch_id)"
-            )
-            return cls(table, table.location())
+            definition = f"CREATE TABLE {table.name} ({schema.toDDL()}) USING parquet PARTITIONED BY (batch_id)"
+            folder = table.default_location()
+            if not files.visible_names(spark, folder):
+                spark.sql(definition)
+                return cls(table, table.location())
+            # A catalog that lives in memory forgets the table when its application ends.
+            spark.sql(f"{definition} LOCATION :folder", {"folder": folder})
+            spark.catalog.recoverPartitions(table.name)
         require_same_columns(table.read().schema, schema, table.name)
         table.require_partitioned_by("batch_id")
         location = table.location()

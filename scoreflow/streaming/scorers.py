@@ -11,13 +11,7 @@ from pyspark.sql.types import StructType
 
 from scoreflow.functions.labels import yes_no
 from scoreflow.models.registry import ModelVersion
-from scoreflow.operators.requests import (
-    MAX_REQUEST_ROWS,
-    Responder,
-    group_into_requests,
-    send_requests,
-    split_payload,
-)
+from scoreflow.operators.requests import MAX_REQUEST_ROWS, Responder, score_by_requests
 from scoreflow.operators.scoring import BatchFunction, with_function_scores, with_predictions
 from scoreflow.sources.topics import RECORD_ID
 from scoreflow.wine import FEATURES, VERDICT
@@ -63,7 +57,9 @@ def function_scorer(function: BatchFunction, schema: StructType | str, is_good:
     return Scorer(score)
 
 
-def request_scorer(responder: Responder, max_rows: int = MAX_REQUEST_ROWS) -> Scorer:
+def request_scorer(
+    responder: Responder, max_rows: int = MAX_REQUEST_ROWS, carry: Sequence[str] = ()
+) -> Scorer:
     """Score through a function from request text to response text, such as a call to an endpoint.
 
     A request holds up to ``max_rows`` neighbouring events of one partition, and is named after the
@@ -71,20 +67,6 @@ def request_scorer(responder: Responder, max_rows: int = MAX_REQUEST_ROWS) -> Sc
     """
 
     def score(events: DataFrame) -> DataFrame:
-        line = F.expr("to_json(array(features.*))").alias("line")
-        requests = group_into_requests(events, "record_offset", [line], max_rows, ["partition_no"])
-        requests = requests.select(
-            "partition_no",
-            F.expr("concat(partition_no, '-', rows[0].record_offset)").alias("request_id"),
-            split_payload().alias("payload"),
-            F.col("rows.record_offset").alias("rows"),
-        )
-        return send_requests(requests, responder).select(
-            "partition_no",
-            F.col("row").alias("record_offset"),
-            yes_no(F.col("said_yes")).alias(VERDICT),
-            "request_id",
-            "row_pos",
-        )
+        return score_by_requests(events, responder, "record_offset", max_rows, within=["partition_no"])
 
-    return Scorer(score)
+    return Scorer(score, carry)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from scoreflow.session import local_frame, shared_folder
-from scoreflow.sources.tables import Table, ensure_namespace, source_table
+from scoreflow.sources.tables import Table, ensure_namespace, namespace_location, source_table
 from scoreflow.sources.topics import FolderTopic
 
 
@@ -31,8 +31,9 @@ class Workspace:
         if namespace is None:
             namespace = f"scoreflow_{uuid.uuid4().hex}"
             location = f"{shared_folder(spark)}/{namespace}"
+        ensure_namespace(spark, namespace, location)
         # The hyphen keeps the folder's name apart from every table's.
-        return cls(spark, namespace, f"{ensure_namespace(spark, namespace, location)}/job-files")
+        return cls(spark, namespace, f"{namespace_location(spark, namespace)}/job-files")
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.namespace}.{name}")

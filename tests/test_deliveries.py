@@ -20,7 +20,7 @@ ODD_FILES = [
     HEADER,
     f"﻿{HEADER}\r\n{LINE}\r\n\r\n   \r\n{LINE}",
     f"﻿\n  \n{HEADER}\n{LINE}\n{HEADER}\n# export resumed\n;;;;;;;;;;;\n ; \n",
-    f'any header\n{LINE};tank 4;\n7;0.27\n"7";"";" 0.3 ";"retest; qué 🍷";\\N;null;a\;"b\\";3;4;5;"6"\n',
+    f'any header\n{LINE};tank 4;\n7;0.27\n"7";"";" 0.3 ";"retest; qué 🍷";\\N;null;a\\;"b\\";3;4;5;"6"\n',
     f"{HEADER}\n{LINE[:-1]}6.0\n{LINE[:-1]} 07 \n{'9' * 9_000}x;{LINE[2:]}\n",
     f"{HEADER}\n\t\n{LINE}\n \t \r\n",
 ]

@@ -79,7 +79,8 @@ def test_model_auc_approx(spark, source):
         pairs = scored[result.model_name, result.model_version]
         labels = Counter(label for _, label in pairs)
         assert (result.positives, result.negatives) == (labels[True], labels[False])
-        assert result.auc == pytest.approx(brute_force.auc(pairs), rel=0.005)
+        expected = brute_force.auc(pairs)
+        assert result.auc == (None if expected is None else pytest.approx(expected, rel=0.005))
 
 
 def test_split_train_test(spark, source):

@@ -110,7 +110,9 @@ def test_validation_finds_the_first_fault(spark, corrupted):
     for row in checked:
         value = row["record_value"]
         assert (row["fault"] and tuple(row["fault"].values())) == brute_force.fault(value), value
-        assert list(row["features"].values()) == brute_force.features(brute_force.decoded(value)), value
+        numbers = brute_force.features(brute_force.decoded(value))
+        assert brute_force.features(row) == numbers, value
+        assert row["features"] == (None if None in numbers else dict(zip(FEATURES, numbers))), value
         assert row["valid"] == (row["fault"] is None)
 
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scoreflow.functions.labels import random_key, yes_no
-from scoreflow.functions.numbers import floor_divide, log_loss, numeric, uniform, whole
+from scoreflow.functions.numbers import floor_divide, is_numeric, log_loss, numeric, uniform, whole
 from scoreflow.functions.times import instant, utc_day, utc_hour
 from scoreflow.session import local_frame, session_setting
 from tests import brute_force, made_up
@@ -24,7 +24,9 @@ def applied(spark, values, kind, column) -> list:
 @given(st.lists(st.text("0123456789.eE+- \tdfN", max_size=7), min_size=100))
 def test_numbers_are_read_by_their_exact_grammar(spark, texts):
     texts = [*texts, *made_up.ODD_TEXTS, *made_up.ODD_GRADES, "1e-400", "0." + "3" * 2_000]
-    assert applied(spark, texts, "string", numeric("v")) == list(map(brute_force.numeric, texts))
+    numbers = list(map(brute_force.numeric, texts))
+    assert applied(spark, texts, "string", numeric("v")) == numbers
+    assert applied(spark, texts, "string", is_numeric(F.col("v"))) == [each is not None for each in numbers]
     assert applied(spark, texts, "string", whole("v")) == list(map(brute_force.whole, texts))
 
 

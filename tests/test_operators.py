@@ -102,4 +102,5 @@ def test_auc_equals_the_share_of_well_ordered_pairs(spark, scored, measure, tole
     for result in results:
         pairs = [(row["margin"], row["label"]) for row in scored if row["model"] == result.model]
         assert result.positives + result.negatives == len(pairs)
-        assert result.auc == pytest.approx(brute_force.auc(pairs), rel=tolerance)
+        expected = brute_force.auc(pairs)
+        assert result.auc == (None if expected is None else pytest.approx(expected, rel=tolerance))

@@ -15,6 +15,7 @@ from scoreflow.plans import live_scoring
 from scoreflow.plans.relay import Relay
 from scoreflow.plans.sql import statement
 from scoreflow.plans.topic_events import publish_scored_table
+from scoreflow.sources import tables
 from scoreflow.sources.tables import SchemaMismatch, read_table
 from scoreflow.sources.topics import RECORD_COLUMNS, RECORD_ID, source_topic
 from scoreflow.streaming.scorers import model_scorer
@@ -63,6 +64,23 @@ def test_a_restart_takes_exactly_the_unread_records(spark, workspace, tmp_path):
     assert run() == [(1, "yes", 0), (3, "no", 2)]
 
 
+def test_a_backlog_of_files_is_bounded_by_default(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_BATCH_BYTES_PER_CORE", 1)
+    source = made_up.write_source(tmp_path, source_topic=[record(1, GOOD)])
+    made_up.add_file(tmp_path, "source_topic", [record(2, POOR)])
+    assert sorted(row.batch_id for row in live_scoring.score_topic_to_table(spark, source).collect()) == [0, 1]
+
+
+def test_a_stream_resumes_although_the_catalog_forgot_its_tables(spark, workspace, tmp_path):
+    source = made_up.write_source(tmp_path, source_topic=[record(1, GOOD)])
+    live_scoring.score_topic_to_table(spark, source, workspace.namespace)
+    made_up.add_file(tmp_path, "source_topic", [record(2, POOR)])
+    same_folder = f"{workspace.namespace}_again"
+    tables.ensure_namespace(spark, same_folder, tables.namespace_location(spark, workspace.namespace))
+    scored = live_scoring.score_topic_to_table(spark, source, same_folder)
+    assert sorted((row.record_offset, row.batch_id) for row in scored.collect()) == [(1, 0), (2, 1)]
+
+
 @pytest.mark.parametrize("crash_at", ["batch_id=1", "quarantine/batch_id=1", "topics/predictions"])
 def test_nothing_is_lost_or_doubled_when_either_hop_crashes(spark, odd, workspace, crash_at):
     records, events = source_topic(spark, odd).scan(), workspace.topic("events")

@@ -5,9 +5,21 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
-
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    DataSourceStreamWriter,
+    DataSourceWriter,
+    InputPartition,
+    WriterCommitMessage,
+)
+
+from scoreflow.plans import stages
+from scoreflow.sources import topics
 from scoreflow.sources.topics import RECORD_COLUMNS, FolderTopic, KafkaConnection, KafkaTopic, open_topic
+from scoreflow.wine import VERDICT
+from tests.made_up import GOOD
 
 # The address and the login are made up for the test.
 LOGIN = 'org.apache.kafka.common.security.plain.PlainLoginModule required username="u" password="p";'
@@ -36,6 +48,11 @@ def test_kafka_options(spark):
     }
 
 
+def test_a_kafka_backlog_is_bounded_by_default(spark):
+    limit = KafkaTopic(spark, "wine_events", CONNECTION).reader_options()["maxOffsetsPerTrigger"]
+    assert int(limit) == 1_000_000 * spark.sparkContext.defaultParallelism
+
+
 def test_a_plain_connection_has_no_sasl_options():
     connection = KafkaConnection("broker.invalid:9092", "PLAINTEXT", client_options={"acks": "all"})
     assert set(connection.options()) == {"kafka.bootstrap.servers", "kafka.security.protocol", "kafka.acks"}
@@ -45,15 +62,45 @@ def test_the_login_is_never_printed():
     assert "password" not in repr(CONNECTION)
 
 
-def test_kafka_is_read_as_records_and_written_as_messages(spark, tmp_path):
-    written = str(tmp_path / "written.json")
+@pytest.fixture
+def sent(spark, tmp_path, monkeypatch) -> Path:
+    """Stand in for Spark's Kafka package, with its columns; return the file of written messages."""
+    log, event = tmp_path / "sent.jsonl", GOOD
+
+    class Reader(DataSourceReader):
+        def __init__(self, options):
+            self.topic = options["subscribe"]
+
+        def partitions(self, *offsets):
+            return [InputPartition(3)]
+
+        def read(self, partition):
+            yield b"k", event, self.topic, partition.value, 17, datetime(2025, 3, 1), 0
+
+    class StreamReader(Reader, DataSourceStreamReader):
+        def initialOffset(self):
+            return {"next": 17}
+
+        def latestOffset(self):
+            return {"next": 18}
+
+    class Writer(DataSourceWriter):
+        def __init__(self, options):
+            self.topic = options["topic"]
 
-    class Connector(DataSource, DataSourceReader, DataSourceWriter):
-        """Stands in for Spark's Kafka package, with the same columns."""
+        def write(self, rows):
+            with log.open("a") as file:
+                file.writelines(json.dumps([self.topic, *row]) + "\n" for row in rows)
+            return WriterCommitMessage()
+
+    class StreamWriter(Writer, DataSourceStreamWriter):
+        def commit(self, messages, batchId):
+            """The messages are in the file already."""
 
+    class Connector(DataSource):
         @classmethod
         def name(cls):
-            return "kafka"
+            return "kafka_stand_in"
 
         def schema(self):
             return (
@@ -62,26 +109,38 @@ def test_kafka_is_read_as_records_and_written_as_messages(spark, tmp_path):
             )
 
         def reader(self, schema):
-            return self
+            return Reader(self.options)
+
+        def streamReader(self, schema):
+            return StreamReader(self.options)
 
         def writer(self, schema, overwrite):
-            return self
+            return Writer(self.options)
 
-        def read(self, partition):
-            yield b"k", b"v", self.options["subscribe"], 3, 17, datetime(2025, 3, 1), 0
+        def streamWriter(self, schema, overwrite):
+            return StreamWriter(self.options)
+
+    spark.dataSource.register(Connector)
+    monkeypatch.setattr(topics, "_KAFKA_FORMAT", Connector.name())
+    return log
 
-        def write(self, rows):
-            Path(written).write_text(json.dumps([self.options["topic"], *map(list, rows)]))
-            return WriterCommitMessage()
 
-    session = spark.newSession()
-    session.dataSource.register(Connector)
-    topic = open_topic(session, "wine_events", CONNECTION)
+def test_kafka_is_read_as_records_and_written_as_messages(spark, sent):
+    topic = open_topic(spark, "wine_events", CONNECTION)
     (record,) = topic.read().collect()
     assert set(record.asDict()) == set(RECORD_COLUMNS)
     assert (record.topic, record.partition_no, record.record_offset) == ("wine_events", 3, 17)
-    topic.publish(messages(session, 5, 1).coalesce(1))
-    assert json.loads(Path(written).read_text()) == ["wine_events", ["5", "v"]]
+    topic.publish(messages(spark, 5, 1))
+    assert json.loads(sent.read_text()) == ["wine_events", "5", "v"]
+
+
+def test_both_streams_run_on_kafka_topics(spark, odd, workspace, sent):
+    events, predictions = (open_topic(spark, name, CONNECTION) for name in ("events", "predictions"))
+    table, registry = workspace.table("scored").name, f"{odd}/model_versions.parquet"
+    stages.score_events(spark, events, registry, table, workspace.checkpoint("in"))
+    stages.publish_predictions(spark, table, predictions, workspace.checkpoint("out"))
+    topic, key, value = json.loads(sent.read_text())
+    assert (topic, len(key), json.loads(value)[VERDICT]) == ("predictions", 32, "yes")
 
 
 def test_a_bare_name_needs_a_connection(spark):
