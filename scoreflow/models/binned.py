@@ -12,6 +12,7 @@ import math
 import operator
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from scoreflow.models.trees import Tree, tree_terms
 from scoreflow.operators.scoring import feature_matrix
 from scoreflow.session import shared_folder
 
+MAX_BLOCK_ROWS = 1 << 14
+
 _MIN_TASK_ROWS = 8_000
 _MAX_TASK_ROWS = 20_000_000
 _REDUCE_FAN_IN = 32
@@ -31,8 +34,16 @@ _MAX_COLLECTED_OBJECTS = 20_000
 _TREES_PER_CACHING = 12
 _CACHINGS_PER_CHECKPOINT = 12
 
-# Maps one block's bins, labels and margins (one line per model) to an array of sums.
-Statistic = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+class Block(NamedTuple):
+    """Up to ``MAX_BLOCK_ROWS`` rows: a line of ``bins`` per feature and of ``margins`` per model."""
+
+    bins: np.ndarray
+    labels: np.ndarray
+    margins: np.ndarray
+
+
+Statistic = Callable[[Block], np.ndarray]
 
 
 def gradients(labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +54,7 @@ def gradients(labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _with_trees(block: tuple, new_trees: Sequence[Sequence[Tree]]) -> tuple:
+    """Add trees to a cached block's margins; it is a plain tuple, which any worker can unpickle."""
     bins, labels, margins = block
     margins = margins.copy()
     for line, trees in zip(margins, new_trees):
@@ -63,7 +75,7 @@ def _spare_modules_from_collection() -> None:
 
 def _task_sums(blocks: Iterator[tuple], statistic: Statistic, new_trees: Sequence[Sequence[Tree]]) -> list:
     _spare_modules_from_collection()
-    return [sum(statistic(*_with_trees(block, new_trees)) for block in blocks)]
+    return [sum(statistic(Block(*_with_trees(block, new_trees))) for block in blocks)]
 
 
 def _in_even_tasks(rows: DataFrame, row_count: int) -> DataFrame:
@@ -83,12 +95,12 @@ def _blocks(rows: DataFrame, edges: Sequence[np.ndarray], base_scores: Sequence[
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = zip(first_bins, edges, feature_matrix(batch["features"]))
-            bins = np.stack([first + np.searchsorted(ends, line) for first, ends, line in lines])
-            labels = batch["label"].to_numpy(zero_copy_only=False)
-            yield pa.record_batch(
-                {"bins": [bins.astype(bin_type).tobytes()], "labels": [labels.tobytes()]}
-            )
+            for start in range(0, len(batch), MAX_BLOCK_ROWS):
+                part = batch.slice(start, MAX_BLOCK_ROWS)
+                lines = zip(first_bins, edges, feature_matrix(part["features"]))
+                bins = np.stack([first + np.searchsorted(ends, line) for first, ends, line in lines])
+                labels = part["label"].to_numpy(zero_copy_only=False)
+                yield pa.record_batch({"bins": [bins.astype(bin_type).tobytes()], "labels": [labels.tobytes()]})
 
     feature_count = len(edges)
 

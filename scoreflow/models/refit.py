@@ -7,13 +7,15 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from scoreflow.models.binned import BinnedRows, gradients
+from scoreflow.models.binned import BinnedRows, Block, gradients
 from scoreflow.models.trees import BoostedTrees, Node, Tree, leaf_numbers, leaves_reached
 
 
-def _leaf_sums(bins, labels, margins, tree: Tree) -> np.ndarray:
-    leaves = leaves_reached(tree, bins)
-    return np.array([np.bincount(leaves, w, len(tree)) for w in (None, *gradients(labels, margins[0]))])
+def _leaf_sums(block: Block, tree: Tree) -> np.ndarray:
+    """One block's rows, residuals and curvatures at each node."""
+    leaves = leaves_reached(tree, block.bins)
+    terms = (None, *gradients(block.labels, block.margins[0]))
+    return np.array([np.bincount(leaves, weights, len(tree)) for weights in terms])
 
 
 def refit_leaves(

@@ -80,6 +80,11 @@ def at_random(tracker: Tracker, space: SearchSpace, seed: int) -> Proposer:
     return propose
 
 
+def _into_unit_cube(points: np.ndarray) -> np.ndarray:
+    """Mirror points at the faces; clipping would pile them up there and repeat trials."""
+    return 1 - np.abs(points % 2 - 1)
+
+
 def _density(points: np.ndarray, centres: Sequence[np.ndarray], width: float) -> np.ndarray:
     """A mixture of the uniform density on the unit cube and one Gaussian per centre."""
     scale = (width * math.sqrt(2 * math.pi)) ** points.shape[1]
@@ -104,7 +109,7 @@ def from_losses(start: Proposer, startup_trials: int, space: SearchSpace, seed:
         width = 0.25 / len(ranked) ** 0.2
         generator = np.random.default_rng([seed, len(finished)])
         for _ in range(count):
-            candidates = generator.normal(generator.choice(good, _CANDIDATES), width).clip(0, 1)
+            candidates = _into_unit_cube(generator.normal(generator.choice(good, _CANDIDATES), width))
             promise = _density(candidates, good, width) / _density(candidates, others, width)
             others.append(candidates[promise.argmax()])
         return [space.settings_at(point) for point in others[-count:]]

@@ -16,13 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreflow.functions.numbers import logistic
-from scoreflow.models.binned import BinnedRows, gradients
+from scoreflow.models.binned import MAX_BLOCK_ROWS, BinnedRows, Block, gradients
 from scoreflow.models.trees import BoostedTrees, Node, Tree, leaf_numbers, leaves_reached
 from scoreflow.operators.ordering import running_sums
 from scoreflow.operators.scoring import margin
 
+# Residuals and curvatures are counted in this many parts of one.
 _UNITS = 1 << 20
 
+# More than the curvatures of a block can sum to; a block's worth of these is exact in a double.
+_ROW_UNIT = _UNITS * MAX_BLOCK_ROWS
+
 
 class Sums(NamedTuple):
     rows: int
@@ -65,19 +69,28 @@ class NoSplits:
         """A tree without splits adds nothing."""
 
 
-def _histograms(bins, labels, margins, drafts: Sequence[Draft], bin_count: int) -> np.ndarray:
-    """One block's three sums, for every leaf of every draft and every bin."""
-    weights, histograms = {}, []
+def _packed_terms(labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """Each row's residual, curvature and count as one complex number, so one addition sums all."""
+    residuals, curvatures = (np.rint(terms * _UNITS) for terms in gradients(labels, margins))
+    return residuals + 1j * (curvatures + _ROW_UNIT)
+
+
+def _histograms(block: Block, drafts: Sequence[Draft], bin_count: int) -> np.ndarray:
+    """One block's three :class:`Sums`, for every leaf of every draft and every bin."""
+    terms = {no: _packed_terms(block.labels, block.margins[no]) for no in dict(drafts)}
+    histograms = []
     for model_no, tree in drafts:
-        if model_no not in weights:
-            terms = gradients(labels, margins[model_no])
-            weights[model_no] = [None, *(np.tile(np.rint(t * _UNITS), len(bins)) for t in terms)]
         leaves = leaf_numbers(tree)
         first_cells = np.zeros(len(tree), np.intp)
         first_cells[leaves] = np.arange(len(leaves)) * bin_count
-        cells = (bins + first_cells.take(leaves_reached(tree, bins))).ravel()
-        histograms.append([np.bincount(cells, w, len(leaves) * bin_count) for w in weights[model_no]])
-    return np.hstack(histograms).astype(np.int64).reshape(3, -1, bin_count)
+        row_cells = first_cells.take(leaves_reached(tree, block.bins))
+        histogram = np.zeros(len(leaves) * bin_count, complex)
+        for feature_bins in block.bins:
+            np.add.at(histogram, row_cells + feature_bins, terms[model_no])
+        histograms.append(histogram)
+    packed = np.concatenate(histograms).reshape(-1, bin_count)
+    rows, curvatures = np.divmod(packed.imag.astype(np.int64), _ROW_UNIT)
+    return np.stack([rows, packed.real.astype(np.int64), curvatures])
 
 
 class HistogramFinder:

@@ -1,14 +1,14 @@
-"""Scoring requests and responses: packing rows, reading them back, and matching predictions.
+"""Scoring requests and responses as text: packing rows, and reading logged calls back.
 
 A request in the *split* form is ``{"index":[...],"columns":[...],"data":[[...],...]}``, and its
 response is ``{"predictions":[...]}`` with one entry per data row, in order.
 """
 
+from __future__ import annotations
+
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +21,12 @@ from scoreflow.functions.json_cells import (
     parse_object,
     place_of_string,
 )
-from scoreflow.functions.labels import yes_no
 from scoreflow.functions.numbers import finite, floor_divide
 from scoreflow.functions.once import computed_once
-from scoreflow.models.trees import BoostedTrees
-from scoreflow.wine import FEATURES, JSON_NAMES, MEASURES, VERDICT
+from scoreflow.wine import FEATURES, JSON_NAMES, MEASURES
 
 MAX_REQUEST_ROWS = 500
 
-Responder = Callable[[str], str]
-
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -46,20 +42,16 @@ def sample_line() -> Column:
 
 
 def group_into_requests(
-    rows: DataFrame,
-    row_id: str,
-    cells: Sequence[Column],
-    max_rows: int = MAX_REQUEST_ROWS,
-    within: Sequence[str] = (),
+    rows: DataFrame, row_id: str, cells: Sequence[Column], max_rows: int = MAX_REQUEST_ROWS
 ) -> DataFrame:
-    """Gather rows by ``block_no``, their id divided by ``max_rows``, into the ordered list ``rows``.
+    """Gather rows by ``request_id``, their id divided by ``max_rows``, into the ordered list ``rows``.
 
-    ``row_id`` must be unique among the rows that agree in ``within``, which is what bounds a
-    request's size. No global numbering is needed, and a retry forms the same requests.
+    ``row_id`` must be unique, which is what bounds a request's size. No global numbering is needed,
+    and the same rows always form the same requests.
     """
     if max_rows < 1:
         raise ValueError("a request must be allowed at least one row")
-    blocks = rows.groupBy(*within, floor_divide(row_id, max_rows).alias("block_no"))
+    blocks = rows.groupBy(floor_divide(row_id, max_rows).alias("request_id"))
     return blocks.agg(F.sort_array(F.collect_list(F.struct(row_id, *cells))).alias("rows"))
 
 
@@ -165,72 +157,3 @@ def answered_rows(calls: DataFrame, keep: Sequence[str]) -> DataFrame:
         cell_number(F.col("cells")[FEATURES.index("is_red")]).alias("is_red_number"),
         cell_truth(F.col("entry.predictions")).alias("said_yes"),
     )
-
-
-def send_requests(requests: DataFrame, responder: Responder) -> DataFrame:
-    """Have ``responder`` answer each request on the executors, and match the answers by position.
-
-    ``requests`` have ``request_id``, ``payload`` and the list ``rows``. The result has one row per
-    entry of that list, as ``row``, with ``row_pos`` and ``said_yes``. A response that hasn't
-    exactly one prediction per row fails the job, since no answer in it can be trusted.
-    """
-
-    @F.arrow_udf("string")
-    def respond(payloads: pa.Array) -> pa.Array:
-        return pa.array([responder(payload.as_py()) for payload in payloads], pa.string())
-
-    # Marked so that the optimizer never copies the call, which would send a request twice.
-    response = respond.asNondeterministic()("payload")
-    answered = requests.withColumn("response", response).withColumn(
-        "predictions", _predictions(F.col("response"))
-    )
-    fits = all_truth_values(F.col("predictions")) & F.expr("size(predictions) = size(rows)")
-    complaint = F.format_string(
-        "the response to request %s doesn't hold %d predictions", "request_id", F.size("rows")
-    )
-    pairs = F.when(fits, F.arrays_zip("rows", "predictions")).otherwise(F.raise_error(complaint))
-    keep = [name for name in requests.columns if name not in ("payload", "rows")]
-    return answered.select(*keep, F.posexplode(pairs).alias("row_pos", "pair")).select(
-        *keep,
-        "row_pos",
-        F.col("pair.rows").alias("row"),
-        cell_truth(F.col("pair.predictions")).alias("said_yes"),
-    )
-
-
-def score_by_requests(
-    rows: DataFrame,
-    responder: Responder,
-    row_id: str,
-    max_rows: int = MAX_REQUEST_ROWS,
-    within: Sequence[str] = (),
-) -> DataFrame:
-    """Send the ``features`` of ``rows`` to ``responder`` in split requests, and add its verdicts.
-
-    Requests are formed by :func:`group_into_requests`, and each is named after its first row. The
-    result has the other columns of ``rows``, the verdict, ``request_id`` and ``row_pos``.
-    """
-    carried = rows.drop("features", row_id, *within).columns
-    line = F.expr("to_json(array(features.*))").alias("line")
-    requests = group_into_requests(rows, row_id, [*map(F.col, carried), line], max_rows, within).select(
-        *within,
-        F.concat_ws("-", *within, F.col("rows")[0][row_id]).alias("request_id"),
-        split_payload().alias("payload"),
-        "rows",
-    )
-    verdict = yes_no(F.col("said_yes")).alias(VERDICT)
-    return send_requests(requests, responder).select(*within, "row.*", verdict, "request_id", "row_pos").drop("line")
-
-
-def model_responder(model: BoostedTrees) -> Responder:
-    """A responder that answers split requests with ``model``, as a serving endpoint would."""
-    names = list(JSON_NAMES.values())
-
-    def respond(request_text: str) -> str:
-        request = json.loads(request_text)
-        places = [request["columns"].index(name) for name in names]
-        data = np.array(request["data"], dtype=object).reshape(-1, len(request["columns"]))
-        margins = model.margins(data.T[places].astype(float))
-        return json.dumps({"predictions": (margins > 0).tolist()}, separators=(",", ":"))
-
-    return respond

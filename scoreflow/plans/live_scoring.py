@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from scoreflow.models.endpoints import Endpoints
 from scoreflow.models.registry import Registry
 from scoreflow.operators.events import key_text, value_text
-from scoreflow.operators.requests import MAX_REQUEST_ROWS, Responder, model_responder
+from scoreflow.operators.requests import MAX_REQUEST_ROWS
+from scoreflow.operators.responders import Responder, model_responder
 from scoreflow.operators.samples import stack_by_name
 from scoreflow.operators.scoring import BatchFunction
 from scoreflow.sources.tables import Table

@@ -15,7 +15,7 @@ from scoreflow.models.registry import Registry
 from scoreflow.operators.events import check_events, key_text
 from scoreflow.operators.runs import best_run, newest_reports
 from scoreflow.operators.scoring import with_predictions
-from scoreflow.session import cached
+from scoreflow.session import cached, session_setting
 from scoreflow.sources.tables import read_table, source_table
 from scoreflow.sources.topics import RECORD_ID, ReadableTopic, source_topic
 from scoreflow.streaming.batches import drain_in_batches
@@ -23,6 +23,10 @@ from scoreflow.streaming.keyed_table import KeyedTable
 from scoreflow.wine import MODEL_NAME, VERDICT
 from scoreflow.workspace import Workspace
 
+# Every state partition writes a file per micro-batch. Hours are counted before the shuffle, so a
+# few partitions hold them whatever the size of the topic.
+_HOUR_STATE_PARTITIONS = 8
+
 
 def stream_latest_prediction_per_key(
     spark: SparkSession,
@@ -80,7 +84,8 @@ def stream_hourly_predictions(
     table = workspace.table("hourly_predictions")
     checkpoint = workspace.checkpoint("hourly_predictions")
     hourly = KeyedTable(table, hours.schema, checkpoint, "hour_start")
-    drain_in_batches(hours, hourly.upsert, f"upsert into {table.name}", checkpoint, "update")
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(_HOUR_STATE_PARTITIONS)):
+        drain_in_batches(hours, hourly.upsert, f"upsert into {table.name}", checkpoint, "update")
     return table.read()
 
 

@@ -10,6 +10,7 @@ from scoreflow.functions.times import utc_day
 from scoreflow.operators.drift import stability_index
 from scoreflow.operators.events import count_members, valid_events
 from scoreflow.operators.samples import graded_samples, tasted_samples
+from scoreflow.session import in_few_tasks
 from scoreflow.sources.topics import source_topic
 from scoreflow.wine import JSON_NAMES
 
@@ -35,7 +36,7 @@ def producer_lag_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate daily percentiles of the milliseconds from an event's stamp to its record."""
     lag = floor_divide("unix_micros(record_ts) - unix_micros(processing_time)", 1_000)
     days = (
-        _events_by_day(spark, source)
+        in_few_tasks(_events_by_day(spark, source))
         .select("event_date", lag.alias("lag"))
         .groupBy("event_date")
         .agg(
@@ -56,7 +57,7 @@ def distinct_events_per_day(spark: SparkSession, source: str) -> DataFrame:
         return F.theta_sketch_estimate(F.theta_sketch_agg(F.expr(hashes), _SKETCH_BITS))
 
     return (
-        _events_by_day(spark, source)
+        in_few_tasks(_events_by_day(spark, source))
         .groupBy("event_date")
         .agg(
             F.count("*").alias("event_count"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scoreflow.functions.numbers import numeric, whole
 from scoreflow.models.signature import WINE_SIGNATURE
+from scoreflow.operators.ordering import stacked_values
 from scoreflow.operators.samples import (
     SAMPLE_KEY,
     graded_samples,
@@ -17,6 +18,7 @@ from scoreflow.operators.samples import (
     with_colour_flag,
 )
 from scoreflow.operators.splits import TEST_SEED, exact_share, stable_share
+from scoreflow.session import in_few_tasks
 from scoreflow.sources.tables import read_table
 from scoreflow.wine import FEATURES, IS_RED, MEASURES
 from scoreflow.workspace import Workspace
@@ -98,16 +100,13 @@ def split_by_stable_key(spark: SparkSession, source: str) -> DataFrame:
 
 def feature_quantiles(spark: SparkSession, source: str, parts: int = 32) -> DataFrame:
     """Estimate, in one pass, the values that cut each measure into ``parts`` equal shares."""
-    shares = ", ".join(f"{cut_no / parts!r}D" for cut_no in range(1, parts))
-    sketches = graded_samples(tasted_samples(spark, source)).selectExpr(
-        "count(*) AS value_count",
-        *(
-            f"percentile_approx(features.{name}, array({shares}), {_QUANTILE_ACCURACY}) AS {name}"
-            for name in MEASURES
-        ),
-    )
+    graded = in_few_tasks(graded_samples(tasted_samples(spark, source)))
+    cuts = F.percentile_approx("value", [cut_no / parts for cut_no in range(1, parts)], _QUANTILE_ACCURACY)
     return (
-        sketches.unpivot("value_count", list(MEASURES), "feature_name", "cuts")
+        stacked_values(graded, [f"features.{name}" for name in MEASURES])
+        .groupBy("column_no")
+        .agg(F.count("*").alias("value_count"), cuts.alias("cuts"))
+        .withColumn("feature_name", F.lit(list(MEASURES))[F.col("column_no")])
         .selectExpr("*", "posexplode(cuts) AS (place, cut_value)")
         .selectExpr("feature_name", "place + 1 AS cut_no", "value_count", "cut_value")
     )

@@ -12,20 +12,18 @@ from scoreflow.models.registry import Registry
 from scoreflow.models.signature import WINE_SIGNATURE, Signature
 from scoreflow.operators.requests import (
     MAX_REQUEST_ROWS,
-    Responder,
     answered_rows,
     check_calls,
     columns_payload,
     group_into_requests,
     matrix_payload,
-    model_responder,
     read_requests,
     request_rows,
     sample_cells,
     sample_line,
-    score_by_requests,
     split_payload,
 )
+from scoreflow.operators.responders import Responder, model_responder, score_by_requests
 from scoreflow.operators.samples import complete_samples, incomplete_samples
 from scoreflow.operators.scoring import with_predictions
 from scoreflow.session import local_frame
@@ -39,7 +37,7 @@ def _payloads(
 ) -> DataFrame:
     samples = read_table(spark, source, "inference_samples")
     return group_into_requests(samples, "sample_id", cells, max_rows).select(
-        F.col("block_no").alias("request_id"),
+        "request_id",
         F.col("rows.sample_id").alias("sample_ids"),
         payload.alias("payload"),
     )
@@ -82,7 +80,7 @@ def score_table_through_requests(
     samples = read_table(spark, source, "inference_samples")
     complete = complete_samples(samples).select("sample_id", "features")
     table = Workspace.open(spark, target).table("endpoint_answers")
-    table.replace(score_by_requests(complete, responder, "sample_id", max_rows))
+    table.replace(score_by_requests(complete, responder, ["sample_id"], max_rows).select("sample_id", VERDICT))
     table.quarantine.replace(incomplete_samples(samples))
     return table.read()
 

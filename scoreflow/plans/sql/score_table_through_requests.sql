@@ -1,5 +1,3 @@
 WITH RECURSIVE $samples, inputs AS (FROM samples), $latest_scores
-SELECT sample_id, verdict AS good_quality_prediction, (first(sample_id) OVER request)::VARCHAR AS request_id,
-       (row_number() OVER request - 1)::INTEGER AS row_pos
+SELECT sample_id, verdict AS good_quality_prediction
 FROM samples JOIN scores USING (x)
-WINDOW request AS (PARTITION BY floor(sample_id / 500) ORDER BY sample_id)

@@ -99,3 +99,14 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     if not leaves_cores_idle(scan):
         return scan
     return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *key)
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Merge a large scan's splits, without a shuffle, before it is aggregated into sketches.
+
+    Each task emits a sketch per group, and a single task then merges all sketches of a group. This
+    makes their number grow with the cluster instead of with the data.
+    """
+    spark = rows.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(2 * spark.sparkContext.defaultParallelism, shuffle_tasks))

@@ -5,22 +5,27 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
+from scoreflow.session import session_setting
 from scoreflow.sources import files
 from scoreflow.sources.tables import Table, require_same_columns
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-def drain(writer: DataStreamWriter, name: str, checkpoint: str) -> None:
+
+def drain(spark: SparkSession, writer: DataStreamWriter, name: str, checkpoint: str) -> None:
     """Run a named stream over all input that its checkpoint hasn't seen, and wait for the end."""
-    writer = writer.queryName(name).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    writer = writer.queryName(name).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    # A file stream would otherwise start a task for every file of a batch, just to look up its size.
+    with session_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def drain_in_batches(
@@ -37,7 +42,8 @@ def drain_in_batches(
             # Spark advances a stream's state only by computing the batch, even if nobody needs it.
             batch.write.format("noop").mode("append").save()
 
-    drain(stream.writeStream.outputMode(output_mode).foreachBatch(process), name, checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
+    drain(stream.sparkSession, writer, name, checkpoint)
 
 
 @dataclass(frozen=True)

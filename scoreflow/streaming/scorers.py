@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from scoreflow.functions.labels import yes_no
 from scoreflow.models.registry import ModelVersion
-from scoreflow.operators.requests import MAX_REQUEST_ROWS, Responder, score_by_requests
+from scoreflow.operators.requests import MAX_REQUEST_ROWS
+from scoreflow.operators.responders import Responder, score_by_requests
 from scoreflow.operators.scoring import BatchFunction, with_function_scores, with_predictions
 from scoreflow.sources.topics import RECORD_ID
 from scoreflow.wine import FEATURES, VERDICT
@@ -62,11 +63,7 @@ def request_scorer(
 ) -> Scorer:
     """Score through a function from request text to response text, such as a call to an endpoint.
 
-    A request holds up to ``max_rows`` neighbouring events of one partition, and is named after the
-    first. An empty micro-batch sends none.
+    A request holds up to ``max_rows`` events, and an empty micro-batch sends none. The event's
+    columns ``carry`` are kept beside the verdict.
     """
-
-    def score(events: DataFrame) -> DataFrame:
-        return score_by_requests(events, responder, "record_offset", max_rows, within=["partition_no"])
-
-    return Scorer(score, carry)
+    return Scorer(lambda events: score_by_requests(events, responder, RECORD_ID, max_rows), carry)

@@ -7,7 +7,7 @@ from urllib.error import HTTPError
 
 import pytest
 
-from scoreflow.operators.requests import model_responder
+from scoreflow.operators.responders import model_responder
 from scoreflow.plans import flows, stages
 from scoreflow.sources.http import HttpResponder
 from scoreflow.sources.topics import source_topic

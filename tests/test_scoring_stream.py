@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from scoreflow.models.endpoints import Endpoints
 from scoreflow.models.registry import Registry, UnknownModel
+from scoreflow.operators.responders import model_responder, score_by_requests
 from scoreflow.plans import live_scoring
 from scoreflow.plans.relay import Relay
 from scoreflow.plans.sql import statement
@@ -151,6 +152,14 @@ def test_requests_are_bounded_and_answers_return_to_their_rows(spark, request, s
     assert all(sorted(each) == list(range(len(each))) and len(each) <= max_rows for each in places.values())
 
 
+def test_requests_are_full_however_sparse_the_keys_are(spark):
+    features = ", ".join(f"double(id % 20) AS {name}" for name in FEATURES)
+    rows = spark.range(120, numPartitions=2).selectExpr("id", "id << 40 AS key", f"struct({features}) AS features")
+    scored = score_by_requests(rows, model_responder(made_up.alcohol_model(11)), ["key"], max_rows=25).collect()
+    assert sorted(Counter(row.request_id for row in scored).values()) == [10, 10, 25, 25, 25, 25]
+    assert all((row[VERDICT] == "yes") == (row.id % 20 > 11) for row in scored)
+
+
 def test_each_request_is_sent_once_and_none_for_an_empty_batch(spark, workspace, tmp_path):
     log = tmp_path / "requests"
     log.mkdir()
