@@ -99,8 +99,8 @@ def _blocks(rows: DataFrame, edges: Sequence[np.ndarray], base_scores: Sequence[
                 part = batch.slice(start, MAX_BLOCK_ROWS)
                 lines = zip(first_bins, edges, feature_matrix(part["features"]))
                 bins = np.stack([first + np.searchsorted(ends, line) for first, ends, line in lines])
-                labels = part["label"].to_numpy(zero_copy_only=False)
-                yield pa.record_batch({"bins": [bins.astype(bin_type).tobytes()], "labels": [labels.tobytes()]})
+                labels = part["label"].to_numpy(zero_copy_only=False).tobytes()
+                yield pa.record_batch({"bins": [bins.astype(bin_type).tobytes()], "labels": [labels]})
 
     feature_count = len(edges)
 

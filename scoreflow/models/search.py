@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scoreflow.functions.numbers import uniform
 from scoreflow.models.boosting import Settings
-from scoreflow.models.experiment import Experiment, Trial
+from scoreflow.models.experiment import Experiment, Trial, best_trial
 from scoreflow.models.tracking import Run, Tracker
 from scoreflow.session import local_frame
 
@@ -117,32 +117,55 @@ def from_losses(start: Proposer, startup_trials: int, space: SearchSpace, seed:
     return propose
 
 
-def search_waves(
-    experiment: Experiment, propose: Proposer, trials: int, parallelism: int, measure_on: str
-) -> Iterator[list[Trial]]:
-    """Record a search run, then fit ``trials`` under it and yield them ``parallelism`` at a time.
+@dataclass(frozen=True)
+class Search:
+    """A search of ``trials`` proposed settings, fitted ``parallelism`` at a time.
 
     Every trial is spread over the whole cluster, and the trials of a wave share their passes over
     the rows. A trial's result doesn't depend on which others run with it.
     """
-    if trials < 1 or parallelism < 1:
-        raise ValueError("a search needs at least one trial, and at least one at a time")
-    parent = Run(SEARCH_RUN_NAME, {"trials": trials, "parallelism": parallelism})
-    experiment.tracker.record(parent)
-    finished: list[Trial] = []
-    while len(finished) < trials:
-        wave = propose(finished, min(parallelism, trials - len(finished)))
-        for trial in experiment.fit(wave, measure_on):
-            params = {**trial.run.params, "trial_no": len(finished), "wave_no": len(finished) // parallelism}
-            nested = replace(trial.run, run_name=None, params=params, parent_run_id=parent.run_id)
-            finished.append(replace(trial, run=nested))
-        yield finished[-len(wave) :]
-
-
-def search(experiment: Experiment, propose: Proposer, trials: int, parallelism: int) -> list[Trial]:
-    """Search by the test AUC, keeping each wave's models and runs as soon as it is finished."""
-    finished = []
-    for wave in search_waves(experiment, propose, trials, parallelism, "test"):
-        experiment.keep(wave)
-        finished += wave
-    return finished
+
+    experiment: Experiment
+    propose: Proposer
+    trials: int
+    parallelism: int
+
+    def __post_init__(self) -> None:
+        if self.trials < 1 or self.parallelism < 1:
+            raise ValueError("a search needs at least one trial, and at least one at a time")
+
+    def by_test_auc(self, baselines: Sequence[Settings] = ()) -> list[Trial]:
+        """Measure the trials on the test rows, keeping each wave's models and runs once it ends.
+
+        ``baselines`` are fitted along with the first wave, as plain runs, and are returned first.
+        """
+        finished = []
+        for wave in self._waves("test", baselines):
+            self.experiment.keep(wave)
+            finished += wave
+        return finished
+
+    def by_validation_auc(self) -> list[Trial]:
+        """Measure and record the trials on the validation rows; test and save only the best."""
+        finished = [trial for wave in self._waves("validation") for trial in wave]
+        winner, tracker = best_trial(finished), self.experiment.tracker
+        (test_auc,) = self.experiment.aucs([winner.model], "test")
+        tested = replace(winner.run, metrics={**winner.run.metrics, "test_auc": test_auc})
+        tracker.save_model(tested.run_id, winner.model)
+        tracker.record(*(tested if trial is winner else trial.run for trial in finished))
+        return finished
+
+    def _waves(self, measure_on: str, baselines: Sequence[Settings] = ()) -> Iterator[list[Trial]]:
+        """Record the search's own run, then fit and yield the waves of trials nested under it."""
+        parent = Run(SEARCH_RUN_NAME, {"trials": self.trials, "parallelism": self.parallelism})
+        self.experiment.tracker.record(parent)
+        finished: list[Trial] = []
+        for wave_no in range(math.ceil(self.trials / self.parallelism)):
+            plain = baselines if wave_no == 0 else ()
+            proposed = self.propose(finished, min(self.parallelism, self.trials - len(finished)))
+            fitted = self.experiment.fit([*plain, *proposed], measure_on)
+            for trial in fitted[len(plain) :]:
+                params = {**trial.run.params, "trial_no": len(finished), "wave_no": wave_no}
+                nested = replace(trial.run, run_name=None, params=params, parent_run_id=parent.run_id)
+                finished.append(replace(trial, run=nested))
+            yield [*fitted[: len(plain)], *finished[-len(proposed) :]]

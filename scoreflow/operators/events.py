@@ -218,17 +218,24 @@ def count_members(records: DataFrame) -> DataFrame:
     )
 
 
-def sort_out(checked: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
-    """Narrow each checked record to either an ``event`` or a ``rejection``.
+def event_or_rejection(keep: Sequence[str | Column] = ()) -> list[Column]:
+    """The structs ``event`` and ``rejection``, of which a checked record has exactly one.
 
-    This is the frame to cache when both sides are written: only invalid records carry their
-    bytes, and valid events only their id, their ``features`` and ``keep``. Spark caches a struct
-    with one copy, but would try several encodings on each of a dozen text columns.
+    Only a rejection carries the record's bytes; an event has its id, its ``features`` and ``keep``.
     """
-    event = F.struct(*RECORD_ID, "features", *keep)
-    rejection = F.struct(*RECORD_COLUMNS, "fault.reason", "fault.feature_name")
     valid = F.col("valid")
-    return checked.select(F.when(valid, event).alias("event"), F.when(~valid, rejection).alias("rejection"))
+    return [
+        F.when(valid, F.struct(*RECORD_ID, "features", *keep)).alias("event"),
+        F.when(~valid, F.struct(*RECORD_COLUMNS, "fault.reason", "fault.feature_name")).alias("rejection"),
+    ]
+
+
+def sort_out(checked: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+    """Narrow checked records to :func:`event_or_rejection`, to cache while both sides are written.
+
+    Spark caches a struct with one copy, but would try several encodings on each text column.
+    """
+    return checked.select(event_or_rejection(keep))
 
 
 def accepted(sorted_out: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def score_backlog_in_bounded_batches(
     records, backlog = source_topic(spark, source).scan(), workspace.topic("backlog")
     if max_records is None:
         max_records = max(math.ceil(records.count() / _BACKLOG_BATCHES), 1)
-    if not backlog.publications():
+    if backlog.publication_count() == 0:
         backlog.restore(records, max_records)
     return score_into(workspace, "scored_backlog", backlog, scorer, max_records=max_records).read()
 

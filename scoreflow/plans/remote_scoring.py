@@ -79,8 +79,9 @@ def score_table_through_requests(
     responder = responder or model_responder(Registry.of(spark, source).latest(MODEL_NAME).model)
     samples = read_table(spark, source, "inference_samples")
     complete = complete_samples(samples).select("sample_id", "features")
+    answers = score_by_requests(complete, responder, ["sample_id"], max_rows)
     table = Workspace.open(spark, target).table("endpoint_answers")
-    table.replace(score_by_requests(complete, responder, ["sample_id"], max_rows).select("sample_id", VERDICT))
+    table.replace(answers.select("sample_id", VERDICT))
     table.quarantine.replace(incomplete_samples(samples))
     return table.read()
 
@@ -118,7 +119,8 @@ def answer_failed_calls(spark: SparkSession, source: str, model_name: str = MODE
     model = Registry.of(spark, source).latest(model_name).model
     failed = check_calls(_logged_calls(spark, source)).where("reason IS NOT NULL")
     rows = request_rows(failed, WINE_SIGNATURE.inputs.names, ["call_id", "reason"])
-    return with_predictions(WINE_SIGNATURE.enforce(rows), model).select("call_id", "row_pos", "reason", VERDICT)
+    scored = with_predictions(WINE_SIGNATURE.enforce(rows), model)
+    return scored.select("call_id", "row_pos", "reason", VERDICT)
 
 
 def enforce_model_signature(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

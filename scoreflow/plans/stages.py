@@ -1,7 +1,7 @@
 """The three stages of the scoring flow one by one, on tables and checkpoints that the caller names.
 
 These are the entry points to schedule in production. A table to read may be a catalog name or the
-path of a Parquet export; a table to write is a catalog name.
+path of a Parquet export; a table to write is a catalog name, whose namespace is created if needed.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from scoreflow.models.registry import Registry
 from scoreflow.operators.requests import MAX_REQUEST_ROWS
 from scoreflow.sources.http import HttpResponder
-from scoreflow.sources.tables import Table, open_table
+from scoreflow.sources.tables import Table, ensure_namespace, open_table
 from scoreflow.sources.topics import ReadableTopic, Topic
 from scoreflow.streaming.publishing import publish_appends, publish_table
 from scoreflow.streaming.scorers import model_scorer, request_scorer
@@ -21,6 +21,12 @@ from scoreflow.streaming.scoring import score_topic
 from scoreflow.wine import FEATURES, MODEL_NAME
 
 
+def _output_table(spark: SparkSession, name: str) -> Table:
+    table = Table(spark, name)
+    ensure_namespace(spark, table.namespace)
+    return table
+
+
 def publish_events(spark: SparkSession, table: str, topic: Topic, run_time: float | None = None) -> None:
     """Publish a table of samples to a topic as JSON events, stamped ``run_time`` (epoch seconds)."""
     publish_table(open_table(spark, table), topic, run_time)
@@ -42,7 +48,7 @@ def score_events(
     """
     models = Registry(open_table(spark, registry))
     version = models.latest(model_name) if model_version is None else models.load(model_name, model_version)
-    score_topic(topic, model_scorer(version), Table(spark, table), checkpoint, max_records)
+    score_topic(topic, model_scorer(version), _output_table(spark, table), checkpoint, max_records)
 
 
 def score_events_remotely(
@@ -62,7 +68,7 @@ def score_events_remotely(
     """
     responder = HttpResponder(url, token_file and Path(token_file).read_text().strip())
     scorer = request_scorer(responder, max_rows, carry=FEATURES)
-    score_topic(topic, scorer, Table(spark, table), checkpoint, max_records)
+    score_topic(topic, scorer, _output_table(spark, table), checkpoint, max_records)
 
 
 def publish_predictions(

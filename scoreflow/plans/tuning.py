@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreflow.models.experiment import Experiment, Trial, best_trial
-from scoreflow.models.search import Proposer, SearchSpace, at_random, from_losses, search, search_waves
+from scoreflow.models.search import Search, SearchSpace, at_random, from_losses
 from scoreflow.models.stopping import EarlyStopping
 from scoreflow.plans.training import experiment_on, recorded_settings, row_count
 
@@ -24,20 +24,6 @@ def _recorded_trials(
     return runs.select(trial_no, *recorded_settings(), *figures)
 
 
-def _choose_on_validation(
-    experiment: Experiment, propose: Proposer, trials: int, parallelism: int
-) -> list[Trial]:
-    """Search by the validation AUC; test and save only the winner, and record all trials."""
-    waves = search_waves(experiment, propose, trials, parallelism, "validation")
-    finished = [trial for wave in waves for trial in wave]
-    winner = best_trial(finished)
-    (test_auc,) = experiment.aucs([winner.model], "test")
-    tested = replace(winner.run, metrics={**winner.run.metrics, "test_auc": test_auc})
-    experiment.tracker.save_model(tested.run_id, winner.model)
-    experiment.tracker.record(*(tested if trial is winner else trial.run for trial in finished))
-    return finished
-
-
 def tune_random_search(
     spark: SparkSession,
     source: str,
@@ -49,7 +35,8 @@ def tune_random_search(
 ) -> DataFrame:
     """Try randomly drawn settings, each as a run nested under the search; return the trials."""
     experiment = experiment_on(spark, source, target, "test")
-    finished = search(experiment, at_random(experiment.tracker, space, seed), trials, parallelism)
+    propose = at_random(experiment.tracker, space, seed)
+    finished = Search(experiment, propose, trials, parallelism).by_test_auc()
     graded_rows = row_count(experiment.sizes().total(), "graded_rows")
     loss = (-F.col("metrics.test_auc")).alias("loss")
     return _recorded_trials(experiment, finished, graded_rows, "metrics.test_auc", loss, "is_best")
@@ -75,7 +62,7 @@ def tune_adaptive_search(
     propose = from_losses(at_random(experiment.tracker, space, seed), parallelism, space, seed)
     return _recorded_trials(
         experiment,
-        _choose_on_validation(experiment, propose, trials, parallelism),
+        Search(experiment, propose, trials, parallelism).by_validation_auc(),
         F.col("params.wave_no").cast("int").alias("wave_no"),
         F.col("metrics.fitted_trees").cast("int").alias("fitted_trees"),
         "metrics.validation_auc",
@@ -100,7 +87,7 @@ def tune_on_validation_split(
     """
     experiment = experiment_on(spark, source, target, "test", "validation")
     propose = at_random(experiment.tracker, space, seed)
-    finished = _choose_on_validation(experiment, propose, trials, parallelism)
+    finished = Search(experiment, propose, trials, parallelism).by_validation_auc()
     sizes = experiment.sizes()
     return _recorded_trials(
         experiment,

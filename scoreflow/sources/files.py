@@ -32,21 +32,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
     store.mkdirs(location)
 
 
-def visible_names(spark: SparkSession, folder: str) -> list[str]:
-    """List, in order, the entries of a folder that Spark's readers would see."""
+def _visible_entries(spark: SparkSession, folder: str):
+    """The entries of a folder that Spark's readers would see; they stay in the JVM."""
     store, location = _locate(spark, folder)
     if not store.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in store.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return store.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter("[^_.]*"))
+
+
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """Count a folder's files and subfolders, without hidden ones; 0 if it doesn't exist."""
+    return len(_visible_entries(spark, folder))
 
 
 def date_in_name_order(spark: SparkSession, folder: str) -> None:
     """Give a folder's files rising modification times, the order in which a stream takes them."""
     store, location = _locate(spark, folder)
     first = store.getFileStatus(location).getModificationTime()
-    for place, name in enumerate(visible_names(spark, folder)):
-        file = location.suffix(f"/{name}")
+    paths = sorted((entry.getPath() for entry in _visible_entries(spark, folder)), key=str)
+    for place, file in enumerate(paths):
         store.setTimes(file, first + place, -1)
         if store.getFileStatus(file).getModificationTime() != first + place:
             raise OSError(f"the store of {folder} doesn't keep modification times")

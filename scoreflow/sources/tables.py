@@ -91,11 +91,13 @@ class Table:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()
         return json.loads(details[0][0])["location"]
 
+    @property
+    def namespace(self) -> str:
+        return self.name.rpartition(".")[0] or self.spark.catalog.currentDatabase()
+
     def default_location(self) -> str:
         """The folder in which the catalog would create the table."""
-        namespace, _, name = self.name.rpartition(".")
-        parent = namespace_location(self.spark, namespace or self.spark.catalog.currentDatabase())
-        return f"{parent}/{name.lower()}"
+        return f"{namespace_location(self.spark, self.namespace)}/{self.name.rpartition('.')[2].lower()}"
 
     def sibling(self, suffix: str) -> Table:
         """The table named like this one, followed by an underscore and ``suffix``."""

@@ -193,8 +193,8 @@ class FolderTopic(_StoredTopic):
     def _load(self, reader) -> DataFrame:
         return reader.schema(RECORD_SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
 
-    def publications(self) -> list[str]:
-        return files.visible_names(self.spark, self.path)
+    def publication_count(self) -> int:
+        return files.count_entries(self.spark, self.path)
 
     def publish(self, messages: DataFrame) -> None:
         self._add(messages, uuid.uuid4().hex)
@@ -212,7 +212,7 @@ class FolderTopic(_StoredTopic):
 
     def _add(self, messages: DataFrame, publication: str) -> None:
         """Each task writes one partition, at offsets above those of all earlier publications."""
-        first_offset = len(self.publications()) << _ROW_BITS
+        first_offset = self.publication_count() << _ROW_BITS
         row_no = F.monotonically_increasing_id() % (1 << _ROW_BITS)
         records = messages.select(
             F.spark_partition_id().alias("partition_no"),

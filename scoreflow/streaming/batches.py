@@ -46,6 +46,32 @@ def drain_in_batches(
     drain(stream.sparkSession, writer, name, checkpoint)
 
 
+def _declare(table: Table, schema: StructType) -> bool:
+    """Enter a table of batches in the catalog, and tell whether its folder holds some already.
+
+    It does if an earlier application had a catalog that lived only in memory.
+    """
+    spark, folder = table.spark, table.default_location()
+    definition = f"CREATE TABLE {table.name} ({schema.toDDL()}) USING parquet PARTITIONED BY (batch_id)"
+    if not files.count_entries(spark, folder):
+        spark.sql(definition)
+        return False
+    spark.sql(f"{definition} LOCATION :folder", {"folder": folder})
+    spark.catalog.recoverPartitions(table.name)
+    return True
+
+
+def _require_resumable(table: Table, schema: StructType, checkpoint: str) -> None:
+    require_same_columns(table.read().schema, schema, table.name)
+    table.require_partitioned_by("batch_id")
+    spark = table.spark
+    if files.count_entries(spark, table.location()) and not files.count_entries(spark, checkpoint):
+        raise ValueError(
+            f"{table.name} was filled from another checkpoint than {checkpoint}; a new stream"
+            " would count its batches from 0 again, and they would be taken for replays"
+        )
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table that one stream fills, with one partition per ``batch_id``.
@@ -61,26 +87,10 @@ class BatchTable:
     @classmethod
     def open(cls, table: Table, schema: StructType, checkpoint: str) -> BatchTable:
         """Create the table for rows of ``schema``, or check that the stream may go on with it."""
-        spark = table.spark
         schema = StructType([*schema, StructField("batch_id", LongType())]).toNullable()
-        if not table.exists():
-            definition = f"CREATE TABLE {table.name} ({schema.toDDL()}) USING parquet PARTITIONED BY (batch_id)"
-            folder = table.default_location()
-            if not files.visible_names(spark, folder):
-                spark.sql(definition)
-                return cls(table, table.location())
-            # A catalog that lives in memory forgets the table when its application ends.
-            spark.sql(f"{definition} LOCATION :folder", {"folder": folder})
-            spark.catalog.recoverPartitions(table.name)
-        require_same_columns(table.read().schema, schema, table.name)
-        table.require_partitioned_by("batch_id")
-        location = table.location()
-        if not files.visible_names(spark, checkpoint) and files.visible_names(spark, location):
-            raise ValueError(
-                f"{table.name} was filled from another checkpoint than {checkpoint}; a new stream"
-                " would count its batches from 0 again, and they would be taken for replays"
-            )
-        return cls(table, location)
+        if table.exists() or _declare(table, schema):
+            _require_resumable(table, schema, checkpoint)
+        return cls(table, table.location())
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Add a micro-batch, also an empty one; return false if the table had it already."""

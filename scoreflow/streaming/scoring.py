@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreflow.operators.events import accepted, check_events, rejected, sort_out
+from scoreflow.operators.events import accepted, check_events, event_or_rejection, rejected, sort_out
 from scoreflow.session import cached, session_setting
 from scoreflow.sources.tables import Table
 from scoreflow.sources.topics import ReadableTopic
@@ -68,14 +68,12 @@ def _first_deliveries(checked: DataFrame, scorer: Scorer) -> DataFrame:
     A redelivery may come any time later, so there is no watermark. The state holds one SHA-256
     digest per record, on the executors' disks.
     """
-    digest = F.expr("unhex(sha2(concat(unhex(sha2(record_key, 256)), record_value), 256))")
-    own_id = "binary(concat({0}.partition_no, ':', {0}.record_offset))"
-    records = sort_out(checked, [*scorer.needs, digest.alias("digest")]).withColumns(
-        {
-            "identity": F.expr(f"coalesce(event.digest, {own_id.format('event')}, {own_id.format('rejection')})"),
-            "event": F.col("event").dropFields("digest"),
-        }
+    identity = F.expr(
+        """CASE WHEN valid AND record_key IS NOT NULL
+            THEN unhex(sha2(concat(unhex(sha2(record_key, 256)), record_value), 256))
+            ELSE binary(concat(partition_no, ':', record_offset)) END"""
     )
+    records = checked.select(*event_or_rejection(scorer.needs), identity.alias("identity"))
     # A stream's dropDuplicates has no step before its shuffle. Without this one, all copies of a
     # much-repeated event would meet in one task.
     thinned = records.mapInArrow(_drop_nearby_copies, records.schema.toNullable())

@@ -5,7 +5,7 @@ import math
 import re
 from datetime import datetime
 
-from scoreflow.wine import FEATURES, JSON_NAMES, MEASURES
+from scoreflow.wine import FEATURES, IS_RED, JSON_NAMES, MEASURES
 
 _BLANKS = " \t\r\n"
 
@@ -100,6 +100,24 @@ def data_lines(file_text: str) -> list[list[str | None]]:
     return [([quoted or bare or None for quoted, bare in row] + [None] * 12)[:12] for row in rows]
 
 
+def lines_of(deliveries: list[dict]) -> list[tuple[dict, dict]]:
+    return [
+        (file, dict(zip((*MEASURES, "quality"), fields)))
+        for file in deliveries
+        for fields in data_lines(file["file_text"])
+    ]
+
+
+def graded_lines(deliveries: list[dict]) -> list[dict]:
+    rows = []
+    for file, line in lines_of(deliveries):
+        numbers = features({**line, "is_red": IS_RED[file["colour"]]})
+        grade = whole(line["quality"])
+        if None not in numbers and grade is not None:
+            rows.append({"file_id": file["file_id"], **dict(zip(FEATURES, numbers)), "label": grade >= 7})
+    return rows
+
+
 def leaf(tree, point) -> int:
     node_no = 0
     while (node := tree[node_no]).leaf_value is None:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from scoreflow.models.trees import BoostedTrees, Node
-from scoreflow.wine import FEATURES, JSON_NAMES, MEASURES
+from scoreflow.wine import FEATURES, IS_RED, JSON_NAMES, MEASURES
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -108,6 +108,15 @@ def write_source(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, deliveries: list[dict]) -> tuple[str, str]:
+    """Write files to a white and a red folder, and return the two."""
+    for colour in IS_RED:
+        (folder / colour).mkdir(exist_ok=True)
+    for file in deliveries:
+        (folder / file["colour"] / f"{file['file_id']}_lab.csv").write_bytes(file["file_text"].encode())
+    return str(folder / "white"), str(folder / "red")
+
+
 def stump(feature: str, threshold: float, low: float, high: float) -> tuple[Node, ...]:
     return Node(FEATURES.index(feature), threshold, 1, 2), Node(leaf_value=low), Node(leaf_value=high)
 

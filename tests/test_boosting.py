@@ -32,7 +32,8 @@ MATRIX = np.transpose(POINTS)
 @pytest.fixture(scope="module")
 def rows(spark):
     samples = [{"features": dict(zip("abcd", p)), "label": label} for p, label in zip(POINTS, LABELS)]
-    return local_frame(spark, samples, "features struct<a double, b double, c double, d double>, label boolean")
+    schema = "features struct<a double, b double, c double, d double>, label boolean"
+    return local_frame(spark, samples, schema)
 
 
 def mean_loss(margins) -> float:
@@ -45,7 +46,8 @@ def depth(tree, node_no: int = 0) -> int:
 
 
 def test_trees_are_walked_whatever_their_numbering_and_size():
-    backwards = (Node(0, 0.25, 4, 3), Node(leaf_value=1), Node(leaf_value=2), Node(1, 2, 2, 1), Node(leaf_value=4))
+    one, two, four = (Node(leaf_value=value) for value in (1, 2, 4))
+    backwards = (Node(0, 0.25, 4, 3), one, two, Node(1, 2, 2, 1), four)
     chain = [
         node
         for no in range(150)
@@ -132,7 +134,8 @@ def test_a_fitted_model_is_stored_without_loss(rows):
 @pytest.mark.parametrize("count", [0, len(POINTS)])
 def test_refitting_equals_boosting_the_leaves_in_python(rows, count):
     unreached = (Node(2, 0.0, 1, 2), Node(leaf_value=5.0), Node(leaf_value=5.0))
-    model = BoostedTrees(-1.0, (*Trainer(rows).fit(Settings(14, 2, 1.0)).trees, unreached, (Node(leaf_value=1.0),)))
+    fitted = Trainer(rows).fit(Settings(14, 2, 1.0))
+    model = BoostedTrees(-1.0, (*fitted.trees, unreached, (Node(leaf_value=1.0),)))
     refitted, node_rows = refit_leaves(rows.limit(count), model, 0.1)
     expected = brute_force.refitted_leaves(model, POINTS[:count], LABELS[:count], 0.1)
     actual = [

@@ -1,14 +1,13 @@
 """Loading delivered CSV files, in one go and as a stream."""
 
-from pathlib import Path
-
 import pytest
 
 from scoreflow.plans.deliveries import follow_deliveries, load_deliveries
 from scoreflow.sources.tables import read_table
-from scoreflow.wine import CSV_HEADER, FEATURES, IS_RED, MEASURES
-from tests import brute_force
+from scoreflow.wine import CSV_HEADER, FEATURES, IS_RED
+from tests.brute_force import graded_lines, lines_of
 from tests.compare import assert_same_rows, rows_of
+from tests.made_up import deliver
 
 HEADER = ";".join(f'"{name}"' for name in CSV_HEADER)
 LINE = "7;0.27;0.36;20.7;0.045;45;170;1.001;3;0.45;8.8;7"
@@ -16,42 +15,16 @@ LINE = "7;0.27;0.36;20.7;0.045;45;170;1.001;3;0.45;8.8;7"
 # These files are made up for the test, and are untidy on purpose.
 ODD_FILES = [
     "",
-    "﻿",
+    "\ufeff",
     HEADER,
-    f"﻿{HEADER}\r\n{LINE}\r\n\r\n   \r\n{LINE}",
-    f"﻿\n  \n{HEADER}\n{LINE}\n{HEADER}\n# export resumed\n;;;;;;;;;;;\n ; \n",
+    f"\ufeff{HEADER}\r\n{LINE}\r\n\r\n   \r\n{LINE}",
+    f"\ufeff\n  \n{HEADER}\n{LINE}\n{HEADER}\n# export resumed\n;;;;;;;;;;;\n ; \n",
     f'any header\n{LINE};tank 4;\n7;0.27\n"7";"";" 0.3 ";"retest; qué 🍷";\\N;null;a\\;"b\\";3;4;5;"6"\n',
     f"{HEADER}\n{LINE[:-1]}6.0\n{LINE[:-1]} 07 \n{'9' * 9_000}x;{LINE[2:]}\n",
     f"{HEADER}\n\t\n{LINE}\n \t \r\n",
 ]
 
 
-def deliver(folder: Path, deliveries: list[dict]) -> tuple[str, str]:
-    for colour in IS_RED:
-        (folder / colour).mkdir(exist_ok=True)
-    for file in deliveries:
-        (folder / file["colour"] / f"{file['file_id']}_lab.csv").write_bytes(file["file_text"].encode())
-    return str(folder / "white"), str(folder / "red")
-
-
-def lines_of(deliveries: list[dict]) -> list[tuple[dict, dict]]:
-    return [
-        (file, dict(zip((*MEASURES, "quality"), fields)))
-        for file in deliveries
-        for fields in brute_force.data_lines(file["file_text"])
-    ]
-
-
-def graded_lines(deliveries: list[dict]) -> list[dict]:
-    rows = []
-    for file, line in lines_of(deliveries):
-        numbers = brute_force.features({**line, "is_red": IS_RED[file["colour"]]})
-        grade = brute_force.whole(line["quality"])
-        if None not in numbers and grade is not None:
-            rows.append({"file_id": file["file_id"], **dict(zip(FEATURES, numbers)), "label": grade >= 7})
-    return rows
-
-
 @pytest.fixture
 def deliveries(spark, small) -> list[dict]:
     odd = [

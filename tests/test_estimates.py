@@ -44,7 +44,8 @@ def test_feature_quantiles(spark, source):
 
 def test_producer_lag_percentiles(spark, source):
     sql = """WITH $records
-        SELECT event_date, list(floor((epoch_us(record_ts) - epoch_us(processing_time)) / 1000)::BIGINT) AS lags
+        SELECT event_date,
+               list(floor((epoch_us(record_ts) - epoch_us(processing_time)) / 1000)::BIGINT) AS lags
         FROM records WHERE valid AND processing_time IS NOT NULL GROUP BY ALL"""
     by_day = {row["event_date"]: row["lags"] for row in exactly(sql, source)}
     days = producer_lag_percentiles(spark, source).collect()
@@ -72,7 +73,9 @@ def test_model_auc_approx(spark, source):
         FROM chosen LEFT JOIN (FROM graded JOIN scores USING (x)) USING (model_path)"""
     scored = defaultdict(list)
     for row in exactly(sql, source):
-        scored[row["model_name"], row["number"]] += [(row["margin"], row["label"])] * (row["label"] is not None)
+        pairs = scored[row["model_name"], row["number"]]
+        if row["label"] is not None:
+            pairs.append((row["margin"], row["label"]))
     results = model_auc_approx(spark, source).collect()
     assert len(results) == len(scored)
     for result in results:

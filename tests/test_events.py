@@ -37,7 +37,8 @@ TRICKY = [
     *(
         with_member(f'"alcohol":{value}')
         for value in [
-            *("7.40", "1E2", "-0", "-0.0", "1e999", "1" * 1_200, "01", "1.", ".5", "+1", "NaN", "true", "null"),
+            *("7.40", "1E2", "-0", "-0.0", "1e999", "1" * 1_200),
+            *("01", "1.", ".5", "+1", "NaN", "true", "null"),
             *('{"v": 7.40, "w" : [ ]}', '[ 1e0,"]" ,{"alcohol":[]} ]', '{"a":1,"a":2}', '"{\\"v\\": 1}"'),
         ]
     ),
@@ -58,7 +59,8 @@ TRICKY = [
     *(
         event(processingTime=stamp)
         for stamp in [
-            *(f"2025-03-01T08:15:00.250{zone}" for zone in ("Z", "+02:00", "-00:30", "", "+0200", "z", "Z\n")),
+            *(f"2025-03-01T08:15:00.250{zone}" for zone in ("Z", "+02:00", "-00:30")),
+            *(f"2025-03-01T08:15:00.250{bad_zone}" for bad_zone in ("", "+0200", "z", "Z\n")),
             *("2025-02-30T08:15:00.250Z", "2025-03-01T24:00:00.000Z", "2025-03-01T08:15:60.000Z"),
             *("2025-03-01T08:15:00Z", "2025-03-01T08:15:00.250000Z", "2025-03-01 08:15:00.250Z", 17),
         ]

@@ -17,8 +17,9 @@ from scoreflow.sources.tables import read_table
 from scoreflow.sources.topics import FolderTopic
 from scoreflow.wine import FEATURES, VERDICT
 from tests import brute_force
+from tests.brute_force import graded_lines, lines_of
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.test_deliveries import deliver, graded_lines, lines_of
+from tests.made_up import deliver
 
 
 def expected_predictions(spark, source: str, model) -> list[dict]:
@@ -105,10 +106,18 @@ def test_the_three_stages_run_from_the_command_line(spark, odd, workspace, tmp_p
 
 def test_options_reach_the_job_and_its_result_can_be_saved(spark, odd, workspace, capsys):
     table = workspace.table("nodes")
-    cli.main(f"export_fitted_trees --source {odd} --n-estimators 2 --max-depth 1 --save-as {table.name}".split())
+    options = f"--source {odd} --n-estimators 2 --max-depth 1 --save-as {table.name}"
+    cli.main(["export_fitted_trees", *options.split()])
     assert table.read().count() == 6 and "leaf_value" in capsys.readouterr().out
 
 
+def test_options_default_to_each_jobs_own_settings():
+    parse = cli.build_parser().parse_args
+    assert parse("boost_until_no_gain --source lab".split()).n_estimators == 1_000
+    assert parse("train_boosted_trees --source lab".split()).n_estimators == 100
+    assert parse("top_runs --source lab --conf a=b=c".split()).conf == [("a", "b=c")]
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -37,9 +37,9 @@ def test_the_table_is_right_after_every_arrival(spark, workspace, tmp_path, job,
 
 def test_upserts_and_deletes_hold_across_snapshots_and_replays(spark, workspace):
     schema = StructType.fromDDL("name string, version int, value int")
-    table = workspace.table("current")
+    table, checkpoint = workspace.table("current"), workspace.checkpoint("current")
     keyed = KeyedTable(
-        table, schema, workspace.checkpoint("current"), "name", ["version"], "value IS NULL", batches_per_snapshot=2
+        table, schema, checkpoint, "name", ["version"], "value IS NULL", batches_per_snapshot=2
     )
     draw, newest = random.Random(0), {}
     versions = draw.sample(range(100), 30)

@@ -8,7 +8,6 @@ from scoreflow.plans import batch_scoring, experiments, preparation, serving
 from scoreflow.session import local_frame
 from scoreflow.sources.tables import SchemaMismatch, read_table
 from scoreflow.wine import FEATURES
-from tests import made_up
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -22,7 +21,10 @@ def snapshot(table) -> list[dict]:
 @pytest.mark.parametrize(
     ("job", "tables"),
     [
-        (batch_scoring.backfill_topic_probabilities, ["topic_probabilities", "topic_probabilities_quarantine"]),
+        (
+            batch_scoring.backfill_topic_probabilities,
+            ["topic_probabilities", "topic_probabilities_quarantine"],
+        ),
         (batch_scoring.refresh_predictions_table, ["predictions"]),
         (batch_scoring.rescore_history, ["rescored_wines"]),
         (batch_scoring.repair_replayed_batches, ["repaired_wines"]),
@@ -83,7 +85,9 @@ def test_a_model_without_versions_cannot_be_deployed(spark, odd):
 
 
 def test_the_signature_orders_and_casts_columns_and_misses_none(spark):
-    columns = [f"{no} AS {name.upper()}" if no % 2 else f"' {no}' AS {name}" for no, name in enumerate(FEATURES)]
+    columns = [
+        f"{no} AS {name.upper()}" if no % 2 else f"' {no}' AS {name}" for no, name in enumerate(FEATURES)
+    ]
     rows = spark.sql(f"SELECT 'extra' AS lot, {', '.join(reversed(columns))}")
     assert WINE_SIGNATURE.enforce(rows).first().features == tuple(map(float, range(12)))
     with pytest.raises(SchemaMismatch, match="alcohol"):
@@ -99,5 +103,6 @@ def test_models_beyond_the_size_limit_are_evaluated_in_further_passes(spark, odd
         return local_frame(spark, rows, "model_no int, threshold double")
 
     results = evaluate_each(read_table(spark, odd, "model_versions"), thresholds, max_nodes=21)
-    assert {row.model_version: row.threshold for row in results.collect()} == {"9": 10, "10": 11, "2": 12, "77": 9}
+    by_version = {row.model_version: row.threshold for row in results.collect()}
+    assert by_version == {"9": 10, "10": 11, "2": 12, "77": 9}
     assert passes == [3, 1]

@@ -69,7 +69,8 @@ def test_a_backlog_of_files_is_bounded_by_default(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "_BATCH_BYTES_PER_CORE", 1)
     source = made_up.write_source(tmp_path, source_topic=[record(1, GOOD)])
     made_up.add_file(tmp_path, "source_topic", [record(2, POOR)])
-    assert sorted(row.batch_id for row in live_scoring.score_topic_to_table(spark, source).collect()) == [0, 1]
+    scored = live_scoring.score_topic_to_table(spark, source)
+    assert sorted(row.batch_id for row in scored.collect()) == [0, 1]
 
 
 def test_a_stream_resumes_although_the_catalog_forgot_its_tables(spark, workspace, tmp_path):
@@ -102,7 +103,8 @@ def test_reconciling_finds_lost_and_foreign_records(spark, workspace, tmp_path):
     scored = made_up.write_source(tmp_path / "a", source_topic=[record(1, GOOD), record(2, None)])
     other = made_up.write_source(tmp_path / "b", source_topic=[record(1, GOOD), record(7, GOOD)])
     live_scoring.score_topic_to_table(spark, scored, workspace.namespace)
-    (row,) = live_scoring.reconcile(source_topic(spark, other).read(), workspace.table("scored_events")).collect()
+    records = source_topic(spark, other).read()
+    (row,) = live_scoring.reconcile(records, workspace.table("scored_events")).collect()
     assert (row.record_count, row.next_offset, row.unaccounted) == (2, 8, 2)
 
 
@@ -136,7 +138,8 @@ def test_a_backlog_is_drained_in_bounded_batches_in_offset_order(spark, request,
         table = live_scoring.score_backlog_in_bounded_batches(spark, folder, workspace.namespace)
     assert_same_rows(table.drop("batch_id"), verdicts(folder))
     quarantine = workspace.table("scored_backlog").quarantine.read()
-    taken = sorted(row for part in (table, quarantine) for row in part.select(*RECORD_ID, "batch_id").collect())
+    place = [*RECORD_ID, "batch_id"]
+    taken = sorted(table.select(place).union(quarantine.select(place)).collect())
     assert all(size <= math.ceil(len(taken) / 4) for size in Counter(row.batch_id for row in taken).values())
     assert taken == sorted(taken, key=lambda row: (row.partition_no, row.batch_id))
 
@@ -154,8 +157,11 @@ def test_requests_are_bounded_and_answers_return_to_their_rows(spark, request, s
 
 def test_requests_are_full_however_sparse_the_keys_are(spark):
     features = ", ".join(f"double(id % 20) AS {name}" for name in FEATURES)
-    rows = spark.range(120, numPartitions=2).selectExpr("id", "id << 40 AS key", f"struct({features}) AS features")
-    scored = score_by_requests(rows, model_responder(made_up.alcohol_model(11)), ["key"], max_rows=25).collect()
+    rows = spark.range(120, numPartitions=2).selectExpr(
+        "id", "id << 40 AS key", f"struct({features}) AS features"
+    )
+    responder = model_responder(made_up.alcohol_model(11))
+    scored = score_by_requests(rows, responder, ["key"], max_rows=25).collect()
     assert sorted(Counter(row.request_id for row in scored).values()) == [10, 10, 25, 25, 25, 25]
     assert all((row[VERDICT] == "yes") == (row.id % 20 > 11) for row in scored)
 
@@ -181,7 +187,9 @@ def test_each_request_is_sent_once_and_none_for_an_empty_batch(spark, workspace,
 @pytest.mark.parametrize("response", ['{"predictions":[]}', '{"error":"busy"}', None])
 def test_an_unfit_response_fails_the_batch_until_the_scorer_is_fixed(spark, odd, workspace, response):
     with pytest.raises(StreamingQueryException, match="doesn't hold"):
-        live_scoring.stream_score_through_requests(spark, odd, workspace.namespace, responder=lambda _: response)
+        live_scoring.stream_score_through_requests(
+            spark, odd, workspace.namespace, responder=lambda _: response
+        )
     table = workspace.table("requested_predictions")
     assert table.read().isEmpty() and table.quarantine.read().isEmpty()
     resumed = live_scoring.stream_score_through_requests(spark, odd, workspace.namespace)
