@@ -1,4 +1,4 @@
-"""Rows to JSON events and back.
+"""Telling valid events from the records that must be set aside.
 
 A record is a *valid event* if its value is the UTF-8 text of one standard JSON object in which
 each measure is a numeric string or a finite number, and ``is_red`` is a finite number.
@@ -10,141 +10,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from scoreflow.functions.json_cells import (
-    cell_number,
-    cell_text,
-    cell_type,
-    is_nested,
-    last_of_each_name,
-    nested_as_written,
-    parse_members,
-    parse_object,
-)
-from scoreflow.functions.labels import random_key
+
 from scoreflow.functions.numbers import is_numeric
-from scoreflow.functions.once import computed_once
-from scoreflow.functions.times import instant, stamped_instant
+from scoreflow.operators.members import MEASURE_MEMBERS, member_columns, with_members
 from scoreflow.operators.samples import complete_samples, with_features
 from scoreflow.sources.topics import RECORD_COLUMNS, RECORD_ID
-from scoreflow.wine import JSON_NAMES, MEASURES
-
-STAMP_MEMBER = "processingTime"
-
-_EVENT_FORMAT = {
-    "ignoreNullFields": "true",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
-}
-_LOSSLESS_FORMAT = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
-# An event as encode_events writes it for plain numbers. Cut at its quotes, it has the measures in
-# every fourth piece from piece 3 on, then ":0.0,", and then the stamp.
-_USUAL_LAYOUT = (
-    r"\A\{"
-    + "".join(f'"{JSON_NAMES[name]}":"[0123456789.]*",' for name in MEASURES)
-    + rf'"is_red":[01]\.0,"{STAMP_MEMBER}":"[0123456789.:TZ+-]*"\}}\z'
-)
-_MEASURE_PIECES = range(3, 4 * len(MEASURES), 4)
-_IS_RED_PIECE = _MEASURE_PIECES[-1] + 3
-_STAMP_PIECE = _IS_RED_PIECE + 3
-
-_MEASURE_MEMBERS = [JSON_NAMES[name] for name in MEASURES]
-
-
-def encode_events(rows: DataFrame, fields: Sequence[str], run_time: float) -> DataFrame:
-    """Make one message per row: a fresh random key, and ``fields`` as a JSON object.
-
-    Null fields are left out. The last member, ``processingTime``, is ``run_time``, given in epoch
-    seconds.
-    """
-    members = [F.col(name).alias(JSON_NAMES.get(name, name)) for name in fields]
-    event = F.struct(*members, instant(run_time).alias(STAMP_MEMBER))
-    return rows.select(random_key().alias("key"), F.to_json(event, _EVENT_FORMAT).alias("value"))
-
-
-def encode_rows(rows: DataFrame, key: Column) -> DataFrame:
-    """Make one message per row of any table, from which :func:`decode_rows` restores the row."""
-    return rows.select(key.alias("key"), F.to_json(F.struct("*"), _LOSSLESS_FORMAT).alias("value"))
-
-
-def decode_rows(records: DataFrame, schema: StructType | str) -> DataFrame:
-    """Decode records of a trusted producer by a declared schema, after their ``event_key``."""
-    row = F.from_json(F.col("record_value").cast("string"), schema, _LOSSLESS_FORMAT)
-    return records.select(key_text().alias("event_key"), row.alias("row")).select("event_key", "row.*")
-
-
-def key_text() -> Column:
-    return F.col("record_key").cast("string")
-
-
-def value_text() -> Column:
-    """A record's value as text; null if it isn't UTF-8."""
-    return F.try_validate_utf8(F.col("record_value").cast("string"))
-
-
-def _is_usual() -> Column:
-    return F.col("record_value").cast("string").rlike(_USUAL_LAYOUT)
-
-
-def _with_members(records: DataFrame) -> DataFrame:
-    """Add the struct ``members``, null unless the value is one JSON object.
-
-    It has ``measures``, a list of texts, ``is_red`` and the text ``stamp``. Events in the usual
-    layout are just cut at their quotes, which is several times cheaper than parsing them. All
-    others go through the JSON parser, whose result is added as ``cells``.
-    """
-    pieces = F.when(_is_usual(), F.split(F.col("record_value").cast("string"), '"'))
-    cut = F.expr(
-        f"""CASE WHEN pieces IS NOT NULL THEN struct(
-            array({", ".join(f"pieces[{no}]" for no in _MEASURE_PIECES)}) AS measures,
-            double(substr(pieces[{_IS_RED_PIECE}], 2, 1)) AS is_red,
-            pieces[{_STAMP_PIECE}] AS stamp) END"""
-    )
-    wanted = dict.fromkeys((*JSON_NAMES.values(), STAMP_MEMBER), "string")
-    parsed = F.struct(
-        F.transform(_measure_cells(), cell_text).alias("measures"),
-        cell_number(F.col("cells.is_red")).alias("is_red"),
-        cell_text(F.col(f"cells.{STAMP_MEMBER}")).alias("stamp"),
-    )
-    return (
-        records.withColumn("pieces", pieces)
-        .withColumn("members", computed_once(cut))
-        .withColumn("cells", F.when(F.col("members").isNull(), parse_object(value_text(), wanted)))
-        .withColumn("members", F.when(F.col("cells").isNotNull(), parsed).otherwise(F.col("members")))
-        .drop("pieces")
-    )
-
-
-def _measure_cells() -> Column:
-    return F.expr(f"array({', '.join(f'cells.{name}' for name in _MEASURE_MEMBERS)})")
-
-
-def _member_columns() -> list[Column]:
-    """``members`` as the 11 measures, ``is_red`` and ``processing_time``."""
-    return [
-        *(F.expr(f"members.measures[{no}] AS {name}") for no, name in enumerate(MEASURES)),
-        F.col("members.is_red"),
-        stamped_instant(F.col("members.stamp")).alias("processing_time"),
-    ]
-
-
-def decode_leniently(records: DataFrame) -> DataFrame:
-    """Decode every record, valid or not; a bad member is null or text and spoils no other."""
-
-    def as_written(cell: Column, name: Column) -> Column:
-        return F.coalesce(F.when(is_nested(cell), nested_as_written(value_text(), name)), cell_text(cell))
-
-    has_nested = F.col("cells").isNotNull() & F.exists(_measure_cells(), is_nested)
-    verbatim = F.zip_with(_measure_cells(), F.lit(_MEASURE_MEMBERS), as_written)
-    members = F.when(has_nested, F.col("members").withField("measures", verbatim)).otherwise(F.col("members"))
-    decoded = _with_members(records).withColumn("members", members)
-    return decoded.select(*RECORD_ID, key_text().alias("event_key"), *_member_columns())
 
 
 def _fault() -> Column:
@@ -152,7 +22,7 @@ def _fault() -> Column:
 
     def first_measure(condition: Callable[[Column], Column]) -> Column:
         place = F.array_position(F.transform("members.measures", condition), True)
-        return F.get(F.lit(_MEASURE_MEMBERS), (place - 1).cast("int"))
+        return F.get(F.lit(MEASURE_MEMBERS), (place - 1).cast("int"))
 
     def fault(reason: str, feature_name: Column) -> Column:
         return F.struct(F.lit(reason), feature_name).cast("struct<reason string, feature_name string>")
@@ -176,61 +46,29 @@ def check_events(records: DataFrame) -> DataFrame:
     applies (``empty``, ``malformed``, ``missing_feature``, ``bad_feature``) and the first
     ``feature_name`` concerned.
     """
-    decoded = _with_members(records).select("*", *_member_columns())
+    decoded = with_members(records).select("*", *member_columns())
     checked = with_features(decoded).withColumnRenamed("complete", "valid")
     return checked.withColumn("fault", F.when(~F.col("valid"), _fault())).drop("members", "cells")
 
 
 def valid_events(records: DataFrame) -> DataFrame:
     """The valid events among ``records``, with the columns that :func:`check_events` adds."""
-    return complete_samples(_with_members(records).select(*records.columns, *_member_columns()))
-
-
-def count_members(records: DataFrame) -> DataFrame:
-    """Count the top-level members of all values that are JSON objects, valid events or not.
-
-    One row per ``member_name`` and ``json_type``, with ``record_count``, ``first_seen`` and
-    ``last_seen``. Records are first counted by their whole list of members, so only the distinct
-    lists are taken apart.
-    """
-
-    def typed(member: Column) -> Column:
-        return F.struct(cell_text(member["key"]).alias("key"), cell_type(member["value"]).alias("value"))
-
-    listed = F.when(~F.col("is_usual"), F.transform(parse_members(value_text()), typed))
-    layouts = (
-        records.withColumn("is_usual", _is_usual())
-        .select("is_usual", listed.alias("members"), "record_ts")
-        .groupBy("is_usual", "members")
-        .agg(F.count("*").alias("size"), F.min("record_ts").alias("since"), F.max("record_ts").alias("until"))
-    )
-    types = {**dict.fromkeys((*_MEASURE_MEMBERS, STAMP_MEMBER), "string"), "is_red": "number"}
-    usual = F.map_entries(F.map_from_arrays(F.lit(list(types)), F.lit(list(types.values()))))
-    members = F.when(F.col("is_usual"), usual).otherwise(last_of_each_name(F.col("members")))
-    return (
-        layouts.select(F.inline(members).alias("member_name", "json_type"), "size", "since", "until")
-        .groupBy("member_name", "json_type")
-        .agg(
-            F.sum("size").alias("record_count"),
-            F.min("since").alias("first_seen"),
-            F.max("until").alias("last_seen"),
-        )
-    )
+    return complete_samples(with_members(records).select(*records.columns, *member_columns()))
 
 
-def event_or_rejection(keep: Sequence[str | Column] = ()) -> list[Column]:
+def event_or_rejection(keep: Sequence[str | Column]) -> list[Column]:
     """The structs ``event`` and ``rejection``, of which a checked record has exactly one.
 
-    Only a rejection carries the record's bytes; an event has its id, its ``features`` and ``keep``.
+    Only a rejection carries the record's bytes; an event has its id and the columns ``keep``.
     """
     valid = F.col("valid")
     return [
-        F.when(valid, F.struct(*RECORD_ID, "features", *keep)).alias("event"),
+        F.when(valid, F.struct(*RECORD_ID, *keep)).alias("event"),
         F.when(~valid, F.struct(*RECORD_COLUMNS, "fault.reason", "fault.feature_name")).alias("rejection"),
     ]
 
 
-def sort_out(checked: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+def sort_out(checked: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
     """Narrow checked records to :func:`event_or_rejection`, to cache while both sides are written.
 
     Spark caches a struct with one copy, but would try several encodings on each text column.

@@ -50,8 +50,10 @@ def backfill_topic_probabilities(
     model = Registry.of(spark, source).latest(model_name).model
     table = Workspace.open(spark, target).table("topic_probabilities")
     event_date = utc_day("record_ts").alias("event_date")
-    with cached(sort_out(check_events(source_topic(spark, source).read()), [event_date])) as records:
-        scored = with_predictions(accepted(records), model).selectExpr(
+    checked = with_predictions(check_events(source_topic(spark, source).read()), model)
+    # Scoring comes before caching, so that a valid event takes only a few bytes there.
+    with cached(sort_out(checked, [event_date, "probability", "prediction"])) as records:
+        scored = accepted(records).selectExpr(
             *RECORD_ID,
             "event_date",
             "probability AS probability_good",

@@ -7,38 +7,27 @@ beside it, and returns that table. Run again with the same target, it takes only
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreflow.models.endpoints import Endpoints
 from scoreflow.models.registry import Registry
-from scoreflow.operators.events import key_text, value_text
+from scoreflow.operators.messages import key_text, value_text
 from scoreflow.operators.requests import MAX_REQUEST_ROWS
 from scoreflow.operators.responders import Responder, model_responder
 from scoreflow.operators.samples import stack_by_name
 from scoreflow.operators.scoring import BatchFunction
 from scoreflow.sources.tables import Table
-from scoreflow.sources.topics import RECORD_ID, ReadableTopic, source_topic
-from scoreflow.streaming.scorers import Scorer, function_scorer, model_scorer, request_scorer
-from scoreflow.streaming.scoring import score_topic
+from scoreflow.sources.topics import RECORD_ID, ReadableTopic, batch_limit, source_topic
+from scoreflow.streaming.scorers import function_scorer, model_scorer, request_scorer
+from scoreflow.streaming.scoring import score_into
 from scoreflow.wine import ENDPOINT_NAME, MODEL_NAME, VERDICT
 from scoreflow.workspace import Workspace
 
 _BACKLOG_BATCHES = 4
 
 
-def score_into(
-    workspace: Workspace, name: str, topic: ReadableTopic, scorer: Scorer, **options
-) -> Table:
-    """Drain ``topic`` into the workspace's table ``name``, under a checkpoint of the same name."""
-    table = workspace.table(name)
-    score_topic(topic, scorer, table, workspace.checkpoint(name), **options)
-    return table
-
-
 def score_topic_to_table(
     spark: SparkSession,
     source: str,
@@ -81,15 +70,16 @@ def score_backlog_in_bounded_batches(
 ) -> DataFrame:
     """Drain the retained topic into ``scored_backlog``, at most ``max_records`` per micro-batch.
 
-    The default limit is a quarter of the backlog. A file stream can't take part of a file, so the
-    first run restores the records, in offset order, to a topic of small files. A Kafka topic needs
-    no such step: give ``max_records`` to :func:`score_topic_to_table`.
+    By default a batch takes a quarter of the backlog, or less if that is too much for the cluster.
+    A file stream can't take part of a file, so the first run restores the records, in offset order,
+    to a topic of small files. A Kafka topic needs no such step: give ``max_records`` to
+    :func:`score_topic_to_table`.
     """
     scorer = model_scorer(Registry.of(spark, source).latest(model_name), carry=())
     workspace = Workspace.open(spark, target)
     records, backlog = source_topic(spark, source).scan(), workspace.topic("backlog")
     if max_records is None:
-        max_records = max(math.ceil(records.count() / _BACKLOG_BATCHES), 1)
+        max_records = batch_limit(spark, at_most=records.count() / _BACKLOG_BATCHES)
     if backlog.publication_count() == 0:
         backlog.restore(records, max_records)
     return score_into(workspace, "scored_backlog", backlog, scorer, max_records=max_records).read()

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from scoreflow.functions.numbers import finite
 from scoreflow.functions.times import utc_hour
 from scoreflow.models.registry import Registry
-from scoreflow.operators.events import check_events, key_text
+from scoreflow.operators.events import check_events
+from scoreflow.operators.messages import key_text
 from scoreflow.operators.runs import best_run, newest_reports
 from scoreflow.operators.scoring import with_predictions
 from scoreflow.session import cached, session_setting

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from scoreflow.functions.numbers import floor_divide
 from scoreflow.functions.times import utc_day
 from scoreflow.operators.drift import stability_index
-from scoreflow.operators.events import count_members, valid_events
+from scoreflow.operators.events import valid_events
+from scoreflow.operators.members import count_members
 from scoreflow.operators.samples import graded_samples, tasted_samples
 from scoreflow.session import in_few_tasks
 from scoreflow.sources.topics import source_topic

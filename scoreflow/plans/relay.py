@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreflow.models.registry import ModelVersion, Registry
-from scoreflow.operators.events import decode_rows, key_text
+from scoreflow.operators.messages import decode_rows, key_text
 from scoreflow.operators.scoring import with_predictions
-from scoreflow.plans.live_scoring import score_into
 from scoreflow.sources.topics import RECORD_ID, ReadableTopic, Topic, source_topic
 from scoreflow.streaming.publishing import publish_appends
 from scoreflow.streaming.scorers import Scorer
+from scoreflow.streaming.scoring import score_into
 from scoreflow.wine import MODEL_NAME, VERDICT
 from scoreflow.workspace import Workspace
 

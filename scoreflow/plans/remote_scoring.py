@@ -26,7 +26,7 @@ from scoreflow.operators.requests import (
 from scoreflow.operators.responders import Responder, model_responder, score_by_requests
 from scoreflow.operators.samples import complete_samples, incomplete_samples
 from scoreflow.operators.scoring import with_predictions
-from scoreflow.session import local_frame
+from scoreflow.session import local_frame, spread
 from scoreflow.sources.tables import read_table
 from scoreflow.wine import MEASURES, MODEL_NAME, VERDICT
 from scoreflow.workspace import Workspace
@@ -88,7 +88,7 @@ def score_table_through_requests(
 
 def _logged_calls(spark: SparkSession, source: str) -> DataFrame:
     """Each call once; the log repeats whole rows."""
-    return read_table(spark, source, "endpoint_calls").dropDuplicates(["call_id"])
+    return spread(read_table(spark, source, "endpoint_calls"), "call_id").dropDuplicates(["call_id"])
 
 
 def align_endpoint_responses(spark: SparkSession, source: str) -> DataFrame:

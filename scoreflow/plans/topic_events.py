@@ -1,4 +1,4 @@
-"""Batch jobs that put tables on a topic and take events off it."""
+"""Jobs that put tables on a topic and take events off it."""
 
 from __future__ import annotations
 
@@ -6,21 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreflow.functions.labels import stable_key
-from scoreflow.operators.events import (
-    accepted,
-    check_events,
-    decode_leniently,
-    decode_rows,
-    encode_rows,
-    key_text,
-    rejected,
-    sort_out,
-    value_text,
-)
-from scoreflow.session import cached
+from scoreflow.operators.members import decode_leniently
+from scoreflow.operators.messages import decode_rows, encode_rows, key_text, value_text
 from scoreflow.sources.tables import read_table, source_table
 from scoreflow.sources.topics import RECORD_ID, ReadableTopic, source_topic
 from scoreflow.streaming.publishing import publish_appends, publish_table
+from scoreflow.streaming.scorers import Scorer
+from scoreflow.streaming.scoring import score_into
 from scoreflow.workspace import Workspace
 
 # Trial publications are stamped 2025-04-01T00:00:00.250Z, so that two of them can be compared.
@@ -71,12 +63,15 @@ def decode_topic_events(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quarantine_topic_records(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Split the topic into ``valid_events`` and its quarantine; return why each record is there."""
-    table = Workspace.open(spark, target).table("valid_events")
-    checked = check_events(source_topic(spark, source).read())
-    with cached(sort_out(checked, ["record_key", "record_ts", "processing_time"])) as records:
-        table.replace(accepted(records).select("*", "features.*").drop("features"))
-        table.quarantine.replace(rejected(records))
+    """Split the topic into ``valid_events`` and its quarantine; return why each record is there.
+
+    The topic is read as a stream, so a later run with the same target splits only the new records.
+    """
+    unscored = Scorer(
+        lambda events: events.select("*", "features.*").drop("features"),
+        needs=["record_key", "record_ts", "processing_time"],
+    )
+    table = score_into(Workspace.open(spark, target), "valid_events", source_topic(spark, source), unscored)
     return table.quarantine.read().select(
         *RECORD_ID, F.length("record_value").alias("value_bytes"), "reason", "feature_name"
     )

@@ -16,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Over TCP, a short Python task often waits 40 ms for an acknowledgement; training runs many.
     "spark.python.unix.domain.socket.enabled": "true",
 }

@@ -6,6 +6,7 @@ Every topic is read as *records* with the columns of ``RECORD_SCHEMA``, and is w
 
 from __future__ import annotations
 
+import math
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -47,6 +48,11 @@ _ROW_BITS = 33
 _TASK_RECORDS = 1_000_000
 
 
+def batch_limit(spark: SparkSession, at_most: float = math.inf) -> int:
+    """The records that one micro-batch should take: a task's worth per core, or ``at_most`` rounded up."""
+    return max(math.ceil(min(at_most, _TASK_RECORDS * spark.sparkContext.defaultParallelism)), 1)
+
+
 class ReadableTopic(Protocol):
     def read(self) -> DataFrame:
         """All records that the topic retains."""
@@ -97,16 +103,15 @@ class KafkaTopic:
     connection: KafkaConnection
 
     def reader_options(self, max_records: int | None = None) -> dict[str, str]:
-        cores = self.spark.sparkContext.defaultParallelism
         return {
             **self.connection.options(),
             "subscribe": self.name,
             # This holds for a new stream only; a checkpoint overrides it.
             "startingOffsets": "earliest",
             # Offset ranges are cut by size, so many tasks share a hot partition.
-            "minPartitions": str(cores),
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             # A batch read ignores this limit.
-            "maxOffsetsPerTrigger": str(max_records or _TASK_RECORDS * cores),
+            "maxOffsetsPerTrigger": str(max_records or batch_limit(self.spark)),
         }
 
     def writer_options(self) -> dict[str, str]:

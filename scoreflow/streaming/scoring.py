@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import nullcontext
 
 import numpy as np
@@ -16,6 +16,7 @@ from scoreflow.sources.tables import Table
 from scoreflow.sources.topics import ReadableTopic
 from scoreflow.streaming.batches import BatchTable, drain_in_batches
 from scoreflow.streaming.scorers import Scorer
+from scoreflow.workspace import Workspace
 
 _STATE_ON_DISK = (
     "spark.sql.streaming.stateStore.providerClass",
@@ -43,10 +44,8 @@ def score_topic(
     written batch before its progress is recorded, so at least once.
     """
     checked = check_events(topic.read_stream(max_records))
-    if drop_redeliveries:
-        records = _first_deliveries(checked, scorer)
-    else:
-        records = sort_out(checked, scorer.needs)
+    keep = ["features", *scorer.needs]
+    records = _first_deliveries(checked, keep) if drop_redeliveries else sort_out(checked, keep)
     scored = BatchTable.open(table, scorer.score(accepted(records)).schema, checkpoint)
     quarantine = BatchTable.open(table.quarantine, rejected(records).schema, checkpoint)
 
@@ -62,7 +61,16 @@ def score_topic(
         drain_in_batches(records, write_batch, f"score into {table.name}", checkpoint)
 
 
-def _first_deliveries(checked: DataFrame, scorer: Scorer) -> DataFrame:
+def score_into(
+    workspace: Workspace, name: str, topic: ReadableTopic, scorer: Scorer, **options
+) -> Table:
+    """Drain ``topic`` into the workspace's table ``name``, under a checkpoint of the same name."""
+    table = workspace.table(name)
+    score_topic(topic, scorer, table, workspace.checkpoint(name), **options)
+    return table
+
+
+def _first_deliveries(checked: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Sort records out, passing each keyed, valid event only the first time that it is seen.
 
     A redelivery may come any time later, so there is no watermark. The state holds one SHA-256
@@ -73,7 +81,7 @@ def _first_deliveries(checked: DataFrame, scorer: Scorer) -> DataFrame:
             THEN unhex(sha2(concat(unhex(sha2(record_key, 256)), record_value), 256))
             ELSE binary(concat(partition_no, ':', record_offset)) END"""
     )
-    records = checked.select(*event_or_rejection(scorer.needs), identity.alias("identity"))
+    records = checked.select(*event_or_rejection(keep), identity.alias("identity"))
     # A stream's dropDuplicates has no step before its shuffle. Without this one, all copies of a
     # much-repeated event would meet in one task.
     thinned = records.mapInArrow(_drop_nearby_copies, records.schema.toNullable())

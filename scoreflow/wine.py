@@ -43,3 +43,6 @@ ENDPOINT_NAME = "wine_model_endpoint"
 
 # The column of scored tables and outgoing events that says "yes" or "no".
 VERDICT = "good_quality_prediction"
+
+# The member of an event that says when its producer's run started.
+STAMP_MEMBER = "processingTime"

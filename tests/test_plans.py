@@ -41,7 +41,7 @@ def largest_method(rows: DataFrame) -> int:
 
 
 def test_scoring_events_needs_no_shuffle_and_parses_each_value_once(spark, odd):
-    records = sort_out(check_events(read_table(spark, odd, "source_topic")), FEATURES)
+    records = sort_out(check_events(read_table(spark, odd, "source_topic")), ["features", *FEATURES])
     plan = explained(with_predictions(accepted(records), made_up.alcohol_model(11)))
     assert "Exchange" not in plan
     assert plan.count("from_json(") == plan.count("ArrowEvalPython") == 1
