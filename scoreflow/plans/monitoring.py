@@ -11,7 +11,7 @@ from scoreflow.operators.drift import stability_index
 from scoreflow.operators.events import valid_events
 from scoreflow.operators.members import count_members
 from scoreflow.operators.samples import graded_samples, tasted_samples
-from scoreflow.session import in_few_tasks
+from scoreflow.partitioning import in_few_tasks
 from scoreflow.sources.topics import source_topic
 from scoreflow.wine import JSON_NAMES
 

@@ -18,7 +18,7 @@ from scoreflow.operators.samples import (
     with_colour_flag,
 )
 from scoreflow.operators.splits import TEST_SEED, exact_share, stable_share
-from scoreflow.session import in_few_tasks
+from scoreflow.partitioning import in_few_tasks
 from scoreflow.sources.tables import read_table
 from scoreflow.wine import FEATURES, IS_RED, MEASURES
 from scoreflow.workspace import Workspace

@@ -26,7 +26,8 @@ from scoreflow.operators.requests import (
 from scoreflow.operators.responders import Responder, model_responder, score_by_requests
 from scoreflow.operators.samples import complete_samples, incomplete_samples
 from scoreflow.operators.scoring import with_predictions
-from scoreflow.session import local_frame, spread
+from scoreflow.partitioning import spread
+from scoreflow.session import local_frame
 from scoreflow.sources.tables import read_table
 from scoreflow.wine import MEASURES, MODEL_NAME, VERDICT
 from scoreflow.workspace import Workspace

@@ -84,30 +84,3 @@ def local_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str | Stru
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
-
-
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Tell whether a scan has so few splits that most cores would have nothing to do.
-
-    Spark cuts files into at least one split per core as soon as they hold a few megabytes per
-    core, so this is true only for inputs that are cheap to shuffle.
-    """
-    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Deal a small scan out to all cores by a unique key; leave a large one as it is."""
-    if not leaves_cores_idle(scan):
-        return scan
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *key)
-
-
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Merge a large scan's splits, without a shuffle, before it is aggregated into sketches.
-
-    Each task emits a sketch per group, and a single task then merges all sketches of a group. This
-    makes their number grow with the cluster instead of with the data.
-    """
-    spark = rows.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(2 * spark.sparkContext.defaultParallelism, shuffle_tasks))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from scoreflow.session import leaves_cores_idle, spread
+from scoreflow.partitioning import spread
 from scoreflow.sources import files
 from scoreflow.sources.tables import ReadableTable, file_stream, source_table
 
@@ -149,10 +149,7 @@ class _StoredTopic(ABC):
     def read_stream(self, max_records: int | None = None) -> DataFrame:
         if max_records is not None:
             return self._stream_files(self._files_within(max_records))
-        records = self._stream_files(None)
-        if not leaves_cores_idle(self.scan()):
-            return records
-        return records.repartition(records.sparkSession.sparkContext.defaultParallelism, *RECORD_ID)
+        return spread(self._stream_files(None), *RECORD_ID, scan=self.scan())
 
     def _files_within(self, max_records: int) -> int:
         sizes = self.scan().groupBy("_metadata.file_path").count()

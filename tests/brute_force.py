@@ -15,7 +15,7 @@ class Number(str):
 
 
 def numeric(text: str | None) -> float | None:
-    pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    pattern = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
     if text is None or not re.fullmatch(pattern, text.strip(" ")):
         return None
     return float(text) if math.isfinite(float(text)) else None

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from scoreflow.cli import JOBS
 from scoreflow.operators.events import accepted, check_events, sort_out
 from scoreflow.operators.scoring import with_predictions
-from scoreflow.session import session_setting, spread
+from scoreflow.partitioning import in_few_tasks, spread
+from scoreflow.session import session_setting
 from scoreflow.sources.tables import read_table
 from scoreflow.wine import FEATURES
 from tests import made_up
@@ -98,3 +99,17 @@ def test_unneeded_columns_are_not_read(spark, odd, job, unread):
 def test_a_scan_with_a_split_per_core_is_not_shuffled(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(rows, "id") is rows
+
+
+def test_a_single_file_is_spread_unless_it_is_tiny(spark, medium, tmp_path):
+    tiny = made_up.write_source(tmp_path / "with space", source_topic=[made_up.record(1, made_up.GOOD)])
+    tasks = [
+        spread(read_table(spark, source, "source_topic"), "record_offset").rdd.getNumPartitions()
+        for source in (tiny, medium)
+    ]
+    assert tasks[0] == 1 < tasks[1]
+
+
+def test_many_splits_are_merged_without_a_shuffle(spark):
+    merged = in_few_tasks(spark.range(1_000, numPartitions=500))
+    assert merged.rdd.getNumPartitions() < 100 and "Exchange" not in explained(merged)

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PythonException, StreamingQueryException
 
 from scoreflow.models.endpoints import Endpoints
 from scoreflow.models.registry import Registry, UnknownModel
@@ -166,6 +166,14 @@ def test_requests_are_full_however_sparse_the_keys_are(spark):
     assert all((row[VERDICT] == "yes") == (row.id % 20 > 11) for row in scored)
 
 
+def test_only_booleans_numbers_and_nulls_are_predictions(spark):
+    rows = spark.range(5, numPartitions=1).selectExpr("id", "struct(1D AS alcohol) AS features")
+    scored = score_by_requests(rows, lambda _: '{"predictions":[true,false,null,0.0,-2]}', ["id"])
+    assert [row[VERDICT] for row in scored.collect()] == ["yes", "no", "no", "no", "yes"]
+    with pytest.raises(PythonException, match="doesn't hold 5 predictions"):
+        score_by_requests(rows, lambda _: '{"predictions":[1,1,"false",1,1]}', ["id"]).collect()
+
+
 def test_each_request_is_sent_once_and_none_for_an_empty_batch(spark, workspace, tmp_path):
     log = tmp_path / "requests"
     log.mkdir()
