@@ -127,6 +127,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's own docstring."""
     parser = argparse.ArgumentParser(prog="scoreflow", description="Run one of the wine-scoring jobs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
@@ -146,6 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, then save and show its result as asked."""
     options = build_parser().parse_args(argv)
     job = JOBS[options.job]
     spark = build_session(f"scoreflow {options.job}", dict(options.conf))

@@ -1,6 +1,6 @@
 """Strict readings of text as numbers, and the arithmetic of a binary classifier.
 
-The readings take the name of a column or field. They are applied to a dozen columns at a time,
+Most readings take the name of a column or field. They are applied to a dozen columns at a time,
 and one parsed expression is far cheaper to build than a chain of ``Column`` calls.
 """
 

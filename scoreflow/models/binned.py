@@ -25,7 +25,7 @@ from scoreflow.session import shared_folder
 
 MAX_BLOCK_ROWS = 1 << 14
 
-_MIN_TASK_ROWS = 8_000
+_MIN_TASK_ROWS = 16_000
 _MAX_TASK_ROWS = 20_000_000
 _REDUCE_FAN_IN = 32
 _MAX_COLLECTED_OBJECTS = 20_000

@@ -41,6 +41,8 @@ MAX_STEP = 8.0
 
 @dataclass(frozen=True)
 class Settings:
+    """The number of trees, their depth, and the share of each Newton step that is taken."""
+
     n_estimators: int = 100
     max_depth: int = 3
     learning_rate: float = 0.1
@@ -129,6 +131,7 @@ class Trainer:
     max_exact_bins: int = MAX_EXACT_BINS
 
     def fit(self, settings: Settings = Settings()) -> BoostedTrees:
+        """Fit one model."""
         return self.fit_many([settings])[0]
 
     def fit_many(self, settings: Sequence[Settings]) -> list[BoostedTrees]:

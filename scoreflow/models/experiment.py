@@ -41,6 +41,7 @@ class Trial:
 
     @property
     def loss(self) -> float:
+        """What a search minimizes: minus the AUC, or infinity without one."""
         return math.inf if self.auc is None else -self.auc
 
 
@@ -80,10 +81,12 @@ class Experiment:
         return cls(rows.withColumn("features", F.struct(*FEATURES)).drop(*FEATURES), tracker)
 
     def part(self, split: str) -> DataFrame:
+        """The rows of one split."""
         return self.rows.where(F.col("split") == split)
 
     @cached_property
     def trainer(self) -> Trainer:
+        """One trainer for all fits, so that the training rows' quantiles are found once."""
         return Trainer(self.part("train"), self.exact)
 
     def sizes(self) -> Counter[str]:

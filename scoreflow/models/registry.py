@@ -32,6 +32,8 @@ class UnknownModel(LookupError):
 
 @dataclass(frozen=True)
 class ModelVersion:
+    """A loaded model, with the name and version under which it is registered."""
+
     name: str
     version: str
     model: BoostedTrees
@@ -51,6 +53,8 @@ def version_number() -> Column:
 
 @dataclass(frozen=True)
 class Registry:
+    """A table with the columns of ``REGISTRY_SCHEMA``; registering needs one of the catalog."""
+
     table: ReadableTable
 
     @classmethod
@@ -67,6 +71,7 @@ class Registry:
         return self.table.read().where(F.col("model_name") == name)
 
     def latest_number(self, name: str) -> int | None:
+        """The highest version of a model, or ``None`` if it has none."""
         return self.versions(name).agg(F.max(version_number())).first()[0]
 
     def newest(self, name: str, count: int) -> list[ModelVersion]:
@@ -77,9 +82,11 @@ class Registry:
         return [ModelVersion.from_row(row) for row in rows]
 
     def latest(self, name: str) -> ModelVersion:
+        """Load the highest version; fail if there is none."""
         return self.newest(name, 1)[0]
 
     def load(self, name: str, version: str) -> ModelVersion:
+        """Load exactly this version; fail if it isn't registered."""
         row = self.versions(name).where(F.col("model_version") == version).first()
         if row is None:
             raise UnknownModel(f"the model {name!r} has no version {version!r}")

@@ -62,6 +62,7 @@ class SearchSpace:
         return (values - origin) / np.where(size > 0, size, 1)
 
     def settings_at(self, point: np.ndarray) -> Settings:
+        """The settings at a point of the unit cube; the reverse of :meth:`point_of`."""
         origin, size = self._origin_and_size()
         trees, depth, log_rate = (origin + size * point).tolist()
         return Settings(round(trees), round(depth), math.exp(log_rate))

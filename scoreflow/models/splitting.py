@@ -29,6 +29,8 @@ _ROW_UNIT = _UNITS * MAX_BLOCK_ROWS
 
 
 class Sums(NamedTuple):
+    """A count of rows, and the sums of their residuals and curvatures in fixed point."""
+
     rows: int
     residual: int
     curvature: int
@@ -52,6 +54,8 @@ Draft = tuple[int, Tree]
 
 
 class SplitFinder(Protocol):
+    """What boosting needs from the training rows, however they are held."""
+
     def best_splits(self, drafts: Sequence[Draft]) -> list[dict[int, Split]]:
         """For each draft, the split of each of its leaves, by node number."""
 

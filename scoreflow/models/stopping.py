@@ -23,6 +23,7 @@ class Stage(NamedTuple):
 
     @property
     def validation_loss(self) -> float:
+        """Zero without validation rows, so that no step gains and boosting soon stops."""
         return self.losses.get("validation", 0.0)
 
 

@@ -28,6 +28,8 @@ MODEL_PATH = "runs/%s/model"
 
 @dataclass(frozen=True)
 class Run:
+    """A training run; it gets its id and start time when it is made."""
+
     run_name: str | None = None
     params: Mapping[str, object] = field(default_factory=dict)
     metrics: Mapping[str, float] = field(default_factory=dict)
@@ -44,6 +46,7 @@ class Tracker:
     experiment_id: int = 0
 
     def record(self, *runs: Run) -> None:
+        """Append runs to the table, with their parameters as text."""
         rows = [
             {
                 **asdict(run),

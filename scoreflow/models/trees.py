@@ -29,6 +29,7 @@ Tree = Sequence[Node]
 
 
 def stored_term(value: float) -> float:
+    """The nearest multiple of ``TERM_STEP``."""
     return round(value / TERM_STEP) * TERM_STEP
 
 
@@ -101,5 +102,6 @@ class BoostedTrees:
             yield margins
 
     def margins(self, matrix: np.ndarray) -> np.ndarray:
+        """Each row's log-odds; ``matrix`` has one line per feature."""
         *_, margins = self.staged_margins(matrix)
         return margins

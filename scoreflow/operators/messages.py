@@ -47,6 +47,7 @@ def decode_rows(records: DataFrame, schema: StructType | str) -> DataFrame:
 
 
 def key_text() -> Column:
+    """A record's key as text."""
     return F.col("record_key").cast("string")
 
 

@@ -26,6 +26,7 @@ def stack_by_name(sources: Mapping[str, DataFrame], flag: str) -> DataFrame:
 
 
 def with_colour_flag(samples: DataFrame, colour: str) -> DataFrame:
+    """Add the feature ``is_red`` to samples of one colour."""
     return samples.withColumn("is_red", F.lit(IS_RED[colour]))
 
 

@@ -42,6 +42,7 @@ def recorded_settings() -> list[Column]:
 
 
 def row_count(count: int, name: str) -> Column:
+    """A known count as a column of a report."""
     return F.lit(count).cast("bigint").alias(name)
 
 

@@ -209,4 +209,5 @@ def source_table(spark: SparkSession, source: str, name: str) -> ReadableTable:
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Read all rows of a source's table; see :func:`source_table`."""
     return source_table(spark, source, name).read()

@@ -54,6 +54,8 @@ def batch_limit(spark: SparkSession, at_most: float = math.inf) -> int:
 
 
 class ReadableTopic(Protocol):
+    """A topic that jobs can read."""
+
     def read(self) -> DataFrame:
         """All records that the topic retains."""
 
@@ -65,6 +67,8 @@ class ReadableTopic(Protocol):
 
 
 class Topic(ReadableTopic, Protocol):
+    """A topic that jobs can publish to as well."""
+
     def publish(self, messages: DataFrame) -> None:
         """Write messages in one batch job."""
 

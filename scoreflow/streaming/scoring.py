@@ -61,9 +61,7 @@ def score_topic(
         drain_in_batches(records, write_batch, f"score into {table.name}", checkpoint)
 
 
-def score_into(
-    workspace: Workspace, name: str, topic: ReadableTopic, scorer: Scorer, **options
-) -> Table:
+def score_into(workspace: Workspace, name: str, topic: ReadableTopic, scorer: Scorer, **options) -> Table:
     """Drain ``topic`` into the workspace's table ``name``, under a checkpoint of the same name."""
     table = workspace.table(name)
     score_topic(topic, scorer, table, workspace.checkpoint(name), **options)

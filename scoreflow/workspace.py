@@ -36,6 +36,7 @@ class Workspace:
         return cls(spark, namespace, f"{namespace_location(spark, namespace)}/job-files")
 
     def table(self, name: str) -> Table:
+        """The namespace's table ``name``, which need not exist yet."""
         return Table(self.spark, f"{self.namespace}.{name}")
 
     def carry_over(self, name: str, schema: str, source: str | None) -> Table:
@@ -52,7 +53,9 @@ class Workspace:
         return table
 
     def topic(self, name: str) -> FolderTopic:
+        """A topic in the workspace's folder."""
         return FolderTopic(self.spark, f"{self.folder}/topics/{name}")
 
     def checkpoint(self, stream: str) -> str:
+        """The folder in which the stream of this name records its progress."""
         return f"{self.folder}/checkpoints/{stream}"
