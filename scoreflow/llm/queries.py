@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreflow.llm.decontamination import benchmark_overlap
+from scoreflow.llm.language_model import fit_language_model, score_documents
 from scoreflow.llm.mixing import plan_mix
 from scoreflow.llm.personal_data import KINDS, with_identifiers
 from scoreflow.llm.quality import fit_quality_model, with_quality
 from scoreflow.llm.sharding import assign_shards
 from scoreflow.llm.simhash import near_duplicate_classes
+from scoreflow.llm.suffix_dedup import remove_repeats
+from scoreflow.llm.token_store import write_token_store
+from scoreflow.llm.toxicity import fit_toxicity_model, with_toxicity
 from scoreflow.partitioning import spread
+from scoreflow.session import shared_folder
 from scoreflow.sources.tables import read_table
 
+TOKENIZER_NAME = "word_bpe_49k.json"
+END_ID = 1
+
 
 def _documents(spark: SparkSession, source: str) -> DataFrame:
     return spread(read_table(spark, source, "documents"), "doc_id")
@@ -23,6 +35,11 @@ def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of the id's digits falls into this fold; a null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
 def _span_list(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -53,6 +70,46 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "quality")
 
 
+def store_and_verify(docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write ``docs`` as a token store, and return the checksums that are read back from its files.
+
+    The store goes to a new folder among the cluster's shared files unless ``path`` names one. The
+    tokenizer is looked for in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    path = path or f"{shared_folder(docs.sparkSession)}/tokens-{uuid.uuid4().hex}"
+    tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    return write_token_store(docs, path, tokenizer_file, END_ID).checksums()
+
+
+def token_store_checksums(spark: SparkSession, source: str, path: str | None = None) -> DataFrame:
+    """Store all documents as token ids, and give each one's place, length and checksum as read back."""
+    return store_and_verify(read_table(spark, source, "documents"), path)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity, with a fifth of the labels held out of training."""
+    docs, held_out = _documents(spark, source), _in_fold(5, 0)
+    model = fit_toxicity_model(docs, read_table(spark, source, "labels").where(~held_out))
+    return with_toxicity(docs.select("doc_id", "text"), model, keep_restored=False).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Say how much of each document repeats 100 earlier bytes, and digest what is left."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return remove_repeats(_documents(spark, source), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        _count("removed").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Count each document's words in 13-word passages of ``benchmark``, and digest the items hit."""
     overlap = benchmark_overlap(_documents(spark, source), read_table(spark, source, "benchmark"))
@@ -67,6 +124,21 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document under a suffix tree that is learned from six sevenths of them."""
+    docs, held_out = _documents(spark, source), _in_fold(7, 2)
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def balanced_shards(spark: SparkSession, source: str) -> DataFrame:
     """Give each document a slot in one of 16 shards of nearly equal bytes, words and rows."""
     return assign_shards(_documents(spark, source), shards=16).select(
