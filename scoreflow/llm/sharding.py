@@ -15,17 +15,32 @@ from scoreflow.session import durable, local_frame
 _LOADS = ("bytes", "words", "rows")
 # A group is heavy if it holds more than this part of one shard's share of any load.
 _HEAVY_PART = 64
+_FILLERS_PER_SHARD = 8
+
+
+def _packing_order(loads: np.ndarray, shards: int) -> np.ndarray:
+    """The least typical loads first, so that the typical ones can even out all dimensions after them.
+
+    A few of the smaller loads are held back to the end, in falling sizes, to fill the last gaps.
+    """
+    if not len(loads):
+        return np.zeros(0, int)
+    priorities = np.abs(loads - np.median(loads, axis=0)).sum(axis=1)
+    smaller = np.argsort(loads[:, 0], kind="stable")[: len(loads) // 2]
+    fillers = smaller[:: max(len(smaller) // (_FILLERS_PER_SHARD * shards), 1)]
+    priorities[fillers] = np.arange(-len(fillers), 0)
+    return np.argsort(-priorities, kind="stable")
 
 
 def place_by_dot_product(loads: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Give each load vector, largest first, the shard whose residual capacity it best lines up with.
+    """Give each load vector the shard whose residual capacity has the highest dot product with it.
 
-    Only shards with enough room in the first dimension compete; if there is none, the one with the
-    most takes the load. Ties go to the earlier load and the lower shard. Returns each load's shard
-    and the room that is left.
+    Only shards with enough room in the first dimension, bytes, compete; if there is none, the one
+    with the most takes the load. Ties go to the earlier load and the lower shard. Returns each
+    load's shard and the room that is left.
     """
     room, shards = room.copy(), np.empty(len(loads), np.int32)
-    for item in np.argsort(-loads[:, 0], kind="stable"):
+    for item in _packing_order(loads, len(room)):
         load = loads[item]
         fits = room[:, 0] >= load[0]
         shard = np.where(fits, room @ load, -np.inf).argmax() if fits.any() else room[:, 0].argmax()
