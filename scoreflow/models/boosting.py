@@ -5,110 +5,103 @@ leaf takes one Newton step, scaled by the learning rate. Nothing is drawn at ran
 rows give the same model under any seed, order or partitioning.
 
 Spark ML's ``GBTClassifier`` fits a different model (no prior, no Newton step, thresholds from a
-sample), offers no exact splits, and needs a pass per level, tree and model.
+sample), offers no exact splits, and can't share a pass between several models.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreflow.models.binned import BinnedRows
-from scoreflow.models.splitting import HistogramFinder, NoSplits, SortingFinder, Split, SplitFinder, Sums
+from scoreflow.models.blocks import BinnedRows, SortedRows
+from scoreflow.models.splitting import Draft, HistogramFinder, NoSplits, SortingFinder, Split, SplitFinder, Sums
 from scoreflow.models.trees import BoostedTrees, Node, Tree, stored_term
 from scoreflow.operators.ordering import exact_quantiles, value_counts
 
 log = logging.getLogger(__name__)
 
-QUANTILE_BINS = 64
-
 # With the depth, this bounds the histograms. Exact splits over more values are found by sorting.
 MAX_EXACT_BINS = 30_000
 MAX_DEPTH = 8
 
-# A Newton step on confidently wrong rows is almost unbounded, and would wreck the model.
-MAX_STEP = 8.0
-
 
 @dataclass(frozen=True)
 class Settings:
-    """The number of trees, their depth, and the share of each Newton step that is taken."""
+    """The number of trees, their depth, and the share of each Newton step that is taken.
+
+    Unless splits are exact, a feature's thresholds are the ends of its ``max_bins`` quantile bins.
+    """
 
     n_estimators: int = 100
     max_depth: int = 3
     learning_rate: float = 0.1
+    max_bins: int = 64
 
     def __post_init__(self) -> None:
         if self.n_estimators < 1 or self.learning_rate <= 0 or not 1 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"{self} needs a tree, a positive rate and a depth of 1 to {MAX_DEPTH}")
+        if self.max_bins < 2:
+            raise ValueError(f"{self} needs at least two bins")
 
 
 class _Grower:
-    """One model's finished trees and its drafts, each of which gains a level in every pass."""
+    """One model's finished trees, and the next one, which gains a level in every pass."""
 
-    def __init__(self, settings: Settings, overlap: bool) -> None:
-        self.settings, self.overlap = settings, overlap
+    def __init__(self, model_no: int, settings: Settings) -> None:
+        self.model_no, self.settings = model_no, settings
         self.trees: list[Tree] = []
         self._planned = settings.n_estimators
-        self._drafts: deque[tuple[int, Tree]] = deque()
+        self._begin_tree()
+
+    def _begin_tree(self) -> None:
+        self.draft, self._depth = Draft(self.model_no, (Node(leaf_value=0.0),), range(1)), 0
 
     def lacks(self, tree_count: int) -> bool:
         return len(self.trees) < min(tree_count, self._planned)
 
     def stop(self) -> None:
         self._planned = len(self.trees)
-        self._drafts.clear()
-
-    def drafts(self) -> list[Tree]:
-        """Begin another tree if one is due, and list the trees that the next pass deepens."""
-        begun = len(self.trees) + len(self._drafts)
-        if begun < self._planned and (self.overlap or not self._drafts):
-            self._drafts.append((0, (Node(leaf_value=0.0),)))
-        return [tree for _, tree in self._drafts]
-
-    def deepen_next(self, splits: dict[int, Split]) -> Tree | None:
-        """Apply a pass's splits to the next draft in turn; return the tree if that finishes it."""
-        depth, draft = self._drafts.popleft()
-        nodes = list(draft)
+
+    def deepen(self, splits: dict[int, Split]) -> Tree | None:
+        """Apply a pass's splits to the draft; return the tree if that finishes it."""
+        nodes = list(self.draft.tree)
         for node_no, split in sorted(splits.items()):
-            if split.left is None:
-                nodes[node_no] = self._leaf(split.total)
-            else:
-                nodes[node_no] = Node(split.feature, split.threshold, len(nodes), len(nodes) + 1)
-                nodes += [self._leaf(split.left), self._leaf(split.right)]
-        if depth + 1 < self.settings.max_depth:
-            self._drafts.append((depth + 1, tuple(nodes)))
+            nodes[node_no] = Node(split.feature, split.threshold, len(nodes), len(nodes) + 1)
+            nodes += [self._leaf(split.left), self._leaf(split.right)]
+        self._depth += 1
+        if splits and self._depth < self.settings.max_depth:
+            self.draft = Draft(self.model_no, tuple(nodes), range(len(self.draft.tree), len(nodes)))
             return None
         self.trees.append(tuple(nodes))
+        self._begin_tree()
         return self.trees[-1]
 
     def _leaf(self, sums: Sums) -> Node:
-        step = max(-MAX_STEP, min(MAX_STEP, sums.residual / max(sums.curvature, 1)))
+        step = sums.residual / sums.curvature if sums.curvature else 0.0
         return Node(leaf_value=stored_term(self.settings.learning_rate * step))
 
 
 class Growth:
     """Several models that are being boosted on the same rows, and share each pass over them."""
 
-    def __init__(self, finder: SplitFinder, base_score: float, growers: Sequence[_Grower]) -> None:
-        self._finder, self._base_score, self._growers = finder, base_score, growers
+    def __init__(self, finder: SplitFinder, base_score: float, settings: Sequence[Settings]) -> None:
+        self._finder, self._base_score = finder, base_score
+        self._growers = [_Grower(model_no, each) for model_no, each in enumerate(settings)]
 
     def grow_to(self, tree_count: int) -> list[BoostedTrees]:
         """Return every model with ``tree_count`` trees, or with as many as it will ever have."""
-        while any(grower.lacks(tree_count) for grower in self._growers):
-            drafts = [(no, tree) for no, grower in enumerate(self._growers) for tree in grower.drafts()]
-            for (model_no, _), splits in zip(drafts, self._finder.best_splits(drafts)):
-                if finished := self._growers[model_no].deepen_next(splits):
-                    self._finder.add_tree(model_no, finished)
+        while growing := [grower for grower in self._growers if grower.lacks(tree_count)]:
+            for grower, splits in zip(growing, self._finder.best_splits([each.draft for each in growing])):
+                if finished := grower.deepen(splits):
+                    self._finder.add_tree(grower.model_no, finished)
         return [BoostedTrees(self._base_score, tuple(each.trees[:tree_count])) for each in self._growers]
 
     def stop(self, model_no: int) -> None:
@@ -120,15 +113,14 @@ class Growth:
 class Trainer:
     """Fits models to ``rows``, which have complete ``features`` and a ``label``.
 
-    By default thresholds are quantiles, and consecutive trees overlap: the pass that adds a tree's
-    last level also adds the upper levels of the next trees. That takes one pass per tree. Upper
-    splits see residuals that are a few trees old; the last splits and all leaf values see current
-    ones. With ``exact``, every value is a candidate and each level has a pass of its own.
+    Each tree is finished, level by level, before the next begins, so every split sees the current
+    residuals. Thresholds are quantiles or, with ``exact``, all values.
     """
 
     rows: DataFrame
     exact: bool = False
     max_exact_bins: int = MAX_EXACT_BINS
+    _known_ends: dict[int, list[np.ndarray] | None] = field(default_factory=dict, init=False, repr=False)
 
     def fit(self, settings: Settings = Settings()) -> BoostedTrees:
         """Fit one model."""
@@ -146,32 +138,38 @@ class Trainer:
     @contextmanager
     def growing(self, settings: Sequence[Settings]) -> Iterator[Growth]:
         """Begin one model per setting; the rows stay cached until the ``with`` block ends."""
-        growers = [_Grower(each, overlap=not self.exact) for each in settings]
+        if len({each.max_bins for each in settings}) != 1:
+            raise ValueError("models that are fitted together must have the same max_bins")
         positives, negatives = self._label_counts
         if not (positives and negatives):
             log.warning("the training rows don't hold both labels, so the model is constant")
-            yield Growth(NoSplits(), stored_term(math.log((positives + 0.5) / (negatives + 0.5))), growers)
+            yield Growth(NoSplits(), stored_term(math.log((positives + 0.5) / (negatives + 0.5))), settings)
             return
-        base_score = stored_term(math.log(positives / negatives))
-        base_scores = [base_score] * len(growers)
-        if self._bin_ends is None:
-            yield Growth(SortingFinder(self.rows, base_scores), base_score, growers)
-            return
-        with BinnedRows(self.rows, positives + negatives, self._bin_ends, base_scores) as binned:
-            yield Growth(HistogramFinder(binned), base_score, growers)
+        base_score, row_count = stored_term(math.log(positives / negatives)), positives + negatives
+        base_scores, bin_ends = [base_score] * len(settings), self.bin_ends(settings[0].max_bins)
+        if bin_ends is None:
+            with SortedRows(self.rows, row_count, base_scores) as in_order:
+                yield Growth(SortingFinder(in_order), base_score, settings)
+        else:
+            with BinnedRows(self.rows, row_count, bin_ends, base_scores) as binned:
+                yield Growth(HistogramFinder(binned), base_score, settings)
+
+    def bin_ends(self, max_bins: int) -> list[np.ndarray] | None:
+        """Each feature's quantiles or, for exact splits, all its values; none if those are too many."""
+        if max_bins not in self._known_ends:
+            self._known_ends[max_bins] = self._find_ends(max_bins)
+        return self._known_ends[max_bins]
 
     @cached_property
     def _label_counts(self) -> tuple[int, int]:
         return tuple(self.rows.agg(F.count_if("label"), F.count_if(~F.col("label"))).first())
 
-    @cached_property
-    def _bin_ends(self) -> list[np.ndarray] | None:
-        """Each feature's quantiles or, for exact splits, all its values; none if those are too many."""
+    def _find_ends(self, max_bins: int) -> list[np.ndarray] | None:
         columns = [f"features.{name}" for name in self.rows.schema["features"].dataType.names]
         if self.exact:
             ends = value_counts(self.rows, columns).take(self.max_exact_bins + 1)
             if len(ends) > self.max_exact_bins:
                 return None
         else:
-            ends = exact_quantiles(self.rows, columns, QUANTILE_BINS).collect()
+            ends = exact_quantiles(self.rows, columns, max_bins).collect()
         return [np.unique([end.value for end in ends if end.column_no == no]) for no in range(len(columns))]

@@ -62,7 +62,7 @@ class Experiment:
     """``rows`` have ``features``, ``label`` and ``split``: train, validation or test.
 
     With ``exact``, trees try every value as a threshold. With ``stopping``, each model keeps only
-    as many trees as help on the validation rows.
+    as many trees as help on the validation rows, and its trial and run have that number.
     """
 
     rows: DataFrame
@@ -117,7 +117,7 @@ class Experiment:
 
     def fit(self, settings: Sequence[Settings], measure_on: str | None = "test") -> list[Trial]:
         """Fit all settings at once to the training rows, and measure their AUC on ``measure_on``."""
-        runs = [Run(PLAIN_RUN_NAME, asdict(each)) for each in settings]
+        runs = [Run(PLAIN_RUN_NAME) for _ in settings]
         models = self._models(settings)
         aucs = self.aucs(models, measure_on) if measure_on else [None] * len(models)
         trials = []
@@ -127,7 +127,9 @@ class Experiment:
             metrics["fitted_trees"] = float(len(model.trees))
             if auc is not None:
                 metrics[f"{measure_on}_auc"] = auc
-            trials.append(Trial(each, model, replace(run, metrics=metrics), auc))
+            fitted = replace(each, n_estimators=len(model.trees))
+            params = {**asdict(fitted), **({"max_bins": "exact"} if self.exact else {})}
+            trials.append(Trial(fitted, model, replace(run, params=params, metrics=metrics), auc))
         return trials
 
     def keep(self, trials: Sequence[Trial]) -> None:

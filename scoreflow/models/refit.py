@@ -7,13 +7,13 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from scoreflow.models.binned import BinnedRows, Block, gradients
+from scoreflow.models.blocks import BinnedRows, Block, gradients
 from scoreflow.models.trees import BoostedTrees, Node, Tree, leaf_numbers, leaves_reached
 
 
 def _leaf_sums(block: Block, tree: Tree) -> np.ndarray:
     """One block's rows, residuals and curvatures at each node."""
-    leaves = leaves_reached(tree, block.bins)
+    leaves = leaves_reached(tree, block.matrix)
     terms = (None, *gradients(block.labels, block.margins[0]))
     return np.array([np.bincount(leaves, weights, len(tree)) for weights in terms])
 
@@ -35,7 +35,7 @@ def refit_leaves(
     trees, node_rows = [], []
     with BinnedRows(rows, rows.count(), edges, [model.base_score]) as binned:
         for tree in model.trees:
-            sums = binned.total(partial(_leaf_sums, tree=binned.on_bins(tree)), (3, len(tree)))
+            sums = binned.total(partial(_leaf_sums, tree=binned.for_blocks(tree)), (3, len(tree)))
             counts, residuals, curvatures = sums.tolist()
             nodes = list(tree)
             for no in leaf_numbers(tree):

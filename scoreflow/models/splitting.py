@@ -1,63 +1,59 @@
 """Finding the best split of every open leaf, over all training rows.
 
 A split's gain is Friedman's: the squared gap between the two sides' mean residuals, times both
-row counts. Ties go to the lowest feature, then the lowest threshold. Residuals and curvatures are
-summed as integers, so the trees don't depend on the order or partitioning of the rows.
+row counts. Ties go to the lowest feature, then the lowest threshold.
+
+Residuals and curvatures are summed as integers, so the trees don't depend on the order or
+partitioning of the rows. A *tally* is an array whose first axis has five such integers: the rows,
+the high halves of the residuals and curvatures, and their low halves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from scoreflow.functions.numbers import logistic
-from scoreflow.models.binned import MAX_BLOCK_ROWS, BinnedRows, Block, gradients
-from scoreflow.models.trees import BoostedTrees, Node, Tree, leaf_numbers, leaves_reached
-from scoreflow.operators.ordering import running_sums
-from scoreflow.operators.scoring import margin
 
-# Residuals and curvatures are counted in this many parts of one.
-_UNITS = 1 << 20
+from scoreflow.models.blocks import BinnedRows, Block, SortedRows, gradients
+from scoreflow.models.trees import Tree, leaves_reached
 
-# More than the curvatures of a block can sum to; a block's worth of these is exact in a double.
-_ROW_UNIT = _UNITS * MAX_BLOCK_ROWS
+# A block's sums of twice this many bits are exact in a double, and those of 2**43 rows' halves in a long.
+_HALF_BITS = 19
+_UNITS = float(1 << 2 * _HALF_BITS)
 
 
 class Sums(NamedTuple):
-    """A count of rows, and the sums of their residuals and curvatures in fixed point."""
+    """A count of rows, and the sums of their residuals and curvatures."""
 
-    rows: int
-    residual: int
-    curvature: int
+    rows: float
+    residual: float
+    curvature: float
 
 
 class Split(NamedTuple):
-    """A leaf's sums and, if any split gains something, the best one with its left side's sums."""
+    """A test that gains something, with the sums of both its sides."""
 
-    total: Sums
-    feature: int | None = None
-    threshold: float | None = None
-    left: Sums | None = None
+    feature: int
+    threshold: float
+    left: Sums
+    right: Sums
 
-    @property
-    def right(self) -> Sums:
-        return Sums(*(whole - part for whole, part in zip(self.total, self.left)))
 
+class Draft(NamedTuple):
+    """An unfinished tree of one model, with the leaves that its last level added."""
 
-# An unfinished tree, with the number of the model that it is for.
-Draft = tuple[int, Tree]
+    model_no: int
+    tree: Tree
+    open_leaves: Sequence[int]
 
 
 class SplitFinder(Protocol):
     """What boosting needs from the training rows, however they are held."""
 
     def best_splits(self, drafts: Sequence[Draft]) -> list[dict[int, Split]]:
-        """For each draft, the split of each of its leaves, by node number."""
+        """For each draft, the splits of those open leaves that have one, by node number."""
 
     def add_tree(self, model_no: int, tree: Tree) -> None:
         """Count a finished tree in that model's residuals from now on."""
@@ -73,133 +69,159 @@ class NoSplits:
         """A tree without splits adds nothing."""
 
 
-def _packed_terms(labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """Each row's residual, curvature and count as one complex number, so one addition sums all."""
-    residuals, curvatures = (np.rint(terms * _UNITS) for terms in gradients(labels, margins))
-    return residuals + 1j * (curvatures + _ROW_UNIT)
+def _terms(labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    return np.rint(np.multiply(gradients(labels, margins), _UNITS))
+
+
+def _tally(rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    terms = terms.astype(np.int64)
+    return np.concatenate([[rows], terms >> _HALF_BITS, terms & (1 << _HALF_BITS) - 1])
+
+
+def _sums(tally: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fields of :class:`Sums`. The carry comes first, so that equal sums are rounded alike."""
+    high, low = tally[1:3] + (tally[3:] >> _HALF_BITS), tally[3:] & (1 << _HALF_BITS) - 1
+    return tally[0].astype(float), *((high * float(1 << _HALF_BITS) + low) / _UNITS)
 
 
-def _histograms(block: Block, drafts: Sequence[Draft], bin_count: int) -> np.ndarray:
-    """One block's three :class:`Sums`, for every leaf of every draft and every bin."""
-    terms = {no: _packed_terms(block.labels, block.margins[no]) for no in dict(drafts)}
+def _gains(left: np.ndarray, total: np.ndarray) -> np.ndarray:
+    (left_rows, left_sum, _), (right_rows, right_sum, _) = _sums(left), _sums(total - left)
+    gap = left_sum / np.maximum(left_rows, 1) - right_sum / np.maximum(right_rows, 1)
+    return gap * gap * (left_rows * right_rows)
+
+
+def _split(feature: int, threshold: float, left: np.ndarray, total: np.ndarray) -> Split:
+    return Split(feature, threshold, *(Sums(*map(float, _sums(side))) for side in (left, total - left)))
+
+
+def _histograms(block: Block, drafts: Sequence[tuple], bin_count: int) -> np.ndarray:
+    """One block's tally for every bin of the given leaves of every draft."""
     histograms = []
-    for model_no, tree in drafts:
-        leaves = leaf_numbers(tree)
-        first_cells = np.zeros(len(tree), np.intp)
+    for model_no, tree, leaves in drafts:
+        first_cells = np.full(len(tree), -1)
         first_cells[leaves] = np.arange(len(leaves)) * bin_count
-        row_cells = first_cells.take(leaves_reached(tree, block.bins))
-        histogram = np.zeros(len(leaves) * bin_count, complex)
-        for feature_bins in block.bins:
-            np.add.at(histogram, row_cells + feature_bins, terms[model_no])
-        histograms.append(histogram)
-    packed = np.concatenate(histograms).reshape(-1, bin_count)
-    rows, curvatures = np.divmod(packed.imag.astype(np.int64), _ROW_UNIT)
-    return np.stack([rows, packed.real.astype(np.int64), curvatures])
+        row_cells = first_cells.take(leaves_reached(tree, block.matrix))
+        chosen = np.flatnonzero(row_cells >= 0)
+        cells = block.matrix.take(chosen, axis=1) + row_cells[chosen]
+        residuals, curvatures = _terms(block.labels[chosen], block.margins[model_no, chosen])
+        # As one complex number, both terms are summed by one addition.
+        both, sums = residuals + 1j * curvatures, np.zeros(len(leaves) * bin_count, complex)
+        for feature_cells in cells:
+            np.add.at(sums, feature_cells, both)
+        histograms.append(_tally(np.bincount(cells.ravel(), minlength=len(sums)), np.stack([sums.real, sums.imag])))
+    return np.concatenate(histograms, axis=1).reshape(5, -1, bin_count)
 
 
 class HistogramFinder:
-    """Tries every bin end as a threshold; one pass serves all drafts of all models.
+    """Tries every bin end as a threshold; one pass serves one level of all models.
 
-    What leaves the executors is three numbers per leaf and bin, however many rows there are.
+    Only the smaller side of a split is summed; the other is what that leaves of their parent. What
+    comes back from the executors is five numbers per such leaf and bin, however many rows there are.
     """
 
     def __init__(self, rows: BinnedRows) -> None:
         self._rows = rows
         self._bin_features = np.array([feature for feature, _ in rows.bin_ends])
+        # By model: the histograms of the leaves that were split last, and whether each right side is smaller.
+        self._parents: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def add_tree(self, model_no: int, tree: Tree) -> None:
         self._rows.add_tree(model_no, tree)
+        del self._parents[model_no]
 
     def best_splits(self, drafts: Sequence[Draft]) -> list[dict[int, Split]]:
-        leaves = [leaf_numbers(tree) for _, tree in drafts]
-        bin_count = len(self._bin_features)
-        on_bins = [(model_no, self._rows.on_bins(tree)) for model_no, tree in drafts]
-        histograms = self._rows.total(
-            partial(_histograms, drafts=on_bins, bin_count=bin_count),
-            (3, sum(map(len, leaves)), bin_count),
-        )
-        splits = iter(self._choose(histograms))
-        return [{node_no: next(splits) for node_no in node_nos} for node_nos in leaves]
-
-    def _choose(self, histograms: np.ndarray) -> list[Split]:
+        summed = [(draft.model_no, self._rows.for_blocks(draft.tree), self._to_sum(draft)) for draft in drafts]
+        ends, bin_count = np.cumsum([len(leaves) for *_, leaves in summed]), len(self._bin_features)
+        found = self._rows.total(partial(_histograms, drafts=summed, bin_count=bin_count), (5, ends[-1], bin_count))
+        parts = np.split(found, ends[:-1], axis=1)
+        return [self._choose(draft, self._with_siblings(draft, part)) for draft, part in zip(drafts, parts)]
+
+    def _to_sum(self, draft: Draft) -> list[int]:
+        if draft.model_no not in self._parents:
+            return [0]
+        return [draft.open_leaves[2 * no + side] for no, side in enumerate(self._parents[draft.model_no][1])]
+
+    def _with_siblings(self, draft: Draft, smaller: np.ndarray) -> np.ndarray:
+        if draft.model_no not in self._parents:
+            return smaller
+        parents, right_is_smaller = self._parents[draft.model_no]
+        left = np.where(right_is_smaller[:, None], parents - smaller, smaller)
+        return np.stack([left, parents - left], axis=2).reshape(5, len(draft.open_leaves), -1)
+
+    def _choose(self, draft: Draft, histograms: np.ndarray) -> dict[int, Split]:
         # Every feature's bins hold all of a leaf's rows, so each feature before adds one total.
         total = histograms[:, :, self._bin_features == 0].sum(axis=2, keepdims=True)
         left = histograms.cumsum(axis=2) - total * self._bin_features
-        right = total - left
-        gap = left[1] / np.maximum(left[0], 1) - right[1] / np.maximum(right[0], 1)
-        gains = gap * gap * left[0] * right[0]
-        splits = []
-        for leaf, bin_no in enumerate(gains.argmax(axis=1)):
-            split = Split(Sums(*total[:, leaf, 0].tolist()))
-            if gains[leaf, bin_no] > 0:
-                left_sums = Sums(*left[:, leaf, bin_no].tolist())
-                split = Split(split.total, *self._rows.bin_ends[bin_no], left_sums)
-            splits.append(split)
-        return splits
+        gains = _gains(left, total)
+        best, gaining = gains.argmax(axis=1), np.flatnonzero(gains.max(axis=1) > 0)
+        splits = [_split(*self._rows.bin_ends[best[no]], left[:, no, best[no]], total[:, no, 0]) for no in gaining]
+        self._parents[draft.model_no] = histograms[:, gaining], np.array([s.right.rows < s.left.rows for s in splits])
+        return {draft.open_leaves[no]: split for no, split in zip(gaining, splits)}
+
+
+# How far a scan of one leaf's rows by one feature has come: their tally, and the last value.
+_NOT_BEGUN = (np.zeros(5, np.int64), -np.inf)
+
+
+def _leaf_runs(blocks: Iterator[Block], drafts: Sequence[tuple]) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+    """For each block and open leaf: the model, leaf and feature; the rising values; and each one's tally."""
+    for block in blocks:
+        for model_no, tree, leaves in drafts:
+            reached = leaves_reached(tree, block.matrix)
+            tallies = block.copies * _tally(np.ones_like(block.copies), _terms(block.labels, block.margins[model_no]))
+            for leaf in leaves:
+                if len(chosen := np.flatnonzero(reached == leaf)):
+                    yield (model_no, leaf, block.feature), block.matrix[block.feature, chosen], tallies[:, chosen]
+
+
+def _range_totals(_: int, blocks: Iterator[Block], drafts: Sequence[tuple]) -> dict[tuple, tuple]:
+    scans = {}
+    for key, values, tallies in _leaf_runs(blocks, drafts):
+        scans[key] = scans.get(key, _NOT_BEGUN)[0] + tallies.sum(axis=1), values[-1]
+    return scans
+
+
+def _range_splits(
+    task_no: int, blocks: Iterator[Block], drafts: Sequence[tuple], starts: Sequence[dict], totals: dict
+) -> list[tuple]:
+    """The best split of each scan within one range: minus its gain, its key, threshold and left tally."""
+    scans, best = dict(starts[task_no]), {}
+    for key, values, tallies in _leaf_runs(blocks, drafts):
+        before, last_value = scans[key]
+        left, thresholds = before[:, None] + tallies.cumsum(axis=1) - tallies, np.append(last_value, values[:-1])
+        gains = _gains(left, totals[key][:, None]) * (thresholds < values)
+        place = gains.argmax()
+        if -gains[place] < best.get(key, (0,))[0]:
+            best[key] = -gains[place], key, float(thresholds[place]), left[:, place]
+        scans[key] = left[:, -1] + tallies[:, -1], values[-1]
+    return list(best.values())
 
 
 class SortingFinder:
     """Tries every value of every feature, however many distinct values there are.
 
-    Each level costs a shuffle by leaf, feature and value, and running sums over the result. Only
-    one row per leaf is collected.
+    A level takes two passes and no shuffle. The first sums each range of the sorted rows, which
+    tells the second what lies to the left of each. Both return a few numbers per task and leaf.
     """
 
-    def __init__(self, rows: DataFrame, base_scores: Sequence[float]) -> None:
-        self._rows = rows.select("features", "label")
-        self._models = [BoostedTrees(base_score) for base_score in base_scores]
-        self._feature_count = len(rows.schema["features"].dataType)
+    def __init__(self, rows: SortedRows) -> None:
+        self._rows = rows
 
     def add_tree(self, model_no: int, tree: Tree) -> None:
-        model = self._models[model_no]
-        self._models[model_no] = BoostedTrees(model.base_score, (*model.trees, tree))
+        self._rows.add_tree(model_no, tree)
 
     def best_splits(self, drafts: Sequence[Draft]) -> list[dict[int, Split]]:
-        return [self._choose(self._value_sums(self._models[no], tree)) for no, tree in drafts]
-
-    def _value_sums(self, model: BoostedTrees, tree: Tree) -> DataFrame:
-        numbered = [n if n.leaf_value is None else Node(leaf_value=no) for no, n in enumerate(tree)]
-        placed = self._rows.withColumns(
-            {
-                "leaf": margin(BoostedTrees(0.0, (numbered,))).cast("int"),
-                "p": logistic(margin(model)),
-            }
-        )
-        terms = placed.selectExpr(
-            "leaf",
-            "1L AS rows",
-            f"bigint(rint((int(label) - p) * {_UNITS})) AS residual",
-            f"bigint(rint(p * (1 - p) * {_UNITS})) AS curvature",
-            "posexplode(array(features.*)) AS (feature, threshold)",
-        )
-        sums = (F.sum(name).alias(name) for name in Sums._fields)
-        return terms.groupBy("leaf", "feature", "threshold").agg(*sums)
-
-    def _choose(self, value_sums: DataFrame) -> dict[int, Split]:
-        names = Sums._fields
-        running, _ = running_sums(
-            value_sums, ["leaf", "feature", "threshold"], {f"{name}_so_far": name for name in names}
-        )
-        # One row per leaf of the draft and feature, which bounds the broadcast.
-        extents = running.groupBy("leaf", "feature").agg(
-            F.struct(*(F.sum(name).alias(name) for name in names)).alias("total"),
-            F.struct(
-                *(F.max_by(f"{name}_so_far", "threshold").alias(name) for name in names)
-            ).alias("last"),
-        )
-        left = ", ".join(f"{name}_so_far - last.{name} + total.{name} AS {name}" for name in names)
-        right_rows = "(total.rows - left.rows)"
-        gap = f"(left.residual / left.rows - (total.residual - left.residual) / greatest({right_rows}, 1))"
-        best = (
-            running.join(F.broadcast(extents), ["leaf", "feature"])
-            .withColumn("left", F.expr(f"struct({left})"))
-            .withColumn("loss", F.expr(f"-({gap} * {gap} * left.rows * {right_rows})"))
-            .groupBy("leaf")
-            .agg(F.min(F.struct("loss", "feature", "threshold", "total", "left")).alias("best"))
-        )
-        return {
-            leaf: Split(Sums(*split.total), split.feature, split.threshold, Sums(*split.left))
-            if split.loss < 0
-            else Split(Sums(*split.total))
-            for leaf, split in best.collect()
-        }
+        plain = [(draft.model_no, self._rows.for_blocks(draft.tree), draft.open_leaves) for draft in drafts]
+        starts, scans = [], {}
+        for found in self._rows.by_task(partial(_range_totals, drafts=plain)):
+            starts.append({key: scans.get(key, _NOT_BEGUN) for key in found})
+            scans.update({key: (starts[-1][key][0] + tally, last) for key, (tally, last) in found.items()})
+        totals = {key: tally for key, (tally, _) in scans.items()}
+
+        found = self._rows.by_task(partial(_range_splits, drafts=plain, starts=starts, totals=totals))
+        splits: dict[int, dict[int, Split]] = {draft.model_no: {} for draft in drafts}
+        for _, key, threshold, left in sorted((each for task in found for each in task), key=lambda each: each[:3]):
+            model_no, leaf, feature = key
+            if leaf not in splits[model_no]:
+                splits[model_no][leaf] = _split(feature, threshold, left, totals[key])
+        return list(splits.values())

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from scoreflow.functions.numbers import log_loss
 from scoreflow.models.boosting import Settings, Trainer
 from scoreflow.models.trees import BoostedTrees
-from scoreflow.operators.scoring import with_margin_per_model
+from scoreflow.operators.scoring import margins
+from scoreflow.session import durable
 
 
 class Stage(NamedTuple):
@@ -32,10 +33,19 @@ def best_stage(stages: Sequence[Stage]) -> Stage:
     return min(stages, key=lambda stage: stage.validation_loss)
 
 
-def _measure(rows: DataFrame, models: Sequence[BoostedTrees]) -> list[Stage]:
+def _with_trees_added(watched: DataFrame, models: Sequence[BoostedTrees], known_trees: int) -> DataFrame:
+    """Keep each row's ``margins`` under all models, scoring only the trees after the ``known_trees``."""
+    if not known_trees:
+        return durable(watched.select("features", "label", "split", margins(models).alias("margins")))
+    added = watched.withColumn("added", margins([BoostedTrees(0.0, model.trees[known_trees:]) for model in models]))
+    return durable(added.withColumn("margins", F.zip_with("margins", "added", lambda a, b: a + b)).drop("added"))
+
+
+def _measure(watched: DataFrame, models: Sequence[BoostedTrees]) -> list[Stage]:
     stages = [Stage(model, {}) for model in models]
-    by_split = with_margin_per_model(rows, models).groupBy("model_no", "split")
-    for model_no, split, loss in by_split.agg(F.avg(log_loss(F.col("margin"), F.col("label")))).collect():
+    scored = watched.select("label", "split", F.posexplode("margins").alias("model_no", "margin"))
+    losses = scored.groupBy("model_no", "split").agg(F.avg(log_loss(F.col("margin"), F.col("label"))))
+    for model_no, split, loss in losses.collect():
         stages[model_no].losses[split] = loss
     return stages
 
@@ -61,12 +71,14 @@ class EarlyStopping:
         ``watched`` are the rows to measure, with ``features``, ``label`` and ``split``.
         """
         histories: list[list[Stage]] = [[] for _ in settings]
-        running = list(range(len(settings)))
+        running, known_trees = list(range(len(settings))), 0
         with trainer.growing(settings) as growth:
             for tree_count in self.steps(max(each.n_estimators for each in settings)):
                 models = growth.grow_to(tree_count)
-                for no, stage in zip(list(running), _measure(watched, [models[no] for no in running])):
-                    histories[no].append(stage)
+                watched, known_trees = _with_trees_added(watched, models, known_trees), tree_count
+                stages = _measure(watched, models)
+                for no in list(running):
+                    histories[no].append(stages[no])
                     if tree_count >= settings[no].n_estimators or self._has_stalled(histories[no]):
                         growth.stop(no)
                         running.remove(no)

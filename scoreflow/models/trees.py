@@ -89,6 +89,11 @@ class BoostedTrees:
     def node_count(self) -> int:
         return sum(map(len, self.trees))
 
+    @property
+    def features_needed(self) -> int:
+        """How many features a row must have at least."""
+        return max((node.feature + 1 for tree in self.trees for node in tree if node.leaf_value is None), default=0)
+
     def first(self, tree_count: int) -> BoostedTrees:
         """The model as it was after ``tree_count`` trees."""
         return BoostedTrees(self.base_score, self.trees[:tree_count])

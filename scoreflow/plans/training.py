@@ -24,15 +24,18 @@ from scoreflow.wine import MODEL_NAME
 from scoreflow.workspace import Workspace
 
 
-def start_experiment(samples: DataFrame, workspace: Workspace, *held_out: str) -> Experiment:
+def start_experiment(samples: DataFrame, workspace: Workspace, *held_out: str, experiment_id: int = 0) -> Experiment:
     """Write the training set of tasted ``samples``, and hold a fifth out for each of ``held_out``."""
     training_set = write_training_set(samples, workspace)
-    return Experiment.holding_out(training_set, Tracker(workspace), *held_out)
+    return Experiment.holding_out(training_set, Tracker(workspace, experiment_id), *held_out)
 
 
-def experiment_on(spark: SparkSession, source: str, target: str | None, *held_out: str) -> Experiment:
+def experiment_on(
+    spark: SparkSession, source: str, target: str | None, *held_out: str, experiment_id: int = 0
+) -> Experiment:
     """:func:`start_experiment` on a source's white and red samples."""
-    return start_experiment(tasted_samples(spark, source), Workspace.open(spark, target), *held_out)
+    samples, workspace = tasted_samples(spark, source), Workspace.open(spark, target)
+    return start_experiment(samples, workspace, *held_out, experiment_id=experiment_id)
 
 
 def recorded_settings() -> list[Column]:
@@ -47,10 +50,14 @@ def row_count(count: int, name: str) -> Column:
 
 
 def train_boosted_trees(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings = Settings(),
+    experiment_id: int = 0,
 ) -> DataFrame:
     """Train one classifier on four fifths of the graded samples; return all of them, scored."""
-    experiment = experiment_on(spark, source, target, "test")
+    experiment = experiment_on(spark, source, target, "test", experiment_id=experiment_id)
     (trial,) = experiment.run([settings])
     test_auc = F.lit(trial.auc).cast("double").alias("test_auc")
     return with_predictions(experiment.rows, trial.model).select(
@@ -63,9 +70,10 @@ def compare_tree_counts(
     source: str,
     target: str | None = None,
     tree_counts: Sequence[int] = (100, 200),
+    experiment_id: int = 0,
 ) -> DataFrame:
     """Train with several numbers of trees on one split; return the recorded runs."""
-    experiment = experiment_on(spark, source, target, "test")
+    experiment = experiment_on(spark, source, target, "test", experiment_id=experiment_id)
     trials = experiment.run([Settings(n_estimators=count) for count in tree_counts])
     sizes = experiment.sizes()
     n_estimators, max_depth, learning_rate = recorded_settings()
@@ -87,9 +95,10 @@ def reload_model_check(
     source: str,
     target: str | None = None,
     settings: Settings = Settings(n_estimators=200),
+    experiment_id: int = 0,
 ) -> DataFrame:
     """Train and save a model, load it by its run, and fail unless it predicts as the original."""
-    experiment = experiment_on(spark, source, target, "test")
+    experiment = experiment_on(spark, source, target, "test", experiment_id=experiment_id)
     (trial,) = experiment.run([settings])
     reloaded = experiment.check_reload(trial)
     both = experiment.rows.select(
@@ -110,13 +119,14 @@ def boost_until_no_gain(
     target: str | None = None,
     settings: Settings = Settings(n_estimators=1000),
     stopping: EarlyStopping = EarlyStopping(),
+    experiment_id: int = 0,
 ) -> DataFrame:
     """Boost until a step of trees lowers the validation loss by less than a minimum gain.
 
     Saves the model cut to the step with the lowest validation loss. Returns the losses of all
     steps up to ``settings.n_estimators``, null for those that weren't needed.
     """
-    experiment = experiment_on(spark, source, target, "validation")
+    experiment = experiment_on(spark, source, target, "validation", experiment_id=experiment_id)
     run = Run(PLAIN_RUN_NAME)
     (stages,) = stopping.boost(experiment.trainer, [settings], experiment.rows)
     losses = {
@@ -141,7 +151,11 @@ def boost_until_no_gain(
 
 
 def export_fitted_trees(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings = Settings(),
+    experiment_id: int = 0,
 ) -> DataFrame:
     """Train on all graded samples with exact splits, and write the table ``fitted_trees``.
 
@@ -149,7 +163,7 @@ def export_fitted_trees(
     at node 0, go to ``left_node`` while the feature is at most ``threshold`` and else to
     ``right_node``, and add the ``leaf_value`` reached in every tree to ``base_score``.
     """
-    experiment = replace(experiment_on(spark, source, target), exact=True)
+    experiment = replace(experiment_on(spark, source, target, experiment_id=experiment_id), exact=True)
     (trial,) = experiment.run([settings], measure_on=None)
     nodes = (
         experiment.tracker.saved_model(trial.run.run_id)
@@ -167,13 +181,14 @@ def refit_leaf_values(
     target: str | None = None,
     model_name: str = MODEL_NAME,
     learning_rate: float = 0.1,
+    experiment_id: int = 0,
 ) -> DataFrame:
     """Boost the latest model's leaf values anew on the graded samples, keeping its splits.
 
     The result becomes the next version in the target's registry. Returns one row per leaf.
     """
     workspace = Workspace.open(spark, target)
-    registry, tracker = Registry.in_workspace(workspace, source), Tracker(workspace)
+    registry, tracker = Registry.in_workspace(workspace, source), Tracker(workspace, experiment_id)
     latest = registry.latest(model_name)
     run = Run("refit_leaves", {"from_version": latest.version, "learning_rate": learning_rate})
     graded = graded_samples(tasted_samples(spark, source))

@@ -32,9 +32,10 @@ def tune_random_search(
     parallelism: int = 2,
     seed: int = 0,
     space: SearchSpace = SearchSpace(),
+    experiment_id: int = 0,
 ) -> DataFrame:
     """Try randomly drawn settings, each as a run nested under the search; return the trials."""
-    experiment = experiment_on(spark, source, target, "test")
+    experiment = experiment_on(spark, source, target, "test", experiment_id=experiment_id)
     propose = at_random(experiment.tracker, space, seed)
     finished = Search(experiment, propose, trials, parallelism).by_test_auc()
     graded_rows = row_count(experiment.sizes().total(), "graded_rows")
@@ -50,15 +51,19 @@ def tune_adaptive_search(
     parallelism: int = 3,
     seed: int = 0,
     space: SearchSpace = SearchSpace(),
-    stopping: EarlyStopping = EarlyStopping(min_gain=0.001),
+    min_gain: float | None = None,
+    experiment_id: int = 0,
 ) -> DataFrame:
     """Tune in waves: the first at random, each later one near the best trials finished so far.
 
-    More trials at once finish sooner, but each is proposed from fewer results. A trial ends, with
-    ``fitted_trees`` trees, once more of them stop helping on the validation rows. Its ``loss`` is
-    minus its AUC on those rows, and only the best trial meets the test rows. Returns the trials.
+    More trials at once finish sooner, but each is proposed from fewer results. A trial fits all the
+    trees that were proposed; only with ``min_gain`` does it end once 20 more lower the validation
+    loss by less than that. Its ``loss`` is minus its AUC on the validation rows, and only the best
+    trial meets the test rows. Returns the trials.
     """
-    experiment = replace(experiment_on(spark, source, target, "test", "validation"), stopping=stopping)
+    experiment = experiment_on(spark, source, target, "test", "validation", experiment_id=experiment_id)
+    if min_gain is not None:
+        experiment = replace(experiment, stopping=EarlyStopping(min_gain=min_gain))
     propose = from_losses(at_random(experiment.tracker, space, seed), parallelism, space, seed)
     return _recorded_trials(
         experiment,
@@ -80,12 +85,13 @@ def tune_on_validation_split(
     parallelism: int = 2,
     seed: int = 0,
     space: SearchSpace = SearchSpace(),
+    experiment_id: int = 0,
 ) -> DataFrame:
     """Choose among random settings on a validation set, and measure only the winner on the test set.
 
     A test AUC that also chose the model flatters it; this one doesn't. Returns the trials.
     """
-    experiment = experiment_on(spark, source, target, "test", "validation")
+    experiment = experiment_on(spark, source, target, "test", "validation", experiment_id=experiment_id)
     propose = at_random(experiment.tracker, space, seed)
     finished = Search(experiment, propose, trials, parallelism).by_validation_auc()
     sizes = experiment.sizes()

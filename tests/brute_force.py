@@ -165,16 +165,22 @@ def _leaves(rows, points, residuals, depth: int) -> list[list[int]]:
     return [rows for side in sides for rows in _leaves(side, points, residuals, depth - 1)]
 
 
-def boosted_margins(points, labels, trees: int, depth: int, rate: float) -> list[float]:
-    """The training rows' margins after textbook gradient boosting."""
+def boosted_stages(points, labels, trees: int, depth: int, rate: float) -> list[list[float]]:
+    """The training rows' margins before and after each tree of textbook gradient boosting."""
     margins = [math.log(sum(labels) / (len(labels) - sum(labels)))] * len(labels)
+    stages = [list(margins)]
     for _ in range(trees):
         residuals = [label - logistic(value) for label, value in zip(labels, margins)]
         for rows in _leaves(list(range(len(labels))), points, residuals, depth):
             step = rate * _newton_step(rows, labels, margins)
             for row in rows:
                 margins[row] += step
-    return margins
+        stages.append(list(margins))
+    return stages
+
+
+def boosted_margins(points, labels, trees: int, depth: int, rate: float) -> list[float]:
+    return boosted_stages(points, labels, trees, depth, rate)[-1]
 
 
 def refitted_leaves(model, points, labels, rate: float) -> list[dict]:

@@ -1,13 +1,13 @@
 """The boosting algorithm, against a textbook version in plain Python."""
 
 import random
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scoreflow.models import binned
+from scoreflow.models import blocks
 from scoreflow.models.boosting import Settings, Trainer
 from scoreflow.models.refit import refit_leaves
 from scoreflow.models.stopping import EarlyStopping
@@ -63,21 +63,33 @@ def test_exact_splits_give_the_textbook_model(rows):
     assert model.margins(MATRIX) == pytest.approx(expected, abs=1e-4)
 
 
-def test_sorting_finds_the_same_trees_as_histograms(rows):
-    settings = Settings(2, 3, 0.5)
-    by_sorting = Trainer(rows, exact=True, max_exact_bins=10).fit(settings)
-    assert by_sorting == Trainer(rows, exact=True).fit(settings)
+def test_sorting_finds_the_same_trees_as_histograms(rows, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 37)
+    monkeypatch.setattr(blocks, "_MAX_SORTED_TASK_ROWS", 250)
+    settings = [Settings(8, 3, 0.5), Settings(3, 5, 1.0)]
+    by_sorting = Trainer(rows, exact=True, max_exact_bins=10).fit_many(settings)
+    assert by_sorting == Trainer(rows, exact=True).fit_many(settings)
 
 
-def test_overlapping_trees_learn_about_as_well_as_exact_ones(rows):
-    model = Trainer(rows).fit(Settings(20, 3, 0.1))
-    assert len(model.trees) == 20 and {depth(tree) for tree in model.trees} == {3}
-    losses = [mean_loss(margins) for margins in model.staged_margins(MATRIX)]
-    assert losses == sorted(losses, reverse=True)
-    assert losses[-1] < 1.05 * mean_loss(brute_force.boosted_margins(POINTS, LABELS, 20, 3, 0.1))
+@pytest.mark.parametrize("settings", [Settings(20, 3, 0.1), Settings(8, 5, 1.0), Settings(8, 4, 0.8, max_bins=5)])
+def test_every_tree_is_that_of_the_textbook_on_the_same_bins(rows, settings):
+    trainer = Trainer(rows)
+    model, edges = trainer.fit(settings), trainer.bin_ends(settings.max_bins)
+    assert max(map(len, edges)) <= settings.max_bins + 1
+    assert {depth(tree) for tree in model.trees} == {settings.max_depth}
+    binned = np.transpose([np.searchsorted(ends, line) for ends, line in zip(edges, MATRIX)]).tolist()
+    expected = brute_force.boosted_stages(binned, LABELS, *astuple(settings)[:3])
+    for margins, stage in zip(model.staged_margins(MATRIX), expected, strict=True):
+        assert margins == pytest.approx(stage, rel=1e-4, abs=1e-4)
 
 
-def test_leaf_values_of_overlapping_trees_are_newton_steps_on_current_residuals(rows):
+def test_a_large_newton_step_is_taken_whole(spark):
+    rare = spark.range(100).selectExpr("struct(double(id = 0) AS a) AS features", "id = 0 AS label")
+    ((_, _, right),) = Trainer(rare).fit(Settings(1, 1, 1.0)).trees
+    assert right.leaf_value == pytest.approx(0.99 / (0.01 * 0.99))
+
+
+def test_leaf_values_are_newton_steps_on_current_residuals(rows):
     model = Trainer(rows).fit(Settings(15, 3, 0.1))
     for leaf in brute_force.refitted_leaves(model, POINTS, LABELS, 0.1):
         node = model.trees[leaf["tree_no"]][leaf["node_no"]]
@@ -94,8 +106,8 @@ def test_a_model_depends_neither_on_partitioning_nor_on_its_companions(rows):
 def test_training_survives_the_loss_of_all_cached_blocks(spark, rows, monkeypatch):
     settings = Settings(14, 2, 0.3)
     expected = Trainer(rows).fit(settings)
-    monkeypatch.setattr(binned, "_TREES_PER_CACHING", 2)
-    monkeypatch.setattr(binned, "_CACHINGS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(blocks, "_TREES_PER_CACHING", 2)
+    monkeypatch.setattr(blocks, "_CACHINGS_PER_CHECKPOINT", 2)
     with Trainer(rows).growing([settings]) as growth:
         for tree_count in range(1, settings.n_estimators + 1):
             (model,) = growth.grow_to(tree_count)
@@ -147,7 +159,7 @@ def test_refitting_equals_boosting_the_leaves_in_python(rows, count):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("change", [{"n_estimators": 0}, {"max_depth": 30}, {"learning_rate": 0.0}])
+@pytest.mark.parametrize("change", [{"n_estimators": 0}, {"max_depth": 30}, {"learning_rate": 0.0}, {"max_bins": 1}])
 def test_senseless_settings_are_refused(change):
     with pytest.raises(ValueError):
         Settings(**change)

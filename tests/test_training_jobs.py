@@ -44,7 +44,7 @@ def test_the_default_model_ranks_held_out_samples_well(spark, medium, workspace)
     assert all(row.prediction == (row.probability > 0.5) for row in rows)
     (run,) = recorded_runs(workspace)
     assert (run.run_name, run.metrics["test_auc"]) == ("gradient_boost", test_auc)
-    assert run.params == {"n_estimators": "100", "max_depth": "3", "learning_rate": "0.1"}
+    assert run.params == {"n_estimators": "100", "max_depth": "3", "learning_rate": "0.1", "max_bins": "64"}
     assert len(Tracker(workspace).load_model(run.run_id).trees) == 100
 
 
@@ -148,13 +148,19 @@ def test_only_the_winner_on_validation_meets_the_test_set(spark, medium, workspa
 def test_adaptive_search_runs_in_waves(spark, small):
     trials = sorted(tuning.tune_adaptive_search(spark, small, None, 5, 2, space=QUICK_SPACE).collect())
     assert [trial.wave_no for trial in trials] == [0, 0, 1, 1, 2]
-    assert all(20 <= trial.fitted_trees <= trial.n_estimators <= 40 for trial in trials)
+    assert all(20 <= trial.fitted_trees == trial.n_estimators <= 40 for trial in trials)
     assert all(trial.validation_auc == -trial.loss > 0.75 for trial in trials)
     (winner,) = (trial for trial in trials if trial.is_best)
     assert winner.loss == min(trial.loss for trial in trials) and winner.test_auc > 0.75
     assert all(trial.test_auc is None for trial in trials if trial is not winner)
 
 
+def test_a_trial_is_cut_short_only_on_request_and_then_says_so(spark, small):
+    space = SearchSpace(n_estimators=(50, 50), max_depth=(1, 1), log_learning_rate=(-9.0, -9.0))
+    whole, cut = (tuning.tune_adaptive_search(spark, small, None, 1, 1, 0, space, gain).first() for gain in (None, 0.1))
+    assert (whole.n_estimators, whole.fitted_trees, cut.n_estimators, cut.fitted_trees) == (50, 50, 40, 40)
+
+
 def test_proposals_from_losses_beat_random_ones(workspace):
     space = SearchSpace()
 
