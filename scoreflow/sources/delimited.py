@@ -1,16 +1,21 @@
-"""Delimited files with a header, read as text."""
+"""Delimited files with a header, read as text.
+
+Spark's CSV reader takes a line of tabs for blank, ends lines at a lone CR, and fails on a line of
+very many fields. So files are read as lines, once, and are split into fields afterwards.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
-# Lines that Spark's CSV reader takes for blank although they hold a tab or another control character.
-_CONTROL_LINE = r"\A *[\x00-\x1f][\x00- ]*\z"
+from scoreflow.functions.once import computed_once
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
@@ -18,28 +23,49 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.replace(" ", "_").lower() for name in rows.columns))
 
 
+def _drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of each file's first split; a task reads its splits in turn, line by line."""
+    last_split = None
+    for batch in filter(len, batches):
+        splits = batch["split"].to_numpy()
+        opens_split = np.append(splits[0] != last_split, splits[1:] != splits[:-1])
+        last_split = splits[-1]
+        yield batch.select(["line", "file_name"]).filter(~opens_split | (batch["file_block_start"].to_numpy() > 0))
+
+
+def _fields(line: Column, separator: str, count: int) -> Column:
+    """At least the first ``count`` fields of a line, without their enclosing quotes."""
+    sign = re.escape(separator)
+    written = F.regexp_extract_all(
+        F.concat(line, F.lit(separator)), F.lit(rf'("(?:[^"]++|"")*+"|[^{sign}]*+){sign}')
+    )
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
+
+    return F.when(line.contains('"'), F.transform(written, unquoted)).otherwise(F.split(line, sign, count + 1))
+
+
 def read_delimited(
     reader: DataFrameReader | DataStreamReader, path: str, header: Sequence[str], separator: str
 ) -> DataFrame:
-    """Read the data lines of all files under ``path``, as a batch or as a stream.
+    """Read the data lines of all files under ``path``, as a batch or as a stream, without a shuffle.
 
-    Each file's header is skipped, and so are lines that are empty or only spaces. Fields are taken
-    by position and kept as untrimmed text: empty and missing ones are null, surplus ones are
-    dropped. The columns are named after ``header``, which is declared because any one file may be
-    empty. A last column, ``file_name``, tells where the line stood.
+    LF or CRLF ends a line. Lines that are empty or only spaces are skipped, and so is each file's
+    first other line, its header. Fields are taken by position and kept as untrimmed text: empty and
+    missing ones are null, surplus ones are dropped. The columns are named after ``header``, which
+    is declared because any one file may be empty. A last column, ``file_name``, tells where the
+    line stood.
     """
-    # This comes first because the reader keeps the schema and options that it is given.
-    control_lines = (
-        reader.text(path, recursiveFileLookup=True)
-        .where(F.col("value").rlike(_CONTROL_LINE))
-        .select(F.col("value").alias(header[0]), "_metadata.file_name")
+    lines = reader.text(path, lineSep="\n", recursiveFileLookup=True).where(~F.col("value").rlike(r"\A *\r?\z"))
+    lines = lines.selectExpr(
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+        "_metadata.file_block_start",
+        "_metadata.file_name",
     )
-    lines = reader.csv(
-        path,
-        schema=StructType([StructField(name, StringType()) for name in header]),
-        sep=separator,
-        header=True,
-        escape='"',
-        recursiveFileLookup=True,
-    ).select("*", "_metadata.file_name")
-    return normalize_columns(lines.unionByName(control_lines, allowMissingColumns=True))
+    data = lines.mapInArrow(_drop_headers, "line string, file_name string")
+    split = data.select(computed_once(_fields(F.col("line"), separator, len(header))).alias("fields"), "file_name")
+    columns = [F.expr(f"nullif(get(fields, {no}), '')").alias(name) for no, name in enumerate(header)]
+    return normalize_columns(split.select(*columns, "file_name"))

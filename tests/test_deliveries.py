@@ -3,6 +3,8 @@
 import pytest
 
 from scoreflow.plans.deliveries import follow_deliveries, load_deliveries
+from scoreflow.session import session_setting
+from scoreflow.sources.delimited import read_delimited
 from scoreflow.sources.tables import read_table
 from scoreflow.wine import CSV_HEADER, FEATURES, IS_RED
 from tests.brute_force import graded_lines, lines_of
@@ -22,6 +24,9 @@ ODD_FILES = [
     f'any header\n{LINE};tank 4;\n7;0.27\n"7";"";" 0.3 ";"retest; qué 🍷";\\N;null;a\\;"b\\";3;4;5;"6"\n',
     f"{HEADER}\n{LINE[:-1]}6.0\n{LINE[:-1]} 07 \n{'9' * 9_000}x;{LINE[2:]}\n",
     f"{HEADER}\n\t\n{LINE}\n \t \r\n",
+    f"\t\n{LINE}\n{LINE}",
+    f"{HEADER}\n7\r8;{LINE}\n\r\r\n",
+    f'{HEADER}\n{LINE}{";9" * 30_000}\n"6"{LINE[1:]}{";" * 30_000}\n',
 ]
 
 
@@ -55,3 +60,15 @@ def test_a_restart_reads_only_the_files_delivered_since(spark, workspace, tmp_pa
         assert_same_rows(table, graded_lines(delivered))
     quarantine = workspace.table("delivered_samples").quarantine.read()
     assert quarantine.where("file_id IS NOT NULL").count() == len(lines_of(delivered)) - table.count()
+
+
+def test_a_file_is_scanned_once_and_loses_one_header_however_it_is_split(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("\n".join([" ", "a;b", *(f'{no};"say ""x;y"""' for no in range(500))]))
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"),
+        session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"),
+    ):
+        lines = read_delimited(spark.read, str(tmp_path), ["a", "b"], ";")
+        assert sorted((int(row.a), row.b) for row in lines.collect()) == [(no, 'say "x;y"') for no in range(500)]
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
