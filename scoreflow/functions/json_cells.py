@@ -18,8 +18,12 @@ a *cell*, and the ``cell_*`` functions read one.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+import re
+from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,25 +41,23 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
-# Arrays and objects nested up to this depth are returned with their original white space.
-_VERBATIM_DEPTH = 16
-
 
 def _one_object(text: Column, shape: str) -> Column:
-    """Decode ``text`` as ``shape``; null unless all of it is exactly one such object.
+    """Decode ``text`` as ``shape``, which takes a member ``closed``; null unless it is just one object.
 
-    The text is put into a list that a member ``closed`` follows. Every name within the text is
-    marked, so ``closed`` is reached only if nothing trails the object.
+    The text is put into a list, before an object with that member. Every name within the text is
+    marked, so the second item has ``closed`` only if nothing at all trails the first.
     """
     marked = F.regexp_replace(text, _UNMARKED, f'"$2{_MARK}$1"')
     wrapped = F.from_json(
-        F.concat(F.lit('{"items":['), marked, F.lit('],"closed":true}')),
-        f"items array<{shape}>, closed boolean, fault string",
+        F.concat(F.lit('{"items":['), marked, F.lit(',{"closed":"yes"}]}')),
+        f"items array<{shape}>, fault string",
         _STANDARD_JSON,
     )
 
     def is_sound(parsed: Column) -> Column:
-        return parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["items"]) == 1)
+        is_closed = F.get(parsed["items"], 1)["closed"].isNotNull()
+        return is_closed & parsed["fault"].isNull() & (F.size(parsed["items"]) == 2)
 
     return F.get(F.filter(F.array(wrapped), is_sound), 0)["items"][0]
 
@@ -69,9 +71,10 @@ def parse_object(text: Column, members: Mapping[str, str]) -> Column:
     """
 
     def shape(mark: str) -> str:
-        return f"struct<{', '.join(f'`{mark}{name}` {kind}' for name, kind in members.items())}>"
+        return f"struct<{', '.join(f'`{mark}{name}` {kind}' for name, kind in members.items())}, `{{}}` string>"
 
-    return _one_object(text, shape(_MARK)).cast(shape(""))
+    # Dropping the guard's field would repeat the parse for each other one, so it stays, always null.
+    return _one_object(text, shape(_MARK).format("closed")).cast(shape("").format(_MARK))
 
 
 def parse_members(text: Column) -> Column:
@@ -144,16 +147,33 @@ def place_of_string(cells: Column, content: Column) -> Column:
     return (F.array_position(cells, F.concat(F.lit(_MARK), content)) - 1).cast("int")
 
 
-def nested_as_written(text: Column, name: Column) -> Column:
-    """The original text of the last array or object that is the top-level member ``name``.
+def _nested_members(text: str) -> dict[str, str]:
+    """The original text of each name's last value in a valid object, if that is an array or object."""
+    found, depth, name, start = {}, 0, None, 0
+    for token in re.finditer(rf'("{_CONTENT}")(\s*+:)?|([\[{{])|([\]}}])', text):
+        string, colon, opening, closing = token.groups()
+        if depth == 1 and colon:
+            found.pop(name := json.loads(string), None)
+        elif depth == 1 and opening:
+            start = token.start()
+        elif depth == 2 and closing:
+            found[name] = text[start : token.end()]
+        depth += bool(opening) - bool(closing)
+    return found
+
+
+def nested_as_written(text: Column, names: Sequence[str]) -> Column:
+    """For each of the top-level ``names`` its original text if it is an array or object, else null.
 
-    ``text`` must be a valid JSON object, and ``name`` a plain word. The result is null where the
-    member isn't found, as when its name is written with escapes; :func:`cell_text` then has the
-    same JSON without blanks.
+    ``text`` is a valid JSON object or null. It is read in Python, so pass null for all but the rare
+    rows that need this.
     """
-    flat = rf'"{_CONTENT}"|[^"\[\]{{}}]++'
-    nested = "(?!)"
-    for _ in range(_VERBATIM_DEPTH):
-        nested = rf"[\[{{](?:{flat}|{nested})*+[\]}}]"
-    pattern = F.format_string(rf'\A\s*+\{{(?:"%s"\s*+:\s*+({nested})|{flat}|{nested})*+\}}', name)
-    return F.nullif(F.call_function("regexp_extract", text, pattern), F.lit(""))
+
+    @F.arrow_udf("array<string>")
+    def cut_out(texts: pa.Array) -> pa.Array:
+        lists = [None] * len(texts)
+        for row in np.flatnonzero(texts.is_valid()):
+            lists[row] = list(map(_nested_members(texts[row].as_py()).get, names))
+        return pa.array(lists, pa.list_(pa.string()))
+
+    return cut_out(text)

@@ -31,13 +31,13 @@ def is_numeric(text: Column) -> Column:
     return (text.rlike(_DECIMAL_CHARACTERS) & is_finite).eqNullSafe(True)
 
 
-def numeric_row(texts: Sequence[str], numbers: Sequence[str]) -> Column:
-    """A struct of ``texts`` read as doubles, then ``numbers``, for rows that are used only whole.
+def numeric_row(names: Sequence[str], texts: Sequence[str]) -> Column:
+    """A struct of ``names`` as doubles, some of them ``texts``, for rows that are used only whole.
 
     It passes :func:`all_finite` exactly if every text is numeric and every number finite. The
     characters of all texts are checked at once, which is cheaper than :func:`numeric` on each.
     """
-    fields = [*(f"try_cast({name} AS double) AS {name}" for name in texts), *numbers]
+    fields = [f"try_cast({name} AS double) AS {name}" for name in names]
     return F.expr(
         f"CASE WHEN concat({', '.join(texts)}) RLIKE r'{_DECIMAL_CHARACTERS}'"
         f" THEN struct({', '.join(fields)}) END"

@@ -1,7 +1,7 @@
 """Telling valid events from the records that must be set aside.
 
 A record is a *valid event* if its value is the UTF-8 text of one standard JSON object in which
-each measure is a numeric string or a finite number, and ``is_red`` is a finite number.
+each measure is a numeric string or a finite number, and each other feature is a finite number.
 """
 
 from __future__ import annotations
@@ -11,25 +11,31 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreflow.features import WINE_FEATURES, FeatureSchema, member_name
 from scoreflow.functions.numbers import is_numeric
-from scoreflow.operators.members import MEASURE_MEMBERS, member_columns, with_members
+from scoreflow.operators.members import cells_of, member_columns, with_members
 from scoreflow.operators.samples import complete_samples, with_features
 from scoreflow.sources.topics import RECORD_COLUMNS, RECORD_ID
 
 
-def _fault() -> Column:
+def _fault(schema: FeatureSchema) -> Column:
     """Why a record with ``members`` and ``cells`` isn't a valid event, given that it isn't."""
 
-    def first_measure(condition: Callable[[Column], Column]) -> Column:
-        place = F.array_position(F.transform("members.measures", condition), True)
-        return F.get(F.lit(MEASURE_MEMBERS), (place - 1).cast("int"))
+    def first(names: Sequence[str], values: Column | str, condition: Callable[[Column], Column]) -> Column:
+        place = F.array_position(F.transform(values, condition), True)
+        return F.get(F.lit([member_name(name) for name in names]), (place - 1).cast("int"))
 
     def fault(reason: str, feature_name: Column) -> Column:
         return F.struct(F.lit(reason), feature_name).cast("struct<reason string, feature_name string>")
 
     text, no_feature = F.col("record_value").cast("string"), F.lit(None)
-    missing = F.coalesce(first_measure(F.isnull), F.when(F.isnull("cells.is_red"), "is_red"))
-    bad = F.coalesce(first_measure(lambda measure: ~is_numeric(measure)), F.lit("is_red"))
+    missing = F.coalesce(
+        first(schema.measures, "members.measures", F.isnull), first(schema.numbers, cells_of(schema.numbers), F.isnull)
+    )
+    bad = F.coalesce(
+        first(schema.measures, "members.measures", lambda measure: ~is_numeric(measure)),
+        first(schema.numbers, "members.numbers", lambda number: number.isNull() | (F.abs(number) == float("inf"))),
+    )
     return (
         F.when(text.isNull() | text.rlike(r"\A[ \t\r\n]*\z"), fault("empty", no_feature))
         .when(F.isnull("members"), fault("malformed", no_feature))
@@ -38,17 +44,17 @@ def _fault() -> Column:
     )
 
 
-def check_events(records: DataFrame) -> DataFrame:
+def check_events(records: DataFrame, schema: FeatureSchema = WINE_FEATURES) -> DataFrame:
     """Decode and validate records, as a batch or as a stream; no record is dropped.
 
-    Adds the measures as text, ``is_red``, ``processing_time`` and the flag ``valid``. Where that is
+    Adds a column per feature of ``schema``, ``processing_time`` and the flag ``valid``. Where that is
     true, ``features`` has the numbers. Elsewhere the struct ``fault`` has the first ``reason`` that
     applies (``empty``, ``malformed``, ``missing_feature``, ``bad_feature``) and the first
     ``feature_name`` concerned.
     """
-    decoded = with_members(records).select("*", *member_columns())
-    checked = with_features(decoded).withColumnRenamed("complete", "valid")
-    return checked.withColumn("fault", F.when(~F.col("valid"), _fault())).drop("members", "cells")
+    decoded = with_members(records, schema).select("*", *member_columns(schema))
+    checked = with_features(decoded, schema).withColumnRenamed("complete", "valid")
+    return checked.withColumn("fault", F.when(~F.col("valid"), _fault(schema))).drop("members", "cells")
 
 
 def valid_events(records: DataFrame) -> DataFrame:

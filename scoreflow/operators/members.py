@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreflow.features import WINE_FEATURES, FeatureSchema, member_name
 from scoreflow.functions.json_cells import (
     cell_number,
     cell_text,
@@ -19,79 +23,82 @@ from scoreflow.functions.once import computed_once
 from scoreflow.functions.times import stamped_instant
 from scoreflow.operators.messages import key_text, value_text
 from scoreflow.sources.topics import RECORD_ID
-from scoreflow.wine import JSON_NAMES, MEASURES, STAMP_MEMBER
+from scoreflow.wine import MEASURES, STAMP_MEMBER
 
-MEASURE_MEMBERS = [JSON_NAMES[name] for name in MEASURES]
+MEASURE_MEMBERS = [member_name(name) for name in MEASURES]
+
+_PLAIN_TEXT, _PLAIN_NUMBER = '"[0123456789.]*"', r"(?:0|[123456789][0123456789]*)(?:\.[0123456789]+)?"
 
-# An event as encode_events writes it for plain numbers. Cut at its quotes, it has the measures in
-# every fourth piece from piece 3 on, then ":0.0,", and then the stamp.
-_USUAL_LAYOUT = (
-    r"\A\{"
-    + "".join(f'"{name}":"[0123456789.]*",' for name in MEASURE_MEMBERS)
-    + rf'"is_red":[01]\.0,"{STAMP_MEMBER}":"[0123456789.:TZ+-]*"\}}\z'
-)
-_MEASURE_PIECES = range(3, 4 * len(MEASURES), 4)
-_IS_RED_PIECE = _MEASURE_PIECES[-1] + 3
-_STAMP_PIECE = _IS_RED_PIECE + 3
+
+def _is_usual(schema: FeatureSchema = WINE_FEATURES) -> Column:
+    """Whether the value is an event as ``encode_events`` writes it for plain numbers."""
+    members = "".join(
+        f'"{member_name(name)}":{_PLAIN_TEXT if name in schema.measures else _PLAIN_NUMBER},' for name in schema.names
+    )
+    return F.col("record_value").cast("string").rlike(rf'\A\{{{members}"{STAMP_MEMBER}":"[0123456789.:TZ+-]*"\}}\z')
 
 
-def _is_usual() -> Column:
-    return F.col("record_value").cast("string").rlike(_USUAL_LAYOUT)
+def _usual_members(schema: FeatureSchema) -> Column:
+    """Read a usual event from the ``pieces`` between its quotes: four to a measure, two to a number."""
+    *firsts, stamp = accumulate((4 if name in schema.measures else 2 for name in schema.names), initial=0)
+    first_piece = dict(zip(schema.names, firsts))
+    measures = (f"pieces[{first_piece[name] + 3}]" for name in schema.measures)
+    numbers = (f"double(btrim(pieces[{first_piece[name] + 2}], ':,'))" for name in schema.numbers)
+    return F.expr(
+        f"""CASE WHEN pieces IS NOT NULL THEN struct(
+            array({", ".join(measures)}) AS measures,
+            array({", ".join(numbers)}) AS numbers,
+            pieces[{stamp + 3}] AS stamp) END"""
+    )
 
 
-def with_members(records: DataFrame) -> DataFrame:
+def with_members(records: DataFrame, schema: FeatureSchema = WINE_FEATURES) -> DataFrame:
     """Add the struct ``members``, null unless the value is one JSON object.
 
-    It has ``measures``, a list of texts, ``is_red`` and the text ``stamp``. Events in the usual
+    It has the lists ``measures`` and ``numbers``, and the text ``stamp``. Events in the usual
     layout are just cut at their quotes, which is several times cheaper than parsing them. All
     others go through the JSON parser, whose result is added as ``cells``.
     """
-    pieces = F.when(_is_usual(), F.split(F.col("record_value").cast("string"), '"'))
-    cut = F.expr(
-        f"""CASE WHEN pieces IS NOT NULL THEN struct(
-            array({", ".join(f"pieces[{no}]" for no in _MEASURE_PIECES)}) AS measures,
-            double(substr(pieces[{_IS_RED_PIECE}], 2, 1)) AS is_red,
-            pieces[{_STAMP_PIECE}] AS stamp) END"""
-    )
-    wanted = dict.fromkeys((*JSON_NAMES.values(), STAMP_MEMBER), "string")
+    pieces = F.when(_is_usual(schema), F.split(F.col("record_value").cast("string"), '"'))
+    wanted = dict.fromkeys((*map(member_name, schema.names), STAMP_MEMBER), "string")
     parsed = F.struct(
-        F.transform(_measure_cells(), cell_text).alias("measures"),
-        cell_number(F.col("cells.is_red")).alias("is_red"),
+        F.transform(cells_of(schema.measures), cell_text).alias("measures"),
+        F.transform(cells_of(schema.numbers), cell_number).alias("numbers"),
         cell_text(F.col(f"cells.{STAMP_MEMBER}")).alias("stamp"),
     )
     return (
         records.withColumn("pieces", pieces)
-        .withColumn("members", computed_once(cut))
+        .withColumn("members", computed_once(_usual_members(schema)))
         .withColumn("cells", F.when(F.col("members").isNull(), parse_object(value_text(), wanted)))
         .withColumn("members", F.when(F.col("cells").isNotNull(), parsed).otherwise(F.col("members")))
         .drop("pieces")
     )
 
 
-def _measure_cells() -> Column:
-    return F.expr(f"array({', '.join(f'cells.{name}' for name in MEASURE_MEMBERS)})")
+def cells_of(features: Sequence[str]) -> Column:
+    """The list of these features' ``cells``."""
+    return F.expr(f"array({', '.join(f'cells.{member_name(name)}' for name in features)})").cast("array<string>")
 
 
-def member_columns() -> list[Column]:
-    """``members`` as the 11 measures, ``is_red`` and ``processing_time``."""
+def member_columns(schema: FeatureSchema = WINE_FEATURES) -> list[Column]:
+    """``members`` as one column per feature, and ``processing_time``."""
     return [
-        *(F.expr(f"members.measures[{no}] AS {name}") for no, name in enumerate(MEASURES)),
-        F.col("members.is_red"),
+        *(F.expr(f"members.measures[{no}] AS {name}") for no, name in enumerate(schema.measures)),
+        *(F.expr(f"members.numbers[{no}] AS {name}") for no, name in enumerate(schema.numbers)),
         stamped_instant(F.col("members.stamp")).alias("processing_time"),
     ]
 
 
 def decode_leniently(records: DataFrame) -> DataFrame:
     """Decode every record, valid or not; a bad member is null or text and spoils no other."""
-
-    def as_written(cell: Column, name: Column) -> Column:
-        return F.coalesce(F.when(is_nested(cell), nested_as_written(value_text(), name)), cell_text(cell))
-
-    has_nested = F.col("cells").isNotNull() & F.exists(_measure_cells(), is_nested)
-    verbatim = F.zip_with(_measure_cells(), F.lit(MEASURE_MEMBERS), as_written)
-    members = F.when(has_nested, F.col("members").withField("measures", verbatim)).otherwise(F.col("members"))
-    decoded = with_members(records).withColumn("members", members)
-    return decoded.select(*RECORD_ID, key_text().alias("event_key"), *member_columns())
+    has_nested = F.col("cells").isNotNull() & F.exists(cells_of(MEASURES), is_nested)
+    decoded = with_members(records).select(
+        *RECORD_ID, key_text().alias("event_key"), "members", F.when(has_nested, value_text()).alias("nested")
+    )
+    written = decoded.withColumn("nested", nested_as_written(F.col("nested"), MEASURE_MEMBERS))
+    verbatim = F.col("members").withField("measures", F.zip_with("nested", "members.measures", F.nvl))
+    mended = written.withColumn("members", F.when(F.isnotnull("nested"), verbatim).otherwise(F.col("members")))
+    return mended.select(*RECORD_ID, "event_key", *member_columns())
 
 
 def count_members(records: DataFrame) -> DataFrame:

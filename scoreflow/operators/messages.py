@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scoreflow.features import member_name
 from scoreflow.functions.labels import random_key
 from scoreflow.functions.times import instant
-from scoreflow.wine import JSON_NAMES, STAMP_MEMBER
+from scoreflow.wine import STAMP_MEMBER
 
 _EVENT_FORMAT = {
     "ignoreNullFields": "true",
@@ -30,7 +31,7 @@ def encode_events(rows: DataFrame, fields: Sequence[str], run_time: float) -> Da
     Null fields are left out. The last member, ``processingTime``, is ``run_time``, given in epoch
     seconds.
     """
-    members = [F.col(name).alias(JSON_NAMES.get(name, name)) for name in fields]
+    members = [F.col(name).alias(member_name(name)) for name in fields]
     event = F.struct(*members, instant(run_time).alias(STAMP_MEMBER))
     return rows.select(random_key().alias("key"), F.to_json(event, _EVENT_FORMAT).alias("value"))
 

@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreflow.features import WINE_FEATURES, FeatureSchema
 from scoreflow.functions.numbers import all_finite, numeric_row, whole
 from scoreflow.functions.once import computed_once
 from scoreflow.sources.tables import read_table
-from scoreflow.wine import FEATURES, GOOD_QUALITY, IS_RED, MEASURES
+from scoreflow.wine import FEATURES, GOOD_QUALITY, IS_RED
 
 SAMPLE_KEY = ("colour", "sample_id")
 
@@ -41,14 +42,14 @@ def tasted_samples(spark: SparkSession, source: str) -> DataFrame:
     return stack_colours({colour: read_table(spark, source, f"{colour}_wine") for colour in IS_RED})
 
 
-def with_features(samples: DataFrame) -> DataFrame:
-    """Add the flag ``complete`` and, where it is true, ``features``: a struct of 12 doubles.
+def with_features(samples: DataFrame, schema: FeatureSchema = WINE_FEATURES) -> DataFrame:
+    """Add the flag ``complete`` and, where it is true, ``features``: a struct of doubles.
 
     The text columns stay as they are.
     """
     return (
-        samples.withColumn("features", computed_once(numeric_row(MEASURES, ["is_red"])))
-        .withColumn("complete", all_finite([f"features.{name}" for name in FEATURES]))
+        samples.withColumn("features", computed_once(numeric_row(schema.names, schema.measures)))
+        .withColumn("complete", all_finite([f"features.{name}" for name in schema.names]))
         .withColumn("features", F.when(F.col("complete"), F.col("features")))
     )
 

@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scoreflow.features import WINE_FEATURES, FeatureSchema
 from scoreflow.functions.labels import yes_no
 from scoreflow.models.registry import ModelVersion
 from scoreflow.operators.requests import MAX_REQUEST_ROWS
 from scoreflow.operators.responders import Responder, score_by_requests
 from scoreflow.operators.scoring import BatchFunction, with_function_scores, with_predictions
+from scoreflow.sources.tables import SchemaMismatch
 from scoreflow.sources.topics import RECORD_ID
-from scoreflow.wine import FEATURES, VERDICT
+from scoreflow.wine import VERDICT
 
 
 @dataclass(frozen=True)
@@ -23,26 +25,33 @@ class Scorer:
     """Turns valid events into the rows of the scored table, one for each.
 
     ``score`` gets ``partition_no``, ``record_offset``, ``features`` and the columns named in
-    ``needs``: any of the record's own, the measures as text, ``is_red`` and ``processing_time``.
+    ``needs``: any of the record's own, the features of ``schema`` as sent, and ``processing_time``.
     """
 
     score: Callable[[DataFrame], DataFrame]
     needs: Sequence[str] = ()
+    schema: FeatureSchema = WINE_FEATURES
 
 
 def model_scorer(
-    version: ModelVersion, carry: Sequence[str] = FEATURES, explain: bool = False
+    version: ModelVersion,
+    carry: Sequence[str] | None = None,
+    explain: bool = False,
+    schema: FeatureSchema = WINE_FEATURES,
 ) -> Scorer:
-    """Score with a registered model, keeping the event's columns ``carry`` beside the verdict.
+    """Score events of ``schema`` with a registered model, keeping the columns ``carry`` or all features.
 
     With ``explain``, each row also says which ``model_version`` gave which ``probability``.
     """
+    carry, needed = schema.names if carry is None else carry, version.model.features_needed
+    if needed > len(schema.names):
+        raise SchemaMismatch(f"version {version.version} of {version.name} needs {needed} features, not {schema.names}")
 
     def score(events: DataFrame) -> DataFrame:
         details = [F.lit(version.number).alias("model_version"), "probability"] if explain else []
         return with_predictions(events, version.model).select(*RECORD_ID, *carry, *details, VERDICT)
 
-    return Scorer(score, carry)
+    return Scorer(score, carry, schema)
 
 
 def function_scorer(function: BatchFunction, schema: StructType | str, is_good: Column) -> Scorer:

@@ -225,6 +225,8 @@ def _odd_calls() -> list[dict]:
         (request([]), '{"predictions":[]}'),
         *((request(wines), bad) for bad in (None, "", yes[:-3], yes + "x", yes.upper(), f"[{yes}]")),
         *((request(wines), f'{{"predictions":{bad}}}') for bad in ("[1]", '[1,"1",1]', "[1,[],1]", "1")),
+        *((request(wines), yes + tail) for tail in ('],"x":[', '],"x":[1,2')),
+        *((request(wines) + tail, yes) for tail in ('],"x":[', '],"x":[1,2')),
         *((bad, yes) for bad in (None, "{}", request(wines)[:-9], '{"columns":[1],"data":[]}')),
         *((f'{{"columns":["pH"],"data":{bad}}}', yes) for bad in ("[null]", "[1]", '""', "null")),
     ]

@@ -32,6 +32,7 @@ def with_member(text: str) -> bytes:
 TRICKY = [
     *(None, b"", b" \t\r\n", b"\x0c", b"null", b"7", b'"x"', b"{}", b"[]", b"\xef\xbb\xbf" + GOOD),
     *(GOOD + tail for tail in (b"\n", b" x", b"]", b",", GOOD, b"," + GOOD, b'],"closed":true}', b'"')),
+    *(GOOD + tail for tail in (b'],"x":[', b'],"x":[1,2', b',{}],"x":[', b',{"closed":"yes"}]}', b",null]}")),
     *(b"[" + GOOD + b"]", json.dumps(GOOD.decode()).encode(), GOOD.replace(b'"', b"'"), GOOD.lower()),
     *(GOOD.replace(b"12.5", bad) for bad in (b"\xc3", b"\xed\xa0\x80", b"1\t", b"\\q", b"\\u0031")),
     *(
@@ -52,6 +53,8 @@ TRICKY = [
             *('"\\u0061lcohol":"9"', '"x":{"alcohol":"9"}', '"":1', '":alcohol":1', "1:2", '"x":[1,]'),
             *('"pH":[1],"pH":"[2]"', '"pH":"[2]","pH":[ 1]', '"x":{"pH":[0]},"pH":"["', '"fault":"x"'),
             '"note":"' + '\\"' * 50_000 + '"',
+            *('"alcohol":[ 9 ],"\\u0061lcohol":[ 1, 2 ]', '"\\u0070H" : { "a" : "}" }', '"closed":"yes"'),
+            '"pH":' + "[ " * 300 + " ]" * 300,
             '"x":' + "[" * 40 + "]" * 40 + ',"pH":[1]',
         ]
     ),
@@ -83,7 +86,14 @@ def mutations(count: int) -> list[bytes]:
     return values
 
 
-VALUES = TRICKY + mutations(6_000)
+def with_tails(count: int) -> list[bytes]:
+    """A valid event followed by several random tokens."""
+    draw = random.Random(1)
+    tokens = [b"]", b"],", b"[", b"}", b",", b",{}", b'"x":', b'"x":[', b'"items":[', b'{"closed":"yes"}', b"1", b" "]
+    return [GOOD + b"".join(draw.choices(tokens, k=draw.randint(1, 6))) for _ in range(count)]
+
+
+VALUES = TRICKY + mutations(6_000) + with_tails(3_000)
 
 
 @pytest.fixture(scope="module")
