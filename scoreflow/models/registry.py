@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreflow.models.tracking import MODEL_PATH
 from scoreflow.models.trees import MODEL_SCHEMA, BoostedTrees
 from scoreflow.session import durable, local_frame
-from scoreflow.sources.tables import ReadableTable, source_table
+from scoreflow.sources.tables import ReadableTable, Table, source_table
 from scoreflow.workspace import Workspace
 
 ENTRY_SCHEMA = "model_path string, model_name string, model_version string, run_id string"
@@ -51,6 +51,16 @@ def version_number() -> Column:
     return F.col("model_version").cast("int")
 
 
+def _with_free_numbers(new: DataFrame, known: DataFrame) -> DataFrame:
+    """Give each new version whose number is taken among the known ones the next number of its model."""
+    taken = known.select("model_name", "model_version", F.lit(True).alias("is_taken"))
+    highest = known.unionByName(new).groupBy("model_name").agg(F.max(version_number()).alias("highest"))
+    turn = F.row_number().over(Window.partitionBy("model_name", "is_taken").orderBy(version_number()))
+    number = F.when(F.col("is_taken"), (F.col("highest") + turn).cast("string")).otherwise(F.col("model_version"))
+    placed = new.join(taken, ["model_name", "model_version"], "left").join(highest, "model_name")
+    return placed.withColumn("model_version", number).select(known.columns)
+
+
 @dataclass(frozen=True)
 class Registry:
     """A table with the columns of ``REGISTRY_SCHEMA``; registering needs one of the catalog."""
@@ -58,14 +68,22 @@ class Registry:
     table: ReadableTable
 
     @classmethod
-    def of(cls, spark: SparkSession, source: str) -> Registry:
-        """The registry that a source holds as ``model_versions``."""
+    def of(cls, spark: SparkSession, source: str, target: str | None = None) -> Registry:
+        """The registry that jobs read: the source's ``model_versions``, or the target's once it has one."""
+        if target is not None and Table(spark, f"{target}.model_versions").exists():
+            return cls.in_workspace(Workspace.open(spark, target), source)
         return cls(source_table(spark, source, "model_versions"))
 
     @classmethod
-    def in_workspace(cls, workspace: Workspace, source: str | None = None) -> Registry:
-        """The workspace's own registry, which starts as a copy of the source's, or empty."""
-        return cls(workspace.carry_over("model_versions", REGISTRY_SCHEMA, source))
+    def in_workspace(
+        cls, workspace: Workspace, source: str | None = None, name: str = "model_versions", schema: str = REGISTRY_SCHEMA
+    ) -> Registry:
+        """The workspace's own registry, with every version that the source has gained by now.
+
+        A version whose number the workspace has meanwhile given to another gets the next free one.
+        """
+        key = ["model_name", "model_path"]
+        return cls(workspace.carry_over(name, schema, key, source, "model_versions", _with_free_numbers))
 
     def versions(self, name: str) -> DataFrame:
         return self.table.read().where(F.col("model_name") == name)

@@ -7,12 +7,14 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from scoreflow.models.signature import WINE_SIGNATURE, Signature
 from scoreflow.models.trees import MODEL_SCHEMA, BoostedTrees
+from scoreflow.operators.runs import with_results
 from scoreflow.session import local_frame
+from scoreflow.sources import files
 from scoreflow.sources.tables import SchemaMismatch
 from scoreflow.workspace import Workspace
 
@@ -63,6 +65,19 @@ class Tracker:
         ids = [run.run_id for run in runs]
         return self.workspace.table("experiment_runs").read().where(F.col("run_id").isin(ids))
 
+    def best_saved_run(self) -> Row | None:
+        """The ``run_id`` and ``test_auc`` of the experiment's best run that has its model here.
+
+        The highest test AUC wins, then the later start; runs without one come last.
+        """
+        table = self.workspace.table("experiment_runs")
+        if not table.exists():
+            return None
+        runs = with_results(table.read().where(F.col("experiment_id") == self.experiment_id))
+        ranked = runs.orderBy(F.desc_nulls_last("test_auc"), F.desc("start_time"), "run_id")
+        in_turn = ranked.select("run_id", "test_auc").toLocalIterator()
+        return next((run for run in in_turn if files.exists(table.spark, self._model_folder(run.run_id))), None)
+
     def _model_folder(self, run_id: str) -> str:
         return f"{self.workspace.folder}/{MODEL_PATH % run_id}"
 

@@ -27,7 +27,7 @@ def append_scored_batch(
     On first use that table is created from the source's ``scored_wines``. Samples that aren't
     complete go to its quarantine. Returns the table afterwards.
     """
-    model = Registry.of(spark, source).latest(model_name).model
+    model = Registry.of(spark, source, target).latest(model_name).model
     output = Workspace.open(spark, target).table("scored_output")
     if not output.exists():
         output.create(read_table(spark, source, "scored_wines").select("batch_id", *FEATURES, VERDICT))
@@ -45,9 +45,10 @@ def backfill_topic_probabilities(
 ) -> DataFrame:
     """Score the whole retained topic into ``topic_probabilities``, partitioned by UTC day.
 
-    A rerun replaces the days that it covers, there and in the quarantine, and keeps older ones.
+    A rerun replaces every day on which the topic has a record, there and in the quarantine, even
+    by no rows. Other days stay.
     """
-    model = Registry.of(spark, source).latest(model_name).model
+    model = Registry.of(spark, source, target).latest(model_name).model
     table = Workspace.open(spark, target).table("topic_probabilities")
     event_date = utc_day("record_ts").alias("event_date")
     checked = with_predictions(check_events(source_topic(spark, source).read()), model)
@@ -60,8 +61,10 @@ def backfill_topic_probabilities(
             "1 - probability AS probability_other",
             "prediction",
         )
-        table.replace_partitions(scored, "event_date")
-        table.quarantine.replace_partitions(rejected(records).select("*", event_date), "event_date")
+        set_aside = rejected(records).select("*", event_date)
+        days = [day for (day,) in scored.select("event_date").union(set_aside.select("event_date")).distinct().collect()]
+        table.replace_partitions(scored, "event_date", days)
+        table.quarantine.replace_partitions(set_aside, "event_date", days)
     return table.read().select(scored.columns)
 
 
@@ -97,7 +100,7 @@ def rescore_history(
     spark: SparkSession, source: str, target: str | None = None, model_name: str = MODEL_NAME
 ) -> DataFrame:
     """Score ``scored_wines`` again with the latest model into ``rescored_wines``, marking changes."""
-    model = Registry.of(spark, source).latest(model_name).model
+    model = Registry.of(spark, source, target).latest(model_name).model
     history = read_table(spark, source, "scored_wines").withColumnRenamed(VERDICT, "old_prediction")
     table = Workspace.open(spark, target).table("rescored_wines")
     table.replace(

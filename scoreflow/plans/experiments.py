@@ -70,12 +70,14 @@ def tuning_gain_per_experiment(spark: SparkSession, source: str) -> DataFrame:
 def merge_metric_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert each metric's newest report into the target's ``experiment_runs``.
 
-    That table starts from the source's runs. Reports for unknown runs go to
+    That table first gets the source's runs that it lacks. Reports for unknown runs go to
     ``metric_log_quarantine``. Returns every run's metrics, each with its ``outcome``.
     """
     workspace = Workspace.open(spark, target)
     table = workspace.table("experiment_runs")
-    runs = table.read() if table.exists() else read_table(spark, source, "experiment_runs")
+    runs = read_table(spark, source, "experiment_runs")
+    if table.exists():
+        runs = table.read().unionByName(runs.join(table.read(), "run_id", "left_anti"), allowMissingColumns=True)
     log = read_table(spark, source, "metric_log")
     workspace.table("metric_log").quarantine.replace(without_match(log, runs, "run_id"))
     merged = durable(merge_reports(runs, log))

@@ -37,7 +37,7 @@ def score_topic_to_table(
     max_records: int | None = None,
 ) -> DataFrame:
     """The main job: score the topic's events with the latest model into ``scored_events``."""
-    scorer = model_scorer(Registry.of(spark, source).latest(model_name))
+    scorer = model_scorer(Registry.of(spark, source, target).latest(model_name))
     workspace, topic = Workspace.open(spark, target), topic or source_topic(spark, source)
     return score_into(workspace, "scored_events", topic, scorer, max_records=max_records).read()
 
@@ -56,7 +56,7 @@ def score_with_served_model(
     """
     workspace, topic = Workspace.open(spark, target), topic or source_topic(spark, source)
     endpoints = Endpoints.in_workspace(workspace, source)
-    served = endpoints.served(endpoint, Registry.in_workspace(workspace, source))
+    served = endpoints.served(endpoint, Registry.of(spark, source, target))
     scorer = model_scorer(served, carry=(), explain=True)
     return score_into(workspace, "served_predictions", topic, scorer).read().drop("batch_id")
 
@@ -71,18 +71,13 @@ def score_backlog_in_bounded_batches(
     """Drain the retained topic into ``scored_backlog``, at most ``max_records`` per micro-batch.
 
     By default a batch takes a quarter of the backlog, or less if that is too much for the cluster.
-    A file stream can't take part of a file, so the first run restores the records, in offset order,
-    to a topic of small files. A Kafka topic needs no such step: give ``max_records`` to
-    :func:`score_topic_to_table`.
+    Each batch reads its own ranges of offsets, so the topic is neither sorted nor copied.
     """
-    scorer = model_scorer(Registry.of(spark, source).latest(model_name), carry=())
-    workspace = Workspace.open(spark, target)
-    records, backlog = source_topic(spark, source).scan(), workspace.topic("backlog")
+    scorer = model_scorer(Registry.of(spark, source, target).latest(model_name), carry=())
+    workspace, topic = Workspace.open(spark, target), source_topic(spark, source)
     if max_records is None:
-        max_records = batch_limit(spark, at_most=records.count() / _BACKLOG_BATCHES)
-    if backlog.publication_count() == 0:
-        backlog.restore(records, max_records)
-    return score_into(workspace, "scored_backlog", backlog, scorer, max_records=max_records).read()
+        max_records = batch_limit(spark, at_most=topic.scan().count() / _BACKLOG_BATCHES)
+    return score_into(workspace, "scored_backlog", topic, scorer, max_records=max_records).read()
 
 
 def stream_score_through_requests(
@@ -98,7 +93,7 @@ def stream_score_through_requests(
     ``responder`` turns a request's text into the response's, on the executors. By default the
     latest wine model answers.
     """
-    responder = responder or model_responder(Registry.of(spark, source).latest(MODEL_NAME).model)
+    responder = responder or model_responder(Registry.of(spark, source, target).latest(MODEL_NAME).model)
     workspace, topic = Workspace.open(spark, target), topic or source_topic(spark, source)
     scorer = request_scorer(responder, max_rows)
     return score_into(workspace, "requested_predictions", topic, scorer).read().drop("batch_id")
@@ -137,7 +132,7 @@ def stream_drop_redeliveries(
     model_name: str = MODEL_NAME,
 ) -> DataFrame:
     """Score each event into ``distinct_events`` once, however often and late it is delivered."""
-    latest = Registry.of(spark, source).latest(model_name)
+    latest = Registry.of(spark, source, target).latest(model_name)
     scorer = model_scorer(latest, carry=("record_key", "record_value"))
     workspace, topic = Workspace.open(spark, target), topic or source_topic(spark, source)
     table = score_into(workspace, "distinct_events", topic, scorer, drop_redeliveries=True)

@@ -42,7 +42,7 @@ def stream_latest_prediction_per_key(
     A record without a value deletes its key. A record that arrives after a newer one neither
     replaces that nor revives a deleted key.
     """
-    model = Registry.of(spark, source).latest(model_name).model
+    model = Registry.of(spark, source, target).latest(model_name).model
     workspace, topic = Workspace.open(spark, target), topic or source_topic(spark, source)
     keyed = topic.read_stream(max_records).where("record_key IS NOT NULL")
     changes = with_predictions(check_events(keyed).where("valid OR record_value IS NULL"), model)
@@ -69,7 +69,7 @@ def stream_hourly_predictions(
 
     There is no watermark: a late record counts in its own hour, and the state is one row per hour.
     """
-    model = Registry.of(spark, source).latest(model_name).model
+    model = Registry.of(spark, source, target).latest(model_name).model
     workspace, topic = Workspace.open(spark, target), topic or source_topic(spark, source)
     hours = (
         with_predictions(check_events(topic.read_stream(max_records)), model)
@@ -136,10 +136,10 @@ def stream_best_run(
         with cached(run_changes(batch)) as changes:
             values.upsert(changes, batch_id)
             touched = changes.select("experiment_id").distinct()
-            leaders = _leaders(values.table.read()).join(touched, "experiment_id", "left_semi")
-            return best.upsert(leaders, batch_id)
+            return best.upsert(_leaders(values.rows_of(touched)), batch_id)
 
-    drain_in_batches(reports, write_batch, f"upsert into {best.table.name}", checkpoint)
+    with cached(runs):
+        drain_in_batches(reports, write_batch, f"upsert into {best.table.name}", checkpoint)
     return best.table.read()
 
 

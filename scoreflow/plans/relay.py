@@ -74,7 +74,7 @@ def relay_predictions(
     workspace = Workspace.open(spark, target)
     events = topic or source_topic(spark, source)
     relay = Relay(workspace, events, prediction_topic or workspace.topic(_TABLE))
-    relay.score(Registry.of(spark, source).latest(model_name), max_records)
+    relay.score(Registry.of(spark, source, target).latest(model_name), max_records)
     relay.publish()
     return relay.published()
 

@@ -77,7 +77,7 @@ def score_table_through_requests(
     ``responder`` turns a request's text into the response's, on the executors; by default the latest
     wine model answers. Samples that aren't complete are not sent, but go to the quarantine.
     """
-    responder = responder or model_responder(Registry.of(spark, source).latest(MODEL_NAME).model)
+    responder = responder or model_responder(Registry.of(spark, source, target).latest(MODEL_NAME).model)
     samples = read_table(spark, source, "inference_samples")
     complete = complete_samples(samples).select("sample_id", "features")
     answers = score_by_requests(complete, responder, ["sample_id"], max_rows)

@@ -52,17 +52,6 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(_visible_entries(spark, folder))
 
 
-def date_in_name_order(spark: SparkSession, folder: str) -> None:
-    """Give a folder's files rising modification times, the order in which a stream takes them."""
-    store, location = _locate(spark, folder)
-    first = store.getFileStatus(location).getModificationTime()
-    paths = sorted((entry.getPath() for entry in _visible_entries(spark, folder)), key=str)
-    for place, file in enumerate(paths):
-        store.setTimes(file, first + place, -1)
-        if store.getFileStatus(file).getModificationTime() != first + place:
-            raise OSError(f"the store of {folder} doesn't keep modification times")
-
-
 def add_folder_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
     """Make ``folder`` appear whole, filled by ``write``; return false if it was there already.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -147,8 +147,9 @@ class Table:
             require_same_columns(self.read().schema, rows.schema, self.name)
         rows.write.saveAsTable(self.name, "parquet", "append")
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> None:
-        """Replace the partitions of ``column`` that ``rows`` cover, and keep all others."""
+    def replace_partitions(self, rows: DataFrame, column: str, covered: Collection = ()) -> None:
+        """Replace the partitions of ``column`` that ``rows`` have or that are ``covered``; keep the others."""
+        values = rows.select(column).distinct()
         # Rebalancing merges small partitions into few files and splits a heavy one over tasks.
         rows = rows.hint("rebalance", column)
         if not self.exists():
@@ -159,6 +160,12 @@ class Table:
         self.require_partitioned_by(column)
         with session_setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             rows.select(schema.names).write.insertInto(self.name, overwrite=True)
+        for value in set(covered) - {value for (value,) in values.collect()}:
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.name} PARTITION ({column} = {{value}}) FROM {{none}} SELECT *",
+                value=None if value is None else str(value),
+                none=rows.select(schema.names).drop(column).limit(0),
+            )
 
     def require_partitioned_by(self, column: str) -> None:
         columns = self.spark.catalog.listColumns(self.name)

@@ -136,7 +136,7 @@ class KafkaTopic:
         return messages.writeStream.format(_KAFKA_FORMAT).options(**self.writer_options())
 
 
-class _StoredTopic(ABC):
+class StoredTopic(ABC):
     """Reading of a topic whose records lie in files; a micro-batch takes whole files."""
 
     @abstractmethod
@@ -161,13 +161,13 @@ class _StoredTopic(ABC):
         if largest > max_records:
             raise ValueError(
                 f"a file of {largest} records exceeds the batch limit of {max_records};"
-                " FolderTopic.restore cuts a topic into smaller files"
+                " a stream that keeps state, or that began without a limit, takes whole files"
             )
         return max_records // largest
 
 
 @dataclass(frozen=True)
-class RetainedTopic(_StoredTopic):
+class RetainedTopic(StoredTopic):
     """A read-only topic whose records are kept as a table."""
 
     table: ReadableTable
@@ -180,7 +180,7 @@ class RetainedTopic(_StoredTopic):
 
 
 @dataclass(frozen=True)
-class FolderTopic(_StoredTopic):
+class FolderTopic(StoredTopic):
     """A topic in a shared folder, for sites without a broker; one job writes to it at a time.
 
     Each publication is a subfolder that appears whole and only once, so a replayed micro-batch
@@ -231,23 +231,9 @@ class FolderTopic(_StoredTopic):
         )
         files.add_folder_once(self.spark, f"{self.path}/{publication}", records.write.parquet)
 
-    def restore(self, records: DataFrame, max_records: int | None = None) -> None:
-        """Add retained records with their own partitions, offsets and times.
-
-        With ``max_records`` they are filed in offset order, in files so small that a micro-batch
-        of that many records still gives every core one.
-        """
-        records = records.select(*RECORD_COLUMNS)
-
-        def write_in_order(folder: str) -> None:
-            per_core = max_records // self.spark.sparkContext.defaultParallelism
-            order = ("record_offset", "partition_no")
-            writer = records.repartitionByRange(*order).sortWithinPartitions(*order).write
-            writer.option("maxRecordsPerFile", min(max(per_core, 1), _TASK_RECORDS))
-            writer.parquet(folder)
-            files.date_in_name_order(self.spark, folder)
-
-        write = records.write.parquet if max_records is None else write_in_order
+    def restore(self, records: DataFrame) -> None:
+        """Add retained records with their own partitions, offsets and times."""
+        write = records.select(*RECORD_COLUMNS).write.parquet
         files.add_folder_once(self.spark, f"{self.path}/{uuid.uuid4().hex}", write)
 
 

@@ -100,3 +100,7 @@ class BatchTable:
         )
         spark.sql(f"ALTER TABLE {self.table.name} ADD IF NOT EXISTS PARTITION (batch_id = {batch_id})")
         return written
+
+    def drop(self, batch_id: int) -> None:
+        """Take back a micro-batch that the caller has appended and superseded since."""
+        self.table.spark.sql(f"ALTER TABLE {self.table.name} DROP PARTITION (batch_id = {batch_id})")

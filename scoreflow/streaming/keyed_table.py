@@ -11,15 +11,17 @@ from pyspark.sql.types import StructType
 from scoreflow.sources.tables import Table
 from scoreflow.streaming.batches import BatchTable
 
-BATCHES_PER_SNAPSHOT = 16
+_FIRST_BATCH = "first_batch_id"
 
 
 class KeyedTable:
     """Upserts into Parquet without rewriting the whole table for every micro-batch.
 
     Each batch appends its changes to the table ``<name>_changes``, and ``<name>`` is a view of the
-    newest change per key. Every ``batches_per_snapshot``-th batch writes all keys instead, so the
-    view never reads further back. Earlier partitions are not needed any more.
+    newest change per key. Once the changes are as many as the rows of the last snapshot, the next
+    batch writes all keys instead, and the view starts from there. So the view reads about twice its
+    keys at most, and all that is ever written is a few times the changes. A snapshot drops the
+    partitions that the same run wrote before it; those of earlier runs stay, unread.
 
     The newest change has the highest ``version`` columns, then the highest batch. If it meets the
     SQL condition ``deleted``, the key is hidden but remembered, so that no older change revives it.
@@ -33,28 +35,48 @@ class KeyedTable:
         key: str,
         version: Sequence[str] = (),
         deleted: str = "false",
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
     ) -> None:
         self.table = table
         self._changes = BatchTable.open(table.sibling("changes"), schema, checkpoint)
         self._key, self._version, self._deleted = key, version, deleted
         self._values = [name for name in schema.names if name != key]
-        self._batches_per_snapshot = batches_per_snapshot
-        if not table.exists():
+        self._own_batches: list[int] = []
+        if table.exists():
+            properties = dict(table.spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect())
+            self._first_batch = int(properties.get(_FIRST_BATCH, 0))
+        else:
             self._show_from(0)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> bool:
         """Apply a micro-batch, in which keys may repeat; return false if it was applied before."""
         spark = changes.sparkSession
         changes = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        is_snapshot = batch_id > 0 and batch_id % self._batches_per_snapshot == 0
+        earlier = spark.table(self._changes.table.name).where(F.col("batch_id").between(self._first_batch, batch_id - 1))
+        is_snapshot = batch_id > self._first_batch + 1 and self._has_doubled(earlier)
         if is_snapshot:
-            since_last = F.col("batch_id").between(batch_id - self._batches_per_snapshot, batch_id - 1)
-            changes = changes.unionByName(spark.table(self._changes.table.name).where(since_last))
-        written = self._changes.append(spark.sql(self._newest("{changes}"), changes=changes), batch_id)
+            changes = changes.unionByName(earlier)
+        if not self._changes.append(spark.sql(self._newest("{changes}"), changes=changes), batch_id):
+            return False
         if is_snapshot:
             self._show_from(batch_id)
-        return written
+            while self._own_batches:
+                self._changes.drop(self._own_batches.pop())
+        self._own_batches.append(batch_id)
+        return True
+
+    def rows_of(self, groups: DataFrame) -> DataFrame:
+        """The current rows that match ``groups`` on its columns, in which no key ever changes.
+
+        Unlike a join with the view, this aggregates the changes of those groups alone.
+        """
+        spark = groups.sparkSession
+        changes = spark.table(self._changes.table.name).where(F.col("batch_id") >= self._first_batch)
+        changes = changes.join(groups, groups.columns, "left_semi")
+        return spark.sql(self._newest("{changes}"), changes=changes).where(f"NOT ({self._deleted})")
+
+    def _has_doubled(self, earlier: DataFrame) -> bool:
+        total, in_snapshot = earlier.agg(F.count("*"), F.count_if(F.col("batch_id") == self._first_batch)).first()
+        return total >= 2 * in_snapshot
 
     def _newest(self, changes: str) -> str:
         """SQL for the newest change per key; an aggregate, so a hot key shrinks before the shuffle."""
@@ -68,6 +90,7 @@ class KeyedTable:
     def _show_from(self, batch_id: int) -> None:
         newest = self._newest(f"{self._changes.table.name} WHERE batch_id >= {batch_id}")
         self.table.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.table.name}"
+            f"CREATE OR REPLACE VIEW {self.table.name} TBLPROPERTIES ({_FIRST_BATCH} = {batch_id})"
             f" AS SELECT * FROM ({newest}) WHERE NOT ({self._deleted})"
         )
+        self._first_batch = batch_id

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 
 import numpy as np
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from scoreflow.operators.events import accepted, check_events, event_or_rejection, rejected, sort_out
 from scoreflow.session import cached, session_setting
+from scoreflow.sources import files
 from scoreflow.sources.tables import Table
-from scoreflow.sources.topics import ReadableTopic
+from scoreflow.sources.topics import ReadableTopic, StoredTopic, batch_limit
 from scoreflow.streaming.batches import BatchTable, drain_in_batches
+from scoreflow.streaming.offset_ranges import OffsetRanges
 from scoreflow.streaming.scorers import Scorer
 from scoreflow.workspace import Workspace
 
@@ -39,13 +41,23 @@ def score_topic(
     goes unchanged to ``<table>_quarantine``. Both hold each record once, wherever the job fails or
     is stopped; if scoring fails, nothing of that batch is written.
 
-    ``max_records`` bounds a micro-batch. With ``drop_redeliveries``, valid events with the same
-    non-null key and the same value are scored once. ``after_batch`` is called with the id of each
-    written batch before its progress is recorded, so at least once.
+    ``max_records`` bounds a micro-batch; a new stream on a stored topic then goes by ranges of
+    offsets instead of by files. With ``drop_redeliveries``, valid events with the same non-null key
+    and the same value are scored once. ``after_batch`` is called with the id of each written batch
+    before its progress is recorded, so at least once.
     """
-    checked = check_events(topic.read_stream(max_records))
-    keep = ["features", *scorer.needs]
-    records = _first_deliveries(checked, keep) if drop_redeliveries else sort_out(checked, keep)
+    spark, name, keep = table.spark, f"score into {table.name}", ["features", *scorer.needs]
+    ranges = OffsetRanges(spark, checkpoint)
+    may_use_ranges = isinstance(topic, StoredTopic) and not drop_redeliveries
+    if ranges.in_use() and not may_use_ranges:
+        raise ValueError(f"{checkpoint} belongs to a stream without state on a stored topic")
+    is_new = not files.count_entries(spark, checkpoint)
+    by_ranges = ranges.in_use() or (may_use_ranges and is_new and max_records is not None)
+
+    def sorted_out(records: DataFrame) -> DataFrame:
+        return (_first_deliveries if drop_redeliveries else sort_out)(check_events(records, scorer.schema), keep)
+
+    records = sorted_out(topic.scan() if by_ranges else topic.read_stream(max_records))
     scored = BatchTable.open(table, scorer.score(accepted(records)).schema, checkpoint)
     quarantine = BatchTable.open(table.quarantine, rejected(records).schema, checkpoint)
 
@@ -57,8 +69,12 @@ def score_topic(
             after_batch(batch_id)
         return written
 
-    with session_setting(table.spark, *_STATE_ON_DISK) if drop_redeliveries else nullcontext():
-        drain_in_batches(records, write_batch, f"score into {table.name}", checkpoint)
+    if by_ranges:
+        limit = max_records or batch_limit(spark)
+        ranges.drain(topic.scan(), limit, lambda batch, batch_id: write_batch(sorted_out(batch), batch_id), name)
+        return
+    with session_setting(spark, *_STATE_ON_DISK) if drop_redeliveries else nullcontext():
+        drain_in_batches(records, write_batch, name, checkpoint)
 
 
 def score_into(workspace: Workspace, name: str, topic: ReadableTopic, scorer: Scorer, **options) -> Table:
@@ -72,21 +88,19 @@ def _first_deliveries(checked: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Sort records out, passing each keyed, valid event only the first time that it is seen.
 
     A redelivery may come any time later, so there is no watermark. The state holds one SHA-256
-    digest per record, on the executors' disks.
+    digest per such event, on the executors' disks. Invalid and keyless records go around it.
     """
-    identity = F.expr(
-        """CASE WHEN valid AND record_key IS NOT NULL
-            THEN unhex(sha2(concat(unhex(sha2(record_key, 256)), record_value), 256))
-            ELSE binary(concat(partition_no, ':', record_offset)) END"""
-    )
-    records = checked.select(*event_or_rejection(keep), identity.alias("identity"))
-    # A stream's dropDuplicates has no step before its shuffle. Without this one, all copies of a
-    # much-repeated event would meet in one task.
-    thinned = records.mapInArrow(_drop_nearby_copies, records.schema.toNullable())
-    return thinned.dropDuplicates(["identity"]).drop("identity")
-
-
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        numbers = batch["identity"].dictionary_encode().indices.to_numpy()
-        yield batch.take(np.unique(numbers, return_index=True)[1])
+    has_identity = F.expr("valid AND record_key IS NOT NULL")
+    identity = F.expr("unhex(sha2(concat(unhex(sha2(record_key, 256)), record_value), 256)) AS identity")
+    events = checked.where(has_identity).select(*event_or_rejection(keep), identity)
+    # A stream's dropDuplicates has no step before its shuffle. Without this one, which sees only the
+    # digests, all copies of a much-repeated event would meet in one task.
+    is_first = F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()
+    first = events.where(is_first("identity")).dropDuplicates(["identity"]).drop("identity")
+    return first.unionByName(sort_out(checked.where(~has_identity), keep))
+
+
+def _is_first_in_batch(values: pa.Array) -> pa.Array:
+    is_first = np.zeros(len(values), bool)
+    is_first[np.unique(values.dictionary_encode().indices.to_numpy(), return_index=True)[1]] = True
+    return pa.array(is_first)

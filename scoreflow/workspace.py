@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from scoreflow.session import local_frame, shared_folder
+from scoreflow.session import durable, local_frame, shared_folder
 from scoreflow.sources.tables import Table, ensure_namespace, namespace_location, source_table
 from scoreflow.sources.topics import FolderTopic
 
@@ -39,17 +40,29 @@ class Workspace:
         """The namespace's table ``name``, which need not exist yet."""
         return Table(self.spark, f"{self.namespace}.{name}")
 
-    def carry_over(self, name: str, schema: str, source: str | None) -> Table:
+    def carry_over(
+        self,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        source: str | None,
+        original_name: str | None = None,
+        fit_in: Callable[[DataFrame, DataFrame], DataFrame] = lambda new, known: new,
+    ) -> Table:
         """Return the table ``name``, for a job that changes it but must leave its source alone.
 
-        On first use it gets the columns ``schema`` of the source's table of that name, and starts
-        empty if there is none. Later runs go on from what earlier ones left.
+        Every call adds the rows of the source's table whose ``key`` it lacks, with the columns
+        ``schema``; rows that it has stay as earlier jobs left them. ``fit_in`` may adapt such new
+        rows to the known ones.
         """
-        table = self.table(name)
+        table, rows = self.table(name), local_frame(self.spark, [], schema)
+        original = source and source_table(self.spark, source, original_name or name)
+        if original and original.exists():
+            rows = original.read().to(rows.schema)
         if not table.exists():
-            rows = local_frame(self.spark, [], schema)
-            original = source and source_table(self.spark, source, name)
-            table.create(original.read().to(rows.schema) if original and original.exists() else rows)
+            table.create(rows)
+        elif not (new := rows.join(table.read(), list(key), "left_anti")).isEmpty():
+            table.append(durable(fit_in(new, table.read())))
         return table
 
     def topic(self, name: str) -> FolderTopic:

@@ -38,9 +38,7 @@ def test_the_table_is_right_after_every_arrival(spark, workspace, tmp_path, job,
 def test_upserts_and_deletes_hold_across_snapshots_and_replays(spark, workspace):
     schema = StructType.fromDDL("name string, version int, value int")
     table, checkpoint = workspace.table("current"), workspace.checkpoint("current")
-    keyed = KeyedTable(
-        table, schema, checkpoint, "name", ["version"], "value IS NULL", batches_per_snapshot=2
-    )
+    keyed = KeyedTable(table, schema, checkpoint, "name", ["version"], "value IS NULL")
     draw, newest = random.Random(0), {}
     versions = draw.sample(range(100), 30)
     for batch_id in range(6):
@@ -54,3 +52,15 @@ def test_upserts_and_deletes_hold_across_snapshots_and_replays(spark, workspace)
         assert keyed.upsert(local_frame(spark, changes, schema), batch_id)
         assert not keyed.upsert(local_frame(spark, changes, schema), batch_id)
         assert_same_rows(table.read(), [row for row in newest.values() if row["value"] is not None])
+
+
+def test_a_keyed_table_stores_a_small_multiple_of_its_keys_after_many_batches(spark, workspace):
+    def changes(batch_id: int):
+        return spark.range(5 * batch_id, 5 * batch_id + 40, 1, 1).selectExpr("id", f"{batch_id} AS value")
+
+    keyed = KeyedTable(workspace.table("current"), changes(0).schema, workspace.checkpoint("current"), "id")
+    for batch_id in range(50):
+        keyed.upsert(changes(batch_id), batch_id)
+    assert not keyed.upsert(changes(49), 49)
+    assert dict(keyed.table.read().collect()) == {key: min(key // 5, 49) for key in range(285)}
+    assert spark.read.parquet(workspace.table("current_changes").location()).count() <= 2 * 285 + 40

@@ -1,14 +1,19 @@
 """What the batch jobs leave in their target, and what a second run does to it."""
 
+from datetime import timedelta
+
 import pytest
 
 from scoreflow.models.registry import Registry, UnknownModel, evaluate_each
 from scoreflow.models.signature import WINE_SIGNATURE
-from scoreflow.plans import batch_scoring, experiments, preparation, serving
+from scoreflow.models.tracking import Run, Tracker
+from scoreflow.plans import batch_scoring, experiments, live_scoring, preparation, serving
 from scoreflow.session import local_frame
 from scoreflow.sources.tables import SchemaMismatch, read_table
 from scoreflow.wine import FEATURES
+from tests import made_up
 from tests.compare import assert_same_rows, rows_of
+from tests.made_up import GOOD, START, record
 
 
 def snapshot(table) -> list[dict]:
@@ -57,6 +62,56 @@ def test_merging_metrics_keeps_other_columns_and_sets_unknown_runs_aside(spark,
     assert_same_rows(workspace.table("metric_log_quarantine").read(), log.where("run_id = 'unknown'"))
 
 
+def test_merging_metrics_adds_the_runs_that_the_target_lacks(spark, workspace, tmp_path):
+    tables = made_up.odd_tables()
+    runs, log = tables["experiment_runs"], tables["metric_log"]
+    source = made_up.write_source(tmp_path, metric_log=log)
+    Tracker(workspace).record(Run(run_id="trained here"))
+    for arrivals in (runs[::2], runs[1::2]):
+        made_up.add_file(tmp_path, "experiment_runs", arrivals)
+        experiments.merge_metric_log(spark, source, workspace.namespace)
+    stored = [run.run_id for run in workspace.table("experiment_runs").read().collect()]
+    assert sorted(stored) == sorted(["trained here", *(run["run_id"] for run in runs)])
+    assert {row.run_id for row in workspace.table("metric_log_quarantine").read().collect()} == {"unknown"}
+
+
+def _add_version(folder, number: str) -> None:
+    version = {**made_up.versions()[0], "model_path": f"models/new{number}", "model_version": number}
+    made_up.add_file(folder, "model_versions", [version])
+
+
+def test_a_version_that_the_source_gains_is_deployed_and_scores(spark, workspace, tmp_path):
+    source = made_up.write_source(tmp_path)
+    Registry.in_workspace(workspace, source)
+    for offset, number in enumerate(["50", "99"]):
+        _add_version(tmp_path, number)
+        made_up.add_file(tmp_path, "source_topic", [record(offset, GOOD)])
+        serving.deploy_latest_versions(spark, source, workspace.namespace)
+        table = live_scoring.score_with_served_model(spark, source, workspace.namespace)
+    assert sorted((row.record_offset, row.model_version) for row in table.collect()) == [(0, 50), (1, 99)]
+
+
+def test_a_source_version_whose_number_is_taken_gets_the_next_one_once(spark, workspace, tmp_path):
+    source = made_up.write_source(tmp_path)
+    assert Registry.in_workspace(workspace, source).register("wine_model", "own", made_up.alcohol_model(9)).number == 11
+    for number in ("11", "12"):
+        _add_version(tmp_path, number)
+    for _ in range(2):
+        versions = Registry.of(spark, source, workspace.namespace).versions("wine_model")
+    assert sorted((row.model_version, row.model_path) for row in versions.where("int(model_version) > 10").collect()) == [
+        ("11", "runs/own/model"), ("12", "models/new12"), ("13", "models/new11"),
+    ]
+
+
+def test_a_backfill_empties_a_covered_day_and_keeps_the_others(spark, workspace, tmp_path):
+    for name, values in {"before": [GOOD, b"{", GOOD], "after": [b"{", GOOD]}.items():
+        records = [record(day, value, record_ts=START + timedelta(days=day)) for day, value in enumerate(values)]
+        source = made_up.write_source(tmp_path / name, source_topic=records)
+        table = batch_scoring.backfill_topic_probabilities(spark, source, workspace.namespace)
+    quarantine = workspace.table("topic_probabilities").quarantine.read()
+    assert [sorted(row.record_offset for row in rows.collect()) for rows in (table, quarantine)] == [[1, 2], [0]]
+
+
 def test_each_append_is_the_next_batch(spark, odd, workspace):
     for _ in range(2):
         table = batch_scoring.append_scored_batch(spark, odd, workspace.namespace)

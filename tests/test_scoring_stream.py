@@ -16,9 +16,11 @@ from scoreflow.plans import live_scoring
 from scoreflow.plans.relay import Relay
 from scoreflow.plans.sql import statement
 from scoreflow.plans.topic_events import publish_scored_table
+from scoreflow.session import session_setting
 from scoreflow.sources import tables
 from scoreflow.sources.tables import SchemaMismatch, read_table
 from scoreflow.sources.topics import RECORD_COLUMNS, RECORD_ID, source_topic
+from scoreflow.streaming import scoring
 from scoreflow.streaming.scorers import model_scorer
 from scoreflow.streaming.scoring import score_topic
 from scoreflow.wine import FEATURES, VERDICT
@@ -85,8 +87,7 @@ def test_a_stream_resumes_although_the_catalog_forgot_its_tables(spark, workspac
 
 @pytest.mark.parametrize("crash_at", ["batch_id=1", "quarantine/batch_id=1", "topics/predictions"])
 def test_nothing_is_lost_or_doubled_when_either_hop_crashes(spark, odd, workspace, crash_at):
-    records, events = source_topic(spark, odd).scan(), workspace.topic("events")
-    events.restore(records, max_records=80)
+    events = source_topic(spark, odd)
     relay, version = Relay(workspace, events, workspace.topic("predictions")), latest(spark, odd)
     with crash_after_writing(crash_at):
         relay.score(version, max_records=80)
@@ -95,7 +96,7 @@ def test_nothing_is_lost_or_doubled_when_either_hop_crashes(spark, odd, workspac
     relay.score(version, max_records=80)
     relay.publish()
     assert_same_rows(relay.published(), run_sql(statement("relay_predictions"), odd))
-    audit = live_scoring.reconcile(records, workspace.table("traced_predictions"))
+    audit = live_scoring.reconcile(events.scan(), workspace.table("traced_predictions"))
     assert {row.unaccounted for row in audit.collect()} == {0}
 
 
@@ -144,6 +145,26 @@ def test_a_backlog_is_drained_in_bounded_batches_in_offset_order(spark, request,
     assert taken == sorted(taken, key=lambda row: (row.partition_no, row.batch_id))
 
 
+def test_a_backlog_takes_in_new_records_on_every_run_and_refuses_overtaken_ones(spark, workspace, tmp_path):
+    source = made_up.write_source(tmp_path, source_topic=[record(offset, GOOD) for offset in (10, 12, 14)])
+    live_scoring.score_backlog_in_bounded_batches(spark, source, workspace.namespace, max_records=2)
+    made_up.add_file(tmp_path, "source_topic", [record(15, GOOD), record(3, GOOD, partition_no=1)])
+    table = live_scoring.score_backlog_in_bounded_batches(spark, source, workspace.namespace, max_records=2)
+    assert sorted((row.record_offset, row.batch_id) for row in table.collect()) == [
+        (3, 2), (10, 0), (12, 0), (14, 1), (15, 2),
+    ]
+    made_up.add_file(tmp_path, "source_topic", [record(11, GOOD)])
+    with pytest.raises(ValueError, match="must rise"):
+        live_scoring.score_backlog_in_bounded_batches(spark, source, workspace.namespace)
+
+
+def test_the_main_job_cuts_one_large_file_and_goes_on_without_the_limit(spark, small, workspace):
+    live_scoring.score_topic_to_table(spark, small, workspace.namespace, max_records=400)
+    table = live_scoring.score_topic_to_table(spark, small, workspace.namespace)
+    assert_same_rows(table.select(*RECORD_ID, VERDICT), verdicts(small))
+    assert {row.batch_id for row in table.collect()} == {0, 1, 2}
+
+
 @pytest.mark.parametrize(("source", "max_rows"), [("medium", 500), ("odd", 30), ("empty", 500)])
 def test_requests_are_bounded_and_answers_return_to_their_rows(spark, request, source, max_rows):
     folder = request.getfixturevalue(source)
@@ -231,6 +252,8 @@ def test_redeliveries_are_recognised_across_batches_crashes_and_restarts(spark,
     scored = Counter((row.event_key, row[VERDICT]) for row in table.collect())
     assert scored == {("a", "yes"): 1, ("a", "no"): 1, (None, "yes"): 2}
     assert workspace.table("distinct_events").quarantine.read().count() == 2
+    with session_setting(spark, *scoring._STATE_ON_DISK):
+        assert spark.read.format("statestore").load(workspace.checkpoint("distinct_events")).count() == 2
 
 
 def test_a_restart_publishes_only_the_rows_appended_since(spark, workspace, tmp_path):
