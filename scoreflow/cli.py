@@ -13,6 +13,7 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import SparkSession
 
 from scoreflow.models.boosting import Settings
+from scoreflow.models.endpoints import Workload
 from scoreflow.models.search import SearchSpace
 from scoreflow.models.stopping import EarlyStopping
 from scoreflow.plans import (
@@ -58,7 +59,7 @@ _MODULES = (
 JOBS: dict[str, Callable] = {job.__name__: job for module in _MODULES for job in module.JOBS}
 
 _TOPICS = (Topic, ReadableTopic)
-_OPTION_GROUPS = (Settings, SearchSpace, EarlyStopping)
+_OPTION_GROUPS = (Settings, SearchSpace, EarlyStopping, Workload)
 
 
 def _parameters(function: Callable) -> Iterator[tuple[str, type, object]]:
@@ -87,6 +88,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         elif get_origin(kind) in (Sequence, tuple):
             count = len(get_args(kind)) if get_origin(kind) is tuple else "*"
             parser.add_argument(flag, type=get_args(kind)[0], nargs=count, **option)
+        elif kind is bool:
+            parser.add_argument(flag, action=argparse.BooleanOptionalAction, **option)
         elif kind in (str, int, float):
             parser.add_argument(flag, type=kind, **option)
 

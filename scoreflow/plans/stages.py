@@ -10,6 +10,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from scoreflow.features import WINE_FEATURES, FeatureSchema
+from scoreflow.models.endpoints import Endpoints
 from scoreflow.models.registry import Registry
 from scoreflow.operators.requests import MAX_REQUEST_ROWS
 from scoreflow.sources.http import HttpResponder
@@ -18,7 +20,7 @@ from scoreflow.sources.topics import ReadableTopic, Topic
 from scoreflow.streaming.publishing import publish_appends, publish_table
 from scoreflow.streaming.scorers import model_scorer, request_scorer
 from scoreflow.streaming.scoring import score_topic
-from scoreflow.wine import FEATURES, MODEL_NAME
+from scoreflow.wine import FEATURES, MODEL_NAME, VERDICT
 
 
 def _output_table(spark: SparkSession, name: str) -> Table:
@@ -29,7 +31,8 @@ def _output_table(spark: SparkSession, name: str) -> Table:
 
 def publish_events(spark: SparkSession, table: str, topic: Topic, run_time: float | None = None) -> None:
     """Publish a table of samples to a topic as JSON events, stamped ``run_time`` (epoch seconds)."""
-    publish_table(open_table(spark, table), topic, run_time)
+    samples = open_table(spark, table)
+    publish_table(samples, topic, run_time, FeatureSchema.of(samples.read().schema).names)
 
 
 def score_events(
@@ -41,14 +44,26 @@ def score_events(
     model_name: str = MODEL_NAME,
     model_version: str | None = None,
     max_records: int | None = None,
+    endpoint: str | None = None,
+    endpoints: str | None = None,
+    features_of: str | None = None,
 ) -> None:
     """Score a topic's unread events into a table, with a version in the table ``registry``.
 
-    Without ``model_version``, the latest is used. Invalid records go to ``<table>_quarantine``.
+    That is the one which ``endpoint`` serves now by the table ``endpoints``, so that a deployment
+    or rollback reaches the next run; or else ``model_version``; or else the latest. Events are
+    decoded by the feature columns of the table ``features_of``, or as wines. Invalid records go to
+    ``<table>_quarantine``.
     """
+    if (endpoint is None) != (endpoints is None) or (endpoint is not None and model_version is not None):
+        raise ValueError("endpoint and endpoints go together, and not with model_version")
     models = Registry(open_table(spark, registry))
-    version = models.latest(model_name) if model_version is None else models.load(model_name, model_version)
-    score_topic(topic, model_scorer(version), _output_table(spark, table), checkpoint, max_records)
+    if endpoint is not None:
+        version = Endpoints(open_table(spark, endpoints)).served(endpoint, models)
+    else:
+        version = models.latest(model_name) if model_version is None else models.load(model_name, model_version)
+    schema = FeatureSchema.of(open_table(spark, features_of).read().schema) if features_of else WINE_FEATURES
+    score_topic(topic, model_scorer(version, schema=schema), _output_table(spark, table), checkpoint, max_records)
 
 
 def score_events_remotely(
@@ -80,7 +95,9 @@ def publish_predictions(
     max_files: int | None = None,
 ) -> None:
     """Publish the rows that were appended to a scored table since the last run, as JSON events."""
-    publish_appends(open_table(spark, table), topic, checkpoint, run_time, max_files=max_files)
+    scored = open_table(spark, table)
+    fields = (*FeatureSchema.of(scored.read().schema).names, VERDICT)
+    publish_appends(scored, topic, checkpoint, run_time, fields, max_files)
 
 
 JOBS = (publish_events, score_events, score_events_remotely, publish_predictions)

@@ -7,16 +7,18 @@ from statistics import mean
 import pytest
 
 from scoreflow import cli
+from scoreflow.models.boosting import Settings
 from scoreflow.models.endpoints import Endpoints
-from scoreflow.models.registry import Registry
+from scoreflow.models.registry import Registry, UnknownModel
 from scoreflow.models.search import SearchSpace
-from scoreflow.models.tracking import Tracker
-from scoreflow.plans import flows
+from scoreflow.models.tracking import Run, Tracker
+from scoreflow.models.trees import BoostedTrees, Node
+from scoreflow.plans import flows, stages
 from scoreflow.plans.sql import statement
-from scoreflow.sources.tables import read_table
-from scoreflow.sources.topics import FolderTopic
+from scoreflow.sources.tables import SchemaMismatch, read_table
+from scoreflow.sources.topics import FolderTopic, source_topic
 from scoreflow.wine import FEATURES, VERDICT
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.brute_force import graded_lines, lines_of
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.made_up import deliver
@@ -79,6 +81,60 @@ def test_the_best_run_is_registered_and_served(spark, medium, workspace):
     assert predictions.columns == [*FEATURES, "prediction"] and predictions.count() == len(held_out)
 
 
+def test_an_earlier_better_run_wins_and_is_registered_once(spark, small, workspace):
+    tracker, champion = Tracker(workspace, experiment_id=7), made_up.alcohol_model(11)
+    with pytest.raises(UnknownModel, match="no run"):
+        flows.promote_best_run(spark, workspace.namespace, experiment_id=7)
+    tracker.save_model("earlier", champion)
+    tracker.record(Run(run_id="earlier", metrics={"test_auc": 0.99}), Run(run_id="unsaved", metrics={"test_auc": 1.0}))
+    Tracker(workspace, 8).save_model("elsewhere", champion)
+    Tracker(workspace, 8).record(Run(run_id="elsewhere", metrics={"test_auc": 1.0}))
+
+    runs = flows.challenge_served_model(spark, small, workspace.namespace, Settings(3), experiment_id=7).collect()
+    number = Registry.of(spark, small).latest_number("wine_model") + 1
+    assert len(runs) == 3 and [(r.run_id, r.served_version) for r in runs if r.served_version] == [("earlier", number)]
+
+    options = f"--target {workspace.namespace} --experiment-id 7 --endpoint big --workload-size Large --no-scale-to-zero"
+    cli.main(["promote_best_run", *options.split()])
+    served = Endpoints.in_workspace(workspace).served("big", Registry.in_workspace(workspace))
+    row = workspace.table("serving_endpoints").read().where("endpoint_name = 'big'").first()
+    assert (served.number, served.model, row.workload_size, row.scale_to_zero) == (number, champion, "Large", False)
+
+
+@pytest.mark.parametrize(
+    "columns",
+    [
+        ["string(id) AS hops", "double(id - 2) AS age", "if(id = 0, 'n/a', '1') AS Malt"],
+        ["int(id) AS hops", "double(nullif(id, 0) - 2) AS age"],
+        ["if(id = 0, NULL, '1') AS hops", "string(id - 2) AS age"],
+    ],
+)
+def test_a_table_with_other_features_goes_through_the_topics(spark, workspace, columns):
+    samples = spark.range(6).selectExpr("id AS sample_id", *columns)
+    workspace.table("inference_samples").create(samples)
+    by_age = BoostedTrees(0.0, ((Node(1, 1.5, 1, 2), Node(leaf_value=-1), Node(leaf_value=1)),))
+    Registry.in_workspace(workspace).register("beer_model", "run", by_age)
+    published = flows.samples_to_prediction_topic(spark, workspace.namespace, model_name="beer_model")
+    assert published.columns[1:-2] == samples.columns[1:]
+    verdicts = sorted((float(row.age), row[VERDICT]) for row in published.collect())
+    assert verdicts == [(-1, "no"), (0, "no"), (1, "no"), (2, "yes"), (3, "yes")]
+
+
+def test_a_rollback_reaches_the_production_stream(spark, workspace, tmp_path):
+    source = made_up.write_source(tmp_path)
+    table, endpoints = workspace.table("scored"), Endpoints.in_workspace(workspace)
+    stream = source_topic(spark, source), f"{source}/model_versions.parquet", table.name, workspace.checkpoint("scored")
+    for offset, number in enumerate(["10", "9"]):
+        endpoints.deploy("live", Registry.of(spark, source).load("wine_model", number))
+        made_up.add_file(tmp_path, "source_topic", [made_up.record(offset, made_up.event(alcohol="10.5"))])
+        stages.score_events(spark, *stream, endpoint="live", endpoints=endpoints.table.name)
+    assert sorted((row.record_offset, row[VERDICT]) for row in table.read().collect()) == [(0, "no"), (1, "yes")]
+
+    workspace.table("narrow").create(spark.sql("SELECT '1' AS alcohol"))
+    with pytest.raises(SchemaMismatch, match="needs 11 features"):
+        stages.score_events(spark, *stream, features_of=workspace.table("narrow").name)
+
+
 def test_a_retrained_model_mostly_agrees_with_the_version_before(spark, medium):
     before = {
         (row["partition_no"], row["record_offset"]): row[VERDICT]
