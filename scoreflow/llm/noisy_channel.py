@@ -75,7 +75,11 @@ _MAY_REPEAT = byte_set((string.ascii_lowercase + "".join(_LEET)).encode())
 _SIGN, _SPACER, _OTHER = f"[{re.escape(''.join(_LEET))}]", f"[{re.escape(_SPACERS)}]", f"[^{re.escape(_SPACERS)}]"
 # Words without a match of this RE2 pattern have a lattice of one path, or no letter to restore.
 _MAY_BE_NOISY = "|".join(
-    [f"[a-z]{_SIGN}|{_SIGN}[a-z]", f"(?:^|{_SPACER}){_OTHER}{_SPACER}{_OTHER}", *(2 * c for c in string.ascii_lowercase)]
+    [
+        f"[a-z]{_SIGN}|{_SIGN}[a-z]",
+        f"(?:^|{_SPACER}){_OTHER}{_SPACER}{_OTHER}",
+        *(2 * letter for letter in string.ascii_lowercase),
+    ]
 )
 
 SEPARATES_WORDS = _CLASSES == 0

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from scoreflow.llm.noisy_channel import SEPARATES_WORDS, CharacterModel
 from scoreflow.llm.texts import SpanHasher, Words, chunk_slices, flat_bytes, owners, run_starts, run_sums
 from scoreflow.session import durable
 
-# A cue is a whole word or its first so many bytes, which lets a stem stand for its inflections.
+# A cue is a whole word or the first so many bytes of a longer one, so a stem covers its inflections.
 _STEM_BYTES = range(4, 9)
 _CUE_BITS = 44
 _FILTER_SIZE = 1 << 20
@@ -33,7 +33,7 @@ def _cues(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     text, starts, ends = owners(words.bounds), words.starts, words.ends
     yield text, (~hash_of(starts, ends) >> np.uint64(64 - _CUE_BITS)).view(np.int64)
     for length in _STEM_BYTES:
-        long_enough = np.flatnonzero(ends - starts >= length)
+        long_enough = np.flatnonzero(ends - starts > length)
         text, starts, ends = text[long_enough], starts[long_enough], ends[long_enough]
         yield text, (hash_of(starts, starts + length) >> np.uint64(64 - _CUE_BITS)).view(np.int64)
 
@@ -84,7 +84,7 @@ def _candidate_cues(sample: DataFrame, toxic_share: float, min_evidence: float,
     return np.sort(telling.orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()["cue"].to_numpy())
 
 
-def fit_noisy_or(rows: SparseRows, labels: np.ndarray, discount: float, steps: int = 300) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(rows: SparseRows, labels: np.ndarray, discount: float, steps: int = 100) -> tuple[np.ndarray, float]:
     """By EM, each cue's chance of making a text toxic, and the chance of a text without any.
 
     Every cue forfeits ``discount`` of the texts that it explains. Those that only accompany better
@@ -100,12 +100,21 @@ def fit_noisy_or(rows: SparseRows, labels: np.ndarray, discount: float, steps: i
     return chances, float(leak)
 
 
-def _without_twins(rows: SparseRows) -> SparseRows:
-    """Of cues that occur in exactly the same texts, such as a word and its stems, keep only the first."""
-    signatures = rows.transposed_times(np.random.default_rng(0).random(len(rows.lengths)))
-    is_first = np.zeros(rows.width, np.float32)
-    is_first[np.unique(signatures, return_index=True)[1]] = 1
-    return SparseRows(rows.lengths, rows.columns, is_first[rows.columns], rows.width)
+def _fit_bagged(rows: SparseRows, labels: np.ndarray, discount: float, bags: int = 8) -> tuple[np.ndarray, float]:
+    """Average each cue's chance over fits to random halves of the cues, and take the leak from all.
+
+    An insult that the sample only has beside others so keeps a chance of its own. Of cues that
+    occur in exactly the same texts, such as a word and its stems, just the first takes part.
+    """
+    generator = np.random.default_rng(0)
+    takes_part = np.zeros(rows.width, bool)
+    takes_part[np.unique(rows.transposed_times(generator.random(len(labels))), return_index=True)[1]] = True
+
+    def fit(cues: np.ndarray) -> tuple[np.ndarray, float]:
+        return _fit_noisy_or(replace(rows, values=(cues & takes_part)[rows.columns]), labels, discount)
+
+    halves = generator.random((bags, rows.width)) < 0.5
+    return sum(fit(half)[0] for half in [*halves, *~halves]) / bags, fit(takes_part)[1]
 
 
 @dataclass(frozen=True)
@@ -156,7 +165,7 @@ def fit_toxicity_model(
     listed = with_text_columns(sample, list_cues, "cues array<int>").drop("text").toArrow().sort_by("rank")
     places = pc.list_flatten(listed["cues"]).to_numpy()
     rows = SparseRows(pc.list_value_length(listed["cues"]).to_numpy(), places, np.ones(len(places)), len(lexicon))
-    chances, leak = fit_noisy_or(_without_twins(rows), listed["label"].to_numpy(), discount)
+    chances, leak = _fit_bagged(rows, listed["label"].to_numpy(), discount)
     return ToxicityModel(characters, lexicon[chances > 0], chances[chances > 0], leak)
 
 
