@@ -112,7 +112,7 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Count each document's words in 13-word passages of ``benchmark``, and digest the items hit."""
-    overlap = benchmark_overlap(_documents(spark, source), read_table(spark, source, "benchmark"))
+    overlap = benchmark_overlap(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
     items = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     return overlap.select(
         "doc_id",
