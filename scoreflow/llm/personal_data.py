@@ -16,6 +16,7 @@ from scoreflow.llm.transducers import DISGUISE_CUE, TRANSDUCERS, Rewriting
 KINDS = ("email", "ip", "card", "phone")
 
 _SCHEMA = "identifiers array<struct<kind string, start long, end long, value string, disguised boolean>>"
+_CHUNK_BYTES = 8 << 20
 
 # Possessive repeats and look-behinds keep the search linear on long runs of letters or digits.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -98,4 +99,25 @@ def with_identifiers(docs: DataFrame) -> DataFrame:
     equal lists, and a null or empty text an empty one. Time is linear in a text's length. An
     existing ``identifiers`` column is replaced, and an empty table stays empty.
     """
-    return with_text_columns(docs, _search, _SCHEMA, chunk_bytes=8 << 20)
+    return with_text_columns(docs, _search, _SCHEMA, _CHUNK_BYTES)
+
+
+def _masked(texts: pa.Array, mask: str) -> dict[str, list[str]]:
+    masked = texts.to_pylist()
+    for row, spans in enumerate(_search(texts)["identifiers"]):
+        if spans:
+            characters = list(masked[row])
+            for _, start, end, *_ in spans:
+                characters[start:end] = mask * (end - start)
+            masked[row] = "".join(characters)
+    return {"text": masked}
+
+
+def mask_identifiers(docs: DataFrame, mask: str = "*") -> DataFrame:
+    """Write ``mask`` over every character of ``text`` that :func:`with_identifiers` would report.
+
+    All offsets into the text stay valid. A null text becomes empty.
+    """
+    if len(mask) != 1:
+        raise ValueError("mask must be one character")
+    return with_text_columns(docs, lambda texts: _masked(texts, mask), "text string", _CHUNK_BYTES)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from scoreflow.llm.personal_data import KINDS, identifiers_in, with_identifiers
+from scoreflow.llm.personal_data import KINDS, identifiers_in, mask_identifiers, with_identifiers
 from scoreflow.llm.queries import personal_data
 from scoreflow.llm.transducers import DISGUISE_CUE
 from tests.compare import assert_same_rows
@@ -84,6 +84,12 @@ def test_operator_replaces_its_column_and_keeps_others(spark):
     assert [(row.source, len(row.identifiers)) for row in rows] == [("web", 1), ("web", 0)]
 
 
+def test_masking_keeps_every_other_character_in_its_place(spark):
+    docs = frame(spark, documents("é a [at] b.org, 192.0.2.1!", "nothing", None))
+    masked = [row.text for row in mask_identifiers(docs).orderBy("doc_id").collect()]
+    assert masked == ["é ************, *********!", "nothing", ""]
+
+
 def test_report_equals_the_patterns(spark, any_source):
     expected = []
     for doc in table_rows(any_source):
