@@ -163,3 +163,17 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """Say how many of each document's words a mix of 150% of the corpus takes."""
     docs = _documents(spark, source)
     return plan_mix(docs).with_counts(docs).select("doc_id", "size", "source_size", "target", "taken", "uses")
+
+
+REPORTS = (
+    personal_data,
+    quality_verdicts,
+    token_store_checksums,
+    toxicity_scores,
+    repeated_passages,
+    benchmark_contamination,
+    language_model_scores,
+    balanced_shards,
+    simhash_classes,
+    source_mix,
+)
