@@ -9,16 +9,18 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
+), numbered AS (
+    SELECT side, id, row_no, len(words) AS n_words, generate_subscripts(words, 1) AS first_word, unnest(words) AS word
+    FROM split
+), ahead AS MATERIALIZED (
+    SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY first_word ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING) AS run
+    FROM numbered
 ), windows AS (
-    SELECT id, least(len(words), 13) AS width,
-        unnest([array_to_string(words[at_word:at_word + 12], ' ')
-                FOR at_word IN generate_series(1, greatest(len(words) - 12, 1))]) AS passage
-    FROM split WHERE side = 'item' AND len(words) > 0
+    SELECT id, len(run) AS width, run AS passage
+    FROM ahead WHERE side = 'item' AND len(run) = least(n_words, 13)
 ), passages AS (
-    SELECT row_no, width, unnest(generate_series(1, len(words) - width + 1)) AS first_word,
-        unnest([array_to_string(words[at_word:at_word + width - 1], ' ')
-                FOR at_word IN generate_series(1, len(words) - width + 1)]) AS passage
-    FROM split, (SELECT DISTINCT width FROM windows) WHERE side = 'document'
+    SELECT row_no, width, first_word, run[:width] AS passage
+    FROM ahead, (SELECT DISTINCT width FROM windows) WHERE side = 'document'
 ), hit_words AS (
     SELECT row_no, id::VARCHAR AS item, unnest(range(first_word, first_word + width)) AS word_no
     FROM passages JOIN windows USING (passage, width)

@@ -26,7 +26,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, any_source, tmp_pat
         assert all(row in before for row in after) and bool(after) == bool(before)
 
     good, distinct, clean, mixed = outputs
-    contaminated = {row["doc_id"] for row in rows_of(run_sql(BENCHMARK_CONTAMINATION, any_source)) if row["contaminated"]}
+    overlap = rows_of(run_sql(BENCHMARK_CONTAMINATION, any_source))
+    contaminated = {row["doc_id"] for row in overlap if row["contaminated"]}
     assert not any(quality_measures(row["text"])["base_failed"] for row in good)
     assert _classes(distinct, good) == Counter(set(_classes(good, good)))
     assert _ids(clean) == _ids([row for row in distinct if row["doc_id"] not in contaminated])

@@ -36,9 +36,8 @@ class PlainTree:
 
     def __init__(self, texts: list[str]) -> None:
         self.unigrams = Counter(token for text in texts for token in tokens(text))
-        self.grams = Counter(
-            (*history[3 - depth :], symbol) for text in texts for history, symbol in self.steps(text) for depth in range(4)
-        )
+        steps = [step for text in texts for step in self.steps(text)]
+        self.grams = Counter((*history[start:], symbol) for history, symbol in steps for start in range(4))
         self.symbols = [gram[0] for gram in self.grams if len(gram) == 1]
         self.totals = Counter()
         for gram, count in self.grams.items():

@@ -34,7 +34,12 @@ def test_loser_tree_gives_the_sorted_order_and_its_common_prefixes(runs):
 
 def test_a_known_prefix_is_not_compared_again(monkeypatch):
     compared_from, compare = [], suffix_runs.compare_from
-    monkeypatch.setattr(suffix_runs, "compare_from", lambda a, b, known: compared_from.append(known) or compare(a, b, known))
+
+    def watched(left: bytes, right: bytes, known: int) -> tuple[bool, int]:
+        compared_from.append(known)
+        return compare(left, right, known)
+
+    monkeypatch.setattr(suffix_runs, "compare_from", watched)
     _merged([sorted(b"p" * 50 + prose(10 * run + no, 2).encode() for no in range(10)) for run in range(8)])
     assert compared_from[:7] == [0] * 7 and min(compared_from[7:]) >= 50
 
