@@ -8,6 +8,7 @@ from scoreflow.sources import files
 
 # About this much Parquet holds enough JSON to be worth a task of its own.
 _MIN_TASK_BYTES = 128 << 10
+_MAX_MERGED_SPLITS = 16
 
 
 def spread(rows: DataFrame, *key: str, scan: DataFrame | None = None) -> DataFrame:
@@ -30,8 +31,9 @@ def in_few_tasks(rows: DataFrame) -> DataFrame:
     """Merge a large scan's splits, without a shuffle, before it is aggregated into sketches.
 
     Each task emits a sketch per group, and a single task then merges all sketches of a group. This
-    makes their number grow with the cluster instead of with the data.
+    makes them fewer. No task gets more than a few splits, however small the cluster is at the start.
     """
     spark = rows.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(2 * spark.sparkContext.defaultParallelism, shuffle_tasks))
+    by_size = -(-rows.rdd.getNumPartitions() // _MAX_MERGED_SPLITS)
+    return rows.coalesce(max(2 * spark.sparkContext.defaultParallelism, shuffle_tasks, by_size))

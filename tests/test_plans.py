@@ -112,4 +112,4 @@ def test_a_single_file_is_spread_unless_it_is_tiny(spark, medium, tmp_path):
 
 def test_many_splits_are_merged_without_a_shuffle(spark):
     merged = in_few_tasks(spark.range(1_000, numPartitions=500))
-    assert merged.rdd.getNumPartitions() < 100 and "Exchange" not in explained(merged)
+    assert 30 < merged.rdd.getNumPartitions() < 100 and "Exchange" not in explained(merged)
