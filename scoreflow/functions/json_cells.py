@@ -70,11 +70,11 @@ def parse_object(text: Column, members: Mapping[str, str]) -> Column:
     that isn't the list it should be makes the whole result null.
     """
 
-    def shape(mark: str) -> str:
-        return f"struct<{', '.join(f'`{mark}{name}` {kind}' for name, kind in members.items())}, `{{}}` string>"
+    def shape(mark: str, guard: str) -> str:
+        return f"struct<{', '.join(f'`{mark}{name}` {kind}' for name, kind in members.items())}, `{guard}` string>"
 
     # Dropping the guard's field would repeat the parse for each other one, so it stays, always null.
-    return _one_object(text, shape(_MARK).format("closed")).cast(shape("").format(_MARK))
+    return _one_object(text, shape(_MARK, guard="closed")).cast(shape("", guard=_MARK))
 
 
 def parse_members(text: Column) -> Column:

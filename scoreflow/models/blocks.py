@@ -195,7 +195,8 @@ class SortedRows(_CachedRows):
                 runs = np.unique(mixed["feature"].to_numpy(), return_index=True, return_counts=True)
                 for feature, start, count in zip(*runs):
                     part = mixed.slice(start, count)
-                    arrays = _as_bytes(matrix=feature_matrix(part["features"]), labels=part["label"], copies=part["count"])
+                    matrix = feature_matrix(part["features"])
+                    arrays = _as_bytes(matrix=matrix, labels=part["label"], copies=part["count"])
                     yield pa.record_batch({**arrays, "feature": [int(feature)]})
 
         tasks = _task_count(rows, row_count * len(rows.schema["features"].dataType), _MAX_SORTED_TASK_ROWS)

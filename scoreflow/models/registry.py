@@ -76,7 +76,11 @@ class Registry:
 
     @classmethod
     def in_workspace(
-        cls, workspace: Workspace, source: str | None = None, name: str = "model_versions", schema: str = REGISTRY_SCHEMA
+        cls,
+        workspace: Workspace,
+        source: str | None = None,
+        name: str = "model_versions",
+        schema: str = REGISTRY_SCHEMA,
     ) -> Registry:
         """The workspace's own registry, with every version that the source has gained by now.
 

@@ -62,7 +62,8 @@ def backfill_topic_probabilities(
             "prediction",
         )
         set_aside = rejected(records).select("*", event_date)
-        days = [day for (day,) in scored.select("event_date").union(set_aside.select("event_date")).distinct().collect()]
+        covered = scored.select("event_date").union(set_aside.select("event_date"))
+        days = [day for (day,) in covered.distinct().collect()]
         table.replace_partitions(scored, "event_date", days)
         table.quarantine.replace_partitions(set_aside, "event_date", days)
     return table.read().select(scored.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,7 +51,7 @@ class KeyedTable:
         """Apply a micro-batch, in which keys may repeat; return false if it was applied before."""
         spark = changes.sparkSession
         changes = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        earlier = spark.table(self._changes.table.name).where(F.col("batch_id").between(self._first_batch, batch_id - 1))
+        earlier = self._shown_changes(spark).where(F.col("batch_id") < batch_id)
         is_snapshot = batch_id > self._first_batch + 1 and self._has_doubled(earlier)
         if is_snapshot:
             changes = changes.unionByName(earlier)
@@ -70,10 +70,12 @@ class KeyedTable:
         Unlike a join with the view, this aggregates the changes of those groups alone.
         """
         spark = groups.sparkSession
-        changes = spark.table(self._changes.table.name).where(F.col("batch_id") >= self._first_batch)
-        changes = changes.join(groups, groups.columns, "left_semi")
+        changes = self._shown_changes(spark).join(groups, groups.columns, "left_semi")
         return spark.sql(self._newest("{changes}"), changes=changes).where(f"NOT ({self._deleted})")
 
+    def _shown_changes(self, spark: SparkSession) -> DataFrame:
+        return spark.table(self._changes.table.name).where(F.col("batch_id") >= self._first_batch)
+
     def _has_doubled(self, earlier: DataFrame) -> bool:
         total, in_snapshot = earlier.agg(F.count("*"), F.count_if(F.col("batch_id") == self._first_batch)).first()
         return total >= 2 * in_snapshot

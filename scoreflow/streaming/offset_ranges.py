@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,12 +51,15 @@ class OffsetRanges:
         Each batch is written and checkpointed before the next one's ranges appear, so their order
         doesn't depend on the dates of files.
         """
+        if max_records < 1:
+            raise ValueError("a micro-batch must be allowed at least one record")
         files.make_folder(self.spark, self._folder)
         stream = self._load(file_stream(self.spark, max_files=1))
 
-        def catch_up() -> None:
-            drain_in_batches(stream, lambda ranges, no: write_batch(_within(records, ranges), no), name, self.checkpoint)
+        def write_ranges(ranges: DataFrame, batch_id: int) -> bool:
+            return write_batch(_within(records, ranges), batch_id)
 
+        catch_up = partial(drain_in_batches, stream, write_ranges, name, self.checkpoint)
         if given := files.count_entries(self.spark, self._folder):
             catch_up()
         plan = self._plan(records, max_records)

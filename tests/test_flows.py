@@ -94,8 +94,8 @@ def test_an_earlier_better_run_wins_and_is_registered_once(spark, small, workspa
     number = Registry.of(spark, small).latest_number("wine_model") + 1
     assert len(runs) == 3 and [(r.run_id, r.served_version) for r in runs if r.served_version] == [("earlier", number)]
 
-    options = f"--target {workspace.namespace} --experiment-id 7 --endpoint big --workload-size Large --no-scale-to-zero"
-    cli.main(["promote_best_run", *options.split()])
+    options = "--experiment-id 7 --endpoint big --workload-size Large --no-scale-to-zero"
+    cli.main(["promote_best_run", "--target", workspace.namespace, *options.split()])
     served = Endpoints.in_workspace(workspace).served("big", Registry.in_workspace(workspace))
     row = workspace.table("serving_endpoints").read().where("endpoint_name = 'big'").first()
     assert (served.number, served.model, row.workload_size, row.scale_to_zero) == (number, champion, "Large", False)

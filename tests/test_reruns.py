@@ -98,9 +98,8 @@ def test_a_source_version_whose_number_is_taken_gets_the_next_one_once(spark, wo
         _add_version(tmp_path, number)
     for _ in range(2):
         versions = Registry.of(spark, source, workspace.namespace).versions("wine_model")
-    assert sorted((row.model_version, row.model_path) for row in versions.where("int(model_version) > 10").collect()) == [
-        ("11", "runs/own/model"), ("12", "models/new12"), ("13", "models/new11"),
-    ]
+    added = versions.where("int(model_version) > 10").select("model_version", "model_path").collect()
+    assert sorted(map(tuple, added)) == [("11", "runs/own/model"), ("12", "models/new12"), ("13", "models/new11")]
 
 
 def test_a_backfill_empties_a_covered_day_and_keeps_the_others(spark, workspace, tmp_path):

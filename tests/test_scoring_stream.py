@@ -150,9 +150,8 @@ def test_a_backlog_takes_in_new_records_on_every_run_and_refuses_overtaken_ones(
     live_scoring.score_backlog_in_bounded_batches(spark, source, workspace.namespace, max_records=2)
     made_up.add_file(tmp_path, "source_topic", [record(15, GOOD), record(3, GOOD, partition_no=1)])
     table = live_scoring.score_backlog_in_bounded_batches(spark, source, workspace.namespace, max_records=2)
-    assert sorted((row.record_offset, row.batch_id) for row in table.collect()) == [
-        (3, 2), (10, 0), (12, 0), (14, 1), (15, 2),
-    ]
+    taken = sorted((row.record_offset, row.batch_id) for row in table.collect())
+    assert taken == [(3, 2), (10, 0), (12, 0), (14, 1), (15, 2)]
     made_up.add_file(tmp_path, "source_topic", [record(11, GOOD)])
     with pytest.raises(ValueError, match="must rise"):
         live_scoring.score_backlog_in_bounded_batches(spark, source, workspace.namespace)
