@@ -112,7 +112,7 @@ class QualityModel:
         """The columns of :func:`with_quality` for a batch of texts."""
         data, bounds = flat_bytes(texts)
         words = Words.split(data, bounds)
-        margins = np.full(len(texts), self.bias)
+        margins = np.full(len(texts), self.bias, np.float64)
         for slots, slot_bounds in _feature_slots(words, bounds):
             sums = run_sums(self.weights.take(slots), slot_bounds, np.float64)
             margins += sums / np.maximum(np.diff(slot_bounds), 1)
