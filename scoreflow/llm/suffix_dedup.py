@@ -11,7 +11,7 @@ Hashes only choose and route suffixes. Every removed byte rests on a comparison
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -104,7 +104,7 @@ class _Search:
         hash_of = SpanHasher(data)
         anchors = Anchors.find(hash_of, bounds, self.window)
         anchors = anchors[pd.Index(anchors.fingerprints).isin(docs["repeated"].flatten().to_numpy())]
-        is_crowded = np.searchsorted(crowded, anchors.fingerprints, "right") > crowded.searchsorted(anchors.fingerprints)
+        is_crowded = crowded.searchsorted(anchors.fingerprints, "right") > crowded.searchsorted(anchors.fingerprints)
         for first in range(0, len(anchors), _ANCHORS_PER_SPLIT):
             part = slice(first, first + _ANCHORS_PER_SPLIT)
             some = anchors[part].split(is_crowded[part], hash_of, self.window)
@@ -225,14 +225,20 @@ def _front_coded(parts: list[dict[str, np.ndarray]], buckets: int, max_copies: i
     )
 
 
+def _in_buckets(rows: DataFrame, buckets: int, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``function`` to each bucket in a task of its own; hashing would put several into some."""
+    numbered = rows.withColumn("bucket", F.col("bucket").cast("int")).repartitionById(buckets, "bucket")
+    return numbered.groupBy("bucket").applyInArrow(lambda bucket: function(bucket), schema)
+
+
 def _maximal_spans(spans: DataFrame) -> DataFrame:
     """Merge each document's overlapping or touching spans into a sorted list, ``removed``."""
     in_order = Window.partitionBy("tag").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = spans.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))
     runs = opens.withColumn("run", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = runs.groupBy("tag", "run").agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-    return runs.groupBy("tag").agg(F.sort_array(F.collect_list("span")).alias("removed"))
+    runs = runs.groupBy("tag", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return runs.groupBy("tag").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
 
 
 def _without(content: Column, removed: Column) -> Column:
@@ -270,7 +276,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_suffixes: int =
     total_bytes = rows.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     tally_buckets = bucket_count(docs, total_bytes, _TEXT_BYTES_PER_BUCKET)
     tallies = rows.select("tag", "content").mapInArrow(lambda part: search.tally(part, tally_buckets), _TALLY_SCHEMA)
-    repeated = tallies.groupBy("bucket").applyInArrow(_repeated_fingerprints, "fingerprint long, tag long, variants long")
+    repeated = _in_buckets(tallies, tally_buckets, _repeated_fingerprints, "fingerprint long, tag long, variants long")
     repeated = durable(repeated)
     crowded = repeated.where(F.col("variants") > bucket_suffixes).orderBy(F.desc("variants")).limit(_MAX_CROWDED)
     crowded = np.sort(crowded.toArrow()["fingerprint"].to_numpy())
@@ -282,7 +288,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_suffixes: int =
     listed = repeated.groupBy("tag").agg(F.collect_set("fingerprint").alias("repeated"))
     runs = once.where("copy_no = 1").join(listed.hint("merge"), "tag", "left")
     runs = runs.mapInArrow(lambda part: search.sorted_runs(part, crowded, buckets), _RUN_SCHEMA)
-    spans = runs.groupBy("bucket").applyInArrow(lambda part: search.repeated_spans(part), "tag long, start int, end int")
+    spans = _in_buckets(runs, buckets, search.repeated_spans, "tag long, start int, end int")
 
     result = texts.join(_maximal_spans(spans).hint("merge"), "tag", "left")
     result = result.withColumn("removed", F.coalesce("removed", F.array()))
