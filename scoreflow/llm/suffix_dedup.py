@@ -34,7 +34,7 @@ from scoreflow.llm.texts import (
     scramble,
     unpacked,
 )
-from scoreflow.session import durable
+from scoreflow.session import durable, session_setting
 
 _LAST_ID = (1 << 63) - 1
 _TEXT_BYTES_PER_BUCKET = 16 << 20
@@ -277,7 +277,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_suffixes: int =
     tally_buckets = bucket_count(docs, total_bytes, _TEXT_BYTES_PER_BUCKET)
     tallies = rows.select("tag", "content").mapInArrow(lambda part: search.tally(part, tally_buckets), _TALLY_SCHEMA)
     repeated = _in_buckets(tallies, tally_buckets, _repeated_fingerprints, "fingerprint long, tag long, variants long")
-    repeated = durable(repeated)
+    # Once their result is stored, the shuffled fingerprints only take disk from the suffixes.
+    with session_setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        repeated = durable(repeated.select("*"))
     crowded = repeated.where(F.col("variants") > bucket_suffixes).orderBy(F.desc("variants")).limit(_MAX_CROWDED)
     crowded = np.sort(crowded.toArrow()["fingerprint"].to_numpy())
     buckets = bucket_count(docs, repeated.count(), bucket_suffixes)
