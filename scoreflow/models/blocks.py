@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import math
 import operator
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +54,23 @@ class Block(NamedTuple):
 Task = Callable[[int, Iterator[Block]], object]
 
 
+class PickledOnce:
+    """A function that every pass sends to its tasks; pickling its code anew would slow short passes."""
+
+    def __init__(self, function: Callable) -> None:
+        self._function = function
+
+    def __call__(self, *arguments, **options):
+        return self._function(*arguments, **options)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+    @cached_property
+    def _pickled(self) -> bytes:
+        return cloudpickle.dumps(self._function)
+
+
 def gradients(labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The residual ``y - p`` and the curvature ``p * (1 - p)`` of the log loss for each row."""
     with np.errstate(over="ignore"):
@@ -70,6 +88,7 @@ def _with_trees(block: tuple, new_trees: Sequence[Sequence[Tree]]) -> tuple:
     return matrix, labels, margins, *rest
 
 
+@PickledOnce
 def _run_task(task_no: int, blocks: Iterator[tuple], task: Task, new_trees: Sequence[Sequence[Tree]]) -> list:
     return [task(task_no, (Block(*_with_trees(block, new_trees)) for block in blocks))]
 

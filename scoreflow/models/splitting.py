@@ -16,7 +16,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 
-from scoreflow.models.blocks import BinnedRows, Block, SortedRows, gradients
+from scoreflow.models.blocks import BinnedRows, Block, PickledOnce, SortedRows, gradients
 from scoreflow.models.trees import Tree, leaves_reached
 
 # A block's sums of twice this many bits are exact in a double, and those of 2**43 rows' halves in a long.
@@ -94,6 +94,7 @@ def _split(feature: int, threshold: float, left: np.ndarray, total: np.ndarray)
     return Split(feature, threshold, *(Sums(*map(float, _sums(side))) for side in (left, total - left)))
 
 
+@PickledOnce
 def _histograms(block: Block, drafts: Sequence[tuple], bin_count: int) -> np.ndarray:
     """One block's tally for every bin of the given leaves of every draft."""
     histograms = []
@@ -174,6 +175,7 @@ def _leaf_runs(blocks: Iterator[Block], drafts: Sequence[tuple]) -> Iterator[tup
                     yield (model_no, leaf, block.feature), block.matrix[block.feature, chosen], tallies[:, chosen]
 
 
+@PickledOnce
 def _range_totals(_: int, blocks: Iterator[Block], drafts: Sequence[tuple]) -> dict[tuple, tuple]:
     scans = {}
     for key, values, tallies in _leaf_runs(blocks, drafts):
@@ -181,6 +183,7 @@ def _range_totals(_: int, blocks: Iterator[Block], drafts: Sequence[tuple]) -> d
     return scans
 
 
+@PickledOnce
 def _range_splits(
     task_no: int, blocks: Iterator[Block], drafts: Sequence[tuple], starts: Sequence[dict], totals: dict
 ) -> list[tuple]:
