@@ -76,7 +76,7 @@ def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStream
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table of the session's catalog."""
+    """A table of the session's catalog."""
 
     spark: SparkSession
     name: str
@@ -87,9 +87,15 @@ class Table:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
+    def _details(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()[0][0])
+
     def location(self) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()
-        return json.loads(details[0][0])["location"]
+        return self._details()["location"]
+
+    def format(self) -> str:
+        """The table's own format or, if it is yet to be created, the session's default one."""
+        return self._details()["provider"] if self.exists() else self.spark.conf.get("spark.sql.sources.default")
 
     @property
     def namespace(self) -> str:
@@ -117,11 +123,11 @@ class Table:
 
     def create(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create the table from ``rows``; fail if it exists."""
-        rows.write.saveAsTable(self.name, "parquet", "errorifexists", list(partition_by) or None)
+        rows.write.saveAsTable(self.name, mode="errorifexists", partitionBy=list(partition_by) or None)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Write ``rows`` over the table, which they must not be read from."""
-        rows.write.saveAsTable(self.name, "parquet", "overwrite")
+        rows.write.saveAsTable(self.name, self.format(), "overwrite")
 
     def replace(self, rows: DataFrame) -> None:
         """Drop the table, if there is one, and create it anew from ``rows``.
@@ -145,7 +151,7 @@ class Table:
         """
         if self.exists():
             require_same_columns(self.read().schema, rows.schema, self.name)
-        rows.write.saveAsTable(self.name, "parquet", "append")
+        rows.write.saveAsTable(self.name, self.format(), "append")
 
     def replace_partitions(self, rows: DataFrame, column: str, covered: Collection = ()) -> None:
         """Replace the partitions of ``column`` that ``rows`` have or that are ``covered``; keep the others."""

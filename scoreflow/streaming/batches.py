@@ -14,6 +14,8 @@ from scoreflow.sources import files
 from scoreflow.sources.tables import Table, require_same_columns
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Formats in which a folder of files is a whole partition. Others keep a log that this would bypass.
+_FILE_FORMATS = ("parquet", "orc")
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, name: str, checkpoint: str) -> None:
@@ -52,7 +54,8 @@ def _declare(table: Table, schema: StructType) -> bool:
     It does if an earlier application had a catalog that lived only in memory.
     """
     spark, folder = table.spark, table.default_location()
-    definition = f"CREATE TABLE {table.name} ({schema.toDDL()}) USING parquet PARTITIONED BY (batch_id)"
+    file_format = table.format() if table.format() in _FILE_FORMATS else "parquet"
+    definition = f"CREATE TABLE {table.name} ({schema.toDDL()}) USING {file_format} PARTITIONED BY (batch_id)"
     if not files.count_entries(spark, folder):
         spark.sql(definition)
         return False
@@ -64,6 +67,8 @@ def _declare(table: Table, schema: StructType) -> bool:
 def _require_resumable(table: Table, schema: StructType, checkpoint: str) -> None:
     require_same_columns(table.read().schema, schema, table.name)
     table.require_partitioned_by("batch_id")
+    if table.format() not in _FILE_FORMATS:
+        raise ValueError(f"a stream can fill {table.name} only if its format is one of {_FILE_FORMATS}")
     spark = table.spark
     if files.count_entries(spark, table.location()) and not files.count_entries(spark, checkpoint):
         raise ValueError(
@@ -83,6 +88,7 @@ class BatchTable:
 
     table: Table
     location: str
+    file_format: str
 
     @classmethod
     def open(cls, table: Table, schema: StructType, checkpoint: str) -> BatchTable:
@@ -90,13 +96,13 @@ class BatchTable:
         schema = StructType([*schema, StructField("batch_id", LongType())]).toNullable()
         if table.exists() or _declare(table, schema):
             _require_resumable(table, schema, checkpoint)
-        return cls(table, table.location())
+        return cls(table, table.location(), table.format())
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Add a micro-batch, also an empty one; return false if the table had it already."""
         spark = self.table.spark
         written = files.add_folder_once(
-            spark, f"{self.location}/batch_id={batch_id}", rows.write.parquet
+            spark, f"{self.location}/batch_id={batch_id}", rows.write.format(self.file_format).save
         )
         spark.sql(f"ALTER TABLE {self.table.name} ADD IF NOT EXISTS PARTITION (batch_id = {batch_id})")
         return written

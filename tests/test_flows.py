@@ -15,6 +15,7 @@ from scoreflow.models.tracking import Run, Tracker
 from scoreflow.models.trees import BoostedTrees, Node
 from scoreflow.plans import flows, stages
 from scoreflow.plans.sql import statement
+from scoreflow.session import session_setting
 from scoreflow.sources.tables import SchemaMismatch, read_table
 from scoreflow.sources.topics import FolderTopic, source_topic
 from scoreflow.wine import FEATURES, VERDICT
@@ -47,6 +48,16 @@ def test_every_complete_sample_reaches_the_prediction_topic(spark, request, work
     assert len(set(keys)) == len(keys)
 
 
+def test_tables_get_the_sessions_format_and_keep_their_own(spark, odd, workspace):
+    with session_setting(spark, "spark.sql.sources.default", "orc"):
+        registry = Registry.in_workspace(workspace, odd)
+        published = flows.samples_to_prediction_topic(spark, odd, workspace.namespace)
+    model = registry.latest("wine_model").model
+    assert_same_rows(published.select(*FEATURES, VERDICT), expected_predictions(spark, odd, model))
+    assert registry.register("wine_model", "run", model) == registry.latest("wine_model")
+    assert registry.table.format() == workspace.table("scored_samples").format() == "orc"
+
+
 def test_delivered_files_become_accurate_predictions(spark, medium, workspace, tmp_path):
     deliveries = rows_of(read_table(spark, medium, "wine_csv_files"))
     published = rows_of(
