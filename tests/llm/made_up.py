@@ -55,7 +55,7 @@ def awkward_documents() -> list[dict]:
         (8, prose(4, 90), "a"),
         (None, prose(5, 60), "b"),
         (None, None, None),
-        (-9, "ÉCOLE École 日本語 😀 a\x00b #<>\nsame line\n \n \nsame line\nsame line\r\n" + prose(3, 70), "a"),
+        (-9, "ÉCOLE École 日本語\u00a0😀 a\x00b #<>\nsame line\n \n \nsame line\nsame line\r\n" + prose(3, 70), "a"),
         (2**62, "x" * 30_000, "b"),
         (10, "spam and eggs " * 40, "b"),
     ]

@@ -23,7 +23,7 @@ DISGUISES = [
     ("jane dot roe at example dot org", "email", "jane.roe@example.org"),
     ("jane.roe at example.org", "email", "jane.roe@example.org"),
     ("jane @ example . org", "email", "jane@example.org"),
-    ("jаnе＠exam​ple．org", "email", "jane@example.org"),
+    ("jаnе＠exam\u200bple．org", "email", "jane@example.org"),
     ("192[.]0[.]2[.]1", "ip", "192.0.2.1"),
     ("192 dot 0 dot 2 dot 1", "ip", "192.0.2.1"),
     ("one nine two dot zero dot two dot one", "ip", "192.0.2.1"),
@@ -34,13 +34,13 @@ DISGUISES = [
     ("+vier neun drei null fünf fünf fünf null eins zwei", "phone", "+4930555012"),
 ]
 
-_PIECES = [*"ab.@-_+ ()019", "255", "4111111111111111", " at ", " dot ", "[at]", "(.)", "one ", "plus ", "０", "​"]
+_PIECES = [*"ab.@-_+ ()019", "255", "4111111111111111", " at ", " dot ", "[at]", "(.)", "one ", "plus ", "０", "\u200b"]
 mixed_texts = st.lists(st.sampled_from(_PIECES), max_size=30).map("".join)
 
 
 @pytest.mark.parametrize(("written", "kind", "value"), DISGUISES)
 def test_disguised_identifier_is_mapped_back_to_its_own_characters(written, kind, value):
-    before = "😀 ﬁrst​, two three words: "
+    before = "😀 ﬁrst\u200b, two three words: "
     span = (len(before), len(before) + len(written))
     assert identifiers_in(f"{before}{written}; thanks") == [(kind, *span, value, True)]
     assert pc.match_substring_regex(pa.scalar(written), DISGUISE_CUE).as_py()

@@ -17,7 +17,7 @@ RANDOM_MODEL = QualityModel(np.append(np.random.default_rng(0).normal(size=1 <<
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text("ab é#\n\t ", max_size=40), min_size=1, max_size=5))
+@given(st.lists(st.text("ab é#\n\t\u00a0", max_size=40), min_size=1, max_size=5))
 def test_a_text_is_judged_alike_in_any_batch(texts):
     together = RANDOM_MODEL.judge(pa.array(texts))
     for row, text in enumerate(texts):

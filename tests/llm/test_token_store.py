@@ -17,7 +17,7 @@ from scoreflow.session import local_frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up import documents, frame, prose, table_rows
 
-_PIECES = [*"aZéÉßÿ×÷İΣς日7 .,!'|<@\t\n\x1c\x85 ̸́=", "'s", "'RE", "<|endoftext|>", "<|ENDOFTEXT|>"]
+_PIECES = [*"aZéÉßÿ×÷İΣς日7 .,!'|<@\t\n\x1c\x85\u00a0\u0301\u0338=", "'s", "'RE", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
