@@ -24,6 +24,7 @@ from scoreflow.llm.frames import broadcast_if_few, whole_text
 from scoreflow.llm.texts import chunk_slices
 from scoreflow.llm.tokenizing import TextEncoder, text_encoder
 from scoreflow.operators.ordering import running_sums
+from scoreflow.session import session_setting
 
 _SEGMENT_SCHEMA = (
     f"offset long, size long, doc_ids array<long>, ends array<long>, levels array<struct<{dac.LEVEL_SCHEMA}>>"
@@ -165,7 +166,9 @@ def write_token_store(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).withColumn("tie", F.xxhash64("text"))
     in_order = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     segments = in_order.mapInArrow(pack, schema).withColumn("part", F.spark_partition_id())
-    segments.write.options(**_SEGMENT_OPTIONS).parquet(f"{path}/segments")
+    # A worker also holds the encoder's memory, so it is sent only a few segments' worth at a time.
+    with session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(8 * segment_bytes)):
+        segments.write.options(**_SEGMENT_OPTIONS).parquet(f"{path}/segments")
     shared.destroy()
 
     sizes = spark.read.parquet(f"{path}/segments").groupBy("part").agg(F.sum("size").alias("size"))
