@@ -1,4 +1,4 @@
-"""Reports on how well registered models do on the tasted samples, and where they disagree."""
+"""Reports on how well registered models do on the tasted samples, where they disagree, and why."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from scoreflow.functions.labels import yes_no
 from scoreflow.functions.numbers import logistic
 from scoreflow.functions.once import computed_once
 from scoreflow.models.registry import Registry, evaluate_each, version_number
+from scoreflow.models.shapley import Explainer
 from scoreflow.operators.events import valid_events
 from scoreflow.operators.metrics import (
     approximate_auc,
@@ -18,12 +19,13 @@ from scoreflow.operators.metrics import (
     stage_losses,
     threshold_curve,
 )
-from scoreflow.operators.samples import graded_samples, tasted_samples
+from scoreflow.operators.samples import complete_samples, graded_samples, tasted_samples
 from scoreflow.operators.scoring import margin, margins, with_margin_per_model
+from scoreflow.partitioning import spread
 from scoreflow.session import local_frame
 from scoreflow.sources.tables import read_table
 from scoreflow.sources.topics import RECORD_ID, source_topic
-from scoreflow.wine import IS_RED, MODEL_NAME
+from scoreflow.wine import FEATURES, IS_RED, MODEL_NAME
 
 
 def _graded(spark: SparkSession, source: str) -> DataFrame:
@@ -103,6 +105,22 @@ def compare_model_versions(
     )
 
 
+def explain_predictions(spark: SparkSession, source: str, model_name: str = MODEL_NAME) -> DataFrame:
+    """Say how far each feature moves the latest model's margin, for every complete sample of the test table.
+
+    ``base_margin`` is the mean margin of all graded samples. Each feature's column has its exact
+    Shapley value against them, and these add up to the sample's own ``margin``. Without graded
+    samples there are no rows.
+    """
+    model = Registry.of(spark, source).latest(model_name).model
+    samples = complete_samples(spread(read_table(spark, source, "inference_samples"), "sample_id"))
+    explainer = Explainer.fit(model, _graded(spark, source))
+    if explainer is None:
+        return samples.limit(0).selectExpr("sample_id", "0D AS base_margin", "features.*", "0D AS margin")
+    explained = samples.withColumns({"shares": explainer.contributions(FEATURES), "margin": margin(model)})
+    return explained.select("sample_id", F.lit(explainer.base_margin).alias("base_margin"), "shares.*", "margin")
+
+
 JOBS = (
     model_auc_exact,
     model_auc_approx,
@@ -111,4 +129,5 @@ JOBS = (
     classification_metrics,
     boosting_stage_loss,
     compare_model_versions,
+    explain_predictions,
 )
