@@ -76,7 +76,10 @@ class Tracker:
         runs = with_results(table.read().where(F.col("experiment_id") == self.experiment_id))
         ranked = runs.orderBy(F.desc_nulls_last("test_auc"), F.desc("start_time"), "run_id")
         in_turn = ranked.select("run_id", "test_auc").toLocalIterator()
-        return next((run for run in in_turn if files.exists(table.spark, self._model_folder(run.run_id))), None)
+        return next((run for run in in_turn if self.has_model(run.run_id)), None)
+
+    def has_model(self, run_id: str) -> bool:
+        return files.exists(self.workspace.spark, self._model_folder(run_id))
 
     def _model_folder(self, run_id: str) -> str:
         return f"{self.workspace.folder}/{MODEL_PATH % run_id}"

@@ -95,7 +95,7 @@ def test_the_best_run_is_registered_and_served(spark, medium, workspace):
 def test_an_earlier_better_run_wins_and_is_registered_once(spark, small, workspace):
     tracker, champion = Tracker(workspace, experiment_id=7), made_up.alcohol_model(11)
     with pytest.raises(UnknownModel, match="no run"):
-        flows.promote_best_run(spark, workspace.namespace, experiment_id=7)
+        flows.serve_best_trained_run(spark, workspace.namespace, experiment_id=7)
     tracker.save_model("earlier", champion)
     tracker.record(Run(run_id="earlier", metrics={"test_auc": 0.99}), Run(run_id="unsaved", metrics={"test_auc": 1.0}))
     Tracker(workspace, 8).save_model("elsewhere", champion)
@@ -106,7 +106,7 @@ def test_an_earlier_better_run_wins_and_is_registered_once(spark, small, workspa
     assert len(runs) == 3 and [(r.run_id, r.served_version) for r in runs if r.served_version] == [("earlier", number)]
 
     options = "--experiment-id 7 --endpoint big --workload-size Large --no-scale-to-zero"
-    cli.main(["promote_best_run", "--target", workspace.namespace, *options.split()])
+    cli.main(["serve_best_trained_run", "--target", workspace.namespace, *options.split()])
     served = Endpoints.in_workspace(workspace).served("big", Registry.in_workspace(workspace))
     row = workspace.table("serving_endpoints").read().where("endpoint_name = 'big'").first()
     assert (served.number, served.model, row.workload_size, row.scale_to_zero) == (number, champion, "Large", False)
