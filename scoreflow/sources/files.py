@@ -52,6 +52,11 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(_visible_entries(spark, folder))
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries that :func:`count_entries` counts."""
+    return [entry.getPath().getName() for entry in _visible_entries(spark, folder)]
+
+
 def add_folder_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
     """Make ``folder`` appear whole, filled by ``write``; return false if it was there already.
 

@@ -61,6 +61,11 @@ def require_same_columns(expected: StructType, given: StructType, owner: str) ->
         raise SchemaMismatch(f"rows don't fit {owner}: {'; '.join(faults)}")
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The bytes that one micro-batch should take: a task's worth for each core."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
     """A stream reader that takes every file, however old, in micro-batches of bounded size.
 
@@ -71,7 +76,7 @@ def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStream
     reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files is not None:
         return reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark))
 
 
 @dataclass(frozen=True)

@@ -72,6 +72,9 @@ class Topic(ReadableTopic, Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Write messages in one batch job."""
 
+    def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Write the messages of a micro-batch, from within the stream that has it."""
+
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer, not yet started, that publishes a stream of messages."""
 
@@ -132,6 +135,9 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         messages.write.format(_KAFKA_FORMAT).options(**self.writer_options()).mode("append").save()
 
+    def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
+        self.publish(messages)
+
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.format(_KAFKA_FORMAT).options(**self.writer_options())
 
@@ -205,16 +211,16 @@ class FolderTopic(StoredTopic):
     def publish(self, messages: DataFrame) -> None:
         self._add(messages, uuid.uuid4().hex)
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        def publish_batch(batch: DataFrame, batch_id: int) -> None:
-            # A stream keeps its id for as long as it keeps its checkpoint.
-            stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            if stream_id is None:
-                raise RuntimeError("publishing a stream needs PySpark's pinned-thread mode")
-            self._add(batch, f"{stream_id}-{batch_id}")
+    def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
+        # A stream keeps its id for as long as it keeps its checkpoint.
+        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if stream_id is None:
+            raise RuntimeError("publishing a stream needs PySpark's pinned-thread mode")
+        self._add(messages, f"{stream_id}-{batch_id}")
 
+    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         files.make_folder(self.spark, self.path)
-        return messages.writeStream.foreachBatch(publish_batch)
+        return messages.writeStream.foreachBatch(self.publish_batch)
 
     def _add(self, messages: DataFrame, publication: str) -> None:
         """Each task writes one partition, at offsets above those of all earlier publications."""

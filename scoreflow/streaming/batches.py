@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
-from scoreflow.session import session_setting
+from scoreflow.session import local_frame, session_setting
 from scoreflow.sources import files
 from scoreflow.sources.tables import Table, require_same_columns
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Formats in which a folder of files is a whole partition. Others keep a log that this would bypass.
 _FILE_FORMATS = ("parquet", "orc")
+# Hidden folders of a table of batches, with one numbered subfolder per merge or revision.
+_MERGES, _REVISIONS = "_merges", "_revisions"
+
+SIZES_SCHEMA = "batch_id bigint, bytes bigint"
+
+STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, name: str, checkpoint: str) -> None:
@@ -48,6 +58,26 @@ def drain_in_batches(
     drain(stream.sparkSession, writer, name, checkpoint)
 
 
+def in_batches(batch_ids: Collection[int]) -> str:
+    """The SQL condition that a row belongs to one of these batches."""
+    return f"batch_id IN ({', '.join(map(str, sorted(batch_ids)))})" if batch_ids else "false"
+
+
+def sizes_frame(spark: SparkSession, sizes: Mapping[int, int]) -> DataFrame:
+    """The bytes of batches as rows of ``SIZES_SCHEMA``."""
+    return local_frame(spark, [{"batch_id": each, "bytes": size} for each, size in sizes.items()], SIZES_SCHEMA)
+
+
+def _holds_batches(spark: SparkSession, folder: str) -> bool:
+    return bool(files.count_entries(spark, folder) or files.count_entries(spark, f"{folder}/{_MERGES}"))
+
+
+def _show_revision(table: Table, folder: str) -> None:
+    for partition in files.entry_names(table.spark, folder):
+        statement = f"ALTER TABLE {table.name} PARTITION ({partition}) SET LOCATION :folder"
+        table.spark.sql(statement, {"folder": f"{folder}/{partition}"})
+
+
 def _declare(table: Table, schema: StructType) -> bool:
     """Enter a table of batches in the catalog, and tell whether its folder holds some already.
 
@@ -56,21 +86,27 @@ def _declare(table: Table, schema: StructType) -> bool:
     spark, folder = table.spark, table.default_location()
     file_format = table.format() if table.format() in _FILE_FORMATS else "parquet"
     definition = f"CREATE TABLE {table.name} ({schema.toDDL()}) USING {file_format} PARTITIONED BY (batch_id)"
-    if not files.count_entries(spark, folder):
+    if not _holds_batches(spark, folder):
         spark.sql(definition)
         return False
     spark.sql(f"{definition} LOCATION :folder", {"folder": folder})
     spark.catalog.recoverPartitions(table.name)
+    for revision_no in range(files.count_entries(spark, f"{folder}/{_REVISIONS}")):
+        _show_revision(table, f"{folder}/{_REVISIONS}/{revision_no}")
     return True
 
 
+def _require_file_format(table: Table) -> None:
+    if table.format() not in _FILE_FORMATS:
+        raise ValueError(f"a stream can fill {table.name} only if its format is one of {_FILE_FORMATS}")
+
+
 def _require_resumable(table: Table, schema: StructType, checkpoint: str) -> None:
     require_same_columns(table.read().schema, schema, table.name)
     table.require_partitioned_by("batch_id")
-    if table.format() not in _FILE_FORMATS:
-        raise ValueError(f"a stream can fill {table.name} only if its format is one of {_FILE_FORMATS}")
+    _require_file_format(table)
     spark = table.spark
-    if files.count_entries(spark, table.location()) and not files.count_entries(spark, checkpoint):
+    if _holds_batches(spark, table.location()) and not files.count_entries(spark, checkpoint):
         raise ValueError(
             f"{table.name} was filled from another checkpoint than {checkpoint}; a new stream"
             " would count its batches from 0 again, and they would be taken for replays"
@@ -83,12 +119,14 @@ class BatchTable:
 
     After a crash Spark replays the last batch with the same rows and id. Appending it again would
     double the rows, and overwriting its partition would make a downstream stream read the new
-    files as new rows. So a partition appears whole, and is never touched again.
+    files as new rows. So a partition appears whole, and is never touched again. Merges and revisions
+    are new files in hidden folders. ``written`` has the batches that this object itself appended.
     """
 
     table: Table
     location: str
     file_format: str
+    written: set[int] = field(default_factory=set, compare=False)
 
     @classmethod
     def open(cls, table: Table, schema: StructType, checkpoint: str) -> BatchTable:
@@ -98,15 +136,98 @@ class BatchTable:
             _require_resumable(table, schema, checkpoint)
         return cls(table, table.location(), table.format())
 
+    @classmethod
+    def existing(cls, table: Table) -> BatchTable:
+        """Open a table that a stream has filled, with every batch that reached its folder."""
+        if not table.exists():
+            raise LookupError(f"the catalog has no table {table.name}")
+        table.require_partitioned_by("batch_id")
+        _require_file_format(table)
+        table.spark.catalog.recoverPartitions(table.name)
+        return cls(table, table.location(), table.format())
+
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Add a micro-batch, also an empty one; return false if the table had it already."""
         spark = self.table.spark
+        if self._merge_count() and not self._merged_batches().where(in_batches([batch_id])).isEmpty():
+            return False
         written = files.add_folder_once(
             spark, f"{self.location}/batch_id={batch_id}", rows.write.format(self.file_format).save
         )
         spark.sql(f"ALTER TABLE {self.table.name} ADD IF NOT EXISTS PARTITION (batch_id = {batch_id})")
+        if written:
+            self.written.add(batch_id)
         return written
 
+    def append_checked(self, rows: DataFrame, batch_id: int) -> bool:
+        """Like :meth:`append`, for rows that don't come from the table's own stream."""
+        require_same_columns(self.table.read().drop("batch_id").schema, rows.schema, self.table.name)
+        return self.append(rows, batch_id)
+
     def drop(self, batch_id: int) -> None:
         """Take back a micro-batch that the caller has appended and superseded since."""
         self.table.spark.sql(f"ALTER TABLE {self.table.name} DROP PARTITION (batch_id = {batch_id})")
+        self.written.discard(batch_id)
+
+    def revise(self, batch_ids: Collection[int], rows: DataFrame) -> None:
+        """Have these partitions show only what ``rows`` have of them; their old files stay, unread."""
+        spark, revisions = self.table.spark, f"{self.location}/{_REVISIONS}"
+        rows = rows.where(in_batches(batch_ids)).hint("rebalance", "batch_id")
+
+        def write(folder: str) -> None:
+            rows.write.save(folder, self.file_format, partitionBy="batch_id")
+            for batch_id in batch_ids:
+                files.make_folder(spark, f"{folder}/batch_id={batch_id}")
+
+        revision = f"{revisions}/{files.count_entries(spark, revisions)}"
+        files.add_folder_once(spark, revision, write)
+        _show_revision(self.table, revision)
+
+    def add_merge(self, sizes: Mapping[int, int], rows: DataFrame) -> None:
+        """Let ``rows`` stand for the batches in ``sizes``; the files and that list appear together."""
+
+        def write(folder: str) -> None:
+            rows.write.save(f"{folder}/rows", self.file_format)
+            sizes_frame(self.table.spark, sizes).coalesce(1).write.parquet(f"{folder}/batches")
+
+        files.add_folder_once(self.table.spark, f"{self.location}/{_MERGES}/{self._merge_count()}", write)
+
+    def partition_sizes(self) -> dict[int, int]:
+        """The bytes of each batch that has a folder of its own, found without opening a file."""
+        listing = self.table.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
+        batch_id = F.regexp_extract("path", r"/batch_id=(-?\d+)/[^/]+$", 1).cast("bigint")
+        return dict(listing.groupBy(batch_id).agg(F.sum("length")).collect())
+
+    def merged_sizes(self) -> dict[int, int]:
+        """The bytes that each merged batch had before."""
+        return dict(self._merged_batches().collect()) if self._merge_count() else {}
+
+    def batch_sizes(self) -> dict[int, int]:
+        """The bytes of every batch, merged or not."""
+        return self.merged_sizes() | self.partition_sizes()
+
+    def read(self) -> DataFrame:
+        """Every row once, from the merged files if its batch is among them."""
+        return self.table.spark.sql(self._all_rows())
+
+    def show_all(self) -> None:
+        """Have the view ``<table>_all`` show what :meth:`read` does, and the batches still to come."""
+        self.table.spark.sql(f"CREATE OR REPLACE VIEW {self.table.sibling('all').name} AS {self._all_rows()}")
+
+    def _merge_count(self) -> int:
+        return files.count_entries(self.table.spark, f"{self.location}/{_MERGES}")
+
+    def _merge_folders(self) -> str:
+        """A pattern for just the merges that are complete by now."""
+        return f"{self.location}/{_MERGES}/{{{','.join(map(str, range(self._merge_count())))}}}"
+
+    def _merged_batches(self) -> DataFrame:
+        return self.table.spark.read.schema(SIZES_SCHEMA).parquet(f"{self._merge_folders()}/batches")
+
+    def _all_rows(self) -> str:
+        partitions = f"SELECT * FROM {self.table.name}"
+        if not self._merge_count():
+            return partitions
+        replaced = in_batches(self.merged_sizes().keys() & self.partition_sizes().keys())
+        merges = f"SELECT * FROM {self.file_format}.`{self._merge_folders()}/rows`"
+        return f"{partitions} WHERE NOT ({replaced}) UNION ALL {merges}"
