@@ -10,14 +10,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from scoreflow.features import WINE_FEATURES, FeatureSchema, member_name
 from scoreflow.functions.numbers import is_numeric
+from scoreflow.functions.once import computed_once
 from scoreflow.operators.members import cells_of, member_columns, with_members
+from scoreflow.operators.messages import parse_row
 from scoreflow.operators.samples import complete_samples, with_features
 from scoreflow.sources.topics import RECORD_COLUMNS, RECORD_ID
 
 
+def _reason(reason: str, feature_name: Column) -> Column:
+    return F.struct(F.lit(reason), feature_name).cast("struct<reason string, feature_name string>")
+
+
 def _fault(schema: FeatureSchema) -> Column:
     """Why a record with ``members`` and ``cells`` isn't a valid event, given that it isn't."""
 
@@ -25,9 +32,6 @@ def _fault(schema: FeatureSchema) -> Column:
         place = F.array_position(F.transform(values, condition), True)
         return F.get(F.lit([member_name(name) for name in names]), (place - 1).cast("int"))
 
-    def fault(reason: str, feature_name: Column) -> Column:
-        return F.struct(F.lit(reason), feature_name).cast("struct<reason string, feature_name string>")
-
     text, no_feature = F.col("record_value").cast("string"), F.lit(None)
     missing = F.coalesce(
         first(schema.measures, "members.measures", F.isnull), first(schema.numbers, cells_of(schema.numbers), F.isnull)
@@ -37,10 +41,10 @@ def _fault(schema: FeatureSchema) -> Column:
         first(schema.numbers, "members.numbers", lambda number: number.isNull() | (F.abs(number) == float("inf"))),
     )
     return (
-        F.when(text.isNull() | text.rlike(r"\A[ \t\r\n]*\z"), fault("empty", no_feature))
-        .when(F.isnull("members"), fault("malformed", no_feature))
-        .when(F.isnotnull("cells") & missing.isNotNull(), fault("missing_feature", missing))
-        .otherwise(fault("bad_feature", bad))
+        F.when(text.isNull() | text.rlike(r"\A[ \t\r\n]*\z"), _reason("empty", no_feature))
+        .when(F.isnull("members"), _reason("malformed", no_feature))
+        .when(F.isnotnull("cells") & missing.isNotNull(), _reason("missing_feature", missing))
+        .otherwise(_reason("bad_feature", bad))
     )
 
 
@@ -57,6 +61,30 @@ def check_events(records: DataFrame, schema: FeatureSchema = WINE_FEATURES) -> D
     return checked.withColumn("fault", F.when(~F.col("valid"), _fault(schema))).drop("members", "cells")
 
 
+def check_rows(records: DataFrame, schema: StructType, features: Sequence[str]) -> DataFrame:
+    """Like :func:`check_events`, for records that each carry a ``row`` of a table with this schema.
+
+    A record is valid if it fits the schema and each of the columns ``features`` has a finite number.
+    """
+    cells = {name: F.col("row")[name] for name in features}
+
+    def is_number(name: str) -> Column:
+        if isinstance(schema[name].dataType, StringType):
+            return is_numeric(cells[name])
+        return F.abs(cells[name].cast("double")) < float("inf")
+
+    missing = F.coalesce(*(F.when(cell.isNull(), name) for name, cell in cells.items()))
+    bad = F.coalesce(*(F.when(~is_number(name), name) for name in cells))
+    fault = (
+        F.when(F.isnull("row"), _reason("malformed", F.lit(None)))
+        .when(missing.isNotNull(), _reason("missing_feature", missing))
+        .when(bad.isNotNull(), _reason("bad_feature", bad))
+    )
+    numbers = F.struct(*(cells[name].try_cast("double").alias(f"input_{no}") for no, name in enumerate(features)))
+    decoded = records.withColumn("row", computed_once(parse_row(schema)))
+    return decoded.withColumns({"fault": fault, "features": numbers}).withColumn("valid", F.isnull("fault"))
+
+
 def valid_events(records: DataFrame) -> DataFrame:
     """The valid events among ``records``, with the columns that :func:`check_events` adds."""
     return complete_samples(with_members(records).select(*records.columns, *member_columns()))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from scoreflow.features import member_name
 from scoreflow.functions.labels import random_key
@@ -47,6 +48,28 @@ def decode_rows(records: DataFrame, schema: StructType | str) -> DataFrame:
     return records.select(key_text().alias("event_key"), row.alias("row")).select("event_key", "row.*")
 
 
+def parse_row(schema: StructType) -> Column:
+    """A record's value as a struct with the fields of ``schema``; null unless it is one object that fits.
+
+    ``from_json`` ignores what trails an object. So the value is put into a list, before an object
+    with a member whose name no producer knows, which must come out as the second of two items.
+    """
+    guard = f"closed_{uuid.uuid4().hex}"
+    items = ArrayType(StructType([*schema, StructField(guard, BooleanType())]))
+    wrapped = F.from_json(
+        F.concat(F.lit('{"items":['), value_text(), F.lit(f',{{"{guard}":true}}]}}')),
+        StructType().add("items", items).add("fault", "string"),
+        {**_LOSSLESS_FORMAT, "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
+    )
+
+    def row(parsed: Column) -> Column:
+        first, second = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        is_sound = parsed["fault"].isNull() & first.isNotNull() & second[guard]
+        return F.when(is_sound, F.struct(*(first[name].alias(name) for name in schema.names)))
+
+    return F.transform(F.array(wrapped), row)[0]
+
+
 def key_text() -> Column:
     """A record's key as text."""
     return F.col("record_key").cast("string")

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from scoreflow.features import WINE_FEATURES, FeatureSchema
 from scoreflow.functions.labels import yes_no
 from scoreflow.models.registry import ModelVersion
+from scoreflow.models.trees import BoostedTrees
+from scoreflow.operators.events import check_events, check_rows
 from scoreflow.operators.requests import MAX_REQUEST_ROWS
 from scoreflow.operators.responders import Responder, score_by_requests
 from scoreflow.operators.scoring import BatchFunction, with_function_scores, with_predictions
@@ -25,12 +28,13 @@ class Scorer:
     """Turns valid events into the rows of the scored table, one for each.
 
     ``score`` gets ``partition_no``, ``record_offset``, ``features`` and the columns named in
-    ``needs``: any of the record's own, the features of ``schema`` as sent, and ``processing_time``.
+    ``needs``: any of the record's own, or of those that ``check`` adds as it decodes the records.
+    By default these are the wine features as sent, and ``processing_time``.
     """
 
     score: Callable[[DataFrame], DataFrame]
     needs: Sequence[str] = ()
-    schema: FeatureSchema = WINE_FEATURES
+    check: Callable[[DataFrame], DataFrame] = check_events
 
 
 def model_scorer(
@@ -51,7 +55,26 @@ def model_scorer(
         details = [F.lit(version.number).alias("model_version"), "probability"] if explain else []
         return with_predictions(events, version.model).select(*RECORD_ID, *carry, *details, VERDICT)
 
-    return Scorer(score, carry, schema)
+    return Scorer(score, carry, partial(check_events, schema=schema))
+
+
+def row_scorer(schema: StructType, model: BoostedTrees, features: Sequence[str]) -> Scorer:
+    """Score events that are rows of any table, keeping every column as it was published.
+
+    ``features`` names the columns of ``schema``, numbers or text, in the order of the model's inputs.
+    """
+    usable = {field.name for field in schema if isinstance(field.dataType, NumericType | StringType)}
+    if lacking := [name for name in features if name not in usable]:
+        raise SchemaMismatch(f"the model needs text or numbers in the columns {', '.join(lacking)}")
+    if max(model.features_needed, 1) > len(features):
+        raise SchemaMismatch(f"the model needs more features than {list(features)}")
+    if taken := [name for name in schema.names if name.lower() in ("probability", VERDICT, "batch_id")]:
+        raise SchemaMismatch(f"scoring adds the columns {', '.join(taken)}, which the table has already")
+
+    def score(events: DataFrame) -> DataFrame:
+        return with_predictions(events, model).select("row.*", "probability", VERDICT)
+
+    return Scorer(score, ["row"], partial(check_rows, schema=schema, features=features))
 
 
 def function_scorer(function: BatchFunction, schema: StructType | str, is_good: Column) -> Scorer:

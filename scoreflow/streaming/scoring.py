@@ -10,21 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreflow.operators.events import accepted, check_events, event_or_rejection, rejected, sort_out
+from scoreflow.operators.events import accepted, event_or_rejection, rejected, sort_out
 from scoreflow.session import cached, session_setting
 from scoreflow.sources import files
 from scoreflow.sources.tables import Table
 from scoreflow.sources.topics import ReadableTopic, StoredTopic, batch_limit
-from scoreflow.streaming.batches import BatchTable, drain_in_batches
+from scoreflow.streaming.batches import STATE_ON_DISK, BatchTable, drain_in_batches
 from scoreflow.streaming.offset_ranges import OffsetRanges
 from scoreflow.streaming.scorers import Scorer
 from scoreflow.workspace import Workspace
 
-_STATE_ON_DISK = (
-    "spark.sql.streaming.stateStore.providerClass",
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-)
-
 
 def score_topic(
     topic: ReadableTopic,
@@ -55,7 +50,7 @@ def score_topic(
     by_ranges = ranges.in_use() or (may_use_ranges and is_new and max_records is not None)
 
     def sorted_out(records: DataFrame) -> DataFrame:
-        return (_first_deliveries if drop_redeliveries else sort_out)(check_events(records, scorer.schema), keep)
+        return (_first_deliveries if drop_redeliveries else sort_out)(scorer.check(records), keep)
 
     records = sorted_out(topic.scan() if by_ranges else topic.read_stream(max_records))
     scored = BatchTable.open(table, scorer.score(accepted(records)).schema, checkpoint)
@@ -73,7 +68,7 @@ def score_topic(
         limit = max_records or batch_limit(spark)
         ranges.drain(topic.scan(), limit, lambda batch, batch_id: write_batch(sorted_out(batch), batch_id), name)
         return
-    with session_setting(spark, *_STATE_ON_DISK) if drop_redeliveries else nullcontext():
+    with session_setting(spark, *STATE_ON_DISK) if drop_redeliveries else nullcontext():
         drain_in_batches(records, write_batch, name, checkpoint)
 
 
