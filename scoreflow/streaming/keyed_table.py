@@ -32,14 +32,15 @@ class KeyedTable:
         table: Table,
         schema: StructType,
         checkpoint: str,
-        key: str,
+        key: str | Sequence[str],
         version: Sequence[str] = (),
         deleted: str = "false",
     ) -> None:
         self.table = table
         self._changes = BatchTable.open(table.sibling("changes"), schema, checkpoint)
-        self._key, self._version, self._deleted = key, version, deleted
-        self._values = [name for name in schema.names if name != key]
+        key = [key] if isinstance(key, str) else key
+        self._key, self._version, self._deleted = ", ".join(key), version, deleted
+        self._values = [name for name in schema.names if name not in key]
         self._own_batches: list[int] = []
         if table.exists():
             properties = dict(table.spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect())
