@@ -14,7 +14,7 @@ from scoreflow.wine import FEATURES, JSON_NAMES, MEASURES, STAMP_MEMBER, VERDICT
 # Ids, labels, and what scoring and publishing add to a table.
 _NOT_FEATURES = {
     *("sample_id", "quality", "batch_id", "appended_at", "request_id", "row_pos", "processing_time"),
-    *("model_version", "probability", "prediction", VERDICT, *RECORD_COLUMNS),
+    *("model_name", "model_version", "probability", "prediction", VERDICT, *RECORD_COLUMNS),
 }
 # Columns that decoding and scoring make on their way.
 _RESERVED = {"pieces", "members", "cells", "features", "complete", "valid", "fault", "margin", STAMP_MEMBER.lower()}

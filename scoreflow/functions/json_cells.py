@@ -34,6 +34,7 @@ _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 # that both remain invalid.
 _UNMARKED = rf'(?s)"({_CONTENT})"?+|({_NUMBER})(?!\s*+:)'
 _MARKED = rf'("){_MARK}({_CONTENT}")|"({_NUMBER}){_MARK}"'
+_ONE_STRING = rf'(?s)\A[ \t\r\n]*+"{_CONTENT}"[ \t\r\n]*+\z'
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -82,6 +83,17 @@ def parse_members(text: Column) -> Column:
     return F.map_entries(_one_object(text, "map<string, string>"))
 
 
+def parse_string(text: Column) -> Column:
+    """The content of one JSON string, or null if ``text`` is anything else."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.when(text.rlike(_ONE_STRING), F.get(listed, 0))
+
+
+def json_string(content: Column) -> Column:
+    """Write a text as a JSON string."""
+    return F.btrim(F.to_json(F.array(content)), F.lit("[]"))
+
+
 def last_of_each_name(members: Column) -> Column:
     """Drop from a list of structs with a ``key`` each entry that a later one overrides."""
     names, count = members["key"], F.size(members)
@@ -122,6 +134,11 @@ def cell_text(cell: Column) -> Column:
     )
 
 
+def cell_json(cell: Column) -> Column:
+    """The cell as JSON text again, with a number's digits as written."""
+    return F.when(cell.isNull(), "null").when(is_string(cell), json_string(cell_text(cell))).otherwise(cell_text(cell))
+
+
 def cell_number(cell: Column) -> Column:
     """The cell as a double if it is a JSON number; a quoted number is null."""
     return F.when(cell.endswith(_MARK), F.substring_index(cell, _MARK, 1).try_cast("double"))

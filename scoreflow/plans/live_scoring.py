@@ -7,25 +7,38 @@ beside it, and returns that table. Run again with the same target, it takes only
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreflow.models.endpoints import Endpoints
-from scoreflow.models.registry import Registry
+from scoreflow.models.registry import Registry, UnknownModel
 from scoreflow.operators.messages import key_text, value_text
+from scoreflow.operators.repairs import KNOWN_FAULTS, Repair
 from scoreflow.operators.requests import MAX_REQUEST_ROWS
 from scoreflow.operators.responders import Responder, model_responder
 from scoreflow.operators.samples import stack_by_name
 from scoreflow.operators.scoring import BatchFunction
+from scoreflow.session import local_frame
 from scoreflow.sources.tables import Table
 from scoreflow.sources.topics import RECORD_ID, ReadableTopic, batch_limit, source_topic
+from scoreflow.streaming.batches import BatchTable
+from scoreflow.streaming.replay import IS_RECOVERED, replay
 from scoreflow.streaming.scorers import function_scorer, model_scorer, request_scorer
 from scoreflow.streaming.scoring import score_into
 from scoreflow.wine import ENDPOINT_NAME, MODEL_NAME, VERDICT
 from scoreflow.workspace import Workspace
 
 _BACKLOG_BATCHES = 4
+_SERVED_SCHEMA = (
+    "partition_no int, record_offset bigint, model_name string, model_version int,"
+    f" probability double, {VERDICT} string"
+)
+
+_log = logging.getLogger(__name__)
 
 
 def score_topic_to_table(
@@ -51,14 +64,21 @@ def score_with_served_model(
 ) -> DataFrame:
     """Score new events into ``served_predictions`` with the version that the endpoint serves now.
 
-    After a deployment, the next run scores only new records with the new version. Every row says
-    which version scored it.
+    After a deployment or rollback, the next run scores only new records with the version named then.
+    Every row says which version scored it; the table also has its features and ``batch_id``. If the
+    endpoint is absent or names no registered version, that is logged as an error and nothing is read.
     """
     workspace, topic = Workspace.open(spark, target), topic or source_topic(spark, source)
     endpoints = Endpoints.in_workspace(workspace, source)
-    served = endpoints.served(endpoint, Registry.of(spark, source, target))
-    scorer = model_scorer(served, carry=(), explain=True)
-    return score_into(workspace, "served_predictions", topic, scorer).read().drop("batch_id")
+    table, nothing = workspace.table("served_predictions"), local_frame(spark, [], _SERVED_SCHEMA)
+    try:
+        served = endpoints.served(endpoint, Registry.of(spark, source, target))
+    except UnknownModel as fault:
+        _log.error("the endpoint %r can't serve, so no record is read: %s", endpoint, fault)
+        return table.read().select(nothing.columns) if table.exists() else nothing
+    scorer = model_scorer(served, explain=True)
+    named = replace(scorer, score=lambda events: scorer.score(events).withColumn("model_name", F.lit(served.name)))
+    return score_into(workspace, "served_predictions", topic, named).read().select(nothing.columns)
 
 
 def score_backlog_in_bounded_batches(
@@ -139,6 +159,29 @@ def stream_drop_redeliveries(
     return table.read().select(key_text().alias("event_key"), value_text().alias("event_value"), VERDICT)
 
 
+def replay_quarantined_events(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    topic: ReadableTopic | None = None,
+    model_name: str = MODEL_NAME,
+    repair: Repair = KNOWN_FAULTS,
+) -> DataFrame:
+    """Score new events into ``repaired_events``, then those of its quarantine that ``repair`` makes valid.
+
+    The default repair decodes twice-encoded events and renames ``ph`` to ``pH``. Returns every record
+    with its ``outcome``: ``scored`` at once, ``recovered``, or still ``quarantined``.
+    """
+    scorer = model_scorer(Registry.of(spark, source, target).latest(model_name), explain=True)
+    workspace, topic = Workspace.open(spark, target), topic or source_topic(spark, source)
+    table = score_into(workspace, "repaired_events", topic, scorer)
+    scored = BatchTable.existing(table)
+    replay(BatchTable.existing(table.quarantine), repair, scorer, scored)
+    outcome = F.expr(f"if({IS_RECOVERED}, 'recovered', 'scored') AS outcome")
+    held = table.quarantine.read().select(*RECORD_ID, F.lit("quarantined").alias("outcome"))
+    return scored.read().select(*RECORD_ID, outcome, "probability", VERDICT).unionByName(held, allowMissingColumns=True)
+
+
 def reconcile(records: DataFrame, table: Table) -> DataFrame:
     """Check, record by record, that a scored table and its quarantine hold a topic exactly once.
 
@@ -189,5 +232,6 @@ JOBS = (
     stream_score_through_requests,
     stream_score_user_function,
     stream_drop_redeliveries,
+    replay_quarantined_events,
     reconcile_topic_partitions,
 )

@@ -4,6 +4,7 @@ chosen AS (
     WHERE endpoint_name = 'wine_model_endpoint'
 ),
 $scores
-SELECT partition_no, record_offset, (SELECT model_version::INTEGER FROM chosen) AS model_version,
+SELECT partition_no, record_offset, (SELECT model_name FROM chosen) AS model_name,
+       (SELECT model_version::INTEGER FROM chosen) AS model_version,
        probability, verdict AS good_quality_prediction
 FROM records JOIN scores USING (x)

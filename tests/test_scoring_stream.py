@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PythonException, StreamingQueryException
 
 from scoreflow.models.endpoints import Endpoints
-from scoreflow.models.registry import Registry, UnknownModel
+from scoreflow.models.registry import Registry
 from scoreflow.operators.responders import model_responder, score_by_requests
 from scoreflow.plans import live_scoring
 from scoreflow.plans.relay import Relay
@@ -121,8 +121,6 @@ def test_a_table_goes_on_only_with_its_own_checkpoint_and_columns(spark, odd, wo
 def test_only_new_records_meet_a_newly_deployed_model(spark, workspace, tmp_path):
     borderline = made_up.event(alcohol="10.5")
     source = made_up.write_source(tmp_path)
-    with pytest.raises(UnknownModel, match="no endpoint"):
-        live_scoring.score_with_served_model(spark, source, workspace.namespace)
     for offset, number in enumerate(["9", "10"]):
         version = Registry.of(spark, source).load("wine_model", number)
         Endpoints.in_workspace(workspace).deploy("wine_model_endpoint", version)
@@ -130,6 +128,25 @@ def test_only_new_records_meet_a_newly_deployed_model(spark, workspace, tmp_path
         table = live_scoring.score_with_served_model(spark, source, workspace.namespace)
     scored = table.select("record_offset", "model_version", VERDICT).collect()
     assert sorted(map(tuple, scored)) == [(0, 9, "yes"), (1, 10, "no")]
+    assert {*FEATURES, "model_name", "batch_id"} < set(workspace.table("served_predictions").read().columns)
+
+
+@pytest.mark.parametrize(
+    "endpoint",
+    [
+        {"endpoint_name": "Wine_Model_Endpoint", "model_name": "wine_model", "model_version": "9"},
+        {"endpoint_name": "wine_model_endpoint", "model_name": "wine_model", "model_version": "09"},
+        {"endpoint_name": "wine_model_endpoint"},
+    ],
+)
+def test_an_endpoint_that_cannot_serve_is_reported_and_reads_nothing(spark, workspace, tmp_path, caplog, endpoint):
+    source = made_up.write_source(tmp_path, source_topic=[record(0, GOOD)], serving_endpoints=[endpoint])
+    nothing = live_scoring.score_with_served_model(spark, source, workspace.namespace)
+    assert nothing.isEmpty() and "can't serve" in caplog.text
+    Endpoints.in_workspace(workspace).deploy("wine_model_endpoint", Registry.of(spark, source).latest("Wine"))
+    scored = live_scoring.score_with_served_model(spark, source, workspace.namespace)
+    assert scored.dtypes == nothing.dtypes
+    assert [(row.record_offset, row.model_name, row.model_version) for row in scored.collect()] == [(0, "Wine", 77)]
 
 
 @pytest.mark.parametrize("source", ["small", "odd", "empty"])
