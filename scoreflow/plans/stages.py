@@ -1,4 +1,4 @@
-"""The three stages of the scoring flow one by one, on tables and checkpoints that the caller names.
+"""The stages of the scoring flow and its upkeep one by one, on tables and checkpoints that the caller names.
 
 These are the entry points to schedule in production. A table to read may be a catalog name or the
 path of a Parquet export; a table to write is a catalog name, whose namespace is created if needed.
@@ -6,19 +6,25 @@ path of a Parquet export; a table to write is a catalog name, whose namespace is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from scoreflow.features import WINE_FEATURES, FeatureSchema
 from scoreflow.models.endpoints import Endpoints
 from scoreflow.models.registry import Registry
+from scoreflow.operators.repairs import KNOWN_FAULTS, Repair
 from scoreflow.operators.requests import MAX_REQUEST_ROWS
 from scoreflow.sources.http import HttpResponder
 from scoreflow.sources.tables import Table, ensure_namespace, open_table
 from scoreflow.sources.topics import ReadableTopic, Topic
-from scoreflow.streaming.publishing import publish_appends, publish_table
-from scoreflow.streaming.scorers import model_scorer, request_scorer
+from scoreflow.streaming.batches import BatchTable
+from scoreflow.streaming.compaction import TARGET_FILE_BYTES, compact
+from scoreflow.streaming.grading import match_streams
+from scoreflow.streaming.publishing import publish_appends, publish_batches, publish_rows, publish_table
+from scoreflow.streaming.replay import replay
+from scoreflow.streaming.scorers import model_scorer, request_scorer, row_scorer
 from scoreflow.streaming.scoring import score_topic
 from scoreflow.wine import FEATURES, MODEL_NAME, VERDICT
 
@@ -93,11 +99,98 @@ def publish_predictions(
     checkpoint: str,
     run_time: float | None = None,
     max_files: int | None = None,
+    by_batch: bool = False,
 ) -> None:
-    """Publish the rows that were appended to a scored table since the last run, as JSON events."""
+    """Publish the rows that were appended to a scored table since the last run, as JSON events.
+
+    The checkpoint remembers files or, with ``by_batch``, batch ids. Choose that from the first run on
+    for a table that will be compacted.
+    """
     scored = open_table(spark, table)
     fields = (*FeatureSchema.of(scored.read().schema).names, VERDICT)
-    publish_appends(scored, topic, checkpoint, run_time, fields, max_files)
+    if by_batch:
+        publish_batches(BatchTable.existing(Table(spark, table)), topic, checkpoint, run_time, fields)
+    else:
+        publish_appends(scored, topic, checkpoint, run_time, fields, max_files)
+
+
+def score_rows(
+    spark: SparkSession,
+    rows: str,
+    topic: Topic,
+    registry: str,
+    model_name: str,
+    features: Sequence[str],
+    table: str,
+    checkpoint: str,
+) -> None:
+    """Carry the new rows of any table over a topic, and score them with all their columns intact.
+
+    The schema of the table ``rows`` drives publishing, decoding and the scored table. ``features``
+    names the columns that the model's latest version takes, in order. Records that don't fit the
+    schema or lack a finite feature go to ``<table>_quarantine``.
+    """
+    source, model = open_table(spark, rows), Registry(open_table(spark, registry)).latest(model_name).model
+    scorer = row_scorer(source.read().schema, model, features)
+    publish_rows(source, topic, f"{checkpoint}/publishing")
+    score_topic(topic, scorer, _output_table(spark, table), f"{checkpoint}/scoring")
+
+
+def match_grades(
+    spark: SparkSession,
+    samples: str,
+    grades: str,
+    registry: str,
+    table: str,
+    checkpoint: str,
+    model_name: str = MODEL_NAME,
+) -> None:
+    """Follow a table of samples and one of grades, and keep a table of where the model was right.
 
+    Both are keyed by ``colour`` and ``sample_id``; ``samples`` has the features, and ``grades`` the
+    text ``quality``. Either side may come first, and however late.
+    """
+    model = Registry(open_table(spark, registry)).latest(model_name).model
+    streams = (open_table(spark, name).read_stream() for name in (samples, grades))
+    match_streams(*streams, model, _output_table(spark, table), checkpoint)
 
-JOBS = (publish_events, score_events, score_events_remotely, publish_predictions)
+
+def replay_quarantine(
+    spark: SparkSession,
+    registry: str,
+    table: str,
+    quarantine: str | None = None,
+    model_name: str = MODEL_NAME,
+    repair: Repair = KNOWN_FAULTS,
+) -> None:
+    """Repair quarantined records, and move those that become valid to the table of ``score_events``.
+
+    They are scored with the model's latest version, as a batch with a negative id. ``quarantine`` is
+    ``<table>_quarantine`` unless given. The default repair decodes twice-encoded events and renames
+    ``ph`` to ``pH``. Run this while the scoring stream is stopped.
+    """
+    scored = BatchTable.existing(Table(spark, table))
+    held = BatchTable.existing(Table(spark, quarantine) if quarantine else scored.table.quarantine)
+    version = Registry(open_table(spark, registry)).latest(model_name)
+    replay(held, repair, model_scorer(version, schema=FeatureSchema.of(scored.table.read().schema)), scored)
+
+
+def compact_table(spark: SparkSession, table: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge a scored table's small batches into large files, which the view ``<table>_all`` reads.
+
+    Returns the partitions that were replaced. Earlier runs wrote them, so they are left for the table's
+    owner to drop, once readers use the view and ``publish_predictions`` goes ``by_batch``.
+    """
+    return compact(BatchTable.existing(Table(spark, table)), target_file_bytes)
+
+
+JOBS = (
+    publish_events,
+    score_events,
+    score_events_remotely,
+    publish_predictions,
+    score_rows,
+    match_grades,
+    replay_quarantine,
+    compact_table,
+)
