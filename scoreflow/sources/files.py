@@ -7,7 +7,8 @@ HDFS and on any store that renames a folder atomically.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -57,6 +58,26 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in _visible_entries(spark, folder)]
 
 
+@contextmanager
+def _staging(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The path of a new hidden folder; what is left of it afterwards is removed."""
+    staging = f"{parent}/_staged-{uuid.uuid4().hex}"
+    store, staged = _locate(spark, staging)
+    try:
+        yield staging
+    finally:
+        store.delete(staged, True)
+
+
+def _put_in_place(spark: SparkSession, staging: str, folder: str) -> bool:
+    (store, staged), (_, target) = _locate(spark, staging), _locate(spark, folder)
+    if store.exists(target):
+        return False
+    if not store.rename(staged, target):
+        raise OSError(f"cannot rename {staging} to {folder}")
+    return True
+
+
 def add_folder_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
     """Make ``folder`` appear whole, filled by ``write``; return false if it was there already.
 
@@ -64,15 +85,16 @@ def add_folder_once(spark: SparkSession, folder: str, write: Callable[[str], Non
     see half of the folder, and a retry never rewrites files that they may have read. A failed
     attempt removes its own sibling.
     """
-    store, target = _locate(spark, folder)
-    if store.exists(target):
+    if exists(spark, folder):
         return False
-    staging = f"{folder.rpartition('/')[0]}/_staged-{uuid.uuid4().hex}"
-    _, staged = _locate(spark, staging)
-    try:
+    with _staging(spark, folder.rpartition("/")[0]) as staging:
         write(staging)
-        if not store.exists(target) and not store.rename(staged, target):
-            raise OSError(f"cannot rename {staging} to {folder}")
-    finally:
-        store.delete(staged, True)
-    return True
+        return _put_in_place(spark, staging, folder)
+
+
+def add_subfolders_once(spark: SparkSession, parent: str, write: Callable[[str], None]) -> list[str]:
+    """Like :func:`add_folder_once`, for all the subfolders that one ``write`` makes; return the new ones' names."""
+    with _staging(spark, parent) as staging:
+        write(staging)
+        names = entry_names(spark, staging)
+        return [name for name in names if _put_in_place(spark, f"{staging}/{name}", f"{parent}/{name}")]

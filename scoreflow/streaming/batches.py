@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +29,15 @@ STATE_ON_DISK = (
 )
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep Spark from starting a task for every file or partition, just to look up its size."""
+    return session_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+
+
 def drain(spark: SparkSession, writer: DataStreamWriter, name: str, checkpoint: str) -> None:
     """Run a named stream over all input that its checkpoint hasn't seen, and wait for the end."""
     writer = writer.queryName(name).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    # A file stream would otherwise start a task for every file of a batch, just to look up its size.
-    with session_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+    with few_listing_tasks(spark):
         query = writer.start()
         try:
             query.awaitTermination()
@@ -164,10 +169,22 @@ class BatchTable:
         require_same_columns(self.table.read().drop("batch_id").schema, rows.schema, self.table.name)
         return self.append(rows, batch_id)
 
-    def drop(self, batch_id: int) -> None:
-        """Take back a micro-batch that the caller has appended and superseded since."""
-        self.table.spark.sql(f"ALTER TABLE {self.table.name} DROP PARTITION (batch_id = {batch_id})")
-        self.written.discard(batch_id)
+    def append_many(self, rows: DataFrame) -> None:
+        """Add, in one job, those of the batches named in the column ``batch_id`` that the table lacks."""
+        spark = self.table.spark
+        require_same_columns(self.table.read().schema, rows.schema, self.table.name)
+        new = rows.where(f"NOT ({in_batches(self.merged_sizes())})").hint("rebalance", "batch_id")
+        write = new.write.format(self.file_format).partitionBy("batch_id").save
+        added = files.add_subfolders_once(spark, self.location, write)
+        self.written.update(int(name.removeprefix("batch_id=")) for name in added)
+        spark.catalog.recoverPartitions(self.table.name)
+
+    def drop_own(self, batch_ids: Collection[int]) -> None:
+        """Take back those of these superseded batches that this object has appended; the others stay."""
+        if own := self.written.intersection(batch_ids):
+            partitions = ", ".join(f"PARTITION (batch_id = {batch_id})" for batch_id in own)
+            self.table.spark.sql(f"ALTER TABLE {self.table.name} DROP IF EXISTS {partitions}")
+            self.written.difference_update(own)
 
     def revise(self, batch_ids: Collection[int], rows: DataFrame) -> None:
         """Have these partitions show only what ``rows`` have of them; their old files stay, unread."""
@@ -194,7 +211,8 @@ class BatchTable:
 
     def partition_sizes(self) -> dict[int, int]:
         """The bytes of each batch that has a folder of its own, found without opening a file."""
-        listing = self.table.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
+        with few_listing_tasks(self.table.spark):
+            listing = self.table.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
         batch_id = F.regexp_extract("path", r"/batch_id=(-?\d+)/[^/]+$", 1).cast("bigint")
         return dict(listing.groupBy(batch_id).agg(F.sum("length")).collect())
 

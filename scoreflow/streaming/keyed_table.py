@@ -41,7 +41,6 @@ class KeyedTable:
         key = [key] if isinstance(key, str) else key
         self._key, self._version, self._deleted = ", ".join(key), version, deleted
         self._values = [name for name in schema.names if name not in key]
-        self._own_batches: list[int] = []
         if table.exists():
             properties = dict(table.spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect())
             self._first_batch = int(properties.get(_FIRST_BATCH, 0))
@@ -60,9 +59,7 @@ class KeyedTable:
             return False
         if is_snapshot:
             self._show_from(batch_id)
-            while self._own_batches:
-                self._changes.drop(self._own_batches.pop())
-        self._own_batches.append(batch_id)
+            self._changes.drop_own(self._changes.written - {batch_id})
         return True
 
     def rows_of(self, groups: DataFrame) -> DataFrame:

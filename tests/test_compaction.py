@@ -53,7 +53,7 @@ def test_published_and_unpublished_batches_are_merged_and_sent_once(workspace, b
         assert stored(batches) == publish(workspace, batches) == rows_up_to(6)
 
 
-@pytest.mark.parametrize("step", ["show_all", "drop"])
+@pytest.mark.parametrize("step", ["show_all", "drop_own"])
 def test_an_interrupted_compaction_neither_loses_nor_doubles_rows(workspace, batches, step):
     compact(batches)
     append(batches, 0, 1, 2)
@@ -75,6 +75,14 @@ def test_partitions_of_earlier_runs_are_listed_and_large_ones_stay(spark, batche
     assert batches.read().where("batch_id < 6").selectExpr("input_file_name()").distinct().count() == 2
 
 
+def test_many_batches_are_added_at_once_but_none_twice(spark, batches):
+    append(batches, 0, 1)
+    compact(batches)
+    append(batches, 2)
+    batches.append_many(spark.range(10).selectExpr("id div 2 AS batch_id", "id div 2 AS id"))
+    assert stored(batches) == rows_up_to(5) and batches.written == {2, 3, 4}
+
+
 def test_publishing_resumes_after_a_crash_and_a_compaction(workspace, batches, monkeypatch):
     monkeypatch.setattr(publishing, "batch_bytes", lambda spark: 1)
     append(batches, 0, 1, 2)
