@@ -13,6 +13,7 @@ from scoreflow.operators.scoring import with_predictions
 from scoreflow.partitioning import in_few_tasks, spread
 from scoreflow.session import session_setting
 from scoreflow.sources.tables import read_table
+from scoreflow.streaming.scorers import row_scorer
 from scoreflow.wine import FEATURES
 from tests import made_up
 
@@ -77,6 +78,20 @@ def test_no_step_runs_in_one_task_or_row_by_row(spark, odd, job):
     assert largest_method(result) < LARGEST_COMPILED_METHOD
 
 
+def test_rows_of_any_table_are_parsed_once_and_scored_without_a_shuffle(spark, odd):
+    scorer = row_scorer(read_table(spark, odd, "inference_samples").schema, made_up.alcohol_model(11), FEATURES)
+    records = sort_out(scorer.check(read_table(spark, odd, "source_topic")), ["features", *scorer.needs])
+    plan = explained(scorer.score(accepted(records)))
+    assert "Exchange" not in plan
+    assert plan.count("from_json(") == plan.count("ArrowEvalPython") == 1
+
+
+def test_explaining_never_joins_samples_with_the_background(spark, odd):
+    plan = explained(JOBS["explain_predictions"](spark, odd))
+    assert not re.search("Exchange|Join|CartesianProduct", plan)
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+
+
 def test_runs_are_cut_to_the_best_before_they_are_shuffled(spark, odd):
     _, before_shuffle = explained(JOBS["top_runs"](spark, odd)).split("Exchange")
     assert "WindowGroupLimit" in before_shuffle

@@ -63,7 +63,8 @@ def test_values_equal_their_definition(spark, tmp_path, depths):
     )
     background = [brute_force.features(row) for row in white + red]
     expected = [
-        {"sample_id": row["sample_id"], **by_definition(model, brute_force.features(row), background)} for row in samples
+        {"sample_id": row["sample_id"], **by_definition(model, brute_force.features(row), background)}
+        for row in samples
     ]
     found = rows_of(explain_predictions(spark, source).orderBy("sample_id"))
     assert found == [pytest.approx(row, rel=0, abs=1e-13) for row in expected]
