@@ -5,8 +5,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from scoreflow import cli
 from scoreflow.operators.repairs import KNOWN_FAULTS, decode_once
 from scoreflow.plans import live_scoring, stages
+from scoreflow.plans.flows import read_predictions
 from scoreflow.session import local_frame
 from scoreflow.sources.tables import ensure_namespace, namespace_location, read_table
 from scoreflow.sources.topics import source_topic
@@ -104,3 +106,22 @@ def test_a_new_catalog_finds_the_quarantine_without_the_moved_records(spark, wor
     live_scoring.score_topic_to_table(spark, source, again.namespace)
     (audit,) = live_scoring.reconcile(source_topic(spark, source).read(), again.table("scored_events")).collect()
     assert (audit.scored_rows, audit.quarantined_rows, audit.unaccounted) == (2, 1, 0)
+
+
+def test_scoring_replaying_compacting_and_publishing_take_turns_on_the_command_line(spark, workspace, empty):
+    events, predictions, table = workspace.topic("events"), workspace.topic("predictions"), workspace.table("scored")
+    scoring = f"--registry {empty}/model_versions.parquet --table {table.name}"
+    commands = [
+        f"score_events {scoring} --topic {events.path} --checkpoint {workspace.checkpoint('scoring')}",
+        f"replay_quarantine {scoring}",
+        f"compact_table --table {table.name}",
+        f"publish_predictions --by-batch --table {table.name} --topic {predictions.path}"
+        f" --checkpoint {workspace.checkpoint('publishing')}",
+    ]
+    for turn in (1, 2):
+        events.publish(local_frame(spark, [{"value": each} for each in (POOR, LOWER, b"")], "key string, value binary"))
+        for command in commands:
+            cli.main(command.split())
+        for rows in (table.sibling("all").read(), read_predictions(predictions)):
+            assert dict(rows.groupBy(VERDICT).count().collect()) == {"yes": turn, "no": turn}
+        assert table.quarantine.read().count() == turn

@@ -268,7 +268,7 @@ def test_redeliveries_are_recognised_across_batches_crashes_and_restarts(spark,
     scored = Counter((row.event_key, row[VERDICT]) for row in table.collect())
     assert scored == {("a", "yes"): 1, ("a", "no"): 1, (None, "yes"): 2}
     assert workspace.table("distinct_events").quarantine.read().count() == 2
-    with session_setting(spark, *scoring._STATE_ON_DISK):
+    with session_setting(spark, *scoring.STATE_ON_DISK):
         assert spark.read.format("statestore").load(workspace.checkpoint("distinct_events")).count() == 2
 
 
