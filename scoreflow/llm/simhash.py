@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from scoreflow.llm.components import component_roots, unite
+from scoreflow.llm.components import component_roots
 from scoreflow.llm.frames import broadcast_if_few, document_key, join_key_facts, scratch_name, with_text_columns
+from scoreflow.llm.pigeonring import CellSearch, Ring
 from scoreflow.llm.texts import Words, ascii_lower, bounds_of, flat_bytes, owners, run_starts
 from scoreflow.session import durable
 
 _SEED = 42
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
-_SECOND_SEGMENT_PARTS = 4
 
 
 def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,75 +48,15 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return result.view("<i8").ravel()
 
 
-def _mask(bits: np.ndarray) -> np.uint64:
-    return np.uint64(sum(1 << int(bit) for bit in bits))
-
-
-@dataclass(frozen=True)
-class Ring:
-    """The 64 bits as a ring of ``max_distance + 1`` segments.
-
-    If two fingerprints differ in at most ``max_distance`` bits, then from some segment on, every
-    chain of consecutive segments stays within its proportional share of that distance (Qin and
-    Xiao, 2018). With this many segments, a chain of ``n`` may hold ``n - 1`` differences.
-    """
-
-    max_distance: int
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.max_distance < 64:
-            raise ValueError("max_distance must be from 0 to 63")
-
-    @property
-    def segments(self) -> list[np.ndarray]:
-        return np.array_split(np.arange(64), self.max_distance + 1)
-
-    def chain_masks(self) -> np.ndarray:
-        """The bits of each chain, by its length less one and by its first segment."""
-        masks = np.array([_mask(segment) for segment in self.segments])
-        return np.bitwise_or.accumulate([np.roll(masks, -step) for step in range(len(masks))])
-
-    def probes(self) -> list[tuple[int, int]]:
-        """First segments, each with a signed mask, such that linked fingerprints agree under one.
-
-        A viable chain has no difference in its first segment and at most one in its second. So
-        they agree on both but for one part of the second, which makes keys far more selective
-        than a single segment.
-        """
-        segments, probes = self.segments, set()
-        for first, segment in enumerate(segments):
-            second = segments[(first + 1) % len(segments)]
-            for part in np.array_split(second, _SECOND_SEGMENT_PARTS):
-                probes.add((first, int((_mask(segment) | _mask(second) & ~_mask(part)).view(np.int64))))
-        return sorted(probes)
-
-    def viable(self, differences: np.ndarray, firsts: np.ndarray, chain_masks: np.ndarray) -> np.ndarray:
-        """The places of the pairs whose chains from ``firsts``, short of the whole ring, are in budget."""
-        places = np.arange(len(differences))
-        for length in range(1, len(chain_masks)):
-            spent = np.bitwise_count(differences[places] & chain_masks[length - 1][firsts[places]])
-            places = places[spent <= length * self.max_distance // len(chain_masks)]
-        return places
-
-
-def _spanning_links(members: pa.Table, ring: Ring) -> pa.RecordBatch:
-    """Compare the fingerprints within each cell, and return only a forest of the links found."""
+def _spanning_links(members: pa.Table, search: CellSearch) -> pa.RecordBatch:
+    """Search each cell for links, and return only a forest of those found."""
     cells, firsts, values = (members[name].to_numpy() for name in ("cell", "first", "fingerprint"))
-    distinct, nodes = np.unique(values, return_inverse=True)
-    roots, bits, chain_masks = np.arange(len(distinct)), values.view(np.uint64), ring.chain_masks()
-    followers = np.searchsorted(cells, cells, "right") - np.arange(len(cells)) - 1
-    left, found, pending = np.arange(len(cells)), [], 0
-    for step in range(1, (last_step := followers.max(initial=0)) + 1):
-        left = left[followers[left] >= step]
-        differences = bits[left] ^ bits[left + step]
-        viable = ring.viable(differences, firsts[left], chain_masks)
-        linked = left[viable[np.bitwise_count(differences[viable]) <= ring.max_distance]]
-        found.append((nodes[linked], nodes[linked + step]))
-        pending += len(linked)
-        if pending > len(roots) or step == last_step:
-            roots, found, pending = unite(roots, *map(np.concatenate, zip(*found))), [], 0
-    joined = np.flatnonzero(roots != np.arange(len(roots)))
-    return pa.RecordBatch.from_pydict({"high": distinct[joined], "low": distinct[roots[joined]]})
+    opens = run_starts(cells)
+    shared = ~(opens & np.roll(opens, -1))
+    cells, firsts, values = cells[shared], firsts[shared], values[shared]
+    least = search.merged(values.view(np.uint64), firsts, cells, values)
+    joined, places = np.unique(values[least != values], return_index=True)
+    return pa.RecordBatch.from_pydict({"high": joined, "low": least[least != values][places]})
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch], min_rows: int = 200_000) -> Iterator[pa.Table]:
@@ -154,7 +93,7 @@ def _cells(distinct: DataFrame, ring: Ring, block_rows: int) -> DataFrame:
     return blocked.where("blocks IS NULL OR own != other").selectExpr(cell, "first", "fingerprint")
 
 
-def fingerprint_roots(distinct: DataFrame, max_distance: int = 4, block_rows: int = 500) -> DataFrame:
+def fingerprint_roots(distinct: DataFrame, max_distance: int = 4, block_rows: int = 100_000) -> DataFrame:
     """Add ``root`` to stored rows of distinct ``fingerprint``: the least one that links lead to.
 
     No link is missed, and no task holds more than a cell or returns more links than fingerprints.
@@ -162,7 +101,7 @@ def fingerprint_roots(distinct: DataFrame, max_distance: int = 4, block_rows: in
     ring = Ring(max_distance)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_spanning_links(members, ring) for members in _whole_cells(batches))
+        return (_spanning_links(members, CellSearch(ring)) for members in _whole_cells(batches))
 
     cells = _cells(distinct, ring, block_rows).repartition("cell").sortWithinPartitions("cell")
     roots = component_roots(cells.mapInArrow(link, "high long, low long")).withColumnRenamed("node", "fingerprint")
