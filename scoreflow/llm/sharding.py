@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreflow.llm.frames import whole_text, word_count
+from scoreflow.llm.frames import scratch_name, whole_text, word_count
 from scoreflow.llm.texts import bounds_of
 from scoreflow.operators.ordering import with_row_number
 from scoreflow.session import durable, local_frame
@@ -103,21 +103,8 @@ def _with_slots(placed: DataFrame, shards: int) -> DataFrame:
     return numbered.withColumn("slot", F.col("slot") - 1 - firsts[F.col("shard")])
 
 
-def assign_shards(docs: DataFrame, shards: int = 16, groups_per_lane: int = 10_000) -> DataFrame:
-    """A manifest with one row per document: ``doc_id``, ``size``, ``words``, ``text_crc32``,
-    ``shard`` and ``slot``.
-
-    ``size`` is the text's UTF-8 bytes plus one separator. Equal texts form a group, whose bytes,
-    words and rows are a vector; each group goes to the shard where the dot product with the
-    residual capacity is highest. Bytes come first where the three can't all be even. A group stays
-    in one shard unless it has more bytes than a whole shard. Slots count from 0 in order of id.
-
-    The texts are read once and never shuffled. Only the heavy groups, at most 192 per shard, are
-    placed centrally; the others are packed in lanes of about ``groups_per_lane``.
-
-    A null text is an empty one of size 1, null ids come first, and repeated rows each get a slot.
-    Other columns are ignored, and an empty table gives an empty manifest. Reruns agree.
-    """
+def _manifest(docs: DataFrame, row_no: Column, shards: int, groups_per_lane: int) -> DataFrame:
+    """Each row's loads, ``shard`` and ``slot``, with the ``row_no`` that tells it from all others."""
     if shards < 1:
         raise ValueError("shards must be at least 1")
     content = whole_text().cast("binary")
@@ -127,7 +114,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, groups_per_lane: int = 10_0
         word_count().alias("words"),
         F.crc32(content).alias("text_crc32"),
         F.unhex(F.md5(content)).alias("digest"),
-        F.monotonically_increasing_id().alias("row_no"),
+        row_no.alias("row_no"),
     )
     rows = durable(rows)
     loads = F.sum("size").alias("bytes"), F.sum("words").alias("words"), F.count("*").alias("rows")
@@ -140,4 +127,45 @@ def assign_shards(docs: DataFrame, shards: int = 16, groups_per_lane: int = 10_0
     light = _place_light(groups.where(~is_heavy), capacity, room, group_count // groups_per_lane + 1)
     light_rows = rows.join(F.broadcast(groups.where(is_heavy).select("digest")), "digest", "left_anti")
     placed = durable(_rows_of_heavy(rows, heavy).unionByName(light_rows.join(light.hint("merge"), "digest")))
-    return _with_slots(placed, shards).select("doc_id", "size", "words", "text_crc32", "shard", "slot")
+    return _with_slots(placed, shards)
+
+
+def assign_shards(docs: DataFrame, shards: int = 16, groups_per_lane: int = 10_000) -> DataFrame:
+    """A manifest with one row per document: ``doc_id``, ``size``, ``words``, ``text_crc32``,
+    ``shard`` and ``slot``.
+
+    ``size`` is the text's UTF-8 bytes plus one separator. Equal texts form a group, whose bytes,
+    words and rows are a vector; each group goes to the shard where the dot product with the
+    residual capacity is highest. Bytes come first where the three can't all be even. A group stays
+    in one shard unless it has more bytes than a whole shard. Slots count from 0 in order of id.
+
+    The texts are read once and never shuffled. Only the heavy groups, at most 192 per shard, are
+    placed centrally; the others are packed in lanes of about ``groups_per_lane``.
+
+    A null text is an empty one of size 1, null ids come first, and repeated rows each get a slot.
+    Other columns are ignored, and an empty table gives an empty manifest. Reruns agree.
+    """
+    manifest = _manifest(docs, F.monotonically_increasing_id(), shards, groups_per_lane)
+    return manifest.select("doc_id", "size", "words", "text_crc32", "shard", "slot")
+
+
+def write_shards(docs: DataFrame, folder: str, shards: int = 16, groups_per_lane: int = 10_000) -> DataFrame:
+    """Write every row where :func:`assign_shards` places it, and return the files as read back.
+
+    The new ``folder`` gets a subfolder ``shard=N`` of Parquet files for each shard that has rows.
+    Many tasks write one shard, and its files, taken by name, hold the rows in the order of ``slot``.
+
+    Rows stay as they are, nulls and repeats included, but columns named ``shard`` or ``slot`` are
+    replaced. Rows equal in id and text may take their slots in any order. An empty table gives a
+    folder without shards.
+    """
+    row_no, place = scratch_name("row_no"), scratch_name("place")
+    # Numbers that are stored with the rows make a join key that no repeated row can skew.
+    numbered = durable(docs.withColumn(row_no, F.monotonically_increasing_id()))
+    places = _manifest(numbered, F.col(row_no), shards, groups_per_lane).select(
+        F.col("row_no").alias(row_no), F.struct("shard", "slot").alias(place)
+    )
+    placed = numbered.drop("shard", "slot").join(places.hint("merge"), row_no)
+    placed = placed.select("*", f"{place}.slot", f"{place}.shard").drop(row_no, place)
+    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+    return docs.sparkSession.read.schema(placed.schema).parquet(folder)

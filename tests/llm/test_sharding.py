@@ -2,9 +2,12 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 
 from scoreflow.llm.queries import balanced_shards
-from scoreflow.llm.sharding import assign_shards, place_by_dot_product
+from scoreflow.llm.sharding import assign_shards, place_by_dot_product, write_shards
+from scoreflow.session import session_setting
+from scoreflow.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up import documents, frame, prose, table_rows
 
@@ -49,3 +52,16 @@ def test_only_a_group_larger_than_a_shard_is_cut(spark):
     assert len(sizes) == 8 and sizes.max() / sizes.min() < 1.02
     assert manifest[manifest["size"] == 1].shard.nunique() == 1
     assert sorted(manifest.doc_id) == list(range(len(texts))) and _has_gapless_slots(manifest)
+
+
+def test_written_shards_hold_the_whole_rows_in_the_order_of_the_manifest(spark, any_source, tmp_path):
+    docs, folder = read_table(spark, any_source, "documents"), tmp_path / "shards"
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        written = write_shards(docs, str(folder), shards=3)
+    assert_same_rows(written.drop("shard", "slot"), docs.drop("shard", "slot"))
+    places = "doc_id", "shard", "slot"
+    assert_same_rows(written.select(*places), assign_shards(docs, shards=3).select(*places))
+    for shard in folder.glob("shard=*"):
+        parts = [pq.ParquetFile(path).read(["slot"]) for path in sorted(shard.glob("*.parquet"))]
+        slots = [slot for part in parts for slot in part["slot"].to_pylist()]
+        assert slots == list(range(len(slots)))
