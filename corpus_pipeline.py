@@ -17,6 +17,7 @@ from scoreflow.llm.quality import drop_low_quality, fit_quality_model
 from scoreflow.llm.queries import store_and_verify
 from scoreflow.llm.simhash import drop_near_duplicates
 from scoreflow.session import shared_folder
+from scoreflow.sources import files
 from scoreflow.sources.tables import read_table
 
 
@@ -54,15 +55,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None, resume: bool = False) -> DataFrame:
     """Apply ``STAGES`` to the source's ``documents`` and return the last one's result.
 
     Each stage's result is written as Parquet under its name in ``folder``, by default a new one among
     the cluster's shared files, and read again. So a lost executor never repeats an earlier stage.
+
+    With ``resume``, a run that failed goes on in its ``folder`` after the last stage that it finished;
+    those stages don't see later changes of the source. Otherwise a used folder is refused.
     """
     folder = folder or f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    finished = [files.exists(spark, f"{folder}/{name}") for name, _ in STAGES]
+    if any(finished) and not resume:
+        raise FileExistsError(f"{folder} holds an earlier run; resume it or name a new folder")
+    if finished != sorted(finished, reverse=True):
+        raise FileExistsError(f"{folder} holds the result of a stage without that of the stage before")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        files.add_folder_once(spark, f"{folder}/{name}", lambda path: stage(spark, docs, sf_dir).write.parquet(path))
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
