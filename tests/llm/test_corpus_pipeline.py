@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from scoreflow.llm.statements import BENCHMARK_CONTAMINATION
@@ -40,3 +41,29 @@ def test_later_filters_also_take_rows_that_the_first_would_drop(spark, awkward,
     docs = read_table(spark, awkward, "documents")
     rows = rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, awkward))
     assert len(rows) == kept and all(row in table_rows(awkward) for row in rows)
+
+
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, small, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name: str, fails_first: bool):
+        def apply(spark, docs, sf_dir):
+            calls.append(name)
+            fails = fails_first and calls.count(name) == 1
+            return docs.withColumn("text", F.raise_error("out of luck").cast("string")) if fails else docs
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("one", False), stage("two", True), stage("three", False)])
+    with pytest.raises(Exception, match="out of luck"):
+        corpus_pipeline.run(spark, small, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, small, str(tmp_path))
+    resumed = corpus_pipeline.run(spark, small, str(tmp_path), resume=True)
+    assert calls == ["one", "two", "two", "three"] and _ids(rows_of(resumed)) == _ids(table_rows(small))
+
+
+def test_a_result_whose_input_is_gone_is_not_resumed(spark, small, tmp_path):
+    (tmp_path / "mixing").mkdir()
+    with pytest.raises(FileExistsError, match="stage before"):
+        corpus_pipeline.run(spark, small, str(tmp_path), resume=True)
