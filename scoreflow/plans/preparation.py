@@ -19,6 +19,7 @@ from scoreflow.operators.samples import (
 )
 from scoreflow.operators.splits import TEST_SEED, exact_share, stable_share
 from scoreflow.partitioning import in_few_tasks
+from scoreflow.session import durable
 from scoreflow.sources.tables import read_table
 from scoreflow.wine import FEATURES, IS_RED, MEASURES
 from scoreflow.workspace import Workspace
@@ -89,7 +90,8 @@ def _with_sides(graded: DataFrame, held_out: Column) -> DataFrame:
 
 def split_train_test(spark: SparkSession, source: str, seed: int = TEST_SEED) -> DataFrame:
     """Hold out exactly a fifth of the graded samples, drawn repeatably at random."""
-    graded = graded_samples(tasted_samples(spark, source))
+    # The draw takes several passes, so the texts are parsed once and only keys and labels are kept.
+    graded = durable(graded_samples(tasted_samples(spark, source)).select(*SAMPLE_KEY, "label"))
     return _with_sides(graded, exact_share(graded, SAMPLE_KEY, seed))
 
 

@@ -87,14 +87,22 @@ def score_table_through_requests(
     return table.read()
 
 
-def _logged_calls(spark: SparkSession, source: str) -> DataFrame:
-    """Each call once; the log repeats whole rows."""
-    return spread(read_table(spark, source, "endpoint_calls"), "call_id").dropDuplicates(["call_id"])
+def _call_log(spark: SparkSession, source: str) -> DataFrame:
+    return spread(read_table(spark, source, "endpoint_calls"), "call_id")
+
+
+def _each_once(calls: DataFrame, wanted: str) -> DataFrame:
+    """The ``wanted`` calls without the log's repeats; the bodies of the others are never shuffled."""
+    return calls.where(wanted).dropDuplicates(["call_id"])
+
+
+def _successful_calls(spark: SparkSession, source: str) -> DataFrame:
+    return _each_once(_call_log(spark, source), "status_code = 200")
 
 
 def align_endpoint_responses(spark: SparkSession, source: str) -> DataFrame:
     """Match each prediction of the answered calls to its request row, and label it yes or no."""
-    return answered_rows(_logged_calls(spark, source), ["call_id"]).select(
+    return answered_rows(_successful_calls(spark, source), ["call_id"]).select(
         "call_id",
         "row_pos",
         *MEASURES,
@@ -118,7 +126,7 @@ def answer_failed_calls(spark: SparkSession, source: str, model_name: str = MODE
     Each row has the ``reason`` why its call failed. The verdict is null if the row lacks a feature.
     """
     model = Registry.of(spark, source).latest(model_name).model
-    failed = check_calls(_logged_calls(spark, source)).where("reason IS NOT NULL")
+    failed = _each_once(check_calls(_call_log(spark, source)), "reason IS NOT NULL AND request_rows > 0")
     rows = request_rows(failed, WINE_SIGNATURE.inputs.names, ["call_id", "reason"])
     scored = with_predictions(WINE_SIGNATURE.enforce(rows), model)
     return scored.select("call_id", "row_pos", "reason", VERDICT)
@@ -134,7 +142,8 @@ def enforce_model_signature(spark: SparkSession, source: str, target: str | None
     if not stored.exists():
         stored.create(local_frame(spark, [{"signature": WINE_SIGNATURE.to_json()}], "signature string"))
     signature = Signature.from_json(stored.read().first().signature)
-    rows = request_rows(read_requests(_logged_calls(spark, source)), signature.inputs.names, ["call_id"])
+    calls = _each_once(_call_log(spark, source), "request_body IS NOT NULL")
+    rows = request_rows(read_requests(calls), signature.inputs.names, ["call_id"])
     has_null = " OR ".join(f"features.`{name}` IS NULL" for name in signature.column_names)
     verdict = (
         F.when(F.col("lacks_column"), "missing_column")
@@ -149,7 +158,7 @@ def compare_endpoint_with_model(
 ) -> DataFrame:
     """Rescore the answered calls with the latest model, and count agreement for each endpoint."""
     model = Registry.of(spark, source).latest(model_name).model
-    rows = answered_rows(_logged_calls(spark, source), ["endpoint_name"])
+    rows = answered_rows(_successful_calls(spark, source), ["endpoint_name"])
     # The prediction is null for a row that lacks a feature, which no count includes.
     counts = (
         with_predictions(WINE_SIGNATURE.enforce(rows), model)

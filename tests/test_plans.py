@@ -97,6 +97,22 @@ def test_runs_are_cut_to_the_best_before_they_are_shuffled(spark, odd):
     assert "WindowGroupLimit" in before_shuffle
 
 
+@pytest.mark.parametrize(
+    ("job", "condition"),
+    [
+        ("align_endpoint_responses", "EqualTo(status_code,200)"),
+        ("compare_endpoint_with_model", "EqualTo(status_code,200)"),
+        ("answer_failed_calls", "length_mismatch"),
+    ],
+)
+def test_unwanted_calls_are_dropped_before_bodies_are_shuffled(spark, empty, job, condition):
+    assert condition in explained(JOBS[job](spark, empty)).split("Exchange")[-1]
+
+
+def test_an_exact_split_does_not_parse_the_samples_again(spark, odd):
+    assert "FileScan" not in explained(JOBS["split_train_test"](spark, odd))
+
+
 @pytest.mark.parametrize(
     ("job", "unread"),
     [
