@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from scoreflow.models.blocks import BinnedRows, SortedRows
 from scoreflow.models.splitting import Draft, HistogramFinder, NoSplits, SortingFinder, Split, SplitFinder, Sums
 from scoreflow.models.trees import BoostedTrees, Node, Tree, stored_term
-from scoreflow.operators.ordering import exact_quantiles, value_counts
+from scoreflow.operators.ordering import value_counts
+from scoreflow.operators.quantiles import quantile_cuts
 
 log = logging.getLogger(__name__)
 
@@ -166,10 +167,9 @@ class Trainer:
 
     def _find_ends(self, max_bins: int) -> list[np.ndarray] | None:
         columns = [f"features.{name}" for name in self.rows.schema["features"].dataType.names]
-        if self.exact:
-            ends = value_counts(self.rows, columns).take(self.max_exact_bins + 1)
-            if len(ends) > self.max_exact_bins:
-                return None
-        else:
-            ends = exact_quantiles(self.rows, columns, max_bins).collect()
+        if not self.exact:
+            return quantile_cuts(self.rows, columns, max_bins)
+        ends = value_counts(self.rows, columns).take(self.max_exact_bins + 1)
+        if len(ends) > self.max_exact_bins:
+            return None
         return [np.unique([end.value for end in ends if end.column_no == no]) for no in range(len(columns))]
