@@ -1,43 +1,67 @@
 """Scoring documents under a variable-order model of words that is learned from the corpus itself.
 
-The vocabulary grows with the corpus and stays a table. Its most frequent words are the symbols of a
-probabilistic suffix tree. All others share one more symbol, within which they keep their exact
-add-one unigram shares, so every word of every text gets its own probability.
+The vocabulary and the probabilistic suffix tree grow with the corpus and stay tables. The most
+frequent words are the symbols of the tree. All others share one more symbol, within which they keep
+their exact add-one unigram shares, so every word of every text gets its own probability.
+
+Texts are handled in blocks, which send their words and grams to the buckets that count them or hold
+their part of a table. Hashes only choose the bucket; words and grams are compared in full.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from scoreflow.llm.frames import bucket_count, whole_text, with_text_columns
-from scoreflow.llm.suffix_tree import END, MAX_DEPTH, SYMBOL_BITS, SuffixTree, histories, last_symbols
+from pyspark.sql.types import ArrayType, StructType
+
+from scoreflow.llm.frames import bucket_count, whole_text
+from scoreflow.llm.parcels import PARCELS, columns_in, dealt, pack, parcel_rows, unpack, word_columns, words_from
+from scoreflow.llm.suffix_tree import (
+    END,
+    LOG_UNIT,
+    MAX_DEPTH,
+    NONE,
+    SYMBOLS,
+    SuffixTree,
+    count_suffixes,
+    gram_lengths,
+    longer_hashes,
+    longest_grams,
+    routes,
+    suffix_sums,
+    suffixes,
+)
 from scoreflow.llm.texts import (
+    SpanHasher,
     Words,
     ascii_lower,
-    binary_array,
+    bounds_of,
     chunk_slices,
     flat_bytes,
-    packed_by_bucket,
+    owners,
+    run_starts,
     run_sums,
     scramble,
-    unpacked,
 )
-from scoreflow.session import durable
+from scoreflow.session import durable, release_unused
 
-_RARE = 1
-_FIRST_WORD = 2
+_RARE = END + 1
+_FIRST_WORD = END + 2
 # Word look-ups build a hash table for each chunk, so larger chunks than usual pay off.
 _CHUNK_BYTES = 4 << 20
-_TOKENS_PER_BUCKET = 4_000_000
+_TOKENS_PER_BUCKET = 1_500_000
+_TABLE_ROWS = 200_000
+# The block of parcels that come from a table.
+_NO_BLOCK = -1
+# A gram may be crowded if it turns up this often among an eighth of a block's tokens.
+_SAMPLE_STEP, _MIN_SAMPLED = 8, 3
 
 
 @dataclass(frozen=True)
@@ -45,27 +69,30 @@ class TreeSettings:
     """How the tree is grown.
 
     Contexts have up to ``max_depth`` of the ``alphabet_words`` most frequent words. A context lists
-    a next symbol, and the two become a candidate for a longer context, if they make up
-    ``min_share`` of all tokens and occur ``min_count`` times. So no level has over ``1 / min_share``
-    entries. ``prior_weight`` and ``min_gain`` are those of :meth:`SuffixTree.deepened`.
+    a next symbol, and the two become a candidate for a longer context, if they occur ``min_count``
+    times, however large the corpus. ``prior_weight`` and ``min_gain`` are those of
+    :meth:`SuffixTree.grown`.
 
-    The counts of the ``broadcast_words`` most frequent words travel with the tree, and the others
-    are joined; that number changes the cost but not the result.
+    Up to ``broadcast_words`` words and ``broadcast_grams`` grams, the most frequent, are settled in
+    the tasks that hold the texts, and the others are joined; those numbers change the cost but not
+    the result.
     """
 
     max_depth: int = MAX_DEPTH
     alphabet_words: int = 8_000
-    min_share: float = 5e-7
     min_count: int = 5
     prior_weight: float = 100.0
     min_gain: float = 3.0
     broadcast_words: int = 200_000
+    broadcast_grams: int = 20_000
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_depth <= MAX_DEPTH or self.min_share <= 0 or self.prior_weight <= 0:
-            raise ValueError(f"max_depth must be 0 to {MAX_DEPTH}, and min_share and prior_weight positive")
-        if not 0 <= self.alphabet_words <= min(self.broadcast_words, (1 << SYMBOL_BITS) - _FIRST_WORD):
-            raise ValueError(f"alphabet_words must be below 2**{SYMBOL_BITS} - 1 and within broadcast_words")
+        if not 0 <= self.max_depth <= MAX_DEPTH or self.min_count <= 0 or self.prior_weight <= 0:
+            raise ValueError(f"max_depth must be 0 to {MAX_DEPTH}, and min_count and prior_weight positive")
+        if self.broadcast_words < 0 or self.broadcast_grams < 0:
+            raise ValueError("broadcast_words and broadcast_grams must not be negative")
+        if not 0 <= self.alphabet_words <= self.broadcast_words:
+            raise ValueError("alphabet_words must be within broadcast_words")
 
 
 def _lowered_words(texts: pa.Array) -> Words:
@@ -75,34 +102,26 @@ def _lowered_words(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class _FrequentWords:
-    """The most frequent words in descending order; the first ``alphabet`` have symbols of their own."""
+    """The most frequent words in descending order, with their counts and symbols."""
 
     words: pa.Array
     counts: np.ndarray
-    alphabet: int
-
-    def ranks(self, words: pa.Array, limit: int | None = None) -> np.ndarray:
-        """Each word's place among the first ``limit``, or -1."""
-        return pc.index_in(words, self.words[:limit]).fill_null(-1).to_numpy()
-
-    def symbols(self, ranks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of texts, each closed by ``END``, and the texts' bounds among them."""
-        symbols = np.where((ranks >= 0) & (ranks < self.alphabet), ranks + _FIRST_WORD, _RARE).astype(np.int16)
-        return np.insert(symbols, bounds[1:], END), bounds + np.arange(len(bounds))
-
-    def encode(self, texts: pa.Array) -> dict[str, pa.Array]:
-        words = _lowered_words(texts)
-        symbols, bounds = self.symbols(self.ranks(words.to_arrow(), self.alphabet), words.bounds)
-        return {"symbols": binary_array(symbols.view(np.uint8), 2 * bounds)}
+    symbols: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. ``vocabulary`` has every training ``word``, as bytes, with its ``count``."""
+    """A fitted model. ``vocabulary`` has every training ``word``, as bytes, with its ``count``.
+
+    ``other_words`` is the part of it that isn't ``frequent``, with each word's ``symbol``. ``crowded``
+    has the hashes of the grams that are too frequent to be sent to one bucket.
+    """
 
     tree: SuffixTree
     vocabulary: DataFrame
     frequent: _FrequentWords
+    other_words: DataFrame
+    crowded: np.ndarray
     train_texts: int
     train_tokens: int
     distinct_tokens: int
@@ -117,89 +136,212 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"word": words.cast(pa.binary()), "count": counts})
 
 
-def _frequent_grams(sequences: DataFrame, contexts: np.ndarray, depth: int, min_count: int, buckets: int) -> pa.Table:
-    """Count what follows each of ``contexts`` in all texts; return the frequent grams in order."""
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """The words above the lowest count that leaves at most ``limit``, most frequent first."""
+    by_count = vocabulary.groupBy(F.col("count").alias("times")).count().orderBy(F.desc("times")).limit(limit + 1)
+    times, words = (column.to_numpy() for column in by_count.toArrow().columns)
+    floor = times[np.cumsum(words) > limit].max(initial=0)
+    chosen = vocabulary.where(F.col("count") > int(floor)).toArrow()
+    return chosen.sort_by([("count", "descending"), ("word", "ascending")])
+
+
+def _numbered_words(vocabulary: DataFrame, settings: TreeSettings) -> tuple[_FrequentWords, DataFrame]:
+    """The frequent words and a table of all others, both with their symbols."""
+    top = _most_frequent(vocabulary.select("word", "count"), settings.broadcast_words)
+    counts = top["count"].to_numpy()
+    symbols = np.where(counts >= settings.min_count, np.arange(len(counts)) + _FIRST_WORD, _RARE)
+    frequent = _FrequentWords(top["word"].combine_chunks().cast(pa.large_binary()), counts, symbols)
+    others = vocabulary.where(F.col("count") < int(counts[-1])) if len(counts) else vocabulary
+    symbols[settings.alphabet_words :] = _RARE
+    symbol = F.lit(_RARE)
+    return frequent, others.select("word", "count", symbol.alias("symbol"))
+
+
+def _blocks(docs: DataFrame, frequent: _FrequentWords, *kept: str) -> DataFrame:
+    """Store ``docs`` as numbered blocks, with a list for each ``kept`` column.
+
+    ``parcel`` holds each text's number of words, and each word's place among the frequent words
+    followed by the block's ``others``.
+    """
+    schema = StructType.fromDDL("tokens long, parcel binary, others binary")
+    for name in kept:
+        schema.add(name, ArrayType(docs.schema[name].dataType))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunk_slices(batch["text"], _CHUNK_BYTES):
+                words, size = _lowered_words(batch["text"][rows]), rows.stop - rows.start
+                places, distinct = words.encoded()
+                ranks = pc.index_in(distinct, frequent.words).fill_null(-1).to_numpy().copy()
+                others = np.flatnonzero(ranks < 0)
+                ranks[others] = len(frequent.words) + np.arange(len(others))
+                columns = {
+                    "tokens": [len(places) + size],
+                    "parcel": [pack(np.diff(words.bounds), ranks[places])],
+                    "others": [pack(*word_columns(distinct.take(others)))],
+                }
+                lists = {name: pa.ListArray.from_arrays([0, size], batch[name][rows]) for name in kept}
+                yield pa.RecordBatch.from_pydict(columns | lists)
+
+    blocks = docs.select(*kept, whole_text().alias("text")).mapInArrow(split, schema)
+    return durable(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    data, bounds = flat_bytes(words)
+    return SpanHasher(data)(bounds[:-1], bounds[1:])
+
+
+def _gram_array(rows: pa.Table) -> np.ndarray:
+    return np.stack([rows[name].to_numpy() for name in SYMBOLS])
+
+
+def _map_tables(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str | StructType) -> DataFrame:
+    """Apply ``function`` to many batches of narrow ``rows`` at a time, so that its parcels are large."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(contexts)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            for rows in chunk_slices(batch["symbols"], _CHUNK_BYTES):
-                texts, found = batch["symbols"][rows], []
-                for part in chunk_slices(texts):
-                    symbols = flat_bytes(texts[part])[0].view(np.int16)
-                    before = last_symbols(histories(symbols), depth)
-                    found.append((before << SYMBOL_BITS | symbols)[index.get_indexer(before) >= 0])
-                grams, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield packed_by_bucket(scramble(grams) % np.uint64(buckets), gram=grams, count=counts.astype(np.int32))
+            held.append(batch)
+            if sum(map(len, held)) >= _TABLE_ROWS or sum(each.nbytes for each in held) >= _CHUNK_BYTES:
+                yield from function(pa.Table.from_batches(held)).to_batches()
+                held = []
+        if held:
+            yield from function(pa.Table.from_batches(held)).to_batches()
+
+    return rows.mapInArrow(apply, schema)
+
+
+def _meet(left: DataFrame, right: DataFrame, key: str, function: Callable, schema: object = PARCELS) -> DataFrame:
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(function, schema)
+
+
+def _map_symbols(
+    blocks: DataFrame,
+    frequent: _FrequentWords,
+    other_words: DataFrame,
+    buckets: int,
+    function: Callable[[int, np.ndarray, np.ndarray, np.ndarray], pa.Table],
+) -> DataFrame:
+    """Look up all words of ``blocks``, and return the parcels that ``function`` makes of each block.
+
+    It gets the block's number, the symbols of its texts, each closed by ``END``, the training counts
+    of its words, and the texts' bounds among those words.
+    """
+    known = frequent.symbols, frequent.counts
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, others in zip(batch["block"].to_pylist(), batch["others"]):
+                words = words_from(*columns_in(others))
+                yield from dealt(block, _word_hashes(words), buckets, np.arange(len(words)), words=words).to_batches()
+
+    def offer(rows: pa.Table) -> pa.Table:
+        words, facts = rows["word"].combine_chunks(), (rows[name].to_numpy() for name in ("symbol", "count"))
+        return dealt(_NO_BLOCK, _word_hashes(words), buckets, *facts, words=words)
+
+    def answer(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        if not len(asked) or not len(offered):
+            return parcel_rows([], [], [])
+        symbols, counts, *words = unpack(offered)
+        places, *wanted = zip(*map(columns_in, asked["parcel"]))
+        found = pc.index_in(words_from(*map(np.concatenate, wanted)), words_from(*words)).fill_null(-1).to_numpy()
+        parcels = [
+            pack(own[rows >= 0], symbols[rows[rows >= 0]], counts[rows[rows >= 0]])
+            for own, rows in zip(places, np.split(found, np.cumsum(list(map(len, places)))))
+        ]
+        return parcel_rows(asked["block"], asked["bucket"], parcels)
+
+    def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
+        lengths, ranks = unpack(block)
+        missing = max(int(ranks.max(initial=0)) + 1 - len(known[0]), 0)
+        symbols, counts = (np.append(each, np.full(missing, unknown)) for each, unknown in zip(known, (_RARE, 0)))
+        if len(answers):
+            places, *facts = unpack(answers)
+            places = places.astype(np.int64) + len(known[0])
+            symbols[places], counts[places] = facts
+        bounds = bounds_of(lengths)
+        return function(block["block"][0].as_py(), np.insert(symbols[ranks], bounds[1:], END), counts[ranks], bounds)
+
+    asked = blocks.select("block", "others").mapInArrow(ask, PARCELS)
+    answers = _meet(asked, _map_tables(other_words, offer, PARCELS), "bucket", answer)
+    return _meet(blocks.select("block", "parcel"), answers, "block", apply)
+
+
+def _crowded_grams(blocks: DataFrame, frequent: _FrequentWords, settings: TreeSettings) -> np.ndarray:
+    """The hashes of the most frequent grams by a sample, which decides only where grams are handled."""
+    known = np.append(frequent.symbols, _RARE)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lengths, ranks in map(columns_in, batch["parcel"]):
+                symbols = np.insert(known.take(ranks, mode="clip"), bounds_of(lengths)[1:], END)
+                chosen = scramble(np.arange(len(symbols))) % _SAMPLE_STEP == 0
+                hashes = np.zeros(np.count_nonzero(chosen), np.uint64)
+                for older in longest_grams(symbols, settings.max_depth)[:, chosen]:
+                    hashes = longer_hashes(hashes, older)
+                    found, counts = np.unique(hashes[older != NONE].view(np.int64), return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"hash": found, "count": counts}).filter(counts >= _MIN_SAMPLED)
+
+    sums = blocks.select("parcel").mapInArrow(sample, "hash long, count long").groupBy("hash").sum("count")
+    top = sums.orderBy(F.desc("sum(count)"), "hash").limit(settings.broadcast_grams)
+    return top.toArrow()["hash"].to_numpy().view(np.uint64)
+
+
+def _frequent_grams(
+    docs: DataFrame, frequent: _FrequentWords, other_words: DataFrame, settings: TreeSettings, buckets: int
+) -> tuple[DataFrame, np.ndarray]:
+    """A stored table of all grams that occur ``min_count`` times, and the hashes of the crowded ones."""
+    blocks = _blocks(docs, frequent)
+    crowded = _crowded_grams(blocks, frequent, settings)
+
+    def send(block: int, symbols: np.ndarray, *_: np.ndarray) -> pa.Table:
+        grams, ones = longest_grams(symbols, settings.max_depth), np.ones(len(symbols), np.uint8)
+        hashes, passed = routes(grams, crowded)
+        summed, sums = count_suffixes(suffixes(grams, passed), ones, np.zeros_like(passed), 1)
+        rest = passed < gram_lengths(grams)
+        single = (column[rest] for column in (hashes, ones, passed, *grams))
+        merged = routes(summed, crowded)[0], sums, gram_lengths(summed) - 1, *summed
+        hashes, *columns = map(np.concatenate, zip(single, merged))
+        return dealt(block, hashes, buckets, *columns)
 
     def total(rows: pa.Table) -> pa.Table:
-        sums = pa.table({name: unpacked(rows, name) for name in ("gram", "count")})
-        sums = sums.group_by("gram", use_threads=False).aggregate([("count", "sum")])
-        return sums.filter(pc.field("count_sum") >= min_count)
+        counts, skipped, *grams = unpack(rows)
+        grams = np.stack(grams)
+        grams, counts = count_suffixes(grams, counts, skipped, settings.min_count)
+        return pa.table([column.astype(np.int64) for column in (*grams, gram_lengths(grams), counts)], names)
 
-    partial = sequences.mapInArrow(count, "bucket long, gram array<long>, count array<int>")
-    return partial.groupBy("bucket").applyInArrow(total, "gram long, count_sum long").toArrow().sort_by("gram")
+    names = [*SYMBOLS, "length", "count"]
+    sent = _map_symbols(blocks, frequent, other_words, buckets, send)
+    return durable(sent.groupBy("bucket").applyInArrow(total, ", ".join(f"{name} long" for name in names))), crowded
 
 
 def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
     """Learn from every token of ``docs``: blank-separated words with A to Z lower-cased, then an end.
 
-    The tree grows by one level per pass. All counts are exact and summed within tasks before they
-    are shuffled; only the frequent words and grams, whose number is bounded, are collected. A null
-    text is just an end, repeated rows count each time, and no rows give a model that knows nothing.
+    All counts are exact, and only the frequent words and crowded grams, whose number is bounded, are
+    collected. A null text is just an end, repeated rows count each time, and no rows give a model
+    that knows nothing.
     """
-    texts = docs.select(whole_text().alias("text"))
+    spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
     vocabulary = texts.mapInArrow(_word_counts, "word binary, count long")
-    vocabulary = durable(vocabulary.groupBy("word").agg(F.sum("count").alias("count")))
+    vocabulary = vocabulary.groupBy("word").agg(F.sum("count").alias("count"))
+    vocabulary = durable(vocabulary.withColumn("row_no", F.monotonically_increasing_id()))
     text_count, (word_kinds, word_total) = docs.count(), vocabulary.agg(F.count("*"), F.sum("count")).first()
     tokens, kinds = text_count + (word_total or 0), word_kinds + (text_count > 0)
-    min_count = max(settings.min_count, math.ceil(settings.min_share * tokens))
+    frequent, other_words = _numbered_words(vocabulary, settings)
+    rare_kinds = word_kinds - int(np.count_nonzero(frequent.symbols != _RARE))
+    release_unused(spark)
 
-    top = _most_frequent(vocabulary, settings.broadcast_words)
-    counts = top["count"].to_numpy()
-    alphabet = min(settings.alphabet_words, int(np.count_nonzero(counts >= min_count)))
-    frequent = _FrequentWords(top["word"].combine_chunks().cast(pa.large_binary()), counts, alphabet)
-    totals = np.concatenate([[text_count, tokens - text_count - counts[:alphabet].sum()], counts[:alphabet]])
-    # The rare symbol stands for the other known words and for one unknown word.
-    added = np.where(np.arange(len(totals)) == _RARE, word_kinds - alphabet + 1, 1)
-    tree, contexts = SuffixTree((totals + added) / (totals + added).sum()), np.arange(len(totals))
-
-    sequences = durable(with_text_columns(texts, frequent.encode, "symbols binary").drop("text"))
     buckets = bucket_count(docs, tokens, _TOKENS_PER_BUCKET)
-    for depth in range(1, settings.max_depth + 1):
-        found = _frequent_grams(sequences, contexts, depth, min_count, buckets)
-        grams, counts = found["gram"].to_numpy(), found["count_sum"].to_numpy()
-        context_totals = totals[np.searchsorted(contexts, grams >> SYMBOL_BITS)]
-        tree = tree.deepened(grams, counts, context_totals, settings.prior_weight, settings.min_gain)
-        # Nothing follows an end, and nothing older can sharpen a context that reaches the text's start.
-        goes_on = last_symbols(grams, 1) != END
-        contexts, totals = grams[goes_on], counts[goes_on]
-    return LanguageModel(tree.pruned(), vocabulary, frequent, text_count, tokens, kinds)
-
-
-def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """The words above the lowest count that leaves at most ``limit``, most frequent first."""
-    by_count = vocabulary.groupBy(F.col("count").alias("times")).count().orderBy(F.desc("times")).limit(limit + 1)
-    times, words = (column.to_numpy() for column in by_count.toArrow().columns)
-    floor = times[np.cumsum(words) > limit].max(initial=0)
-    chosen = vocabulary.where(F.col("count") > int(floor)).toArrow()
-    return chosen.sort_by([("count", "descending"), ("word", "ascending")])
-
+    counts, crowded = _frequent_grams(docs, frequent, other_words, settings, buckets)
+    release_unused(spark)
 
-def _frequent_terms(texts: pa.Array, frequent: _FrequentWords, tree: SuffixTree) -> dict[str, object]:
-    """What can be said of texts without the vocabulary table, and the words that need it."""
-    words = _lowered_words(texts)
-    values = words.to_arrow()
-    ranks = frequent.ranks(values)
-    symbols, bounds = frequent.symbols(ranks, words.bounds)
-    gains = np.log10(tree.probabilities(histories(symbols), symbols) / tree.root.take(symbols))
-    others = np.flatnonzero(ranks < 0)
-    return {
-        "n_tokens": np.diff(bounds),
-        "log_counts": run_sums(np.log10(np.append(frequent.counts, 0) + 1)[ranks], words.bounds, np.float64),
-        "context_gain": run_sums(gains, bounds, np.float64),
-        "others": pa.ListArray.from_arrays(np.searchsorted(others, words.bounds), values.take(others)),
-    }
+    # The rare symbol stands for the other known words and for one unknown word.
+    root = (F.col("count") + F.when(F.col("s0") == _RARE, rare_kinds + 1).otherwise(1)) / (tokens + kinds + 1)
+    tree = SuffixTree.grown(counts, root, settings.max_depth, settings.prior_weight, settings.min_gain)
+    release_unused(spark)
+    return LanguageModel(tree, vocabulary.drop("row_no"), frequent, other_words, crowded, text_count, tokens, kinds)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -212,28 +354,86 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is one end token. Rows are scored on their own, so repeated rows and null
     ids need no rule. Other columns are ignored, and an empty table gives no rows.
     """
-    frequent, tree = model.frequent, model.tree
-    terms = with_text_columns(
-        docs.select("doc_id", "text"),
-        lambda texts: _frequent_terms(texts, frequent, tree),
-        "n_tokens long, log_counts double, context_gain double, others array<binary>",
-        _CHUNK_BYTES,
-    )
-    terms = durable(terms.drop("text").withColumn("row_no", F.monotonically_increasing_id()))
-    known = terms.select("row_no", F.explode("others").alias("word")).join(model.vocabulary.hint("merge"), "word")
-    # Sums of fixed-point numbers don't depend on the order of their terms, so reruns agree.
-    log_count = F.rint(F.log10(F.col("count") + 1) * 2.0**32).cast("long")
-    known = known.groupBy("row_no").agg(F.count("*").alias("n_joined"), (F.sum(log_count) / 2.0**32).alias("joined"))
-    rows = terms.withColumn("others", F.size("others")).join(known.hint("merge"), "row_no", "left")
-    rows = rows.fillna(0, ["n_joined", "joined"])
+    crowded, depth, weights = model.crowded, len(model.tree.levels), model.tree.weights()
+    blocks = _blocks(docs, model.frequent, "doc_id")
+    tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
+    buckets = bucket_count(docs, max(tokens, model.train_tokens), _TOKENS_PER_BUCKET)
+
+    def offer(rows: pa.Table) -> pa.Table:
+        grams, values = _gram_array(rows), rows["weight"].to_numpy()
+        hashes, passed = routes(grams, crowded)
+        rest = passed < gram_lengths(grams)
+        shared = parcel_rows([_NO_BLOCK], [-1], [pack(values[~rest], *grams[:, ~rest])])[: int(not rest.all())]
+        return pa.concat_tables([shared, dealt(_NO_BLOCK, hashes[rest], buckets, values[rest], *grams[:, rest])])
+
+    offered = durable(_map_tables(weights, offer, PARCELS))
+    shared = offered.where(F.col("bucket") < 0).toArrow()
+    shared = np.stack(unpack(shared)) if len(shared) else np.zeros((1 + len(SYMBOLS), 0), np.int64)
+    release_unused(docs.sparkSession)
+
+    def ask(block: int, symbols: np.ndarray, counts: np.ndarray, word_bounds: np.ndarray) -> pa.Table:
+        grams, bounds = longest_grams(symbols, depth), word_bounds + np.arange(len(word_bounds))
+        hashes, passed = routes(grams, crowded)
+        rest = passed < gram_lengths(grams)
+        own = pack(
+            np.diff(bounds),
+            run_sums(counts > 0, word_bounds),
+            run_sums(np.log10(counts + 1), word_bounds, np.float64).view(np.int64),
+            run_sums(suffix_sums(grams, shared[1:], shared[0]), bounds),
+        )
+        asked = dealt(block, hashes[rest], buckets, *(column[rest] for column in (owners(bounds), *grams)))
+        # What the block has settled itself passes through a negative bucket of its own.
+        return pa.concat_tables([parcel_rows([block], [-1 - block], [own]), asked])
+
+    asked = _map_symbols(blocks, model.frequent, model.other_words, buckets, ask)
+    gains = _meet(asked, offered.where(F.col("bucket") >= 0), "bucket", _joined_gains)
+    schema = StructType.fromDDL("n_tokens long, known_words long, log_counts double, context_gain double")
+    schema.add("doc_id", docs.schema["doc_id"].dataType)
+    rows = _meet(blocks.select("block", "doc_id"), gains, "block", _document_terms, schema)
 
     log_total = math.log10(model.train_tokens + model.distinct_tokens + 1)
-    base = F.col("log_counts") + F.col("joined") + math.log10(model.train_texts + 1) - F.col("n_tokens") * log_total
-    unknown = F.col("others") - F.col("n_joined") + int(model.train_texts == 0)
+    base = F.col("log_counts") + math.log10(model.train_texts + 1) - F.col("n_tokens") * log_total
     return rows.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - unknown).alias("n_known"),
+        (F.col("known_words") + int(model.train_texts > 0)).alias("n_known"),
         base.alias("base_score"),
         (base + F.col("context_gain")).alias("score"),
     )
+
+
+def _joined_gains(asked: pa.Table, offered: pa.Table) -> pa.Table:
+    """Tell each block what its texts gain from the weights in one bucket."""
+    if len(asked) and asked["bucket"][0].as_py() < 0:
+        return asked
+    if not len(asked) or not len(offered):
+        return parcel_rows([], [], [])
+    weights, *listed = unpack(offered)
+    texts, *grams = zip(*map(columns_in, asked["parcel"]))
+    grams = np.stack([np.concatenate(parts) for parts in grams])
+    sums, parcels = suffix_sums(grams, np.stack(listed), weights), []
+    for own, gains in zip(texts, np.split(sums, np.cumsum(list(map(len, texts))))):
+        own, gains = own[gains != 0], gains[gains != 0]
+        firsts = np.flatnonzero(run_starts(own))
+        parcels.append(pack(own[firsts], run_sums(gains, np.append(firsts, len(own)))))
+    return parcel_rows(asked["block"], asked["bucket"], parcels)
+
+
+def _document_terms(block: pa.Table, parts: pa.Table) -> pa.Table:
+    """Add up what a block and the buckets have found for each of its texts."""
+    n_tokens, known, log_counts, gains = (each.astype(np.int64) for each in unpack(_side(parts, joined=False)))
+    if len(joined := _side(parts, joined=True)):
+        np.add.at(gains, *unpack(joined))
+    return pa.table(
+        {
+            "n_tokens": n_tokens,
+            "known_words": known,
+            "log_counts": log_counts.view(np.float64),
+            "context_gain": gains / LOG_UNIT,
+            "doc_id": block["doc_id"].combine_chunks().flatten(),
+        }
+    )
+
+
+def _side(parts: pa.Table, joined: bool) -> pa.Table:
+    return parts.filter((parts["bucket"].to_numpy() >= 0) == joined)

@@ -1,103 +1,190 @@
-"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996) over numbered symbols.
+"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996) over numbered symbols, held in tables.
 
-A context is packed into one integer with its latest symbol lowest, and an n-gram is a context
-followed by one more symbol. So dropping a node's oldest symbol, which gives its parent, is a mask.
+A gram is a context followed by one more symbol. Both are written latest symbol first and filled up
+with ``NONE``: in tables as the columns ``SYMBOLS``, in arrays with one row for each of those. So
+dropping a node's oldest symbol, which gives its parent, leaves the others where they are.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scoreflow.llm.texts import scramble
+from scoreflow.session import durable
 
-SYMBOL_BITS = 15
 MAX_DEPTH = 3
+SYMBOLS = [f"s{place}" for place in range(MAX_DEPTH + 1)]
+NONE = 0
 # Ends every text, and stands for all that comes before a text's first word.
-END = 0
+END = 1
+# Sums of fixed-point numbers don't depend on the order of their terms, so reruns agree.
+LOG_UNIT = 2.0**32
 
 
-def last_symbols(packed: np.ndarray, count: int) -> np.ndarray:
-    return packed & (1 << count * SYMBOL_BITS) - 1
+def longest_grams(symbols: np.ndarray, depth: int) -> np.ndarray:
+    """For texts laid end to end: each symbol with up to ``depth`` before it, within its own text."""
+    grams = np.full((len(SYMBOLS), len(symbols)), NONE, np.min_scalar_type(symbols.max(initial=0)))
+    grams[0] = symbols
+    for place in range(1, depth + 1):
+        grams[place] = np.roll(grams[0], place) * (place == 1 or grams[place - 1] > END)
+    return grams
 
 
-def histories(symbols: np.ndarray) -> np.ndarray:
-    """For texts laid end to end: the packed ``MAX_DEPTH`` symbols before each, within its own text."""
-    before, packed = np.roll(symbols, 1).astype(np.int64), np.zeros(len(symbols), np.int64)
-    for _ in range(MAX_DEPTH):
-        packed = (before != END) * (np.roll(packed, 1) << SYMBOL_BITS | before)
-    return packed
+def gram_lengths(grams: np.ndarray) -> np.ndarray:
+    return (grams != NONE).sum(axis=0, dtype=np.uint8)
 
 
-@dataclass(frozen=True)
-class Level:
-    """The nodes of one depth, both arrays of keys sorted.
+def suffixes(grams: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    return grams * (np.arange(len(grams))[:, None] < lengths)
+
+
+def longer_hashes(hashes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The hashes of grams after adding an older symbol; that of no symbols is 0."""
+    return scramble(hashes + symbols.astype(np.uint64))
+
+
+def routes(grams: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each gram's shortest suffix that isn't ``crowded``, and how many shorter ones are.
 
-    A node's listed ``grams`` have ``probabilities`` of their own. Any other symbol has the parent's
-    probability times the node's ``backoffs`` factor, which makes the node sum to 1.
+    A gram without such a suffix has its own hash. Grams dealt out by these hashes meet all their
+    suffixes from that one on, while the many grams that end in a crowded one are spread widely.
     """
+    index, rows = pd.Index(crowded), np.arange(grams.shape[1])
+    hashes, passed = np.zeros(len(rows), np.uint64), np.zeros(len(rows), np.uint8)
+    for symbols in grams:
+        rows = rows[symbols[rows] != NONE]
+        hashes[rows] = found = longer_hashes(hashes[rows], symbols[rows])
+        rows = rows[index.get_indexer(found) >= 0]
+        passed[rows] += 1
+    return hashes, passed
+
+
+def count_suffixes(
+    grams: np.ndarray, counts: np.ndarray, skipped: np.ndarray, min_count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes whose ``counts`` add up to ``min_count``, without each gram's ``skipped`` shortest."""
+    span, rows = int(grams.max(initial=0)) + 1, np.arange(grams.shape[1])
+    groups, found, totals = np.zeros(len(rows), np.int64), [], []
+    for place, symbols in enumerate(grams):
+        longer = symbols[rows] != NONE
+        rows = rows[longer]
+        groups, keys = pd.factorize(groups[longer] * span + symbols[rows], size_hint=1024)
+        examples, weights = np.empty(len(keys), np.int64), counts[rows]
+        examples[groups] = rows
+        sums = np.bincount(groups, weights * (skipped[rows] <= place)).astype(np.int64)
+        found.append(suffixes(grams[:, examples[sums >= min_count]], place + 1))
+        totals.append(sums[sums >= min_count])
+        # No gram is more frequent than its suffix.
+        frequent = (np.bincount(groups, weights) >= min_count)[groups]
+        rows, groups = rows[frequent], groups[frequent]
+    return np.concatenate(found, axis=1), np.concatenate(totals)
+
+
+def suffix_sums(grams: np.ndarray, listed: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each of ``grams``, the sum of the ``weights`` of the ``listed`` grams that it ends in."""
+    span, lengths = int(max(grams.max(initial=0), listed.max(initial=0))) + 1, gram_lengths(listed)
+    rows, entries = np.arange(grams.shape[1]), np.arange(len(weights))
+    sums, groups, entry_groups = (np.zeros(len(each), np.int64) for each in (rows, rows, entries))
+    for place in range(len(grams)):
+        entry_groups, keys = pd.factorize(entry_groups * span + listed[place][entries])
+        own, whole = np.zeros(len(keys), np.int64), lengths[entries] == place + 1
+        np.add.at(own, entry_groups[whole], weights[entries[whole]])
+        entries, entry_groups = entries[~whole], entry_groups[~whole]
+        groups = pd.Index(keys).get_indexer(groups * span + grams[place][rows])
+        rows, groups = rows[groups >= 0], groups[groups >= 0]
+        sums[rows] += own[groups]
+    return sums
+
+
+def _fixed_sum(terms: Column, bits: int) -> Column:
+    return F.sum(F.rint(terms * 2.0**bits).cast("long")) / 2.0**bits
+
+
+def _as_context(depth: int) -> list[Column]:
+    """A gram's symbols under the names that they have in the grams that continue it."""
+    return [F.col(SYMBOLS[place]).alias(SYMBOLS[place + 1]) for place in range(depth)]
+
+
+def _filled(names: list[str]) -> list[Column]:
+    symbols = [*map(F.col, names), *[F.lit(NONE).cast("long")] * len(SYMBOLS)]
+    return [symbol.alias(name) for symbol, name in zip(symbols, SYMBOLS)]
 
-    contexts: np.ndarray
-    backoffs: np.ndarray
-    diverges: np.ndarray
-    grams: np.ndarray
-    probabilities: np.ndarray
 
-    @cached_property
-    def context_index(self) -> pd.Index:
-        return pd.Index(self.contexts)
+@dataclass(frozen=True)
+class Level:
+    """The nodes of one depth; in both tables the context begins at ``s1``.
 
-    @cached_property
-    def gram_index(self) -> pd.Index:
-        return pd.Index(self.grams)
+    A node's listed ``grams`` have a ``probability`` of their own instead of the ``inherited`` one. Any
+    other symbol has the parent's probability times the node's ``backoff``, which makes the node sum
+    to 1. Only the grams of contexts that ``nodes`` retains belong to the tree.
+    """
 
-    def only(self, kept: np.ndarray) -> Level:
-        listed = np.isin(self.grams >> SYMBOL_BITS, self.contexts[kept])
-        nodes = self.contexts[kept], self.backoffs[kept], self.diverges[kept]
-        return Level(*nodes, self.grams[listed], self.probabilities[listed])
+    nodes: DataFrame
+    grams: DataFrame
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The ``root`` distribution over all symbols, and the nodes below it by depth."""
+    """The ``probability`` at the ``root`` of each symbol that grams can hold, and the nodes by depth."""
 
-    root: np.ndarray
-    levels: tuple[Level, ...] = ()
+    root: DataFrame
+    levels: tuple[Level, ...]
 
-    def probabilities(self, history: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Each symbol's probability at the node for the longest suffix of its history."""
-        result, walking = self.root.take(symbols), np.arange(len(symbols))
-        for depth, level in enumerate(self.levels, 1):
-            nodes = level.context_index.get_indexer(last_symbols(history[walking], depth))
-            walking, nodes = walking[nodes >= 0], nodes[nodes >= 0]
-            entries = level.gram_index.get_indexer(level.contexts[nodes] << SYMBOL_BITS | symbols[walking])
-            result[walking] *= level.backoffs[nodes]
-            result[walking[entries >= 0]] = level.probabilities[entries[entries >= 0]]
-        return result
-
-    def deepened(
-        self, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, prior_weight: float, min_gain: float
+    @classmethod
+    def grown(
+        cls, counts: DataFrame, root_probability: Column, max_depth: int, prior_weight: float, min_gain: float
     ) -> SuffixTree:
-        """Add a level for sorted ``grams``, their ``counts`` and the ``totals`` of their contexts.
+        """Build the tree from stored grams with their ``length`` and ``count``.
 
         Counts are smoothed towards the parent's distribution, as if that had been seen
         ``prior_weight`` times. A node diverges if its Kullback-Leibler divergence from the parent,
-        times its count, is at least ``min_gain`` nats for each symbol that it lists.
+        times its count, is at least ``min_gain`` nats for each symbol that it lists. The nodes that
+        diverge are retained, and those on the way to them.
+        """
+        own, inherited = F.col("probability"), F.col("inherited")
+        tables = [counts.where(F.col("length") == 1).withColumn("probability", root_probability)]
+        for depth in range(1, max_depth + 1):
+            parents = tables[-1].select(*SYMBOLS[:depth], own.alias("inherited"))
+            contexts = tables[-1].select(*_as_context(depth), F.col("count").alias("total"))
+            grams = counts.where(F.col("length") == depth + 1).select(*SYMBOLS[: depth + 1], "count")
+            grams = grams.join(parents.hint("merge"), SYMBOLS[:depth])
+            grams = grams.join(contexts.hint("merge"), SYMBOLS[1 : depth + 1])
+            smoothed = (F.col("count") + prior_weight * inherited) / (F.col("total") + prior_weight)
+            tables.append(durable(grams.withColumn("probability", smoothed)))
+
+        own_rest, inherited_rest = (F.greatest(1 - _fixed_sum(each, 62), F.lit(1e-15)) for each in (own, inherited))
+        backoff = own_rest / inherited_rest
+        divergence = _fixed_sum(own * F.log(own / inherited), 54) + own_rest * F.log(backoff)
+        diverges = F.max("total") * divergence >= min_gain * F.count("*")
+        levels: list[Level] = []
+        for depth in range(max_depth, 0, -1):
+            context, retained = SYMBOLS[1 : depth + 1], F.col("diverges")
+            nodes = tables[depth].groupBy(*context).agg(backoff.alias("backoff"), diverges.alias("diverges"))
+            if levels:
+                parents = levels[0].nodes.groupBy(*context).agg(F.count("*").alias("children"))
+                nodes, retained = nodes.join(parents.hint("merge"), context, "left"), retained | (F.col("children") > 0)
+            levels.insert(0, Level(durable(nodes.where(retained).select(*context, "backoff")), tables[depth]))
+        return cls(tables[0], tuple(levels))
+
+    def weights(self) -> DataFrame:
+        """Grams and contexts with a ``weight``, which is a log10 times ``LOG_UNIT``.
+
+        The weights of all their occurrences in a text add up to what the text gains over the root
+        when each symbol is predicted from its longest retained context: a context charges its
+        backoff to whatever follows it, and a listed gram trades that for its own probability.
         """
-        contexts, firsts, nodes = np.unique(grams >> SYMBOL_BITS, return_index=True, return_inverse=True)
-        inherited = self.probabilities(grams >> SYMBOL_BITS, last_symbols(grams, 1))
-        own = (counts + prior_weight * inherited) / (totals + prior_weight)
-        own_rest, inherited_rest = (np.maximum(1 - np.bincount(nodes, each), 1e-15) for each in (own, inherited))
-        backoffs = own_rest / inherited_rest
-        divergence = np.bincount(nodes, own * np.log(own / inherited)) + own_rest * np.log(backoffs)
-        diverges = totals[firsts] * divergence >= min_gain * np.bincount(nodes)
-        return replace(self, levels=(*self.levels, Level(contexts, backoffs, diverges, grams, own)))
-
-    def pruned(self) -> SuffixTree:
-        """Keep the nodes that diverge, and those on the way to them."""
-        levels, children = [], np.zeros(0, np.int64)
-        for depth, level in reversed(list(enumerate(self.levels, 1))):
-            levels.insert(0, level.only(level.diverges | np.isin(level.contexts, last_symbols(children, depth))))
-            children = levels[0].contexts
-        return replace(self, levels=tuple(levels))
+        parts = [self.root.select(*SYMBOLS, F.lit(1.0).alias("factor")).limit(0)]
+        for depth, level in enumerate(self.levels, 1):
+            context = SYMBOLS[1 : depth + 1]
+            factor = (F.col("probability") / F.col("inherited") / F.col("backoff")).alias("factor")
+            listed = level.grams.join(level.nodes.hint("merge"), context)
+            parts.append(listed.select(*_filled(SYMBOLS[: depth + 1]), factor))
+            parts.append(level.nodes.select(*_filled(context), F.col("backoff").alias("factor")))
+        weight = F.rint(F.log10("factor") * LOG_UNIT).cast("long")
+        return reduce(DataFrame.unionByName, parts).select(*SYMBOLS, weight.alias("weight"))

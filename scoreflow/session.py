@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -55,6 +56,15 @@ def durable(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark drop the shuffles and checkpoints that no frame refers to any more.
+
+    Its cleaner learns of them only from a garbage collection, which may otherwise be long in coming.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while several actions read them; lost blocks are simply computed again."""

@@ -1,13 +1,14 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from scoreflow.llm.language_model import TreeSettings, fit_language_model, score_documents
 from scoreflow.llm.queries import language_model_scores
-from scoreflow.llm.suffix_tree import SYMBOL_BITS
+from scoreflow.llm.suffix_tree import END, SYMBOLS
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.brute_force import tokens, unigram_scores
 from tests.llm.made_up import documents, frame, table_rows
@@ -87,19 +88,54 @@ def test_scores_equal_those_of_a_plain_tree(spark, model, training_texts):
     assert [row.score for row in rows] == pytest.approx(list(map(PlainTree(training_texts).score, texts)))
 
 
+def _contexts(model, depth: int) -> list[tuple]:
+    """The retained contexts of one depth, latest symbol first."""
+    return [tuple(row) for row in model.tree.levels[depth - 1].nodes.select(SYMBOLS[1 : depth + 1]).collect()]
+
+
+def _scores(spark, model, texts: list[str]) -> list:
+    return score_documents(frame(spark, documents(*texts)), model).orderBy("doc_id").collect()
+
+
 def test_only_contexts_that_tell_more_than_their_suffix_are_retained(model):
-    names = [None, "rare", *(word.decode() for word in model.frequent.words.to_pylist())]
-    pairs = {(names[c >> SYMBOL_BITS], names[c % (1 << SYMBOL_BITS)]) for c in model.tree.levels[1].contexts}
-    assert pairs == {("cup", "of"), ("glass", "of")} and not len(model.tree.levels[2].contexts)
+    names = dict(zip(model.frequent.symbols, (word.decode() for word in model.frequent.words.to_pylist())))
+    pairs = {(names[older], names[latest]) for latest, older in _contexts(model, 2)}
+    assert pairs == {("cup", "of"), ("glass", "of")} and not _contexts(model, 3)
 
 
 def test_every_node_is_a_distribution_without_zeros(model):
-    symbols = np.arange(len(model.tree.root))
-    for context in np.concatenate([level.contexts for level in model.tree.levels]):
-        chances = model.tree.probabilities(np.full(len(symbols), context), symbols)
+    root = dict(model.tree.root.select("s0", "probability").collect())
+    # If no training word is rare, the rare symbol has only the share of the unknown word.
+    root.setdefault(END + 1, 1 / (model.train_tokens + model.distinct_tokens + 1))
+    nodes = {(): root}
+    for depth, level in enumerate(model.tree.levels, 1):
+        listed = {row[:-1]: row[-1] for row in level.grams.select(*SYMBOLS[: depth + 1], "probability").collect()}
+        for *context, backoff in level.nodes.select(*SYMBOLS[1 : depth + 1], "backoff").collect():
+            parent = nodes[tuple(context[:-1])]
+            nodes[tuple(context)] = {s: listed.get((s, *context), chance * backoff) for s, chance in parent.items()}
+    assert len(nodes) > 1
+    for node in nodes.values():
+        chances = np.array(list(node.values()))
         assert chances.min() > 0 and chances.sum() == pytest.approx(1)
 
 
+def test_a_phrase_seen_six_times_is_learned_beside_millions_of_other_tokens(spark):
+    filler = spark.range(1_210).selectExpr("repeat('a ', 10000) AS text")
+    model = fit_language_model(filler.union(spark.range(6).selectExpr("'green tea' AS text")))
+    fluent, scrambled = _scores(spark, model, ["a green tea a", "a tea green a"])
+    assert model.train_tokens > 12_000_000 and fluent.score > scrambled.score + 3
+
+
+@pytest.mark.parametrize("broadcast_grams", [0, 12])
+def test_joined_grams_score_like_broadcast_ones(spark, training_texts, broadcast_grams):
+    training = [*training_texts, *["and cup of or", "or cup of and", ""] * 60]
+    model = fit_language_model(frame(spark, documents(*training)), replace(SETTINGS, broadcast_grams=broadcast_grams))
+    texts = ["", "and cup of or", "or cup of or rare_unseen", *training_texts[:10]]
+    assert _contexts(model, 3)
+    expected = list(map(PlainTree(training).score, texts))
+    assert [row.score for row in _scores(spark, model, texts)] == pytest.approx(expected)
+
+
 def test_report_equals_plain_unigram_counting(spark, any_source):
     rows = rows_of(language_model_scores(spark, any_source))
     assert all(-math.inf < row.pop("score") < 0 for row in rows)
