@@ -1,8 +1,8 @@
 """Scoring documents under a variable-order model of words that is learned from the corpus itself.
 
-The vocabulary and the probabilistic suffix tree grow with the corpus and stay tables. The most
-frequent words are the symbols of the tree. All others share one more symbol, within which they keep
-their exact add-one unigram shares, so every word of every text gets its own probability.
+The vocabulary and the probabilistic suffix tree grow with the corpus and stay tables. Every word that
+reaches the count floor is a symbol of the tree. All others share one more symbol, within which they
+keep their exact add-one unigram shares, so every word of every text gets its own probability.
 
 Texts are handled in blocks, which send their words and grams to the buckets that count them or hold
 their part of a table. Hashes only choose the bucket; words and grams are compared in full.
@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,10 @@ _FIRST_WORD = END + 2
 _CHUNK_BYTES = 4 << 20
 _TOKENS_PER_BUCKET = 1_500_000
 _TABLE_ROWS = 200_000
+# Blocks are scored in this many turns, so that the grams of only one turn lie on disk at a time.
+_TURNS = 2
+# Spark's increasing ids have the partition above this many bits, and the place within it below.
+_ROW_BITS = 33
 # The block of parcels that come from a table.
 _NO_BLOCK = -1
 # A gram may be crowded if it turns up this often among an eighth of a block's tokens.
@@ -68,10 +73,10 @@ _SAMPLE_STEP, _MIN_SAMPLED = 8, 3
 class TreeSettings:
     """How the tree is grown.
 
-    Contexts have up to ``max_depth`` of the ``alphabet_words`` most frequent words. A context lists
-    a next symbol, and the two become a candidate for a longer context, if they occur ``min_count``
-    times, however large the corpus. ``prior_weight`` and ``min_gain`` are those of
-    :meth:`SuffixTree.grown`.
+    Contexts have up to ``max_depth`` symbols, and a word has a symbol of its own if it occurs
+    ``min_count`` times. A context lists a next symbol, and the two become a candidate for a longer
+    context, if they occur that often, however large the corpus. ``prior_weight`` and ``min_gain`` are
+    those of :meth:`SuffixTree.grown`.
 
     Up to ``broadcast_words`` words and ``broadcast_grams`` grams, the most frequent, are settled in
     the tasks that hold the texts, and the others are joined; those numbers change the cost but not
@@ -79,7 +84,6 @@ class TreeSettings:
     """
 
     max_depth: int = MAX_DEPTH
-    alphabet_words: int = 8_000
     min_count: int = 5
     prior_weight: float = 100.0
     min_gain: float = 3.0
@@ -91,8 +95,6 @@ class TreeSettings:
             raise ValueError(f"max_depth must be 0 to {MAX_DEPTH}, and min_count and prior_weight positive")
         if self.broadcast_words < 0 or self.broadcast_grams < 0:
             raise ValueError("broadcast_words and broadcast_grams must not be negative")
-        if not 0 <= self.alphabet_words <= self.broadcast_words:
-            raise ValueError("alphabet_words must be within broadcast_words")
 
 
 def _lowered_words(texts: pa.Array) -> Words:
@@ -152,8 +154,10 @@ def _numbered_words(vocabulary: DataFrame, settings: TreeSettings) -> tuple[_Fre
     symbols = np.where(counts >= settings.min_count, np.arange(len(counts)) + _FIRST_WORD, _RARE)
     frequent = _FrequentWords(top["word"].combine_chunks().cast(pa.large_binary()), counts, symbols)
     others = vocabulary.where(F.col("count") < int(counts[-1])) if len(counts) else vocabulary
-    symbols[settings.alphabet_words :] = _RARE
-    symbol = F.lit(_RARE)
+    # Taking the partitions' rows in turns keeps the numbers distinct and small without a sort.
+    partition, place = F.shiftright("row_no", _ROW_BITS), F.col("row_no") % (1 << _ROW_BITS)
+    number = _FIRST_WORD + len(counts) + place * vocabulary.rdd.getNumPartitions() + partition
+    symbol = F.when(F.col("count") >= settings.min_count, number).otherwise(_RARE)
     return frequent, others.select("word", "count", symbol.alias("symbol"))
 
 
@@ -216,19 +220,8 @@ def _meet(left: DataFrame, right: DataFrame, key: str, function: Callable, schem
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(function, schema)
 
 
-def _map_symbols(
-    blocks: DataFrame,
-    frequent: _FrequentWords,
-    other_words: DataFrame,
-    buckets: int,
-    function: Callable[[int, np.ndarray, np.ndarray, np.ndarray], pa.Table],
-) -> DataFrame:
-    """Look up all words of ``blocks``, and return the parcels that ``function`` makes of each block.
-
-    It gets the block's number, the symbols of its texts, each closed by ``END``, the training counts
-    of its words, and the texts' bounds among those words.
-    """
-    known = frequent.symbols, frequent.counts
+def _looked_up(blocks: DataFrame, other_words: DataFrame, buckets: int) -> DataFrame:
+    """Parcels with the place, symbol and count of those of the blocks' ``others`` that training has seen."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,6 +245,23 @@ def _map_symbols(
         ]
         return parcel_rows(asked["block"], asked["bucket"], parcels)
 
+    asked = blocks.select("block", "others").mapInArrow(ask, PARCELS)
+    return _meet(asked, _map_tables(other_words, offer, PARCELS), "bucket", answer)
+
+
+def _map_symbols(
+    blocks: DataFrame,
+    frequent: _FrequentWords,
+    answers: DataFrame,
+    function: Callable[[int, np.ndarray, np.ndarray, np.ndarray], pa.Table],
+) -> DataFrame:
+    """The parcels that ``function`` makes of each block, given the ``answers`` of :func:`_looked_up`.
+
+    It gets the block's number, the symbols of its texts, each closed by ``END``, the training counts
+    of its words, and the texts' bounds among those words.
+    """
+    known = frequent.symbols, frequent.counts
+
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
         lengths, ranks = unpack(block)
         missing = max(int(ranks.max(initial=0)) + 1 - len(known[0]), 0)
@@ -263,8 +273,6 @@ def _map_symbols(
         bounds = bounds_of(lengths)
         return function(block["block"][0].as_py(), np.insert(symbols[ranks], bounds[1:], END), counts[ranks], bounds)
 
-    asked = blocks.select("block", "others").mapInArrow(ask, PARCELS)
-    answers = _meet(asked, _map_tables(other_words, offer, PARCELS), "bucket", answer)
     return _meet(blocks.select("block", "parcel"), answers, "block", apply)
 
 
@@ -293,13 +301,14 @@ def _frequent_grams(
 ) -> tuple[DataFrame, np.ndarray]:
     """A stored table of all grams that occur ``min_count`` times, and the hashes of the crowded ones."""
     blocks = _blocks(docs, frequent)
-    crowded = _crowded_grams(blocks, frequent, settings)
+    crowded, answers = _crowded_grams(blocks, frequent, settings), durable(_looked_up(blocks, other_words, buckets))
+    release_unused(docs.sparkSession)
 
     def send(block: int, symbols: np.ndarray, *_: np.ndarray) -> pa.Table:
         grams, ones = longest_grams(symbols, settings.max_depth), np.ones(len(symbols), np.uint8)
         hashes, passed = routes(grams, crowded)
         summed, sums = count_suffixes(suffixes(grams, passed), ones, np.zeros_like(passed), 1)
-        rest = passed < gram_lengths(grams)
+        rest = np.flatnonzero(passed < gram_lengths(grams))
         single = (column[rest] for column in (hashes, ones, passed, *grams))
         merged = routes(summed, crowded)[0], sums, gram_lengths(summed) - 1, *summed
         hashes, *columns = map(np.concatenate, zip(single, merged))
@@ -312,7 +321,7 @@ def _frequent_grams(
         return pa.table([column.astype(np.int64) for column in (*grams, gram_lengths(grams), counts)], names)
 
     names = [*SYMBOLS, "length", "count"]
-    sent = _map_symbols(blocks, frequent, other_words, buckets, send)
+    sent = _map_symbols(blocks, frequent, answers, send)
     return durable(sent.groupBy("bucket").applyInArrow(total, ", ".join(f"{name} long" for name in names))), crowded
 
 
@@ -327,10 +336,10 @@ def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings())
     vocabulary = texts.mapInArrow(_word_counts, "word binary, count long")
     vocabulary = vocabulary.groupBy("word").agg(F.sum("count").alias("count"))
     vocabulary = durable(vocabulary.withColumn("row_no", F.monotonically_increasing_id()))
-    text_count, (word_kinds, word_total) = docs.count(), vocabulary.agg(F.count("*"), F.sum("count")).first()
+    sizes = vocabulary.agg(F.count("*"), F.count_if(F.col("count") < settings.min_count), F.sum("count"))
+    text_count, (word_kinds, rare_kinds, word_total) = docs.count(), sizes.first()
     tokens, kinds = text_count + (word_total or 0), word_kinds + (text_count > 0)
     frequent, other_words = _numbered_words(vocabulary, settings)
-    rare_kinds = word_kinds - int(np.count_nonzero(frequent.symbols != _RARE))
     release_unused(spark)
 
     buckets = bucket_count(docs, tokens, _TOKENS_PER_BUCKET)
@@ -357,7 +366,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     crowded, depth, weights = model.crowded, len(model.tree.levels), model.tree.weights()
     blocks = _blocks(docs, model.frequent, "doc_id")
     tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
-    buckets = bucket_count(docs, max(tokens, model.train_tokens), _TOKENS_PER_BUCKET)
+    buckets = bucket_count(docs, max(tokens, model.train_tokens) // _TURNS, _TOKENS_PER_BUCKET)
 
     def offer(rows: pa.Table) -> pa.Table:
         grams, values = _gram_array(rows), rows["weight"].to_numpy()
@@ -369,12 +378,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     offered = durable(_map_tables(weights, offer, PARCELS))
     shared = offered.where(F.col("bucket") < 0).toArrow()
     shared = np.stack(unpack(shared)) if len(shared) else np.zeros((1 + len(SYMBOLS), 0), np.int64)
-    release_unused(docs.sparkSession)
+    answers = durable(_looked_up(blocks, model.other_words, buckets))
 
     def ask(block: int, symbols: np.ndarray, counts: np.ndarray, word_bounds: np.ndarray) -> pa.Table:
         grams, bounds = longest_grams(symbols, depth), word_bounds + np.arange(len(word_bounds))
         hashes, passed = routes(grams, crowded)
-        rest = passed < gram_lengths(grams)
+        rest = np.flatnonzero(passed < gram_lengths(grams))
         own = pack(
             np.diff(bounds),
             run_sums(counts > 0, word_bounds),
@@ -385,11 +394,16 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         # What the block has settled itself passes through a negative bucket of its own.
         return pa.concat_tables([parcel_rows([block], [-1 - block], [own]), asked])
 
-    asked = _map_symbols(blocks, model.frequent, model.other_words, buckets, ask)
-    gains = _meet(asked, offered.where(F.col("bucket") >= 0), "bucket", _joined_gains)
+    def scored(turn: int) -> DataFrame:
+        release_unused(docs.sparkSession)
+        due = F.pmod(F.xxhash64("block"), F.lit(_TURNS)) == turn
+        asked = _map_symbols(blocks.where(due), model.frequent, answers.where(due), ask)
+        gains = _meet(asked, offered.where(F.col("bucket") >= 0), "bucket", _joined_gains)
+        return durable(_meet(blocks.where(due).select("block", "doc_id"), gains, "block", _document_terms, schema))
+
     schema = StructType.fromDDL("n_tokens long, known_words long, log_counts double, context_gain double")
     schema.add("doc_id", docs.schema["doc_id"].dataType)
-    rows = _meet(blocks.select("block", "doc_id"), gains, "block", _document_terms, schema)
+    rows = reduce(DataFrame.unionByName, map(scored, range(_TURNS)))
 
     log_total = math.log10(model.train_tokens + model.distinct_tokens + 1)
     base = F.col("log_counts") + math.log10(model.train_texts + 1) - F.col("n_tokens") * log_total

@@ -49,6 +49,12 @@ def longer_hashes(hashes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return scramble(hashes + symbols.astype(np.uint64))
 
 
+def _where(mask: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+    """Like indexing each array by ``mask``, but faster if that is irregular."""
+    places = np.flatnonzero(mask)
+    return [each.take(places) for each in arrays]
+
+
 def routes(grams: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each gram's shortest suffix that isn't ``crowded``, and how many shorter ones are.
 
@@ -60,7 +66,7 @@ def routes(grams: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarr
     for symbols in grams:
         rows = rows[symbols[rows] != NONE]
         hashes[rows] = found = longer_hashes(hashes[rows], symbols[rows])
-        rows = rows[index.get_indexer(found) >= 0]
+        rows = rows.compress(index.get_indexer(found) >= 0)
         passed[rows] += 1
     return hashes, passed
 
@@ -72,17 +78,15 @@ def count_suffixes(
     span, rows = int(grams.max(initial=0)) + 1, np.arange(grams.shape[1])
     groups, found, totals = np.zeros(len(rows), np.int64), [], []
     for place, symbols in enumerate(grams):
-        longer = symbols[rows] != NONE
-        rows = rows[longer]
-        groups, keys = pd.factorize(groups[longer] * span + symbols[rows], size_hint=1024)
+        rows, groups = _where(symbols[rows] != NONE, rows, groups)
+        groups, keys = pd.factorize(groups * span + symbols[rows], size_hint=1024)
         examples, weights = np.empty(len(keys), np.int64), counts[rows]
         examples[groups] = rows
         sums = np.bincount(groups, weights * (skipped[rows] <= place)).astype(np.int64)
         found.append(suffixes(grams[:, examples[sums >= min_count]], place + 1))
         totals.append(sums[sums >= min_count])
         # No gram is more frequent than its suffix.
-        frequent = (np.bincount(groups, weights) >= min_count)[groups]
-        rows, groups = rows[frequent], groups[frequent]
+        rows, groups = _where((np.bincount(groups, weights) >= min_count)[groups], rows, groups)
     return np.concatenate(found, axis=1), np.concatenate(totals)
 
 
@@ -97,7 +101,7 @@ def suffix_sums(grams: np.ndarray, listed: np.ndarray, weights: np.ndarray) -> n
         np.add.at(own, entry_groups[whole], weights[entries[whole]])
         entries, entry_groups = entries[~whole], entry_groups[~whole]
         groups = pd.Index(keys).get_indexer(groups * span + grams[place][rows])
-        rows, groups = rows[groups >= 0], groups[groups >= 0]
+        rows, groups = _where(groups >= 0, rows, groups)
         sums[rows] += own[groups]
     return sums
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -62,6 +63,11 @@ def release_unused(spark: SparkSession) -> None:
     Its cleaner learns of them only from a garbage collection, which may otherwise be long in coming.
     """
     gc.collect()
+    # Py4J tells the JVM of dropped references from a thread that wakes once a second.
+    pending = getattr(spark.sparkContext._gateway._gateway_client, "finalizer_deque", None)
+    deadline = time.monotonic() + 3
+    while pending and time.monotonic() < deadline:
+        time.sleep(0.02)
     spark.sparkContext._jvm.System.gc()
 
 

@@ -8,12 +8,12 @@ import pytest
 
 from scoreflow.llm.language_model import TreeSettings, fit_language_model, score_documents
 from scoreflow.llm.queries import language_model_scores
-from scoreflow.llm.suffix_tree import END, SYMBOLS
+from scoreflow.llm.suffix_tree import SYMBOLS
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.brute_force import tokens, unigram_scores
 from tests.llm.made_up import documents, frame, table_rows
 
-SETTINGS = TreeSettings(alphabet_words=7, broadcast_words=7, prior_weight=10)
+SETTINGS = TreeSettings(broadcast_words=7, prior_weight=10)
 
 
 def _phrases(seed: int) -> str:
@@ -24,7 +24,8 @@ def _phrases(seed: int) -> str:
 
 @pytest.fixture(scope="module")
 def training_texts() -> list[str]:
-    return [_phrases(seed) for seed in range(300)]
+    """Each of 40 rare words recurs in the first texts; most in the last ones stay below the count floor."""
+    return [_phrases(seed) if seed < 300 else _phrases(seed).replace("rare", f"rare{seed}_") for seed in range(360)]
 
 
 @pytest.fixture(scope="module")
@@ -46,9 +47,8 @@ class PlainTree:
         candidates = [context for context in self.totals if context and None not in context[1:]]
         self.nodes = {c[start:] for c in candidates if self.diverges(c) for start in range(len(c) + 1)} | {()}
 
-    @staticmethod
-    def steps(text: str):
-        symbols = [None] * 3 + ["rare" if token and "rare" in token else token for token in tokens(text)]
+    def steps(self, text: str):
+        symbols = [None] * 3 + ["rare" if t and self.unigrams[t] < SETTINGS.min_count else t for t in tokens(text)]
         return [(tuple(symbols[place - 3 : place]), symbols[place]) for place in range(3, len(symbols))]
 
     def base(self, token) -> float:
@@ -105,8 +105,6 @@ def test_only_contexts_that_tell_more_than_their_suffix_are_retained(model):
 
 def test_every_node_is_a_distribution_without_zeros(model):
     root = dict(model.tree.root.select("s0", "probability").collect())
-    # If no training word is rare, the rare symbol has only the share of the unknown word.
-    root.setdefault(END + 1, 1 / (model.train_tokens + model.distinct_tokens + 1))
     nodes = {(): root}
     for depth, level in enumerate(model.tree.levels, 1):
         listed = {row[:-1]: row[-1] for row in level.grams.select(*SYMBOLS[: depth + 1], "probability").collect()}
@@ -126,6 +124,15 @@ def test_a_phrase_seen_six_times_is_learned_beside_millions_of_other_tokens(spar
     assert model.train_tokens > 12_000_000 and fluent.score > scrambled.score + 3
 
 
+def test_every_word_at_the_count_floor_has_contexts_whether_broadcast_or_joined(spark):
+    training = frame(spark, documents(*[" ".join(f"left{n} right{n}" for n in range(5_000))] * 12))
+    texts = ["left998 right998 left999 right999", "left998 right999 left999 right998"]
+    fluent, scrambled = _scores(spark, fit_language_model(training), texts)
+    assert fluent.score > scrambled.score + 3
+    joined = _scores(spark, fit_language_model(training, TreeSettings(broadcast_words=0)), texts)
+    assert joined == [fluent, scrambled]
+
+
 @pytest.mark.parametrize("broadcast_grams", [0, 12])
 def test_joined_grams_score_like_broadcast_ones(spark, training_texts, broadcast_grams):
     training = [*training_texts, *["and cup of or", "or cup of and", ""] * 60]
