@@ -1,9 +1,12 @@
 """Compacting a table of batches between the runs of the stream that publishes it."""
 
+from threading import get_ident
+
 import pytest
 
 from scoreflow.operators.messages import decode_rows
 from scoreflow.plans.stages import compact_table
+from scoreflow.sources import files
 from scoreflow.streaming import publishing
 from scoreflow.streaming.batches import BatchTable
 from scoreflow.streaming.compaction import compact
@@ -100,3 +103,33 @@ def test_a_checkpoint_keeps_its_way_of_publishing(workspace, batches):
     publish_appends(batches.table, workspace.topic("other"), workspace.checkpoint("by_file"), fields=["id"])
     with pytest.raises(ValueError, match="by file"):
         publish_batches(batches, workspace.topic("other"), workspace.checkpoint("by_file"), fields=["id"])
+
+
+def test_a_folder_is_listed_in_as_many_calls_whatever_its_size(spark, tmp_path, monkeypatch):
+    names = [f"batch_id={no}" for no in range(300)] + ["a b,ü%20"]
+    for name in (*names, "_hidden"):
+        (tmp_path / name).mkdir()
+    client, callers = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: callers.append(get_ident()) or send(*a, **k))
+    assert sorted(files.entry_names(spark, str(tmp_path))) == sorted(names)
+    assert callers.count(get_ident()) < 100
+
+
+def test_a_compaction_sizes_the_files_once_and_its_view_names_no_dropped_batch(spark, batches, monkeypatch):
+    append(batches, 987654321001, 987654321002)
+    listings, partition_sizes = [], BatchTable.partition_sizes
+    monkeypatch.setattr(BatchTable, "partition_sizes", lambda self: listings.append(self) or partition_sizes(self))
+    assert compact(batches).isEmpty() and len(listings) == 1
+    assert "987654321001" not in spark.sql(f"SHOW CREATE TABLE {batches.table.sibling('all').name}").first()[0]
+
+
+def test_joined_batch_ids_skip_the_batches_between_them(workspace, batches, monkeypatch):
+    monkeypatch.setattr("scoreflow.streaming.batches._MAX_LISTED_BATCHES", 1)
+    append(batches, 1, 2)
+    assert publish(workspace, batches) == [1, 1, 2, 2]
+    batches.written.clear()
+    assert sorted(row.batch_id for row in compact(batches).collect()) == [1, 2]
+    append(batches, 0, 3)
+    compact(batches)
+    assert stored(batches) == publish(workspace, batches) == rows_up_to(4)
