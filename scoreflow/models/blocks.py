@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import operator
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
 from typing import NamedTuple, Self
@@ -21,11 +21,11 @@ from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreflow.models.trees import Tree, tree_terms
+from scoreflow.models.trees import TERM_STEP, Tree, tree_terms
 from scoreflow.operators.scoring import feature_matrix
 from scoreflow.session import shared_folder
 
-MAX_BLOCK_ROWS = 1 << 14
+MAX_BLOCK_ROWS = 1 << 17
 
 _MIN_TASK_ROWS = 16_000
 _MAX_TASK_ROWS = 20_000_000
@@ -38,17 +38,32 @@ _CACHINGS_PER_CHECKPOINT = 8
 
 
 class Block(NamedTuple):
-    """Up to ``MAX_BLOCK_ROWS`` rows: a line of ``matrix`` per feature and of ``margins`` per model.
+    """Up to ``MAX_BLOCK_ROWS`` rows: a line of ``matrix`` per feature and of ``cached_margins`` per model.
 
-    A block of :class:`SortedRows` is in the order of one ``feature``, and counts each row's ``copies``.
+    Those margins lack each model's ``new_trees``. A block of :class:`SortedRows` is in the order of one
+    ``feature``, and counts each row's ``copies``.
     """
 
+    new_trees: Mapping[int, Sequence[Tree]]
     matrix: np.ndarray
     labels: np.ndarray
-    margins: np.ndarray
+    cached_margins: Mapping[int, np.ndarray]
     feature: int | None = None
     copies: np.ndarray | None = None
 
+    def margins(self, model_no: int) -> np.ndarray:
+        """The rows' margins under all finished trees of one model."""
+        cached = self.cached_margins[model_no]
+        margins = cached * (TERM_STEP if cached.dtype == np.int32 else 1.0)
+        for tree in self.new_trees[model_no]:
+            margins += tree_terms(tree, self.matrix)
+        return margins
+
+    def part(self, rows: np.ndarray, model_no: int) -> Block:
+        """Some of the rows, with their margins under just one model."""
+        margins = {model_no: self.cached_margins[model_no].take(rows)}
+        return Block(self.new_trees, self.matrix.take(rows, axis=1), self.labels.take(rows), margins)
+
 
 # Gets a task's number and its blocks.
 Task = Callable[[int, Iterator[Block]], object]
@@ -78,19 +93,22 @@ def gradients(labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.n
     return labels - probabilities, probabilities * (1 - probabilities)
 
 
-def _with_trees(block: tuple, new_trees: Sequence[Sequence[Tree]]) -> tuple:
+def _narrowed(margins: np.ndarray) -> np.ndarray:
+    """Margins as 32-bit counts of ``TERM_STEP`` if that loses nothing; every pass has to read them."""
+    with np.errstate(invalid="ignore"):
+        steps = (margins / TERM_STEP).astype(np.int32)
+    return steps if np.array_equal(steps * TERM_STEP, margins) else margins
+
+
+def _with_trees(block: tuple, new_trees: Mapping[int, Sequence[Tree]]) -> tuple:
     """Add trees to a cached block's margins; it is a plain tuple, which any worker can unpickle."""
-    matrix, labels, margins, *rest = block
-    margins = margins.copy()
-    for line, trees in zip(margins, new_trees):
-        for tree in trees:
-            line += tree_terms(tree, matrix)
-    return matrix, labels, margins, *rest
+    matrix, labels, _, *rest = block
+    return matrix, labels, {no: _narrowed(Block(new_trees, *block).margins(no)) for no in new_trees}, *rest
 
 
 @PickledOnce
-def _run_task(task_no: int, blocks: Iterator[tuple], task: Task, new_trees: Sequence[Sequence[Tree]]) -> list:
-    return [task(task_no, (Block(*_with_trees(block, new_trees)) for block in blocks))]
+def _run_task(task_no: int, blocks: Iterator[tuple], task: Task, new_trees: Mapping[int, Sequence[Tree]]) -> list:
+    return [task(task_no, (Block(new_trees, *block) for block in blocks))]
 
 
 def _task_count(rows: DataFrame, row_count: int, max_task_rows: int) -> int:
@@ -105,6 +123,18 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, MAX_BLOCK_ROWS)
 
 
+def _block_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """As many batches at a time as fit into a block, so that numpy's cost per call doesn't count."""
+    held = []
+    for part in _slices(batches):
+        if sum(map(len, held)) + len(part) > MAX_BLOCK_ROWS:
+            yield held
+            held = []
+        held.append(part)
+    if held:
+        yield held
+
+
 def _as_bytes(**arrays: np.ndarray | pa.Array) -> dict[str, list[bytes]]:
     return {name: [np.asarray(values).tobytes()] for name, values in arrays.items()}
 
@@ -113,7 +143,8 @@ def _unpack(row, matrix_type: np.dtype, base_scores: Sequence[float]) -> tuple:
     labels = np.frombuffer(row["labels"], bool)
     matrix = np.frombuffer(row["matrix"], matrix_type).reshape(-1, len(labels))
     order = (row["feature"], np.frombuffer(row["copies"], np.int64)) if "feature" in row else ()
-    return matrix, labels, np.outer(base_scores, np.ones(len(labels))), *order
+    margins = {no: _narrowed(np.full(len(labels), score, float)) for no, score in enumerate(base_scores)}
+    return matrix, labels, margins, *order
 
 
 class _CachedRows:
@@ -127,7 +158,7 @@ class _CachedRows:
         shared_folder(packed.sparkSession)
         blocks = packed.rdd.map(partial(_unpack, matrix_type=matrix_type, base_scores=base_scores))
         self._cached = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._new_trees = [[] for _ in base_scores]
+        self._new_trees = {model_no: [] for model_no in range(len(base_scores))}
         self._cachings = 0
 
     def __enter__(self) -> Self:
@@ -148,11 +179,11 @@ class _CachedRows:
     def _one_pass(self, task: Task) -> Iterator[RDD]:
         """The tasks' results. If it is due, computing them also caches the current margins."""
         outdated = None
-        if max(map(len, self._new_trees)) >= _TREES_PER_CACHING:
+        if max(map(len, self._new_trees.values())) >= _TREES_PER_CACHING:
             outdated = self._cached
             self._cached = outdated.map(partial(_with_trees, new_trees=self._new_trees))
             self._cached.persist(StorageLevel.MEMORY_AND_DISK)
-            self._new_trees = [[] for _ in self._new_trees]
+            self._new_trees = {model_no: [] for model_no in self._new_trees}
             self._cachings += 1
             if self._cachings % _CACHINGS_PER_CHECKPOINT == 0:
                 self._cached.checkpoint()
@@ -164,7 +195,7 @@ class _CachedRows:
 
 
 class BinnedRows(_CachedRows):
-    """Rows as bin numbers, which run through all features.
+    """Rows as bin numbers, which begin at 0 for each feature.
 
     ``edges`` has each feature's rising upper bin ends, the last at or above its greatest value.
     """
@@ -173,15 +204,15 @@ class BinnedRows(_CachedRows):
         self, rows: DataFrame, row_count: int, edges: Sequence[np.ndarray], base_scores: Sequence[float]
     ) -> None:
         self.bin_ends = [(feature, float(end)) for feature, ends in enumerate(edges) for end in ends]
-        self._bin_nos = {end: bin_no for bin_no, end in enumerate(self.bin_ends)}
-        first_bins = np.cumsum([0, *map(len, edges)])
-        bin_type = np.min_scalar_type(first_bins[-1])
+        self.bin_counts = list(map(len, edges))
+        self._bin_nos = dict(zip(self.bin_ends, (no for count in self.bin_counts for no in range(count))))
+        bin_type = np.min_scalar_type(max(self.bin_counts))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in _slices(batches):
-                lines = zip(first_bins, edges, feature_matrix(part["features"]))
-                bins = np.stack([first + np.searchsorted(ends, line) for first, ends, line in lines])
-                yield pa.record_batch(_as_bytes(matrix=bins.astype(bin_type), labels=part["label"]))
+            for part in map(pa.concat_batches, _block_parts(batches)):
+                lines = zip(edges, feature_matrix(part["features"]))
+                bins = np.stack([np.searchsorted(ends, line).astype(bin_type) for ends, line in lines])
+                yield pa.record_batch(_as_bytes(matrix=bins, labels=part["label"]))
 
         rows, tasks = rows.select("features", "label"), _task_count(rows, row_count, _MAX_TASK_ROWS)
         # Merging many splits evens out their sizes without a shuffle; merging a few does not.

@@ -14,7 +14,7 @@ from scoreflow.models.trees import BoostedTrees, Node, Tree, leaf_numbers, leave
 def _leaf_sums(block: Block, tree: Tree) -> np.ndarray:
     """One block's rows, residuals and curvatures at each node."""
     leaves = leaves_reached(tree, block.matrix)
-    terms = (None, *gradients(block.labels, block.margins[0]))
+    terms = (None, *gradients(block.labels, block.margins(0)))
     return np.array([np.bincount(leaves, weights, len(tree)) for weights in terms])
 
 

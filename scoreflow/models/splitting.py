@@ -10,8 +10,10 @@ the high halves of the residuals and curvatures, and their low halves.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -19,9 +21,13 @@ import numpy as np
 from scoreflow.models.blocks import BinnedRows, Block, PickledOnce, SortedRows, gradients
 from scoreflow.models.trees import Tree, leaves_reached
 
-# A block's sums of twice this many bits are exact in a double, and those of 2**43 rows' halves in a long.
+# Terms have twice this many bits; the sums of 2**43 rows' halves are exact in a long.
 _HALF_BITS = 19
 _UNITS = float(1 << 2 * _HALF_BITS)
+# The whole terms of this many rows add up exactly in a double.
+_EXACT_ROWS = 1 << 53 - 2 * _HALF_BITS
+# Features share a table of at most this many cells, which stays in the processor's cache.
+_MAX_JOINT_CELLS = 10_000
 
 
 class Sums(NamedTuple):
@@ -69,12 +75,12 @@ class NoSplits:
         """A tree without splits adds nothing."""
 
 
-def _terms(labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    return np.rint(np.multiply(gradients(labels, margins), _UNITS))
+def _terms(labels: np.ndarray, margins: np.ndarray) -> list[np.ndarray]:
+    return [np.rint(np.multiply(each, _UNITS, out=each), out=each) for each in gradients(labels, margins)]
 
 
-def _tally(rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    terms = terms.astype(np.int64)
+def _tally(rows: np.ndarray, terms: Sequence[np.ndarray]) -> np.ndarray:
+    terms = np.array(terms, np.int64)
     return np.concatenate([[rows], terms >> _HALF_BITS, terms & (1 << _HALF_BITS) - 1])
 
 
@@ -94,23 +100,68 @@ def _split(feature: int, threshold: float, left: np.ndarray, total: np.ndarray)
     return Split(feature, threshold, *(Sums(*map(float, _sums(side))) for side in (left, total - left)))
 
 
+def _feature_groups(bin_counts: Sequence[int], max_cells: int) -> Iterator[range]:
+    """Cut the features into runs that have at most ``max_cells`` combinations of bins, or one feature."""
+    start = 0
+    for end in range(1, len(bin_counts) + 1):
+        if end == len(bin_counts) or math.prod(bin_counts[start : end + 1]) > max_cells:
+            yield range(start, end)
+            start = end
+
+
+def _by_feature(joint: np.ndarray, shape: Sequence[int]) -> Iterator[np.ndarray]:
+    """Each feature's own sums, from those of every combination of bins."""
+    for bin_count in shape[:-1]:
+        joint = joint.reshape(bin_count, -1)
+        yield joint.sum(axis=1)
+        joint = joint.sum(axis=0)
+    yield joint
+
+
+def _bin_tally(matrix: np.ndarray, terms: np.ndarray, bin_counts: Sequence[int], count_rows: bool) -> np.ndarray:
+    """The tally of every bin for up to ``_EXACT_ROWS`` rows.
+
+    Scattered additions are what a pass costs, so each does much: it adds residual and curvature, as
+    one complex number, to a cell that stands for a bin of each of several features.
+    """
+    rows, sums = [], []
+    for group in _feature_groups(bin_counts, min(len(terms), _MAX_JOINT_CELLS)):
+        shape, cells = bin_counts[group.start : group.stop], matrix[group.start]
+        for feature in group[1:]:
+            cells = cells.astype(np.uint16) * bin_counts[feature] + matrix[feature]
+        cells, joint = cells.astype(np.intp), np.zeros(math.prod(shape), complex)
+        np.add.at(joint, cells, terms)
+        sums += _by_feature(joint, shape)
+        if count_rows:
+            rows += _by_feature(np.bincount(cells, minlength=len(joint)), shape)
+    sums = np.concatenate(sums)
+    return _tally(np.concatenate(rows) if rows else np.zeros(len(sums), np.int64), [sums.real, sums.imag])
+
+
+def _leaf_rows(block: Block, model_no: int, tree: Tree, leaves: Sequence[int]) -> tuple[Block, Sequence[int]]:
+    """The rows of ``leaves``, one leaf after another, and the bounds between them."""
+    if len(tree) == 1:
+        return block, (0, len(block.labels))
+    reached = leaves_reached(tree, block.matrix)
+    rows = [np.flatnonzero(reached == leaf) for leaf in leaves]
+    return block.part(np.concatenate(rows), model_no), np.cumsum([0, *map(len, rows)])
+
+
 @PickledOnce
-def _histograms(block: Block, drafts: Sequence[tuple], bin_count: int) -> np.ndarray:
-    """One block's tally for every bin of the given leaves of every draft."""
+def _histograms(block: Block, drafts: Sequence[tuple], bin_counts: Sequence[int], count_root: bool) -> np.ndarray:
+    """One block's tally for every bin of the given leaves of every draft; a root's rows only if asked."""
     histograms = []
     for model_no, tree, leaves in drafts:
-        first_cells = np.full(len(tree), -1)
-        first_cells[leaves] = np.arange(len(leaves)) * bin_count
-        row_cells = first_cells.take(leaves_reached(tree, block.matrix))
-        chosen = np.flatnonzero(row_cells >= 0)
-        cells = block.matrix.take(chosen, axis=1) + row_cells[chosen]
-        residuals, curvatures = _terms(block.labels[chosen], block.margins[model_no, chosen])
-        # As one complex number, both terms are summed by one addition.
-        both, sums = residuals + 1j * curvatures, np.zeros(len(leaves) * bin_count, complex)
-        for feature_cells in cells:
-            np.add.at(sums, feature_cells, both)
-        histograms.append(_tally(np.bincount(cells.ravel(), minlength=len(sums)), np.stack([sums.real, sums.imag])))
-    return np.concatenate(histograms, axis=1).reshape(5, -1, bin_count)
+        part, bounds = _leaf_rows(block, model_no, tree, leaves)
+        margins, count_rows = part.margins(model_no), count_root or len(tree) > 1
+        for first, end in pairwise(bounds):
+            histograms.append(np.zeros((5, sum(bin_counts)), np.int64))
+            for start in range(first, end, _EXACT_ROWS):
+                rows = slice(start, min(start + _EXACT_ROWS, end))
+                terms = np.empty(rows.stop - start, complex)
+                terms.real, terms.imag = _terms(part.labels[rows], margins[rows])
+                histograms[-1] += _bin_tally(part.matrix[:, rows], terms, bin_counts, count_rows)
+    return np.stack(histograms, axis=1)
 
 
 class HistogramFinder:
@@ -125,6 +176,8 @@ class HistogramFinder:
         self._bin_features = np.array([feature for feature, _ in rows.bin_ends])
         # By model: the histograms of the leaves that were split last, and whether each right side is smaller.
         self._parents: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        # Every root has the same number of rows in a bin, so only the first pass counts them.
+        self._root_rows: np.ndarray | None = None
 
     def add_tree(self, model_no: int, tree: Tree) -> None:
         self._rows.add_tree(model_no, tree)
@@ -133,7 +186,11 @@ class HistogramFinder:
     def best_splits(self, drafts: Sequence[Draft]) -> list[dict[int, Split]]:
         summed = [(draft.model_no, self._rows.for_blocks(draft.tree), self._to_sum(draft)) for draft in drafts]
         ends, bin_count = np.cumsum([len(leaves) for *_, leaves in summed]), len(self._bin_features)
-        found = self._rows.total(partial(_histograms, drafts=summed, bin_count=bin_count), (5, ends[-1], bin_count))
+        is_first = self._root_rows is None
+        statistic = partial(_histograms, drafts=summed, bin_counts=self._rows.bin_counts, count_root=is_first)
+        found = self._rows.total(statistic, (5, ends[-1], bin_count))
+        if is_first:
+            self._root_rows = found[:1, :1]
         parts = np.split(found, ends[:-1], axis=1)
         return [self._choose(draft, self._with_siblings(draft, part)) for draft, part in zip(drafts, parts)]
 
@@ -144,7 +201,7 @@ class HistogramFinder:
 
     def _with_siblings(self, draft: Draft, smaller: np.ndarray) -> np.ndarray:
         if draft.model_no not in self._parents:
-            return smaller
+            return np.concatenate([self._root_rows, smaller[1:]])
         parents, right_is_smaller = self._parents[draft.model_no]
         left = np.where(right_is_smaller[:, None], parents - smaller, smaller)
         return np.stack([left, parents - left], axis=2).reshape(5, len(draft.open_leaves), -1)
@@ -169,7 +226,7 @@ def _leaf_runs(blocks: Iterator[Block], drafts: Sequence[tuple]) -> Iterator[tup
     for block in blocks:
         for model_no, tree, leaves in drafts:
             reached = leaves_reached(tree, block.matrix)
-            tallies = block.copies * _tally(np.ones_like(block.copies), _terms(block.labels, block.margins[model_no]))
+            tallies = block.copies * _tally(np.ones_like(block.copies), _terms(block.labels, block.margins(model_no)))
             for leaf in leaves:
                 if len(chosen := np.flatnonzero(reached == leaf)):
                     yield (model_no, leaf, block.feature), block.matrix[block.feature, chosen], tallies[:, chosen]

@@ -1,5 +1,6 @@
 """The boosting algorithm, against a textbook version in plain Python."""
 
+import pickle
 import random
 from dataclasses import astuple, replace
 
@@ -83,6 +84,25 @@ def test_every_tree_is_that_of_the_textbook_on_the_same_bins(rows, settings):
         assert margins == pytest.approx(stage, rel=1e-4, abs=1e-4)
 
 
+def test_large_blocks_are_small_per_row_and_give_the_trees_of_small_ones(spark, monkeypatch):
+    values = spark.range(0, 150_000, 1, 2).selectExpr("rand(10) AS a", "rand(20) AS b", "rint(rand(30)) AS c")
+    many = values.selectExpr("struct(a, b, c, a * b AS d) AS features", "a + b * c > rand(40) * 2 AS label")
+    monkeypatch.setattr(blocks, "_MIN_TASK_ROWS", 100_000)
+    trainer, settings = Trainer(many), Settings(2, 4, 0.5)
+    with blocks.BinnedRows(many, 150_000, trainer.bin_ends(64), [0.5]) as binned:
+        block_count, size = binned.total(lambda block: np.array([1, len(pickle.dumps(tuple(block)))]), (2,))
+    assert block_count == 2 and size < 10 * 150_000
+    model = trainer.fit(settings)
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 125)
+    assert trainer.fit(settings) == model
+
+
+@pytest.mark.parametrize("margin", [-0.5, 0.1, 1024.0, -1e30])
+def test_cached_margins_lose_nothing_however_large_or_fine(rows, margin):
+    with blocks.BinnedRows(rows, len(POINTS), [np.array([np.inf])] * 4, [margin]) as binned:
+        assert binned.total(lambda block: (block.margins(0) == margin).sum(), ()) == len(POINTS)
+
+
 def test_a_large_newton_step_is_taken_whole(spark):
     rare = spark.range(100).selectExpr("struct(double(id = 0) AS a) AS features", "id = 0 AS label")
     ((_, _, right),) = Trainer(rare).fit(Settings(1, 1, 1.0)).trees
