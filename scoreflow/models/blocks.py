@@ -175,6 +175,10 @@ class _CachedRows:
         """Count a finished tree in that model's margins from the next pass on."""
         self._new_trees[model_no].append(self.for_blocks(tree))
 
+    def drop_model(self, model_no: int) -> None:
+        """Stop keeping the margins of a model that no pass will ask about again."""
+        self._new_trees.pop(model_no, None)
+
     @contextmanager
     def _one_pass(self, task: Task) -> Iterator[RDD]:
         """The tasks' results. If it is due, computing them also caches the current margins."""

@@ -103,11 +103,14 @@ class Growth:
             for grower, splits in zip(growing, self._finder.best_splits([each.draft for each in growing])):
                 if finished := grower.deepen(splits):
                     self._finder.add_tree(grower.model_no, finished)
+                    if not grower.lacks(grower.settings.n_estimators):
+                        self.stop(grower.model_no)
         return [BoostedTrees(self._base_score, tuple(each.trees[:tree_count])) for each in self._growers]
 
     def stop(self, model_no: int) -> None:
         """Spend no more work on one of the models."""
         self._growers[model_no].stop()
+        self._finder.drop_model(model_no)
 
 
 @dataclass(frozen=True)

@@ -64,6 +64,9 @@ class SplitFinder(Protocol):
     def add_tree(self, model_no: int, tree: Tree) -> None:
         """Count a finished tree in that model's residuals from now on."""
 
+    def drop_model(self, model_no: int) -> None:
+        """Free what is kept for a model that gets no more trees."""
+
 
 class NoSplits:
     """For rows that all have one label, where no split gains anything and no pass is needed."""
@@ -74,6 +77,9 @@ class NoSplits:
     def add_tree(self, model_no: int, tree: Tree) -> None:
         """A tree without splits adds nothing."""
 
+    def drop_model(self, model_no: int) -> None:
+        """Nothing is kept."""
+
 
 def _terms(labels: np.ndarray, margins: np.ndarray) -> list[np.ndarray]:
     return [np.rint(np.multiply(each, _UNITS, out=each), out=each) for each in gradients(labels, margins)]
@@ -183,6 +189,9 @@ class HistogramFinder:
         self._rows.add_tree(model_no, tree)
         del self._parents[model_no]
 
+    def drop_model(self, model_no: int) -> None:
+        self._rows.drop_model(model_no)
+
     def best_splits(self, drafts: Sequence[Draft]) -> list[dict[int, Split]]:
         summed = [(draft.model_no, self._rows.for_blocks(draft.tree), self._to_sum(draft)) for draft in drafts]
         ends, bin_count = np.cumsum([len(leaves) for *_, leaves in summed]), len(self._bin_features)
@@ -270,6 +279,9 @@ class SortingFinder:
     def add_tree(self, model_no: int, tree: Tree) -> None:
         self._rows.add_tree(model_no, tree)
 
+    def drop_model(self, model_no: int) -> None:
+        self._rows.drop_model(model_no)
+
     def best_splits(self, drafts: Sequence[Draft]) -> list[dict[int, Split]]:
         plain = [(draft.model_no, self._rows.for_blocks(draft.tree), draft.open_leaves) for draft in drafts]
         starts, scans = [], {}

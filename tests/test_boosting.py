@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreflow.models import blocks
-from scoreflow.models.boosting import Settings, Trainer
+from scoreflow.models.boosting import Growth, Settings, Trainer
 from scoreflow.models.refit import refit_leaves
+from scoreflow.models.splitting import HistogramFinder
 from scoreflow.models.stopping import EarlyStopping
 from scoreflow.models.trees import BoostedTrees, Node
 from scoreflow.session import local_frame
@@ -103,6 +104,12 @@ def test_cached_margins_lose_nothing_however_large_or_fine(rows, margin):
         assert binned.total(lambda block: (block.margins(0) == margin).sum(), ()) == len(POINTS)
 
 
+def test_a_finished_model_is_no_longer_carried_through_the_passes(rows):
+    with blocks.BinnedRows(rows, len(POINTS), Trainer(rows).bin_ends(64), [0.0, 0.0]) as binned:
+        Growth(HistogramFinder(binned), 0.0, [Settings(1, 1), Settings(20, 1)]).grow_to(7)
+        assert binned.total(lambda block: sum(map(len, block.cached_margins.values())), ()) == len(POINTS)
+
+
 def test_a_large_newton_step_is_taken_whole(spark):
     rare = spark.range(100).selectExpr("struct(double(id = 0) AS a) AS features", "id = 0 AS label")
     ((_, _, right),) = Trainer(rare).fit(Settings(1, 1, 1.0)).trees
