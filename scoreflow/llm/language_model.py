@@ -51,7 +51,7 @@ from scoreflow.llm.texts import (
     run_sums,
     scramble,
 )
-from scoreflow.session import durable, release_unused
+from scoreflow.session import durable, durable_alone, release_unused
 
 _RARE = END + 1
 _FIRST_WORD = END + 2
@@ -301,8 +301,8 @@ def _frequent_grams(
 ) -> tuple[DataFrame, np.ndarray]:
     """A stored table of all grams that occur ``min_count`` times, and the hashes of the crowded ones."""
     blocks = _blocks(docs, frequent)
-    crowded, answers = _crowded_grams(blocks, frequent, settings), durable(_looked_up(blocks, other_words, buckets))
-    release_unused(docs.sparkSession)
+    crowded = _crowded_grams(blocks, frequent, settings)
+    answers = durable_alone(_looked_up(blocks, other_words, buckets))
 
     def send(block: int, symbols: np.ndarray, *_: np.ndarray) -> pa.Table:
         grams, ones = longest_grams(symbols, settings.max_depth), np.ones(len(symbols), np.uint8)
@@ -322,7 +322,8 @@ def _frequent_grams(
 
     names = [*SYMBOLS, "length", "count"]
     sent = _map_symbols(blocks, frequent, answers, send)
-    return durable(sent.groupBy("bucket").applyInArrow(total, ", ".join(f"{name} long" for name in names))), crowded
+    counts = sent.groupBy("bucket").applyInArrow(total, ", ".join(f"{name} long" for name in names))
+    return durable_alone(counts), crowded
 
 
 def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
@@ -335,12 +336,11 @@ def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings())
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
     vocabulary = texts.mapInArrow(_word_counts, "word binary, count long")
     vocabulary = vocabulary.groupBy("word").agg(F.sum("count").alias("count"))
-    vocabulary = durable(vocabulary.withColumn("row_no", F.monotonically_increasing_id()))
+    vocabulary = durable_alone(vocabulary.withColumn("row_no", F.monotonically_increasing_id()))
     sizes = vocabulary.agg(F.count("*"), F.count_if(F.col("count") < settings.min_count), F.sum("count"))
     text_count, (word_kinds, rare_kinds, word_total) = docs.count(), sizes.first()
     tokens, kinds = text_count + (word_total or 0), word_kinds + (text_count > 0)
     frequent, other_words = _numbered_words(vocabulary, settings)
-    release_unused(spark)
 
     buckets = bucket_count(docs, tokens, _TOKENS_PER_BUCKET)
     counts, crowded = _frequent_grams(docs, frequent, other_words, settings, buckets)
@@ -349,7 +349,6 @@ def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings())
     # The rare symbol stands for the other known words and for one unknown word.
     root = (F.col("count") + F.when(F.col("s0") == _RARE, rare_kinds + 1).otherwise(1)) / (tokens + kinds + 1)
     tree = SuffixTree.grown(counts, root, settings.max_depth, settings.prior_weight, settings.min_gain)
-    release_unused(spark)
     return LanguageModel(tree, vocabulary.drop("row_no"), frequent, other_words, crowded, text_count, tokens, kinds)
 
 
@@ -375,10 +374,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         shared = parcel_rows([_NO_BLOCK], [-1], [pack(values[~rest], *grams[:, ~rest])])[: int(not rest.all())]
         return pa.concat_tables([shared, dealt(_NO_BLOCK, hashes[rest], buckets, values[rest], *grams[:, rest])])
 
-    offered = durable(_map_tables(weights, offer, PARCELS))
+    offered = durable_alone(_map_tables(weights, offer, PARCELS))
     shared = offered.where(F.col("bucket") < 0).toArrow()
     shared = np.stack(unpack(shared)) if len(shared) else np.zeros((1 + len(SYMBOLS), 0), np.int64)
-    answers = durable(_looked_up(blocks, model.other_words, buckets))
+    answers = durable_alone(_looked_up(blocks, model.other_words, buckets))
 
     def ask(block: int, symbols: np.ndarray, counts: np.ndarray, word_bounds: np.ndarray) -> pa.Table:
         grams, bounds = longest_grams(symbols, depth), word_bounds + np.arange(len(word_bounds))
@@ -395,11 +394,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.concat_tables([parcel_rows([block], [-1 - block], [own]), asked])
 
     def scored(turn: int) -> DataFrame:
-        release_unused(docs.sparkSession)
         due = F.pmod(F.xxhash64("block"), F.lit(_TURNS)) == turn
         asked = _map_symbols(blocks.where(due), model.frequent, answers.where(due), ask)
         gains = _meet(asked, offered.where(F.col("bucket") >= 0), "bucket", _joined_gains)
-        return durable(_meet(blocks.where(due).select("block", "doc_id"), gains, "block", _document_terms, schema))
+        ids = blocks.where(due).select("block", "doc_id")
+        return durable_alone(_meet(ids, gains, "block", _document_terms, schema))
 
     schema = StructType.fromDDL("n_tokens long, known_words long, log_counts double, context_gain double")
     schema.add("doc_id", docs.schema["doc_id"].dataType)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreflow.llm.texts import scramble
-from scoreflow.session import durable
+from scoreflow.session import durable_alone
 
 MAX_DEPTH = 3
 SYMBOLS = [f"s{place}" for place in range(MAX_DEPTH + 1)]
@@ -160,7 +160,7 @@ class SuffixTree:
             grams = grams.join(parents.hint("merge"), SYMBOLS[:depth])
             grams = grams.join(contexts.hint("merge"), SYMBOLS[1 : depth + 1])
             smoothed = (F.col("count") + prior_weight * inherited) / (F.col("total") + prior_weight)
-            tables.append(durable(grams.withColumn("probability", smoothed)))
+            tables.append(durable_alone(grams.withColumn("probability", smoothed)))
 
         own_rest, inherited_rest = (F.greatest(1 - _fixed_sum(each, 62), F.lit(1e-15)) for each in (own, inherited))
         backoff = own_rest / inherited_rest
@@ -173,7 +173,7 @@ class SuffixTree:
             if levels:
                 parents = levels[0].nodes.groupBy(*context).agg(F.count("*").alias("children"))
                 nodes, retained = nodes.join(parents.hint("merge"), context, "left"), retained | (F.col("children") > 0)
-            levels.insert(0, Level(durable(nodes.where(retained).select(*context, "backoff")), tables[depth]))
+            levels.insert(0, Level(durable_alone(nodes.where(retained).select(*context, "backoff")), tables[depth]))
         return cls(tables[0], tuple(levels))
 
     def weights(self) -> DataFrame:
@@ -185,6 +185,9 @@ class SuffixTree:
         """
         parts = [self.root.select(*SYMBOLS, F.lit(1.0).alias("factor")).limit(0)]
         for depth, level in enumerate(self.levels, 1):
+            # Spark would shuffle this level's grams before it found that the join is empty.
+            if level.nodes.isEmpty():
+                continue
             context = SYMBOLS[1 : depth + 1]
             factor = (F.col("probability") / F.col("inherited") / F.col("backoff")).alias("factor")
             listed = level.grams.join(level.nodes.hint("merge"), context)

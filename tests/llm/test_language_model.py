@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from scoreflow.llm.language_model import TreeSettings, fit_language_model, score_documents
 from scoreflow.llm.queries import language_model_scores
 from scoreflow.llm.suffix_tree import SYMBOLS
+from scoreflow.session import durable
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.brute_force import tokens, unigram_scores
 from tests.llm.made_up import documents, frame, table_rows
@@ -143,6 +145,19 @@ def test_joined_grams_score_like_broadcast_ones(spark, training_texts, broadcast
     assert [row.score for row in _scores(spark, model, texts)] == pytest.approx(expected)
 
 
+def test_scoring_leaves_no_shuffle_of_grams_on_disk(spark, model, training_texts):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    docs = durable(frame(spark, documents(*training_texts)))
+    before = shuffle_files()
+    scores = score_documents(docs, model)
+    # Only the one row for each task that sums the tokens may be left.
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < 2_000
+    assert scores.count() == len(training_texts)
+
+
 def test_report_equals_plain_unigram_counting(spark, any_source):
     rows = rows_of(language_model_scores(spark, any_source))
     assert all(-math.inf < row.pop("score") < 0 for row in rows)
